@@ -28,5 +28,9 @@ LAG_CANDIDATES = range(2, 12)
 ALPHA_CANDIDATES = (SECOND_ORDER_ALPHA, BACKTEST_ALPHA, FIRST_ORDER_ALPHA)
 HIGHEST_ARIMA_ORDER = (9, 2, 2)
 
+# Forecasts are rounded to this many decimals before they are rounded to counts, so that float
+# noise around x.5 cannot move a whole count.
+GUARD_DECIMALS = 6
+
 # Errors that agree to this many decimals count as tied when linear models are compared.
 SCORE_DECIMALS = 3

@@ -1 +1 @@
-"""Column expressions built from Spark's own functions. None of them calls Python per row."""
+"""Expressions built from Spark's own functions. None of them calls Python per row."""

@@ -1,75 +1,89 @@
-"""Arithmetic on series that are held as arrays, oldest value first."""
+"""Arithmetic on series that are held as arrays, oldest value first.
 
-from collections.abc import Callable
+These take and return Spark SQL text. Array lambdas read better in SQL, and a nested expression
+reaches the JVM in one call instead of hundreds.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from panelcast.defaults import GUARD_DECIMALS
 
+Sql = str
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for use in ``body``.
+
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """Evaluate ``value`` once and call it ``name`` in ``body``.
 
     Spark shares no subexpressions inside lambdas: a value that one merely mentions is computed
     again for every element.
     """
-    return F.transform(F.array(value), body)[0]
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def only_if(condition: Sql, value: Sql) -> Sql:
+    return f"CASE WHEN {condition} THEN {value} END"
+
+
+def after_first(values: Sql, count: Sql | int) -> Sql:
+    return f"slice({values}, {count} + 1, array_size({values}))"
 
 
-def head(values: Column, count: Column | int) -> Column:
-    return F.slice(values, 1, count)
+def before_last(values: Sql, count: Sql | int) -> Sql:
+    return f"slice({values}, 1, greatest(array_size({values}) - ({count}), 0))"
 
 
-def tail(values: Column, count: Column | int) -> Column:
+def tail(values: Sql, count: Sql | int) -> Sql:
     """The last ``count`` values, for a count from 1 to the array's length."""
-    return F.slice(values, -count, count)
+    return f"slice({values}, -({count}), {count})"
 
 
-def last(values: Column) -> Column:
-    return F.try_element_at(values, F.lit(-1))
+def last(values: Sql) -> Sql:
+    return f"try_element_at({values}, -1)"
 
 
-def last_change(values: Column) -> Column:
-    return last(values) - F.try_element_at(values, F.lit(-2))
+def last_change(values: Sql) -> Sql:
+    return f"({last(values)} - try_element_at({values}, -2))"
 
 
-def total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    """The sum of ``term`` over the values; null if any of them is."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+def total(values: Sql, term: Sql = "value") -> Sql:
+    """The sum of ``term`` over each ``value``; null if any of them is."""
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + {term})"
 
 
-def mean(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    return F.try_divide(total(values, term), F.array_size(values))
+def mean(values: Sql, term: Sql = "value") -> Sql:
+    return f"try_divide({total(values, term)}, array_size({values}))"
 
 
-def dot(left: Column, right: Column) -> Column:
-    return total(F.zip_with(left, right, lambda a, b: a * b))
+def dot(left: Sql, right: Sql) -> Sql:
+    return total(f"zip_with({left}, {right}, (a, b) -> a * b)")
 
 
-def difference(values: Column) -> Column:
-    """Each value minus the one before it, so one value fewer."""
-    count = F.greatest(F.array_size(values) - 1, F.lit(0))
-    return F.zip_with(F.slice(values, 2, count), head(values, count), lambda new, old: new - old)
+def minus(left: Sql, right: Sql) -> Sql:
+    return f"zip_with({left}, {right}, (a, b) -> a - b)"
 
 
-def difference_times(values: Column, order: Column | int) -> Column:
-    """The values differenced 0, 1 or 2 times; the order may vary by row."""
-    if not isinstance(order, Column):
-        return let(difference_times(values, order - 1), difference) if order else values
-    once = difference(values)
-    return F.when(order == 0, values).when(order == 1, once).when(order == 2, let(once, difference))
+def difference(values: Sql, times: int = 1) -> Sql:
+    """Each value minus the one before it, so one value fewer each time."""
+    if times > 1:
+        return let("changes", difference(values), difference("changes", times - 1))
+    return minus(after_first(values, 1), before_last(values, 1)) if times else values
 
 
-def accumulate(changes: Column, start: Column) -> Column:
+def accumulate(changes: Sql, start: Sql) -> Sql:
     """``start`` plus the running sum of ``changes``."""
-    return F.aggregate(
-        changes,
-        F.array(start.cast("double")),
-        lambda path, change: F.array_append(path, last(path) + change),
-        lambda path: F.slice(path, 2, F.array_size(path)),
-    )
+    extend = f"(sums, term) -> array_append(sums, {last('sums')} + term)"
+    return f"aggregate({changes}, array(double({start})), {extend}, sums -> {after_first('sums', 1)})"
 
 
-def undifference(changes: Column, history: Column, order: Column) -> Column:
+def undifference(changes: Sql, history: Sql, order: Sql) -> Sql:
     """The levels that continue ``history`` with ``changes`` as differences of order 1 or 2."""
-    slopes = F.when(order == 2, accumulate(changes, last_change(history))).otherwise(changes)
+    slopes = f"if({order} = 2, {accumulate(changes, last_change(history))}, {changes})"
     return accumulate(slopes, last(history))
+
+
+def nearest_whole(value: Sql) -> Sql:
+    """Round to ``GUARD_DECIMALS`` decimals and then half to even, as a double."""
+    return f"rint(rint({value} * 1E{GUARD_DECIMALS}D) / 1E{GUARD_DECIMALS}D)"
+
+
+def to_counts(levels: Sql) -> Sql:
+    """Each level's ``nearest_whole`` as a bigint; null rather than an error if it does not fit."""
+    return f"transform({levels}, value -> try_cast({nearest_whole('value')} AS bigint))"

@@ -22,7 +22,7 @@ WHITE_SPACE_POINTS = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_POINTS))
 
 # A cast alone would also accept "1d", "0x1p3", "nan" and "inf".
-DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 # What typists put between thousands, and in place of a withheld count.
 THOUSANDS_SEPARATOR = ","
@@ -43,8 +43,10 @@ def clean(cell: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """The finite decimal number that the whole text spells, or null."""
+    # Other text is rewritten rather than left to fail the cast, which costs an exception per cell.
+    castable = F.regexp_replace(text, rf"(?s)\A(?!{DECIMAL_NUMBER}\z).*", "NaN")
     # Adding zero turns "-0" into plain zero.
-    return finite_or_null(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))) + 0.0
+    return finite_or_null(castable.cast("double")) + 0.0
 
 
 def typed_number(cell: Column) -> Column:
@@ -57,12 +59,11 @@ def plain_number(cell: Column) -> Column:
     return to_number(strip(cell))
 
 
-def outcome(cell: Column) -> Column:
-    """Which of ``OUTCOMES`` cleaning leads to."""
-    cleaned = clean(cell)
+def outcome(cell: Column, number: Column) -> Column:
+    """Which of ``OUTCOMES`` a cell has, given its ``typed_number``."""
     return (
-        F.when(cell.isNull() | (strip(cell) == ""), "blank")
-        .when(cleaned == "", "withheld")
-        .when(to_number(cleaned).isNotNull(), "number")
+        F.when(number.isNotNull(), "number")
+        .when(cell.isNull() | (strip(cell) == ""), "blank")
+        .when(clean(cell) == "", "withheld")
         .otherwise("junk")
     )

@@ -1,26 +1,17 @@
-"""Finite numbers and the rounding of forecasts to counts."""
+"""Telling finite numbers from NaN and infinity."""
+
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Rounding to this many decimals first stops float noise around x.5 from moving a whole count.
-GUARD_DECIMALS = 6
-
 
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(value) < float("inf")
+    return F.abs(value) < inf
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
-
-
-def nearest_whole(value: Column) -> Column:
-    """Round to ``GUARD_DECIMALS`` decimals and then half to even, as a double."""
-    return F.rint(F.round(value, GUARD_DECIMALS))
-
-
-def to_count(value: Column) -> Column:
-    """``nearest_whole`` as a bigint; null rather than an error if it does not fit."""
-    return nearest_whole(value).try_cast("bigint")
+    # The remainder keeps a finite value and makes an infinite one NaN. Unlike a condition, it
+    # mentions the value only once, so an expensive one is not computed twice.
+    return F.nanvl(value % inf, F.lit(None))

@@ -3,10 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.cells import strip
-
-# Day, month and year with hyphens, as in 8-3-2020 or 08-03-2020. There is no year 0.
-DAY_FIRST_LABEL = r"\A([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\z"
+# Day, month and year with hyphens, as in 8-3-2020 or 08-03-2020, between any Unicode white space.
+# There is no year 0.
+DAY_FIRST_LABEL = r"(?U)\A\s*+([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})\s*+\z"
 LABEL_FORMAT = "dd-MM-yyyy"
 
 
@@ -26,9 +25,8 @@ def weeks_between(earlier: Column | str, later: Column | str) -> Column:
 
 def parse_label(label: Column) -> Column:
     """The date of a possibly padded day-first label, or null if it is not a real date."""
-    text = strip(label)
-    year_first = F.regexp_replace(text, DAY_FIRST_LABEL, "$3-$2-$1")
-    return F.when(text.rlike(DAY_FIRST_LABEL), year_first.try_cast("date"))
+    year_first = F.regexp_replace(label, DAY_FIRST_LABEL, "$3-$2-$1")
+    return F.when(label.rlike(DAY_FIRST_LABEL), year_first.try_cast("date"))
 
 
 def format_label(day: Column | str) -> Column:

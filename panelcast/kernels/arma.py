@@ -50,8 +50,10 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         free = np.hstack([np.arange(p.max()) < p[:, None], np.arange(q.max()) < q[:, None]])
         free &= (~exact & (p < n))[:, None]
         start = np.hstack([np.arctanh(_burg(x, inside, p.max())).T, np.zeros((len(n), q.max()))])
-        likelihood = _Likelihood(x, n, p.max(), q.max(), has_mean, free)
-        tolerance = ARMA_TOLERANCE if q.any() else AR_TOLERANCE
+        if q.any():
+            likelihood, tolerance = _MixedModel(x, n, p.max(), q.max(), has_mean), ARMA_TOLERANCE
+        else:
+            likelihood, tolerance = _Autoregression(x, n, p.max(), has_mean), AR_TOLERANCE
         best = minimise(likelihood.deviance, start * free, free, tolerance)
 
         deviance, variance, mean, expected, ar, ma = likelihood.estimates(best)
@@ -67,11 +69,53 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         )
 
 
-class _Likelihood:
-    """The deviance (minus twice the log-likelihood, less a constant) of standardised series."""
+class _Autoregression:
+    """The deviance (minus twice the log-likelihood, less a constant) of standardised AR series.
 
-    def __init__(self, x, n, p: int, q: int, has_mean, free):
-        self.n, self.p, self.q, self.free = n, p, q, free
+    The sum of squares is a quadratic form in the coefficients (Box and Jenkins 1970), so the
+    series is read once and every step of the search is independent of its length.
+    """
+
+    def __init__(self, x, n, p: int, has_mean):
+        self.n, self.latest = n, _latest(x, n, p)
+        # Columns: the mean's regressor if any fit has one, then the data.
+        ones = has_mean * (np.arange(len(x))[:, None] < n)
+        columns = np.stack([ones, x], axis=1) if has_mean.any() else x[:, None]
+        # Sum over every overlap of the zero-padded series, then take off what hangs over each end.
+        by_lag = np.einsum("tcb,tdbk->cdkb", columns, _lagged(columns, p))
+        gaps = np.abs(np.arange(p + 1) - np.arange(p + 1)[:, None])
+        self.products = (by_lag + by_lag.swapaxes(0, 1))[:, :, gaps] / 2
+        ends = columns, np.stack([_latest(column, n, p) for column in columns.swapaxes(0, 1)], 1)
+        for overhang in (_edge_terms(end, p) for end in ends):
+            self.products -= np.einsum("scbi,sdbj->cdijb", overhang, overhang)
+
+    def deviance(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values and gradients at ``points``, minus infinity where the variance has collapsed."""
+        n, (squares, half_slope, _, stages) = self.n[fits], self._evaluate(points, fits)
+        return _deviance(squares, n, points), _by_ar(2 * n / squares * half_slope, stages).T
+
+    def estimates(self, points: np.ndarray):
+        """Deviance, innovation variance, mean, next expected value and both polynomials."""
+        squares, _, mean, stages = self._evaluate(points, np.arange(len(points)))
+        ar = stages[-1]
+        expected = mean - (ar[1:] * (self.latest - mean)).sum(axis=0)
+        return _deviance(squares, self.n, points), squares / self.n, mean, expected, ar, ar[:1]
+
+    def _evaluate(self, points: np.ndarray, fits: np.ndarray):
+        stages = _levinson(np.tanh(points.T))
+        halves = np.einsum("cdijb,jb->cdib", self.products.take(fits, axis=-1), stages[-1])
+        forms = np.einsum("cdib,ib->cdb", halves, stages[-1])
+        blend = np.ones(forms.shape[1:])
+        blend[:-1] = -forms[0, -1] / np.where(forms[0, 0] == 0, 1.0, forms[0, 0])
+        half_slope = np.einsum("cdib,cb,db->ib", halves, blend, blend)
+        return (half_slope * stages[-1]).sum(axis=0), half_slope, -blend[:-1].sum(axis=0), stages
+
+
+class _MixedModel:
+    """The deviance of standardised ARMA series."""
+
+    def __init__(self, x, n, p: int, q: int, has_mean):
+        self.n, self.p, self.q = n, p, q
         self.inside = np.arange(q + len(x))[:, None, None] < q + n
         # Columns: an impulse for each value before the sample, the mean's regressor, the data.
         self.columns = np.zeros((q + len(x), q + has_mean.any() + 1, len(n)))
@@ -97,11 +141,9 @@ class _Likelihood:
             for k in range(1, q + 1):
                 by_ma[k] += np.einsum("scb,scbi,ib->cb", edge, _edge_terms(head[..., k], p), ar)
 
-        reflection = np.tanh(points.T[:p])
-        by_ar = _to_reflections((by_ar * weight).sum(axis=1), ar_stages) * (1 - reflection**2)
-        by_ar += 2 * np.arange(1, p + 1)[:, None] * reflection
+        by_ar = _by_ar((by_ar * weight).sum(axis=1), ar_stages)
         by_ma = _to_reflections((by_ma * weight).sum(axis=1), ma_stages) * np.cos(points.T[p:])
-        return value, np.vstack([by_ar, by_ma]).T * self.free[fits]
+        return value, np.vstack([by_ar, by_ma]).T
 
     def estimates(self, points: np.ndarray):
         """Deviance, innovation variance, mean, next expected value and both polynomials."""
@@ -109,7 +151,7 @@ class _Likelihood:
         value, norms, (w, _, _), ar_stages, ma_stages = self._evaluate(points, fits)
         w, ar, ma = w[:, -1], ar_stages[-1], ma_stages[-1]
         mean = self.columns[q, -1] - (ma * w[q::-1]).sum(axis=0)
-        latest = w[np.maximum(n + q - 1 - np.arange(max(self.p, q))[:, None], 0), fits]
+        latest = _latest(w, n + q, max(self.p, q))
         ahead = (ma[1:] * latest[:q]).sum(axis=0) - (ar[1:] * latest[: self.p]).sum(axis=0)
         return value, norms[-1] / n, mean, mean + ahead, ar, ma
 
@@ -131,12 +173,29 @@ class _Likelihood:
             for part in (w, errors, edge):
                 part[:, c + 1 :] -= share * part[:, c, None]
 
-        value = n * np.log(norms[-1] / n) + np.log(norms[:q]).sum(axis=0)
-        value += 2 * np.log(np.cosh(points[:, :p])) @ np.arange(1, p + 1)
-        value[np.abs(norms[-1]) < COLLAPSED_VARIANCE * n] = -np.inf
+        value = _deviance(norms[-1], n, points[:, :p]) + np.log(norms[:q]).sum(axis=0)
         return value, norms, (w, errors, edge), ar_stages, ma_stages
 
 
+def _deviance(squares: np.ndarray, n: np.ndarray, ar_points: np.ndarray) -> np.ndarray:
+    """The part of the deviance that the sum of squares and the autoregression's determinant make."""
+    determinant = 2 * np.log(np.cosh(ar_points)) @ np.arange(1, ar_points.shape[1] + 1)
+    collapsed = np.abs(squares) < COLLAPSED_VARIANCE * n
+    return np.where(collapsed, -np.inf, n * np.log(squares / n) + determinant)
+
+
+def _by_ar(by_coefficient: np.ndarray, stages: np.ndarray) -> np.ndarray:
+    """The gradient in search coordinates, with that of the determinant in ``_deviance`` added."""
+    reflections = np.einsum("kkb->kb", stages)[1:]
+    determinant = 2 * np.arange(1, len(stages))[:, None] * reflections
+    return _to_reflections(by_coefficient, stages) * (1 - reflections**2) + determinant
+
+
+def _latest(x: np.ndarray, n: np.ndarray, count: int) -> np.ndarray:
+    """The last ``count`` of each fit's ``n`` values, newest first."""
+    return np.take_along_axis(x, np.maximum(n - 1 - np.arange(count)[:, None], 0), axis=0)
+
+
 def _lagged(x: np.ndarray, order: int) -> np.ndarray:
     """``x[t - i]`` for i from 0 to ``order`` along a new last axis, with zeros before the start."""
     padded = np.concatenate([np.zeros((order, *x.shape[1:])), x])

@@ -13,11 +13,11 @@ BLOCK_VALUES = 1 << 15
 
 
 class SeriesBatch:
-    """A batch of series of any lengths, as a view of an Arrow ``list<double>`` column."""
+    """A batch of series of any lengths, as a view of an Arrow column of lists of numbers."""
 
     def __init__(self, column: pa.ListArray):
         offsets = column.offsets.to_numpy()
-        self.values = column.values.to_numpy(zero_copy_only=False)
+        self.values = column.values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
         self.starts = offsets[:-1]
         self.lengths = np.diff(offsets)
         faults = np.flatnonzero(~(np.abs(self.values) <= LARGEST_VALUE))

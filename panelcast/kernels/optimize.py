@@ -23,17 +23,22 @@ def minimise(
     Each restart measures the true curvature, so neither a saddle point nor a stale estimate
     passes for a minimum. A value of minus infinity marks a problem as unbounded and ends it.
     """
+
+    def restricted(points: np.ndarray, problems: np.ndarray):
+        values, gradients = objective(points, problems)
+        return values, gradients * free[problems]
+
     x = start.copy()
-    value, slope = objective(x, np.arange(len(x)))
+    value, slope = restricted(x, np.arange(len(x)))
     unsettled = np.flatnonzero(free.any(axis=1) & np.isfinite(value))
     for _ in range(MAX_RESTARTS):
         if not len(unsettled):
             break
         before, todo = value[unsettled], unsettled
-        inverse, escape = _inverse_curvature(objective, x[todo], slope[todo], free[todo], todo)
+        inverse, escape = _inverse_curvature(restricted, x[todo], slope[todo], free[todo], todo)
         step = _newton_step(inverse, slope[todo]) + escape
         for _ in range(STEPS_PER_RESTART):
-            new_value, new_slope = objective(x[todo] + step, todo)
+            new_value, new_slope = restricted(x[todo] + step, todo)
             promised, gained = -np.vecdot(slope[todo], step), value[todo] - new_value
             taken = gained >= 1e-4 * promised - 1e-2 * tolerance
             moved = todo[taken]

@@ -6,6 +6,8 @@ import numpy as np
 RIDGE = 1e-13
 # Normal equations square the condition number; beyond this one the examples themselves are used.
 CONDITION_LIMIT = 1e5
+# Updating an inverse compounds its errors; beyond this condition number each fold is refitted.
+UPDATE_CONDITION_LIMIT = 1e4
 # Singular values below this share of the largest are rounding noise.
 RANK_CUTOFF = 1e-13
 
@@ -47,6 +49,43 @@ def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndar
     return np.concatenate([intercept, slopes], axis=1).mT.reshape(len(examples), n_sizes, -1, k + 1)
 
 
+def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.ndarray:
+    """Predict the label of each of the last examples from a fit on all examples before it."""
+    n_series, n, k = len(examples), examples.shape[1], examples.shape[2] - 1
+    if alpha.any():
+        predicted, refit = np.empty((n_series, n_tests)), np.ones(n_series, bool)
+    else:
+        predicted, refit = _recursive_least_squares(examples, n - n_tests)
+    if refit.any():
+        weights = fit(examples[refit], k, np.arange(n - n_tests, n), alpha[refit])[:, :, 0]
+        predicted[refit] = weights[..., 0] + np.vecdot(weights[..., 1:], examples[refit, -n_tests:, :k])
+    return predicted
+
+
+def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray]:
+    """Update one fit example by example (Plackett 1950), and tell where that is too inexact."""
+    centre = examples[:, :n_train].mean(axis=1, keepdims=True)
+    rows = np.concatenate([np.ones_like(examples[..., :1]), examples - centre], axis=2)
+    products = rows[:, :n_train].mT @ rows[:, :n_train]
+    squares = np.einsum("bii->bi", products)[:, :-1, None]
+    norms = np.sqrt(np.where(squares > 0, squares, 1.0))
+    inverse = np.linalg.inv(products[:, :-1, :-1] / (norms * norms.mT) + RIDGE * np.eye(norms.shape[1]))
+    weights = (inverse @ (products[:, :-1, -1:] / norms))[..., 0]
+    features, labels = rows[:, n_train:, :-1] / norms.mT, rows[:, n_train:, -1]
+
+    growth = 1 + np.einsum("bti,bti->b", features, features)
+    inexact = np.abs(np.einsum("bii->b", inverse)) * growth > UPDATE_CONDITION_LIMIT
+    inverse[inexact] = 0.0
+    predicted = np.empty_like(labels)
+    for t in range(labels.shape[1]):
+        predicted[:, t] = np.vecdot(weights, features[:, t])
+        pull = np.einsum("bij,bj->bi", inverse, features[:, t])
+        gain = pull / (1 + np.vecdot(pull, features[:, t]))[:, None]
+        weights += gain * (labels[:, t] - predicted[:, t])[:, None]
+        inverse -= gain[:, :, None] * pull[:, None, :]
+    return predicted + centre[..., -1], inexact
+
+
 def _running_moments(examples: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances of growing prefixes; each adds its new examples to the one before."""
     parts = np.split(examples, sizes, axis=1)[:-1]

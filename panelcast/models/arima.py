@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER, HORIZON, TRAIN_SHARE
-from panelcast.functions import arrays
 from panelcast.kernels import arma
 from panelcast.kernels.batches import SeriesBatch, settings, to_lists
 from panelcast.models.lagged import require_at_least
@@ -18,7 +17,7 @@ from panelcast.models.tasks import per_batch
 from panelcast.operators.series import length
 
 # Series values that are fitted in lockstep. The slowest fit of a block sets its number of steps.
-LOCKSTEP_VALUES = 1 << 16
+LOCKSTEP_VALUES = 1 << 17
 
 FIT_FIELDS = ("next_level", "mu", "sigma2", "log_likelihood")
 
@@ -40,16 +39,16 @@ class Arima:
 
     @staticmethod
     def can_fit() -> Column:
-        return length() >= ARIMA_MIN_WEEKS
+        return F.expr(f"array_size(y) >= {ARIMA_MIN_WEEKS}")
 
     @staticmethod
     def n_train() -> Column:
         """The number of leading weeks that a backtest by default leaves untested."""
-        return F.floor(length() * TRAIN_SHARE).cast("int")
+        return F.expr(f"int(floor(array_size(y) * {TRAIN_SHARE}))")
 
     def fit(self, series: DataFrame) -> DataFrame:
         """Add ``FIT_FIELDS`` and the coefficients ``ar`` and ``ma``, nearest week first."""
-        fields = {name: F.get("fit", i) for i, name in enumerate(FIT_FIELDS)}
+        fields = {name: F.expr(f"fit[{i}]") for i, name in enumerate(FIT_FIELDS)}
         fitted = F.when(fields["next_level"].isNotNull(), F.col("fit"))
         fields["ar"] = F.slice(fitted, len(FIT_FIELDS) + 1, self.p)
         fields["ma"] = F.slice(fitted, self.p + len(FIT_FIELDS) + 1, self.q)
@@ -64,7 +63,7 @@ class Arima:
         n_test = length() - self.n_train() if test_weeks is None else test_weeks
         require_at_least(1, test_weeks=n_test)
         n_test = F.when(self.can_fit() & (length() - n_test > self.d), F.lit(n_test))
-        actual, predicted = arrays.tail(F.col("y"), n_test), self._run(_test_folds, n_test)
+        actual, predicted = F.slice("y", -n_test, n_test), self._run(_test_folds, n_test)
         return with_scores(series.withColumns({"actual": actual, "predicted": predicted}))
 
     def forecast(self, series: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -73,7 +72,7 @@ class Arima:
         Adds the arrays ``level`` and, rounded half to even, ``forecast``.
         """
         require_at_least(1, horizon=horizon)
-        counts = F.transform("level", lambda level: F.rint(level).try_cast("bigint"))
+        counts = F.expr("transform(level, value -> try_cast(rint(value) AS bigint))")
         levels = series.withColumn("level", self._run(_refit_ahead, horizon))
         return levels.withColumn("forecast", counts)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import HORIZON, LAGS, TEST_WEEKS
 from panelcast.functions import arrays
-from panelcast.functions.numbers import to_count
+from panelcast.functions.arrays import Sql
 from panelcast.models.results import with_scores
+from panelcast.operators.columns import derive
 from panelcast.operators.series import length
 
 
@@ -22,7 +23,10 @@ def require_at_least(minimum: int, **settings: Column | int) -> None:
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class LagModel(ABC):
-    """A model of ``z``. An example is one value, its label, with the ``lags`` values before it."""
+    """A model of ``z``. An example is one value, its label, with the ``lags`` values before it.
+
+    Results name the ``model`` and the ``lags`` that they came from.
+    """
 
     lags: Column | int = LAGS
 
@@ -33,7 +37,7 @@ class LagModel(ABC):
         return length("z") - self.lags
 
     def can_forecast(self) -> Column:
-        return self.n_examples() > 0
+        return length("z") > self.lags
 
     def can_backtest(self, test_weeks: int = TEST_WEEKS) -> Column:
         return self.n_examples() > test_weeks
@@ -44,9 +48,9 @@ class LagModel(ABC):
         Adds the arrays ``actual`` and ``predicted``, and their ``mae``, ``mse`` and ``rmse``.
         """
         require_at_least(1, test_weeks=test_weeks)
-        z = F.when(self.can_backtest(test_weeks), F.col("z"))
-        tested = self._walk_forward(series, z, test_weeks)
-        return with_scores(tested.withColumn("actual", arrays.tail(z, test_weeks)))
+        z = arrays.only_if(f"array_size(z) - {test_weeks} > lags AND lags > 0", "z")
+        tested = self._walk_forward(self._named(series), z, test_weeks)
+        return with_scores(derive(tested, actual=arrays.tail(z, test_weeks)))
 
     def forecast(self, series: DataFrame, horizon: int = HORIZON, legacy: bool = False) -> DataFrame:
         """Fit once, then predict step by step with each rounded prediction as the newest lag.
@@ -58,26 +62,23 @@ class LagModel(ABC):
         trains on levels, and adds the last weekly change once instead of at every step.
         """
         require_at_least(1, horizon=horizon)
-        y, z, change = F.col("y"), F.col("z"), F.col("change")
-        training, level = z, arrays.undifference(change, y, F.col("d"))
+        training, level = "z", f"if(d = 0, change, {arrays.undifference('change', 'y', 'd')})"
         if legacy:
-            twice, anchor = F.col("d") == 2, arrays.last(y) + arrays.last_change(y)
-            training = F.when(twice, y).otherwise(z)
-            level = F.when(twice, arrays.accumulate(change, anchor)).otherwise(level)
-        training = F.when(self.can_forecast(), training)
-        window = F.when(self.can_forecast(), arrays.tail(z, self.lags)).cast("array<double>")
-        return (
-            self._predict_ahead(series, training, window, horizon)
-            .withColumn("level", level)
-            .withColumn("forecast", F.transform("level", to_count))
-        )
+            anchor = f"{arrays.last('y')} + {arrays.last_change('y')}"
+            training = "if(d = 2, y, z)"
+            level = f"if(d = 2, {arrays.accumulate('change', anchor)}, {level})"
+        possible = "lags BETWEEN 1 AND array_size(z) - 1"
+        window = arrays.only_if(possible, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
+        changes = self._predict_ahead(self._named(series), arrays.only_if(possible, training), window, horizon)
+        return derive(derive(changes, level=level), forecast=arrays.to_counts("level"))
+
+    def _named(self, series: DataFrame) -> DataFrame:
+        return derive(series, model=F.lit(self.name), lags=F.lit(self.lags))
 
     @abstractmethod
-    def _walk_forward(self, series: DataFrame, z: Column, test_weeks: int) -> DataFrame:
+    def _walk_forward(self, series: DataFrame, z: Sql, test_weeks: int) -> DataFrame:
         """Add ``predicted``, null where ``z`` is."""
 
     @abstractmethod
-    def _predict_ahead(
-        self, series: DataFrame, training: Column, window: Column, horizon: int
-    ) -> DataFrame:
+    def _predict_ahead(self, series: DataFrame, training: Sql, window: Sql, horizon: int) -> DataFrame:
         """Add ``change``, starting from the features ``window``; null where ``training`` is."""

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import BACKTEST_ALPHA, FIRST_ORDER_ALPHA, HORIZON, LAGS, SECOND_ORDER_ALPHA
 from panelcast.functions import arrays
-from panelcast.functions.numbers import nearest_whole
+from panelcast.functions.arrays import Sql
 from panelcast.kernels import regression
 from panelcast.kernels.batches import SeriesBatch, settings, to_lists
 from panelcast.models.lagged import LagModel
 from panelcast.models.tasks import per_batch
+from panelcast.operators.columns import derive
 
 # In order of preference when they do equally well.
 LINEAR_MODELS = ("mean", "ols", "lasso")
@@ -30,69 +31,65 @@ class Linear(LagModel):
       sum, on unscaled features. Without ``alpha`` it uses the penalties in ``defaults``.
     """
 
-    kind: Column | str
+    name: Column | str
     alpha: Column | float | None = None
 
     def __post_init__(self):
         super().__post_init__()
-        if isinstance(self.kind, str) and self.kind not in LINEAR_MODELS:
-            raise ValueError(f"kind must be one of {LINEAR_MODELS}, got {self.kind!r}")
+        if isinstance(self.name, str) and self.name not in LINEAR_MODELS:
+            raise ValueError(f"name must be one of {LINEAR_MODELS}, got {self.name!r}")
         if isinstance(self.alpha, (int, float)) and not 0 < self.alpha < float("inf"):
             raise ValueError(f"alpha must be positive and finite, got {self.alpha}")
 
-    def fit(self, series: DataFrame, values: Column | None = None) -> DataFrame:
-        """Add ``intercept`` and ``slopes``, oldest lag first, fitted to ``z`` or to ``values``."""
-        values = F.col("z") if values is None else values
-        usual_alpha = F.when(F.col("d") == 2, SECOND_ORDER_ALPHA).otherwise(FIRST_ORDER_ALPHA)
-        drift = arrays.mean(F.slice(values, self.lags + 1, F.array_size(values)))
-        baseline = F.array_prepend(F.array_repeat(F.lit(0.0), self.lags), drift)
-        baseline = F.when(F.array_size(values) > self.lags, baseline)
-        weights = self._baseline_or(baseline, _fit_weights, values, usual_alpha)
-        parts = {"intercept": F.get("weights", 0), "slopes": F.slice("weights", 2, self.lags)}
-        return series.withColumn("weights", weights).withColumns(parts).drop("weights")
+    def fit(self, series: DataFrame) -> DataFrame:
+        """Add ``intercept`` and ``slopes``, oldest lag first, from a fit on all examples."""
+        return self._fit(self._named(series), arrays.only_if("array_size(z) > lags", "z"))
 
     @staticmethod
-    def predict(features: Column) -> Column:
+    def predict(features: Sql) -> Sql:
         """Apply a row's ``intercept`` and ``slopes`` to features given oldest first."""
-        return F.col("intercept") + arrays.dot(F.col("slopes"), features)
+        return f"intercept + {arrays.dot('slopes', features)}"
+
+    def _fit(self, series: DataFrame, values: Sql) -> DataFrame:
+        drift = arrays.mean(arrays.after_first(values, "lags"))
+        baseline = arrays.only_if(f"{values} IS NOT NULL", f"array({drift}) || array_repeat(0D, lags)")
+        usual_alpha = f"if(d = 2, {SECOND_ORDER_ALPHA}D, {FIRST_ORDER_ALPHA}D)"
+        fitted = series.withColumn("weights", self._baseline_or(baseline, _fit_weights, values, usual_alpha))
+        return derive(fitted, intercept="weights[0]", slopes="slice(weights, 2, lags)").drop("weights")
 
     def _walk_forward(self, series, z, test_weeks):
-        n_train = self.n_examples() - test_weeks
-        first_sum = arrays.total(F.slice(z, self.lags + 1, n_train - 1))
-        sums = arrays.accumulate(F.slice(z, self.lags + n_train, test_weeks), first_sum)
-        baseline = F.transform(sums, lambda label_sum, fold: label_sum / (n_train + fold))
-        predicted = self._baseline_or(baseline, _test_folds, z, F.lit(BACKTEST_ALPHA), test_weeks)
+        n_train = f"array_size(z) - lags - {test_weeks}"
+        earlier_labels = arrays.total(f"slice({z}, lags + 1, {n_train} - 1)")
+        sums = arrays.accumulate(f"slice({z}, -{test_weeks + 1}, {test_weeks})", earlier_labels)
+        baseline = f"transform({sums}, (label_sum, fold) -> label_sum / ({n_train} + fold))"
+        predicted = self._baseline_or(baseline, _test_folds, z, f"{BACKTEST_ALPHA}D", test_weeks)
         return series.withColumn("predicted", predicted)
 
     def _predict_ahead(self, series, training, window, horizon):
-        def extend(changes: Column, _step: Column) -> Column:
-            history = F.concat(window, F.transform(changes, nearest_whole))
-            return F.array_append(changes, self.predict(arrays.tail(history, self.lags)))
+        fed_back = f"transform(so_far, value -> {arrays.nearest_whole('value')})"
+        prediction = self.predict(arrays.tail(f"{window} || {fed_back}", "lags"))
+        steps = arrays.only_if("slopes IS NOT NULL", f"sequence(1, {horizon})")
+        extend = f"(so_far, step) -> array_append(so_far, {prediction})"
+        change = f"aggregate({steps}, CAST(array() AS array<double>), {extend})"
+        return derive(self._fit(series, training), change=change)
+
+    def _baseline_or(self, baseline: Sql, kernel, values: Sql, usual_alpha: Sql, *more) -> Column:
+        """``baseline`` for series under the mean model, and the kernel's result for the others."""
+        if isinstance(self.name, str) and self.name == "mean":
+            return F.expr(baseline)
+        alpha = F.when(F.expr("model = 'lasso'"), F.coalesce(F.lit(self.alpha), F.expr(usual_alpha)))
+        regressed = F.expr(arrays.only_if("model IN ('ols', 'lasso')", values))
+        fitted = per_batch(kernel, regressed, F.col("lags"), alpha, *more)
+        return F.when(F.expr("model = 'mean'"), F.expr(baseline)).otherwise(fitted)
 
-        steps = F.when(F.col("slopes").isNotNull(), F.sequence(F.lit(1), F.lit(horizon)))
-        change = F.aggregate(steps, F.array().cast("array<double>"), extend)
-        return self.fit(series, training).withColumn("change", change)
 
-    def _baseline_or(self, baseline: Column, kernel, values: Column, usual_alpha: Column, *more):
-        """``baseline`` for series under the mean model, and the kernel's result for the others."""
-        if isinstance(self.kind, str) and self.kind == "mean":
-            return baseline
-        kind = F.lit(self.kind)
-        alpha = F.when(kind == "lasso", F.coalesce(F.lit(self.alpha), usual_alpha)).otherwise(0.0)
-        regressed = F.when(kind.isin("ols", "lasso"), values)
-        fitted = per_batch(kernel, regressed, self.lags, alpha, *more)
-        return F.when(kind == "mean", baseline).otherwise(fitted)
-
-
-def direct_forecast(
-    target: Column, companion: Column, lags: int = LAGS, horizon: int = HORIZON
-) -> Column:
+def direct_forecast(target: Sql, companion: Sql, lags: int = LAGS, horizon: int = HORIZON) -> Column:
     """The next values of ``target`` from the lags of both equally long series.
 
     Each step ahead has its own least-squares fit, so nothing is fed back. Null for series without
     a complete example.
     """
-    return per_batch(_direct_steps, target, companion.cast("array<double>"), lags, horizon)
+    return per_batch(_direct_steps, F.expr(target), F.expr(companion), lags, horizon)
 
 
 def _example_blocks(batch: SeriesBatch, lags: pa.Array, alpha: pa.Array):
@@ -113,12 +110,10 @@ def _fit_weights(series: pa.Array, lags: pa.Array, alpha: pa.Array) -> pa.Array:
 
 
 def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Array) -> pa.Array:
-    results = []
-    for rows, examples, k, penalty in _example_blocks(SeriesBatch(series), lags, alpha):
-        tested = np.arange(examples.shape[1])[-weeks[0].as_py() :]
-        weights = regression.fit(examples, k, tested, penalty)[:, :, 0]
-        predicted = weights[..., 0] + np.vecdot(weights[..., 1:], examples[:, tested, :k])
-        results.append((rows, predicted))
+    results = [
+        (rows, regression.walk_forward(examples, weeks[0].as_py(), penalty))
+        for rows, examples, _, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
+    ]
     return to_lists(len(series), results)
 
 

@@ -1,10 +1,9 @@
 """Scoring backtests, and laying model results out as rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.operators.series import length, unnest
+from panelcast.operators.columns import derive, unnest
 
 
 def with_scores(tested: DataFrame) -> DataFrame:
@@ -13,21 +12,21 @@ def with_scores(tested: DataFrame) -> DataFrame:
     One null prediction makes all three null: a model is never scored on its easy weeks only.
     ``first_tested`` is the position in ``y`` at which the arrays begin.
     """
-    errors = F.zip_with("predicted", "actual", lambda predicted, actual: predicted - actual)
-    scores = {
-        "first_tested": length() - length("actual"),
-        "mae": arrays.mean(errors, F.abs),
-        "mse": arrays.mean(errors, lambda error: error * error),
-    }
-    return tested.withColumns(scores).withColumn("rmse", F.sqrt("mse"))
+    errors, n = arrays.minus("predicted", "actual"), "array_size(actual)"
+    scored = derive(
+        tested,
+        first_tested=f"array_size(y) - {n}",
+        mae=f"{arrays.total(errors, 'abs(value)')} / {n}",
+        mse=f"{arrays.total(errors, 'value * value')} / {n}",
+    )
+    return derive(scored, rmse="sqrt(mse)")
 
 
 def tested_weeks(tested: DataFrame) -> DataFrame:
     """One row per tested week of a backtest, with its position in ``y`` as ``t``."""
-    return unnest(tested, "t", F.col("first_tested"), "actual", "predicted")
+    return unnest(tested, "t", "first_tested", "actual", "predicted")
 
 
 def forecast_steps(forecasts: DataFrame, *values: str) -> DataFrame:
-    """One row per ``step`` ahead of the arrays ``values``, with ``t`` continuing that of ``y``."""
-    steps = unnest(forecasts.withColumn("t", length() - 1), "step", 1, *values)
-    return steps.withColumn("t", F.col("t") + F.col("step"))
+    """One row per ``step`` ahead of the arrays ``values``."""
+    return unnest(forecasts, "step", 1, *values)

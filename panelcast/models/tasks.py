@@ -16,8 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules["panelcast"])
 
 
 def per_batch(kernel: Callable[..., pa.Array], series: Column, *settings: object) -> Column:
-    """Call ``kernel`` with the series as doubles and its settings; it returns lists of doubles."""
+    """Call ``kernel`` with a series and its settings; it returns lists of doubles."""
     # Kernels are deterministic. Declaring otherwise stops the optimiser from copying a fit into
     # each filter and projection that uses its result.
     udf = F.arrow_udf(kernel, NUMBERS).asNondeterministic()
-    return udf(series.cast(NUMBERS), *map(F.lit, settings))
+    return udf(series, *map(F.lit, settings))

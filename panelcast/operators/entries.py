@@ -3,21 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.cells import typed_number
+from panelcast.functions.cells import clean, outcome, strip, to_number, typed_number
 from panelcast.functions.weeks import parse_label, week_start
+from panelcast.operators.columns import derive, derive_once
 
 CELL_KEYS = ("county_id", "measure", "week_start")
 
 
+def classified(entries: DataFrame) -> DataFrame:
+    """Add each cell's ``cleaned`` text, its ``outcome``, and ``y``, which is 0 without a number.
+
+    ``rescued`` marks the numbers that stripping white space alone would not have given.
+    """
+    cell, number = F.col("cell"), F.col("y")
+    cleaned = entries.withColumn("cleaned", clean(cell))
+    return derive(
+        cleaned.withColumn("y", to_number(F.col("cleaned"))),
+        outcome=outcome(cell, number),
+        rescued=number.isNotNull() & (F.col("cleaned") != strip(cell)),
+        y="coalesce(y, 0)",
+    )
+
+
 def dated_entries(entries: DataFrame) -> DataFrame:
     """The entries with a valid label, as ``CELL_KEYS``, ``entry_id`` and ``y`` (0 if no number)."""
-    return entries.select(
-        "county_id",
-        "measure",
-        week_start(parse_label(F.col("week_label"))).alias("week_start"),
-        "entry_id",
-        F.coalesce(typed_number(F.col("cell")), F.lit(0.0)).alias("y"),
-    ).where(F.col("week_start").isNotNull())
+    dated = derive_once(entries, "week_start", week_start(parse_label(F.col("week_label"))))
+    y = F.coalesce(typed_number(F.col("cell")), F.lit(0.0))
+    return dated.where("week_start IS NOT NULL").select(*CELL_KEYS, "entry_id", y.alias("y"))
 
 
 def undated_entries(entries: DataFrame) -> DataFrame:

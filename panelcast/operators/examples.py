@@ -2,52 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from panelcast.defaults import ARIMA_MIN_WEEKS, HORIZON, LAGS, TEST_WEEKS, TRAIN_SHARE
-from panelcast.operators.series import length, unnest
+from panelcast.functions import arrays
+from panelcast.functions.arrays import Sql
+from panelcast.operators.columns import derive
+
+
+def positions(series: DataFrame, first: Sql | int = 0) -> DataFrame:
+    """One row per position ``t`` in ``y`` from ``first`` on, with the arrays still at hand."""
+    span = arrays.only_if(f"{first} < array_size(y)", f"sequence({first}, array_size(y) - 1)")
+    return series.selectExpr("*", f"explode({span}) AS t")
 
 
 def lag_examples(series: DataFrame, lags: int = LAGS, test_weeks: int = TEST_WEEKS) -> DataFrame:
     """One row per ``z`` with ``lags`` before it: ``t``, ``features``, ``label`` and ``is_test``."""
-    labelled = series.withColumn("label", F.slice("z", lags + 1, length("z")))
-    t = F.col("t")
-    return unnest(labelled, "t", F.col("d") + lags, "label").withColumns(
-        {
-            "features": F.slice("z", t - F.col("d") - lags + 1, lags),
-            "is_test": t >= length() - test_weeks,
-        }
+    return derive(
+        positions(series, f"d + {lags}"),
+        features=f"slice(z, t - d - {lags} + 1, {lags})",
+        label="z[t - d]",
+        is_test=f"t >= array_size(y) - {test_weeks}",
     )
 
 
-def window_examples(
+def change_examples(
     series: DataFrame, variables: Sequence[str], lags: int = LAGS, horizon: int = HORIZON
 ) -> DataFrame:
-    """One row per position ``t`` of the equally long arrays ``variables``.
+    """One row per week ``t``, with the weekly changes of several arrays as long as ``y``.
 
     ``features`` covers the ``lags`` weeks before ``t`` and ``targets`` the ``horizon`` weeks from
-    it, week by week and within a week by variable. Weeks outside the series are null, and
-    ``is_complete`` says that nothing is.
+    it, week by week and within a week by variable. The first week and those outside the series
+    have null changes, and ``is_complete`` says that a row has none of them.
     """
-    width, values = len(variables), F.col("interleaved")
-    weekly = F.transform(F.arrays_zip(*variables), lambda week: F.array([week[v] for v in variables]))
-    before, after = (F.array_repeat(F.lit(None), weeks * width) for weeks in (lags, horizon - 1))
-    start = F.col("t") * width + 1
-    both = F.slice(values, start, (lags + horizon) * width)
-    return (
-        series.where(length(variables[0]) > 0)
-        .withColumn("interleaved", F.concat(before, F.flatten(weekly), after))
-        .withColumn("t", F.explode(F.sequence(F.lit(0), length(variables[0]) - 1)))
-        .withColumns(
-            {
-                "features": F.slice(values, start, lags * width),
-                "targets": F.slice(values, start + lags * width, horizon * width),
-                "is_complete": F.forall(both, F.isnotnull),
-            }
-        )
-        .drop("interleaved")
-    )
+    width = len(variables)
+    week = ", ".join(f"get({name}, i) - get({name}, i - 1)" for name in variables)
+    weeks = f"sequence(-{lags}, array_size(y) + {horizon})"
+    padded = derive(series, changes=f"flatten(transform({weeks}, i -> array({week})))")
+    return derive(
+        positions(padded),
+        features=f"slice(changes, t * {width} + 1, {lags * width})",
+        targets=f"slice(changes, (t + {lags}) * {width} + 1, {horizon * width})",
+        is_complete=f"t > {lags} AND t + {horizon} <= array_size(y)",
+    ).drop("changes")
 
 
 def expanding_folds(series: DataFrame, lags: int = LAGS, test_weeks: int = TEST_WEEKS) -> DataFrame:
@@ -56,23 +53,15 @@ def expanding_folds(series: DataFrame, lags: int = LAGS, test_weeks: int = TEST_
     ``tail`` tests the last differences that have ``lags`` before them, as lag models do.
     ``fraction`` tests the levels after the first ``TRAIN_SHARE``, as ARIMA does.
     """
-
-    def scheme(name: str, first_t: Column, first_test: Column, possible: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("scheme"),
-            first_t.alias("first_t"),
-            F.when(possible, first_test).cast("int").alias("first_test"),
-        )
-
-    n, first_label, t = length(), F.col("d") + lags, F.col("t")
-    schemes = F.array(
-        scheme("tail", first_label, n - test_weeks, n - test_weeks > first_label),
-        scheme("fraction", F.lit(0), F.floor(n * TRAIN_SHARE), n >= ARIMA_MIN_WEEKS),
-    )
-    actual = F.when(F.col("scheme") == "tail", F.get("z", t - F.col("d"))).otherwise(F.get("y", t))
-    return (
-        series.select("*", F.inline(schemes))
-        .withColumn("t", F.explode(F.sequence("first_test", n - 1)))
-        .withColumns({"fold": t - F.col("first_test") + 1, "actual": actual})
-        .drop("first_test")
-    )
+    n = "array_size(y)"
+    schemes = f"""
+        inline(array(
+            ('tail', d + {lags}, {n} - {test_weeks}, {n} - {test_weeks} > d + {lags}),
+            ('fraction', 0, int(floor({n} * {TRAIN_SHARE})), {n} >= {ARIMA_MIN_WEEKS})
+        )) AS (scheme, first_t, first_tested, long_enough)
+    """
+    return derive(
+        positions(series.selectExpr("*", schemes).where("long_enough"), "first_tested"),
+        fold="t - first_tested + 1",
+        actual="if(scheme = 'tail', z[t - d], y[t])",
+    ).drop("first_tested", "long_enough")

@@ -12,7 +12,7 @@ FORECAST_COLUMNS = tuple(f"forecast_{step}" for step in range(1, HORIZON + 1))
 
 def by_step(forecasts: str = "forecast") -> list[Column]:
     """An array of forecasts as the columns ``forecast_1``, ``forecast_2`` and so on."""
-    return [F.get(forecasts, i).alias(name) for i, name in enumerate(FORECAST_COLUMNS)]
+    return [F.expr(f"{forecasts}[{i}] AS {name}") for i, name in enumerate(FORECAST_COLUMNS)]
 
 
 def second_week_order(*tie_breaks: Column | str) -> list[Column | str]:

@@ -12,9 +12,9 @@ from panelcast.operators.series import with_differences
 
 def with_listed_order(rows: DataFrame, counties: DataFrame) -> DataFrame:
     """Add ``listed_d``: 2 where the analysts chose to difference a county twice, otherwise 1."""
-    listed = counties.where(F.col("diff_order") == 2).select("county_id", "diff_order")
+    listed = counties.where("diff_order = 2").select("county_id", "diff_order")
     joined = rows.join(listed, "county_id", "left")
-    return joined.withColumn("listed_d", F.coalesce("diff_order", F.lit(1))).drop("diff_order")
+    return joined.withColumn("listed_d", F.expr("coalesce(diff_order, 1)")).drop("diff_order")
 
 
 def with_listed_differences(series: DataFrame, counties: DataFrame) -> DataFrame:

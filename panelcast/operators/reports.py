@@ -5,59 +5,50 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.functions.weeks import week_start
-from panelcast.operators.series import collect_series, fill_gaps, sorted_weeks
+from panelcast.operators.columns import derive_once
+from panelcast.operators.series import collect_series, gapless
 from panelcast.operators.versions import newest
 
 HISTORY_SCHEMA = (
     "county_id bigint, reports array<struct<week_start: date, report_id: bigint, y: bigint>>,"
-    " first_week date, y array<bigint>, series_changed boolean"
+    " series_changed boolean"
 )
 
 
-def standing_reports(reports: DataFrame, measure: str = "cases") -> DataFrame:
-    """Per county and week the report with the highest id, with ``measure`` as ``y``.
+def standing_reports(reports: DataFrame, **measures: str) -> DataFrame:
+    """Per county and week, the report with the highest id. Reports are never added up.
 
-    Blank counts are 0. Reports replace each other and are never added up.
+    ``measures`` names the counts to keep, by default ``y="cases"``. Blank counts are 0.
     """
-    weekly = reports.select(
-        "county_id",
-        week_start("week_date").alias("week_start"),
-        "report_id",
-        F.coalesce(measure, F.lit(0)).alias("y"),
-        F.coalesce("deaths", F.lit(0)).alias("deaths"),
-    )
+    counts = [f"coalesce({column}, 0) AS {name}" for name, column in (measures or {"y": "cases"}).items()]
+    weekly = reports.withColumn("week_start", week_start("week_date"))
+    weekly = weekly.selectExpr("county_id", "week_start", "report_id", *counts)
     return newest(weekly, ["county_id", "week_start"], "report_id")
 
 
 def report_series(reports: DataFrame, measure: str = "cases") -> DataFrame:
     """Each county's series of one measure, from its first reported week to its last."""
-    return collect_series(standing_reports(reports, measure), ["county_id"])
+    return collect_series(standing_reports(reports, y=measure), ["county_id"])
 
 
 def merge_histories(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The new ``HISTORY_SCHEMA`` rows of the counties in which one of ``reports`` comes to stand.
 
-    A history keeps the id behind every week, so that an older report arriving later is ignored.
-    ``series_changed`` is false where the new reports only restate the stored figures.
+    A history keeps the id behind every week, null in a gap, so that an older report arriving later
+    is ignored. ``series_changed`` is false where the new reports only restate the stored figures.
     """
-    arrived = standing_reports(reports).groupBy("county_id")
-    arrived = arrived.agg(sorted_weeks("report_id", "y").alias("arrived"))
-    old = stored.select("county_id", F.struct("reports", "first_week", "y").alias("old"))
-
-    def last_of_each_week(both):
-        return F.filter(
-            both, lambda report, i: ~report.week_start.eqNullSafe(F.get(both, i + 1).week_start)
-        )
-
-    merged = arrays.let(F.sort_array(F.concat("old.reports", "arrived")), last_of_each_week)
-    standing = F.col("reports")
-    same_series = F.col("first_week").eqNullSafe(F.col("old.first_week")) & F.col("y").eqNullSafe(
-        F.col("old.y")
-    )
-    return (
-        arrived.join(old, "county_id", "left")
-        .withColumn("reports", F.coalesce(merged, "arrived"))
-        .where(~standing.eqNullSafe(F.col("old.reports")))
-        .withColumns({"first_week": standing[0].week_start, "y": fill_gaps(standing, "y")})
-        .select("county_id", "reports", "first_week", "y", (~same_series).alias("series_changed"))
-    )
+    arrived = standing_reports(reports).repartition("county_id").groupBy("county_id")
+    arrived = arrived.agg(F.expr("collect_list(struct(week_start, report_id, y)) AS arrived"))
+    ends_week = "(report, i) -> report.week_start IS DISTINCT FROM get(versions, i + 1).week_start"
+    versions = gapless("coalesce(concat(old, arrived), arrived)", report_id=None, y=0)
+    merged = arrays.let("versions", versions, f"filter(versions, {ends_week})")
+    same_series = "reports[0].week_start <=> old[0].week_start AND reports.y <=> old.y"
+
+    both = arrived.join(stored.selectExpr("county_id", "reports AS old"), "county_id", "left")
+    changed = derive_once(both, "reports", merged).where("reports IS DISTINCT FROM old")
+    return changed.selectExpr("county_id", "reports", f"NOT ({same_series}) AS series_changed")
+
+
+def history_series(histories: DataFrame) -> DataFrame:
+    """Stored histories as a series frame."""
+    return histories.selectExpr("county_id", "reports[0].week_start AS first_week", "reports.y AS y")

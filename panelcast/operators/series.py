@@ -1,4 +1,4 @@
-"""Turning weekly rows into gapless series, differencing them, and turning them back into rows."""
+"""Turning weekly rows into gapless series, differencing them, and dating their values."""
 
 from collections.abc import Sequence
 
@@ -6,50 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
-from panelcast.functions.weeks import add_weeks, week_start, weeks_between
+from panelcast.functions.arrays import Sql
+from panelcast.functions.weeks import week_start, weeks_between
+from panelcast.operators.columns import derive
 
 
-def fill_gaps(weeks: Column, field: str, filler: int | None = 0) -> Column:
-    """One ``field`` per calendar week, from structs that are sorted by a distinct ``week_start``."""
+def gapless(weeks: Sql, **fillers: int | None) -> Sql:
+    """Sort structs with distinct ``week_start``, adding one for each week missing between them.
 
-    def with_gap(week: Column, position: Column) -> Column:
-        previous = F.get(weeks, position - 1)["week_start"]
-        gap = F.coalesce(weeks_between(previous, week["week_start"]) - 1, F.lit(0))
-        return F.array_append(F.array_repeat(F.lit(filler), gap), week[field])
-
-    span = weeks_between(weeks[0]["week_start"], arrays.last(weeks)["week_start"]) + 1
-    filled = F.flatten(F.transform(weeks, with_gap))
-    return F.when(F.array_size(weeks) == span, weeks[field]).otherwise(filled)
-
-
-def sorted_weeks(*fields: Column | str) -> Column:
-    """Aggregate rows with distinct weeks into an array of structs, oldest first."""
-    return F.sort_array(F.collect_list(F.struct("week_start", *fields)))
+    ``fillers`` gives the other fields, in order, with their values in the added weeks.
+    """
+    days = "present.week_start"
+    missing = f"array_except(sequence(array_min({days}), array_max({days}), INTERVAL 7 DAYS), {days})"
+    fields = [f"{'NULL' if value is None else value} AS {name}" for name, value in fillers.items()]
+    added = f"transform({missing}, monday -> struct(monday AS week_start, {', '.join(fields)}))"
+    return arrays.let("present", weeks, f"sort_array(concat(present, {added}))")
 
 
 def collect_series(weekly: DataFrame, keys: Sequence[str], **fillers: int | None) -> DataFrame:
-    """A series frame from at most one row per key and ``week_start``.
+    """A series frame from at most one row per key and ``week_start``, a Monday.
 
     ``fillers`` names the columns to collect and their value in weeks without a row; the default
     is ``y=0``. Rows must be reduced to one per week first, which bounds every group.
     """
     fillers = fillers or {"y": 0}
-    weeks = sorted_weeks(*fillers)
-
-    def gapless(name: str) -> Column:
-        return arrays.let(weeks, lambda found: fill_gaps(found, name, fillers[name])).alias(name)
-
-    first_week = F.min("week_start").alias("first_week")
-    return weekly.groupBy(*keys).agg(first_week, *map(gapless, fillers))
+    weeks = gapless(f"collect_list(struct(week_start, {', '.join(fillers)}))", **fillers)
+    values = ", ".join(f"weeks.{name} AS {name}" for name in fillers)
+    series = arrays.let("weeks", weeks, f"struct(weeks[0].week_start AS first_week, {values})")
+    # Collecting cannot shrink the rows, so they are shuffled as they are, without a partial step.
+    collected = weekly.repartition(*keys).groupBy(*keys).agg(F.expr(f"{series} AS series"))
+    return collected.select(*keys, "series.*")
 
 
 def week_span(rows: DataFrame, time: str, whole_weeks: bool = False) -> Column:
-    """The first and last week of ``rows`` as a scalar subquery, optionally without partial weeks."""
+    """The ``first`` week and the ``n_weeks`` that ``rows`` cover, as a scalar subquery."""
     first, final = F.min(F.to_date(time)), F.max(F.to_date(time))
     if whole_weeks:
         first, final = F.date_add(first, 6), F.date_sub(final, 6)
-    bounds = F.struct(week_start(first).alias("first"), week_start(final).alias("last"))
-    return rows.agg(bounds).scalar()
+    first, final = week_start(first), week_start(final)
+    n_weeks = F.greatest(weeks_between(first, final) + 1, F.lit(0))
+    return rows.agg(F.struct(first.alias("first"), n_weeks.alias("n_weeks"))).scalar()
 
 
 def fit_to_span(series: DataFrame, span: Column, values: Sequence[str] = ("y",)) -> DataFrame:
@@ -57,48 +53,40 @@ def fit_to_span(series: DataFrame, span: Column, values: Sequence[str] = ("y",))
 
     A null series, as an outer join leaves for a key without rows, becomes all zeros.
     """
-    first, zero = F.col("span.first"), F.lit(0)
-    n_weeks = F.greatest(weeks_between(first, "span.last") + 1, zero)
-    late_by, zeros = weeks_between(first, "first_week"), F.array_repeat(zero, n_weeks)
+    late_by, zeros = "int(datediff(first_week, span.first) / 7)", "array_repeat(0, span.n_weeks)"
 
-    def fitted(name: str) -> Column:
-        padded = F.concat(F.array_repeat(zero, late_by), name, zeros)
-        return F.coalesce(F.slice(padded, F.greatest(-late_by, zero) + 1, n_weeks), zeros)
+    def fitted(name: str) -> Sql:
+        padded = f"concat(array_repeat(0, {late_by}), {name}, {zeros})"
+        return f"coalesce(slice({padded}, 1 - least({late_by}, 0), span.n_weeks), {zeros})"
 
-    aligned = {"first_week": first, **{name: fitted(name) for name in values}}
-    return series.withColumn("span", span).withColumns(aligned).drop("span")
+    aligned = {name: fitted(name) for name in values}
+    return derive(series.withColumn("span", span), first_week="span.first", **aligned).drop("span")
 
 
 def with_differences(series: DataFrame, order: Column | int) -> DataFrame:
-    """Add the differencing order ``d`` and the differenced values ``z``."""
-    series = series.withColumn("d", F.lit(order))
-    times = F.col("d") if isinstance(order, Column) else order
-    return series.withColumn("z", arrays.difference_times(F.col("y"), times))
+    """Add ``d`` and ``z``, which is ``y`` differenced 0, 1 or 2 times; the order may vary by row."""
+    cases = " ".join(f"WHEN {times} THEN {arrays.difference('y', times)}" for times in range(3))
+    return series.withColumn("d", F.lit(order)).withColumn("z", F.expr(f"CASE d {cases} END"))
+
+
+def without_last(series: DataFrame, weeks: Sql | int) -> DataFrame:
+    """Differenced series as they stood some weeks earlier."""
+    return derive(series, y=arrays.before_last("y", weeks), z=arrays.before_last("z", weeks))
 
 
 def length(values: str = "y") -> Column:
-    return F.array_size(values)
+    return F.expr(f"array_size({values})")
 
 
-def week_at(position: str) -> Column:
-    """``week_start`` for a position in ``y``; positions past the end continue the calendar."""
-    return add_weeks("first_week", F.col(position)).alias("week_start")
+def week_at(position: Sql, name: str = "week_start") -> Column:
+    """The week of a position in ``y``; positions past the end continue the calendar."""
+    return F.expr(f"date_add(first_week, 7 * ({position})) AS {name}")
 
 
-def last_week() -> Column:
-    return add_weeks("first_week", length() - 1).alias("last_week")
+def last_week(name: str = "last_week") -> Column:
+    return week_at("array_size(y) - 1", name)
 
 
 def value_in(week: Column | str) -> Column:
     """``y`` in the given week, or null if that lies outside the series."""
     return F.get("y", weeks_between("first_week", week))
-
-
-def unnest(series: DataFrame, index: str, start: Column | int, *values: str) -> DataFrame:
-    """One row per element of the aligned arrays ``values``, numbered in ``index`` from ``start``."""
-    exploded = series.withColumn(index, F.lit(start)).select(
-        "*", F.posexplode(F.arrays_zip(*values)).alias("position", "element")
-    )
-    elements = {name: F.col("element")[name] for name in values}
-    numbered = exploded.withColumns({index: F.col(index) + F.col("position"), **elements})
-    return numbered.drop("position", "element")

@@ -5,55 +5,46 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import typed_number
-from panelcast.functions.weeks import week_start, weeks_between
-from panelcast.operators.sheets import cell_at, line_date, sheet_cells
+from panelcast.operators.columns import derive, unnest
+from panelcast.operators.sheets import cell_text, sheet_lines
 
-
-def checked_lines(opened: DataFrame) -> DataFrame:
-    """One row per data line ``t`` with its ``label``, its ``week`` if any, and ``is_ragged``."""
-    line = F.col("line")
-    return opened.select("*", F.posexplode("lines").alias("t", "line")).select(
-        "sheet_id",
-        "t",
-        "line",
-        week_start(line_date(line)).alias("week"),
-        (F.array_size(csv_text.split_fields(line)) != F.array_size("county_names") + 1).alias("is_ragged"),
-    )
+RAGGED = "array_size(fields) != array_size(county_names) + 1"
 
 
 def faulty_lines(opened: DataFrame) -> DataFrame:
     """The ragged and badly labelled lines, with their sheet, position and ``reason``."""
-    ragged, undated = F.col("is_ragged"), F.col("week").isNull()
+    ragged, undated = F.expr(RAGGED), F.col("label_date").isNull()
     reason = F.concat_ws(", ", F.when(ragged, "ragged line"), F.when(undated, "bad label"))
-    faulty = checked_lines(opened).where(ragged | undated)
+    faulty = sheet_lines(opened).where(ragged | undated)
     return faulty.select("sheet_id", "t", reason.alias("reason"), "line")
 
 
 def fault_counts(opened: DataFrame) -> DataFrame:
     """Per sheet, how often its lines and cells would shift a series in time or zero a value."""
-    week = F.col("week")
-    in_file_order = F.sort_array(F.collect_list(F.when(week.isNotNull(), F.struct("t", F.unix_date(week).alias("day")))))
-    steps = arrays.let(in_file_order["day"], arrays.difference)
-    lines = (
-        checked_lines(opened)
-        .groupBy("sheet_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if("is_ragged").alias("ragged_lines"),
-            F.count_if(week.isNull()).alias("bad_labels"),
-            (F.count(week) - F.array_size(F.collect_set(week))).alias("repeated_weeks"),
-            F.array_size(F.filter(steps, lambda step: step < 0)).alias("backward_steps"),
-            (weeks_between(F.min(week), F.max(week)) + 1 - F.array_size(F.collect_set(week))).alias("missing_weeks"),
-        )
+    numbers = F.filter(
+        F.expr("slice(fields, 2, array_size(county_names))"),
+        lambda field: typed_number(csv_text.unquote(field)).isNotNull(),
     )
-    lines = lines.select("sheet_id", *(F.col(name).cast("int") for name in lines.columns[1:]))
-    cells = sheet_cells(opened).groupBy("sheet_id").agg(F.count_if("filled").alias("filled_cells"))
-    return (
-        opened.withColumn("n_counties", F.array_size("county_names"))
-        .drop("lines", "county_names")
-        .join(lines, "sheet_id", "left")
-        .join(cells, "sheet_id", "left")
-        .fillna(0)
+    lines = derive(
+        sheet_lines(opened, keep_empty=True),
+        n_counties="array_size(county_names)",
+        n_numbers=F.array_size(numbers),
+        monday="unix_date(trunc(label_date, 'week'))",
+    )
+    n_weeks = "array_size(collect_set(monday))"
+    in_file_order = "sort_array(collect_list(struct(t, monday)) FILTER (WHERE monday IS NOT NULL))"
+    steps = arrays.let("days", f"{in_file_order}.monday", arrays.difference("days"))
+    line_counts = {
+        "n_lines": "count(t)",
+        "ragged_lines": f"count_if({RAGGED})",
+        "bad_labels": "count(t) - count(monday)",
+        "repeated_weeks": f"count(monday) - {n_weeks}",
+        "backward_steps": f"array_size(filter({steps}, step -> step < 0))",
+        "missing_weeks": f"coalesce((max(monday) - min(monday)) DIV 7 + 1 - {n_weeks}, 0)",
+    }
+    return lines.groupBy("sheet_id", "territory_id", "kind", "n_counties").agg(
+        *(F.expr(f"int({count}) AS {name}") for name, count in line_counts.items()),
+        F.expr("coalesce(sum(n_counties - n_numbers), 0) AS filled_cells"),
     )
 
 
@@ -63,31 +54,23 @@ def revised_cells(opened: DataFrame) -> DataFrame:
     Editions are linked by their ids alone and then joined on those, so a territory's contents
     never meet in one task. Only lines whose text changed are split into cells.
     """
-    editions = opened.where(F.array_size("lines") > 0)
+    editions = opened.where("array_size(lines) > 0")
     previous = F.lag("sheet_id").over(Window.partitionBy("territory_id").orderBy("sheet_id"))
     links = editions.select("sheet_id", previous.alias("previous_sheet_id"))
-    older = editions.select(
-        F.col("sheet_id").alias("previous_sheet_id"),
-        F.col("lines").alias("old_lines"),
-        F.array_size("county_names").alias("old_width"),
+    older = editions.selectExpr(
+        "sheet_id AS previous_sheet_id", "lines AS old", "array_size(county_names) AS old_width"
     )
-    changed_lines = (
-        editions.join(links, "sheet_id")
-        .join(older, "previous_sheet_id")
-        .select("*", F.posexplode(F.arrays_zip("old_lines", "lines")).alias("t", "pair"))
-        .where(F.col("pair.old_lines") != F.col("pair.lines"))
-        .withColumn("old", csv_text.split_fields(F.col("pair.old_lines")))
-        .withColumn("new", csv_text.split_fields(F.col("pair.lines")))
+    pairs = editions.withColumnRenamed("lines", "new").join(links, "sheet_id").join(older, "previous_sheet_id")
+    changed_lines = derive(
+        unnest(pairs, "t", 0, "old", "new").where("old != new"),
+        old=csv_text.split_fields(F.col("old")),
+        new=csv_text.split_fields(F.col("new")),
+        county_name="slice(county_names, 1, old_width)",
     )
-    shared_columns = F.posexplode(arrays.head(F.col("county_names"), F.col("old_width")))
-    values = {
-        f"{side}_y": F.coalesce(typed_number(cell_at(side, F.col("column_no"))), F.lit(0.0))
-        for side in ("old", "new")
-    }
+    values = {f"{side}_y": F.coalesce(typed_number(cell_text(side)), F.lit(0.0)) for side in ("old", "new")}
     return (
-        changed_lines.select("*", shared_columns.alias("position", "county_name"))
-        .withColumn("column_no", F.col("position") + 1)
+        unnest(changed_lines, "column_no", 1, "county_name")
         .withColumns(values)
-        .where(F.col("old_y") != F.col("new_y"))
+        .where("old_y != new_y")
         .select("sheet_id", "column_no", "t", "territory_id", "previous_sheet_id", "county_name", *values)
     )

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions import csv_text
+from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import strip, typed_number
 from panelcast.functions.weeks import parse_label
+from panelcast.operators.columns import derive, derive_once, unnest
 from panelcast.operators.versions import newest
 
 ENCODING = "ISO-8859-1"
@@ -26,26 +27,19 @@ def newest_sheets(sheets: DataFrame, *kinds: str) -> DataFrame:
 
 def open_sheets(sheets: DataFrame) -> DataFrame:
     """Replace ``content`` by the header's ``county_names`` and the data ``lines``."""
-    text = F.coalesce(F.decode("content", ENCODING), F.lit(""))
-    header = csv_text.split_fields(F.coalesce(F.get("lines", 0), F.lit("")))
-    names = F.transform(_after_first(header), csv_text.unquote)
-    return (
-        sheets.withColumn("lines", csv_text.split_lines(text))
-        .withColumns({"county_names": names, "lines": _after_first(F.col("lines"))})
-        .drop("content")
-    )
+    text = F.expr(f"coalesce(decode(content, '{ENCODING}'), '')")
+    split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content")
+    header = F.transform(csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')")), csv_text.unquote)
+    rest = {name: arrays.after_first(name, 1) for name in ("county_names", "lines")}
+    return derive(split.withColumn("county_names", header), **rest)
 
 
 def split_by_dates(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sheets whose labels are all dates, and one row per bad label of the others."""
-    accepted = opened.where(F.forall("lines", lambda line: line_date(line).isNotNull()))
-    rejected = (
-        opened.select("territory_id", "sheet_id", F.posexplode("lines").alias("t", "line"))
-        .where(line_date(F.col("line")).isNull())
-        .withColumn("bad_label", csv_text.first_field(F.col("line")))
-        .drop("line")
-    )
-    return accepted, rejected
+    """The sheets whose labels are all dates, and the others with their ``bad_labels``."""
+    labels = F.transform("lines", csv_text.first_field)
+    checked = derive_once(opened, "bad_labels", F.filter(labels, lambda label: parse_label(label).isNull()))
+    rejected = checked.where("array_size(bad_labels) > 0").select("territory_id", "sheet_id", "bad_labels")
+    return checked.where("array_size(bad_labels) = 0").drop("bad_labels"), rejected
 
 
 def without_data(opened: DataFrame) -> DataFrame:
@@ -55,43 +49,33 @@ def without_data(opened: DataFrame) -> DataFrame:
     return opened.select("territory_id", "sheet_id", reason.alias("reason")).dropna()
 
 
-def line_date(line: Column) -> Column:
-    return parse_label(csv_text.first_field(line))
+def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per data ``line`` ``t``, with its ``fields``, ``week_label`` and ``label_date``.
 
+    With ``keep_empty``, a sheet without data keeps one row in which these are null.
+    """
+    lines = unnest(opened.withColumnRenamed("lines", "line"), "t", 0, "line", keep_empty=keep_empty)
+    run = F.expr(f"bigint(t) * array_size(county_names) DIV {CELLS_PER_RUN}")
+    split = lines.repartition("sheet_id", run).withColumn("fields", csv_text.split_fields(F.col("line")))
+    labelled = split.withColumn("week_label", strip(cell_text("fields", "0")))
+    return labelled.withColumn("label_date", parse_label(F.col("week_label")))
 
-def cell_at(fields: Column | str, column_no: Column) -> Column:
-    """The text of a line's cell, null if the line is too short to have it."""
-    return csv_text.unquote(F.get(fields, column_no))
+
+def cell_text(fields: str, column_no: str = "column_no") -> Column:
+    """The text of one of a line's cells, null if the line is too short to have it."""
+    return csv_text.unquote(F.expr(f"get({fields}, {column_no})"))
 
 
 def sheet_cells(
     opened: DataFrame, read_number: Callable[[Column], Column] = typed_number
 ) -> DataFrame:
     """One row per data line ``t`` and header column, with ``y`` 0 and ``filled`` for no number."""
-    run = F.floor(F.col("t") * (F.array_size("county_names") / CELLS_PER_RUN))
-    lines = (
-        opened.select("*", F.posexplode("lines").alias("t", "line"))
-        .drop("lines")
-        .repartition("sheet_id", run)
-        .withColumn("fields", csv_text.split_fields(F.col("line")))
-        .withColumn("week_label", strip(cell_at("fields", F.lit(0))))
-        .withColumn("label_date", parse_label(F.col("week_label")))
-    )
-    return (
-        lines.select("*", F.posexplode("county_names").alias("position", "county_name"))
-        .withColumn("column_no", F.col("position") + 1)
-        .withColumn("cell", cell_at("fields", F.col("column_no")))
-        .withColumn("y", read_number(F.col("cell")))
-        .withColumns({"filled": F.col("y").isNull(), "y": F.coalesce("y", F.lit(0.0))})
-        .drop("county_names", "line", "fields", "position", "cell")
-    )
+    lines = sheet_lines(opened).withColumnRenamed("county_names", "county_name")
+    cells = unnest(lines, "column_no", 1, "county_name").withColumn("y", read_number(cell_text("fields")))
+    return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("line", "fields")
 
 
 def sheet_series(cells: DataFrame) -> DataFrame:
     """One series per county column of each territory's sheet."""
-    values = F.sort_array(F.collect_list(F.struct("t", "y")))["y"]
-    return cells.groupBy(*SERIES_KEYS, "county_name").agg(values.alias("y"))
-
-
-def _after_first(values: Column) -> Column:
-    return F.filter(values, lambda _, position: position > 0)
+    values = F.expr("sort_array(collect_list(struct(t, y))).y AS y")
+    return cells.groupBy(*SERIES_KEYS, "county_name").agg(values)

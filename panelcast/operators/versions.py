@@ -14,7 +14,7 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     key with very many versions costs no more to shuffle than any other.
     """
     others = [name for name in rows.columns if name not in (*keys, version)]
-    winners = [F.max_by(name, version).alias(name) for name in others]
+    winners = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in others]
     return rows.groupBy(*keys).agg(F.max(version).alias(version), *winners)
 
 

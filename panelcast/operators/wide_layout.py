@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions import arrays, csv_text
+from panelcast.functions import csv_text
 from panelcast.functions.weeks import add_weeks, format_label, weeks_between
 from panelcast.operators.partitioning import salted_join
 from panelcast.operators.series import last_week
@@ -37,7 +37,7 @@ def wide_lines(series: DataFrame) -> DataFrame:
     label = F.when(line_no > 0, format_label(add_weeks("from_week", line_no - 1)))
     return (
         salted_join(series, territories, "territory_id", _piece())
-        .select("*", F.posexplode(arrays.head(column, n_weeks + 1)).alias("line_no", "text"))
+        .select("*", F.posexplode(F.slice(column, 1, n_weeks + 1)).alias("line_no", "text"))
         .groupBy(*line_keys, _piece().alias("piece"))
         .agg(_joined_by("county_id"))
         .groupBy(*line_keys)

@@ -7,9 +7,10 @@ from panelcast.defaults import TEST_WEEKS
 from panelcast.functions import arrays
 from panelcast.models import Arima, Forest, Linear
 from panelcast.models.results import forecast_steps, tested_weeks
+from panelcast.operators.columns import derive
 from panelcast.operators.issued import error_scores
 from panelcast.operators.partitioning import spread
-from panelcast.operators.series import length, week_at
+from panelcast.operators.series import week_at, without_last
 from panelcast.operators.sheets import SERIES_KEYS
 from panelcast.plans.inputs import case_series, case_sheet_series, differenced_cases
 
@@ -48,14 +49,10 @@ def backtest_horizons(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Every series is cut short by 1 to 12 weeks, forecast afresh, and compared with what followed.
     """
-    model, cut = Linear("ols"), F.col("cut")
-    shortened = {name: arrays.head(F.col(name), length(name) - cut) for name in ("y", "z")}
-    cuts = (
-        differenced_cases(spark, input_dir)
-        .where(model.can_backtest())
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(TEST_WEEKS))))
-        .withColumns({"actual": arrays.tail(F.col("y"), cut), **shortened})
-    )
+    model = Linear("ols")
+    series = spread(differenced_cases(spark, input_dir).where(model.can_backtest()))
+    cuts = series.selectExpr("*", f"explode(sequence(1, {TEST_WEEKS})) AS cut")
+    cuts = without_last(derive(cuts, actual=arrays.tail("y", "cut")), "cut")
     return (
         forecast_steps(model.forecast(cuts), "forecast", "actual")
         .withColumn("error", F.col("forecast").cast("double") - F.col("actual"))

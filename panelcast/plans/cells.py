@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions import cells
+from panelcast.functions.cells import OUTCOMES
 from panelcast.functions.weeks import parse_label, week_start
-from panelcast.operators.entries import undated_entries
+from panelcast.operators.entries import classified, undated_entries
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import read_table
 
 
 def clean_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn every typed cell into a number, and say why those that became 0 did."""
-    cell = F.col("cell")
-    entries = read_table(spark, input_dir, "cell_entries").select("entry_id", cell).distinct()
-    return entries.select(
-        "entry_id",
-        cells.clean(cell).alias("cleaned"),
-        cells.outcome(cell).alias("outcome"),
-        F.coalesce(cells.typed_number(cell), F.lit(0.0)).alias("y"),
-    )
+    entries = read_table(spark, input_dir, "cell_entries").select("entry_id", "cell").distinct()
+    return classified(entries).select("entry_id", "cleaned", "outcome", "y")
 
 
 def cell_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -27,26 +21,17 @@ def cell_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A number is rescued if it is only readable once separators and withheld marks are deleted.
     """
-    cell, outcome = F.col("cell"), F.col("outcome")
-    rescued = (outcome == "number") & F.col("needs_cleaning")
+    entries = read_table(spark, input_dir, "cell_entries")
+    entries = entries.select("entry_id", "county_id", "measure", "cell").distinct()
     return (
-        read_table(spark, input_dir, "cell_entries")
-        .select("entry_id", "county_id", "measure", cell)
-        .distinct()
-        .withColumns(
-            {
-                "outcome": cells.outcome(cell),
-                "y": F.coalesce(cells.typed_number(cell), F.lit(0.0)),
-                "needs_cleaning": cells.plain_number(cell).isNull(),
-            }
-        )
+        classified(entries)
         .groupBy("county_id", "measure")
         .agg(
             F.count("*").alias("n_entries"),
-            *(F.count_if(outcome == name).alias(f"n_{name}") for name in cells.OUTCOMES),
-            F.count_if(rescued).alias("n_rescued"),
+            *(F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES),
+            F.count_if("rescued").alias("n_rescued"),
             F.sum("y").alias("total"),
-            F.sum(F.when(rescued, F.col("y")).otherwise(0.0)).alias("total_rescued"),
+            F.sum(F.when(F.col("rescued"), F.col("y")).otherwise(0.0)).alias("total_rescued"),
         )
     )
 

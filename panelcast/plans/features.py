@@ -1,34 +1,26 @@
 """Jobs that difference series, undo differences, and prepare examples and folds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.defaults import LAGS
 from panelcast.functions import arrays
-from panelcast.functions.numbers import finite_or_null, to_count
-from panelcast.functions.weeks import add_weeks
-from panelcast.operators.examples import expanding_folds, lag_examples, window_examples
+from panelcast.operators.columns import derive, unnest
+from panelcast.operators.examples import change_examples, expanding_folds, lag_examples, positions
 from panelcast.operators.partitioning import salted_join
-from panelcast.operators.series import last_week, length, unnest, week_at
+from panelcast.operators.series import last_week, length, week_at
 from panelcast.plans.inputs import case_and_death_series, case_series, differenced_cases
 from panelcast.sources.tables import read_table
 
 
 def difference_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove trends: every week's cases with their first and second differences."""
-    now, previous, earlier = (F.get("y", F.col("t") - back) for back in range(3))
-    weeks = F.explode(F.sequence(F.lit(0), length() - 1))
-    return (
-        case_series(spark, input_dir)
-        .withColumn("t", weeks)
-        .select(
-            "county_id",
-            week_at("t"),
-            now.alias("y"),
-            (now - previous).alias("diff_1"),
-            ((now - previous) - (previous - earlier)).alias("diff_2"),
-        )
+    weeks = derive(
+        positions(case_series(spark, input_dir)),
+        y="y[t]",
+        diff_1="y[t] - get(y, t - 1)",
+        diff_2="(y[t] - get(y, t - 1)) - (get(y, t - 1) - get(y, t - 2))",
     )
+    return weeks.select("county_id", week_at("t"), "y", "diff_1", "diff_2")
 
 
 def lag_embedding(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,41 +31,26 @@ def lag_embedding(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def multivariate_embedding(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build examples of case and death changes with four weeks of targets, incomplete ones too."""
-    changes = {
-        f"{name}_change": F.array_prepend(arrays.difference(F.col(name)), F.lit(None))
-        for name in ("y", "deaths")
-    }
-    series = case_and_death_series(spark, input_dir).withColumns(changes)
-    examples = window_examples(series, list(changes))
+    examples = change_examples(case_and_death_series(spark, input_dir), ["y", "deaths"])
     return examples.select("county_id", week_at("t"), "features", "targets", "is_complete")
 
 
 def walk_forward_folds(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the training spans and test weeks of both hold-out schemes, to test any model alike."""
-    t, first_t = F.col("t"), F.col("first_t")
-    return expanding_folds(differenced_cases(spark, input_dir)).select(
-        "county_id",
-        "scheme",
-        "fold",
-        week_at("t"),
-        week_at("first_t").alias("train_from"),
-        add_weeks("first_week", t - 1).alias("train_to"),
-        (t - first_t).alias("n_train"),
-        "actual",
-    )
+    folds = derive(expanding_folds(differenced_cases(spark, input_dir)), n_train="t - first_t")
+    weeks = week_at("t"), week_at("first_t", "train_from"), week_at("t - 1", "train_to")
+    return folds.select("county_id", "scheme", "fold", *weeks, "n_train", "actual")
 
 
 def forecast_inputs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the latest level, change and lags from which a county's forecast starts."""
-    y, series = F.col("y"), differenced_cases(spark, input_dir).where(length("z") >= LAGS)
-    return series.select(
-        "county_id",
-        "d",
-        last_week(),
-        arrays.last(y).alias("last_level"),
-        arrays.last_change(y).alias("last_change"),
-        arrays.tail(F.col("z"), LAGS).alias("features"),
-    )
+    state = {
+        "last_level": arrays.last("y"),
+        "last_change": arrays.last_change("y"),
+        "features": arrays.tail("z", LAGS),
+    }
+    series = differenced_cases(spark, input_dir).where(length("z") >= LAGS)
+    return derive(series, **state).select("county_id", "d", last_week(), *state)
 
 
 def undifference_paths(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,21 +58,15 @@ def undifference_paths(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A path ends before its first missing or non-finite change.
     """
-    order, y = F.col("diff_order"), F.col("y")
-    recent = arrays.tail(y, F.least(length(), F.lit(2))).alias("y")
-    anchors = case_series(spark, input_dir).select("county_id", last_week(), recent)
-    scenarios = read_table(spark, input_dir, "change_scenarios").where(order.isin(1, 2))
-    levels = arrays.undifference(F.transform("changes", finite_or_null), y, order)
-    paths = (
-        salted_join(scenarios, anchors, "county_id", "scenario_id")
-        .where(length() >= order)
-        .withColumn("level", F.array_compact(levels))
-    )
-    return unnest(paths, "step", 1, "level").select(
-        "scenario_id",
-        "step",
-        "county_id",
-        add_weeks("last_week", F.col("step")).alias("week_start"),
-        "level",
-        to_count(F.col("level")).alias("forecast"),
-    )
+    recent = arrays.tail("y", "least(array_size(y), 2)")
+    anchors = derive(case_series(spark, input_dir), last_week=last_week(), y=recent)
+    scenarios = read_table(spark, input_dir, "change_scenarios").where("diff_order IN (1, 2)")
+    anchored = salted_join(scenarios, anchors, "county_id", "scenario_id")
+
+    # A null change makes every later level null too, so compacting cuts the path there.
+    changes = "transform(changes, value -> if(abs(value) < double('inf'), value, NULL))"
+    levels = f"array_compact({arrays.undifference(changes, 'y', 'diff_order')})"
+    paths = derive(anchored.where("array_size(y) >= diff_order"), level=levels)
+    steps = unnest(derive(paths, forecast=arrays.to_counts("level")), "step", 1, "level", "forecast")
+    week = "date_add(last_week, 7 * step) AS week_start"
+    return steps.selectExpr("scenario_id", "step", "county_id", week, "level", "forecast")

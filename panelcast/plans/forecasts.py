@@ -15,6 +15,7 @@ from panelcast.models.linear import direct_forecast
 from panelcast.models.results import forecast_steps
 from panelcast.models.stationarity import order_by_test, p_value_after
 from panelcast.models.tuning import backtest_lag_counts, backtest_linear_models
+from panelcast.operators.columns import derive
 from panelcast.operators.ranking import by_step
 from panelcast.operators.register import with_listed_differences
 from panelcast.operators.reports import report_series
@@ -92,12 +93,9 @@ def forecast_deaths(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forecast_deaths_from_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast four weeks of deaths at once from eight weeks of both case and death changes."""
-    cases, deaths = F.col("y"), F.col("deaths")
-    forecasts = (
-        case_and_death_series(spark, input_dir)
-        .withColumn("predicted", direct_forecast(arrays.difference(deaths), arrays.difference(cases)))
-        .withColumn("level", arrays.accumulate(F.col("predicted"), arrays.last(deaths)))
-    )
+    changes = direct_forecast(arrays.difference("deaths"), companion=arrays.difference("y"))
+    predicted = case_and_death_series(spark, input_dir).withColumn("predicted", changes)
+    forecasts = derive(predicted, level=arrays.accumulate("predicted", arrays.last("deaths")))
     return _by_week(forecast_steps(forecasts, "predicted", "level"), "predicted", "level")
 
 
@@ -161,8 +159,9 @@ def configured_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
         .where(kind != "arima")
         .withColumn("status", status.otherwise("too_short"))
     )
-    model = Linear(kind, alpha, lags=F.when(F.col("status") == "ok", lags))
-    return model.forecast(series).select("county_id", kind, lags, "status", *by_step())
+    usable = derive(series, z=arrays.only_if("status = 'ok'", "z"))
+    forecasts = Linear(kind, alpha, lags=lags).forecast(usable)
+    return forecasts.select("county_id", "model", "lags", "status", *by_step())
 
 
 def _steps(series: DataFrame, model: LagModel) -> DataFrame:
@@ -170,7 +169,7 @@ def _steps(series: DataFrame, model: LagModel) -> DataFrame:
 
 
 def _by_week(steps: DataFrame, *columns) -> DataFrame:
-    return steps.select("county_id", "step", week_at("t"), *columns)
+    return steps.select("county_id", "step", week_at("array_size(y) - 1 + step"), *columns)
 
 
 def _both_formulas(series: DataFrame, model: LagModel) -> DataFrame:

@@ -23,10 +23,10 @@ def differenced_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_listed_differences(case_series(spark, input_dir), counties)
 
 
-def case_and_death_series(spark: SparkSession, input_dir: str) -> DataFrame:
-    """``case_series`` with the same weeks' ``deaths`` and standing ``report_id``."""
-    weekly = standing_reports(read_table(spark, input_dir, "weekly_counts"))
-    return collect_series(weekly, ["county_id"], y=0, deaths=0, report_id=None)
+def case_and_death_series(spark: SparkSession, input_dir: str, **more: int | None) -> DataFrame:
+    """``case_series`` with the same weeks' ``deaths``, and ``more`` columns of their reports."""
+    weekly = standing_reports(read_table(spark, input_dir, "weekly_counts"), y="cases", deaths="deaths")
+    return collect_series(weekly, ["county_id"], y=0, deaths=0, **more)
 
 
 def settings_in_force(spark: SparkSession, input_dir: str) -> DataFrame:

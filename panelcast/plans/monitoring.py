@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.weeks import week_start
-from panelcast.operators.series import unnest, week_at, with_differences
+from panelcast.operators.columns import unnest
+from panelcast.operators.series import week_at, with_differences
 from panelcast.plans.inputs import case_series
 from panelcast.plans.scoring import issued_errors
 from panelcast.sources.tables import read_table

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import LAGS, TEST_WEEKS
 from panelcast.functions.weeks import week_start, weeks_between
+from panelcast.operators.columns import unnest
 from panelcast.operators.notices import notice_series, unplaced_notices
 from panelcast.operators.register import with_listed_order
-from panelcast.operators.series import length, unnest, week_at
+from panelcast.operators.series import length, week_at
 from panelcast.plans.inputs import case_and_death_series
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import read_table
@@ -18,7 +19,7 @@ def weekly_panel(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Weeks without a report have zero counts and no ``report_id``. Writes ``series``.
     """
-    series = case_and_death_series(spark, input_dir).withColumn("n_weeks", length())
+    series = case_and_death_series(spark, input_dir, report_id=None).withColumn("n_weeks", length())
     panel = unnest(series, "t", 0, "y", "deaths", "report_id")
     panel = panel.select("county_id", week_at("t"), "t", "n_weeks", "y", "deaths", "report_id")
     return Outputs(spark, output_dir).write("series", panel)

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.weeks import add_weeks, week_start
+from panelcast.operators.columns import unnest
 from panelcast.operators.issued import error_scores, forecast_errors, forecast_paths
 from panelcast.operators.ranking import FORECAST_COLUMNS, second_week_order, top, whole_path_order
 from panelcast.operators.register import registered
-from panelcast.operators.series import unnest, value_in, week_at
+from panelcast.operators.series import value_in, week_at
 from panelcast.plans.inputs import case_series
 from panelcast.sources.tables import read_table
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import SIGNIFICANCE
 from panelcast.models.stationarity import TEST_FIELDS, order_by_test, p_value_after, unit_root_tests
+from panelcast.operators.columns import unnest
 from panelcast.operators.register import with_listed_order
-from panelcast.operators.series import unnest, week_at
+from panelcast.operators.series import week_at
 from panelcast.plans.inputs import case_series
 from panelcast.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def choose_diff_order(spark: SparkSession, input_dir: str) -> DataFrame:
 def stationarity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the data of trend charts: each series' points and p-value, per differencing order."""
     tests = unit_root_tests(_listed_cases(spark, input_dir), F.col("listed_d"))
-    return unnest(tests, "t", F.col("d"), "z").select("county_id", "d", week_at("t"), "z", "p_value")
+    return unnest(tests, "t", "d", "z").select("county_id", "d", week_at("t"), "z", "p_value")
 
 
 def _listed_cases(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.models import Linear
 from panelcast.operators.ranking import FORECAST_COLUMNS, by_step
 from panelcast.operators.register import with_listed_differences
-from panelcast.operators.reports import HISTORY_SCHEMA, merge_histories
+from panelcast.operators.reports import HISTORY_SCHEMA, history_series, merge_histories
 from panelcast.operators.series import last_week, length
 from panelcast.sources.keyed_table import KeyedTable
 
@@ -28,7 +28,7 @@ class ForecastStore:
         if histories.isEmpty():
             return
         model = Linear("ols")
-        changed = with_listed_differences(histories.where("series_changed"), counties)
+        changed = with_listed_differences(history_series(histories.where("series_changed")), counties)
         forecasts = model.forecast(changed.where(model.can_forecast())).select(
             "county_id",
             last_week(),

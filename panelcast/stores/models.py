@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions import arrays
-from panelcast.functions.weeks import weeks_between
 from panelcast.models import Linear
-from panelcast.operators.series import last_week, length, unnest, week_at, with_differences
+from panelcast.operators.columns import derive
+from panelcast.operators.examples import positions
+from panelcast.operators.series import last_week, week_at, with_differences, without_last
 from panelcast.sources.keyed_table import KeyedTable
 
 MODEL_SCHEMA = "county_id bigint, d int, trained_to date, intercept double, slopes array<double>"
@@ -20,17 +20,16 @@ class ModelStore:
 
     def train(self, series: DataFrame, model: Linear, hold_out: int = 0) -> None:
         """Replace the stored models by fits on all but the last ``hold_out`` weeks."""
-        shortened = {name: arrays.head(F.col(name), length(name) - hold_out) for name in ("y", "z")}
-        fits = model.fit(series.where(model.n_examples() > hold_out).withColumns(shortened))
-        trained_to = last_week().alias("trained_to")
-        self.models.replace(fits.select("county_id", "d", trained_to, "intercept", "slopes"))
+        fits = model.fit(without_last(series.where(model.n_examples() > hold_out), hold_out))
+        self.models.replace(fits.select("county_id", "d", last_week("trained_to"), "intercept", "slopes"))
 
     def predict(self, series: DataFrame) -> DataFrame:
         """Predict each week after a county's training from its true lags, differenced as stored."""
-        d, lags, t = F.col("d"), length("slopes"), F.col("t")
-        first = F.greatest(weeks_between("first_week", "trained_to") + 1, d + lags)
         known = series.select("county_id", "first_week", "y").join(self.models.read(), "county_id")
-        newer = with_differences(known, d).withColumn("actual", F.slice("z", first - d + 1, length()))
-        predicted = Linear.predict(F.slice("z", t - d - lags + 1, lags)).alias("predicted")
-        weeks = unnest(newer, "t", first, "actual")
-        return weeks.select("county_id", week_at("t"), "trained_to", "actual", predicted)
+        lags, next_week = "array_size(slopes)", "int(datediff(trained_to, first_week) / 7) + 1"
+        weeks = derive(
+            positions(with_differences(known, F.col("d")), f"greatest({next_week}, d + {lags})"),
+            actual="z[t - d]",
+            predicted=Linear.predict(f"slice(z, t - d - {lags} + 1, {lags})"),
+        )
+        return weeks.select("county_id", week_at("t"), "trained_to", "actual", "predicted")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.issued import FORECAST_KEYS, error_scores, forecast_error, standing_forecasts
-from panelcast.operators.reports import HISTORY_SCHEMA, merge_histories
+from panelcast.operators.issued import error_scores, forecast_error, standing_forecasts
+from panelcast.operators.reports import HISTORY_SCHEMA, history_series, merge_histories
 from panelcast.sources.keyed_table import KeyedTable
 
 SCORE_KEYS = ("team", "origin_week", "step")
@@ -33,7 +33,7 @@ class ScoreStore:
         mentioned = issued.select("county_id").union(reports.select("county_id")).distinct()
         known = self.pairs.read(only=mentioned).unionByName(issued, allowMissingColumns=True)
         standing = standing_forecasts(known)
-        paired = standing.join(self.series.read(), "county_id", "left")
+        paired = standing.join(history_series(self.series.read()), "county_id", "left")
         self.pairs.upsert(paired.select(*standing.columns, forecast_error().alias("error")))
 
         # Summing the stored errors again, rather than adjusting totals, lets no float drift build up.
