@@ -1,6 +1,6 @@
 """Forecasting for very many weekly series at once, on Apache Spark."""
 
 from panelcast.models import Arima, Forest, Linear
-from panelcast.operators.series import collect_series, with_differences
+from panelcast.operators.series import weekly_series, with_differences
 
-__all__ = ["Arima", "Forest", "Linear", "collect_series", "with_differences"]
+__all__ = ["Arima", "Forest", "Linear", "weekly_series", "with_differences"]

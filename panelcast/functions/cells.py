@@ -22,7 +22,7 @@ WHITE_SPACE_POINTS = (
 WHITE_SPACE = "".join(map(chr, WHITE_SPACE_POINTS))
 
 # A cast alone would also accept "1d", "0x1p3", "nan" and "inf".
-DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 # What typists put between thousands, and in place of a withheld count.
 THOUSANDS_SEPARATOR = ","
@@ -41,22 +41,14 @@ def clean(cell: Column) -> Column:
     return F.replace(F.replace(strip(cell), F.lit(THOUSANDS_SEPARATOR)), F.lit(WITHHELD_MARK))
 
 
-def to_number(text: Column) -> Column:
-    """The finite decimal number that the whole text spells, or null."""
-    # Other text is rewritten rather than left to fail the cast, which costs an exception per cell.
-    castable = F.regexp_replace(text, rf"(?s)\A(?!{DECIMAL_NUMBER}\z).*", "NaN")
-    # Adding zero turns "-0" into plain zero.
-    return finite_or_null(castable.cast("double")) + 0.0
-
-
 def typed_number(cell: Column) -> Column:
     """The number in a cell after full cleaning, so ``" 1,234"`` is 1234; null if there is none."""
-    return to_number(clean(cell))
+    return _first_number(cell, clean(cell))
 
 
 def plain_number(cell: Column) -> Column:
     """The number in a cell that is only stripped, so ``"1,234"`` is null."""
-    return to_number(strip(cell))
+    return _first_number(cell, strip(cell))
 
 
 def outcome(cell: Column, number: Column) -> Column:
@@ -67,3 +59,10 @@ def outcome(cell: Column, number: Column) -> Column:
         .when(clean(cell) == "", "withheld")
         .otherwise("junk")
     )
+
+
+def _first_number(cell: Column, prepared: Column) -> Column:
+    """The finite decimal number in ``prepared``. Most cells are one already and skip that work."""
+    text = F.when(cell.rlike(DECIMAL_NUMBER), cell).when(prepared.rlike(DECIMAL_NUMBER), prepared)
+    # Adding zero turns "-0" into plain zero.
+    return finite_or_null(text.cast("double")) + 0.0

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED = r'"(?:[^"]++|"")*+"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-LINE = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
 
 
 def split_lines(text: Column) -> Column:
     """The non-empty lines; they end in LF or CRLF outside quotes."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(LINE), 1), "")
+    return F.regexp_extract_all(text, F.lit(LINE), 0)
 
 
 def split_fields(line: Column) -> Column:

@@ -2,8 +2,10 @@
 
 An ARMA series is a moving average of a pure autoregression ``w``. Undoing the moving average
 recovers ``w`` up to ``q`` values from before the sample, which are integrated out (Ljung and Box
-1979); the mean and the variance are concentrated out. Both polynomials are searched through their
-reflection coefficients, which keeps them stationary and invertible (Jones 1980).
+1979); the mean and the variance are concentrated out. The autoregression is searched through its
+reflection coefficients, which keeps it stationary (Jones 1980). The moving average is searched
+freely, since its best roots often lie on the unit circle: a root and its mirror image in that
+circle have the same likelihood, so every candidate is evaluated in its invertible form.
 
 Inside this module the last axis of every array runs over the fits, and time is the first.
 """
@@ -19,6 +21,7 @@ from panelcast.kernels.optimize import minimise
 COLLAPSED_VARIANCE = 1e-11
 # Convergence limits on the deviance. Mixed models have flat ridges and need the looser one.
 AR_TOLERANCE, ARMA_TOLERANCE = 1e-9, 1e-6
+MIRROR_PROBE = 1e-7
 
 
 class ArmaFits(NamedTuple):
@@ -54,7 +57,7 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
             likelihood, tolerance = _MixedModel(x, n, p.max(), q.max(), has_mean), ARMA_TOLERANCE
         else:
             likelihood, tolerance = _Autoregression(x, n, p.max(), has_mean), AR_TOLERANCE
-        best = minimise(likelihood.deviance, start * free, free, tolerance)
+        best = minimise(likelihood.deviance, start * free, free, tolerance, likelihood.canonical)
 
         deviance, variance, mean, expected, ar, ma = likelihood.estimates(best)
         found = np.where(exact | (np.isfinite(deviance) & (p < n)), 0.0, np.nan)
@@ -101,6 +104,9 @@ class _Autoregression:
         expected = mean - (ar[1:] * (self.latest - mean)).sum(axis=0)
         return _deviance(squares, self.n, points), squares / self.n, mean, expected, ar, ar[:1]
 
+    def canonical(self, points: np.ndarray) -> np.ndarray:
+        return points
+
     def _evaluate(self, points: np.ndarray, fits: np.ndarray):
         stages = _levinson(np.tanh(points.T))
         halves = np.einsum("cdijb,jb->cdib", self.products.take(fits, axis=-1), stages[-1])
@@ -126,39 +132,41 @@ class _MixedModel:
     def deviance(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values and gradients at ``points``, minus infinity where the variance has collapsed."""
         p, q = self.p, self.q
-        value, norms, (w, errors, edge), ar_stages, ma_stages = self._evaluate(points, fits)
-        ar, ma = ar_stages[-1], ma_stages[-1]
-        weight = 2 / norms
+        value, norms, (w, errors, edge), ar_stages, ma = self._evaluate(points, fits)
+        ar, weight = ar_stages[-1], 2 / norms
         weight[q:-1] = 0.0
         weight[-1] *= self.n[fits]
 
         by_ar = np.einsum("tcb,tcbi->icb", errors, _lagged(w, p))
         by_ar -= np.einsum("scb,scbi->icb", edge, _edge_terms(w, p))
-        by_ma = np.zeros((q + 1, *norms.shape))
-        if q:
-            by_ma -= np.einsum("tcb,tcbi->icb", errors, _lagged(_divide(errors.copy(), ma), q))
-            head = _lagged(_divide(w[: p + 1].copy(), ma), q)
-            for k in range(1, q + 1):
-                by_ma[k] += np.einsum("scb,scbi,ib->cb", edge, _edge_terms(head[..., k], p), ar)
+        by_ma = -np.einsum("tcb,tcbi->icb", errors, _lagged(_divide(errors.copy(), ma), q)[..., 1:])
+        head = _lagged(_divide(w[: p + 1].copy(), ma), q)
+        for k in range(q):
+            by_ma[k] += np.einsum("scb,scbi,ib->cb", edge, _edge_terms(head[..., k + 1], p), ar)
 
         by_ar = _by_ar((by_ar * weight).sum(axis=1), ar_stages)
-        by_ma = _to_reflections((by_ma * weight).sum(axis=1), ma_stages) * np.cos(points.T[p:])
+        by_ma = _through_mirror((by_ma * weight).sum(axis=1), points.T[p:], ma[1:])
         return value, np.vstack([by_ar, by_ma]).T
 
     def estimates(self, points: np.ndarray):
         """Deviance, innovation variance, mean, next expected value and both polynomials."""
         n, q, fits = self.n, self.q, np.arange(len(points))
-        value, norms, (w, _, _), ar_stages, ma_stages = self._evaluate(points, fits)
-        w, ar, ma = w[:, -1], ar_stages[-1], ma_stages[-1]
+        value, norms, (w, _, _), ar_stages, ma = self._evaluate(points, fits)
+        w, ar = w[:, -1], ar_stages[-1]
         mean = self.columns[q, -1] - (ma * w[q::-1]).sum(axis=0)
         latest = _latest(w, n + q, max(self.p, q))
         ahead = (ma[1:] * latest[:q]).sum(axis=0) - (ar[1:] * latest[: self.p]).sum(axis=0)
         return value, norms[-1] / n, mean, mean + ahead, ar, ma
 
+    def canonical(self, points: np.ndarray) -> np.ndarray:
+        """The equally likely points whose moving average is invertible."""
+        return np.hstack([points[:, : self.p], _invertible(points.T[self.p :]).T])
+
     def _evaluate(self, points: np.ndarray, fits: np.ndarray):
         p, q, n = self.p, self.q, self.n[fits]
-        ar_stages, ma_stages = _levinson(np.tanh(points.T[:p])), _levinson(np.sin(points.T[p:]))
-        w = _divide(self.columns.take(fits, axis=2), ma_stages[-1])
+        ar_stages = _levinson(np.tanh(points.T[:p]))
+        ma = np.vstack([np.ones(len(fits)), _invertible(points.T[p:])])
+        w = _divide(self.columns.take(fits, axis=2), ma)
         errors = np.einsum("tcbi,ib->tcb", _lagged(w, p), ar_stages[-1])
         errors *= self.inside.take(fits, axis=2)
         edge = np.einsum("scbi,ib->scb", _edge_terms(w, p), ar_stages[-1])
@@ -174,7 +182,7 @@ class _MixedModel:
                 part[:, c + 1 :] -= share * part[:, c, None]
 
         value = _deviance(norms[-1], n, points[:, :p]) + np.log(norms[:q]).sum(axis=0)
-        return value, norms, (w, errors, edge), ar_stages, ma_stages
+        return value, norms, (w, errors, edge), ar_stages, ma
 
 
 def _deviance(squares: np.ndarray, n: np.ndarray, ar_points: np.ndarray) -> np.ndarray:
@@ -218,6 +226,36 @@ def _divide(x: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
     return x
 
 
+def _invertible(ma: np.ndarray) -> np.ndarray:
+    """Moving-average weights with every root inside the unit circle mirrored to the outside."""
+    # The Schur-Cohn recursion finds the few polynomials that need it without solving them.
+    reduced, outside = ma, np.zeros(ma.shape[1], bool)
+    while len(reduced):
+        outside |= np.abs(reduced[-1]) >= 1
+        reduced = (reduced[:-1] - reduced[-1] * reduced[-2::-1]) / (1 - reduced[-1] ** 2)
+    outside &= np.isfinite(ma).all(axis=0)
+    if not outside.any():
+        return ma
+    companion = np.tile(np.eye(len(ma), k=-1), (outside.sum(), 1, 1))
+    companion[:, 0] = -ma[:, outside].T
+    product = np.zeros((len(ma) + 1, len(companion)), complex)
+    product[0] = 1.0
+    for pole in np.linalg.eigvals(companion).T:
+        product[1:] -= pole / np.maximum(1.0, np.abs(pole)) ** 2 * product[:-1]
+    mirrored = ma.copy()
+    mirrored[:, outside] = product[1:].real
+    return mirrored
+
+
+def _through_mirror(gradient: np.ndarray, ma: np.ndarray, mirrored: np.ndarray) -> np.ndarray:
+    """Carry a gradient back through ``_invertible``, whose slope is taken by differences."""
+    moved, result = (ma != mirrored).any(axis=0), gradient.copy()
+    for k, nudge in enumerate(MIRROR_PROBE * np.eye(len(ma))[..., None] if moved.any() else ()):
+        slope = (_invertible(ma[:, moved] + nudge) - mirrored[:, moved]) / MIRROR_PROBE
+        result[k, moved] = (slope * gradient[:, moved]).sum(axis=0)
+    return result
+
+
 def _levinson(reflections: np.ndarray) -> np.ndarray:
     """The polynomial after each reflection coefficient; the last has all its roots outside."""
     order, count = reflections.shape

@@ -16,12 +16,17 @@ SETTLED = 1e-4
 
 
 def minimise(
-    objective: Objective, start: np.ndarray, free: np.ndarray, tolerance: float
+    objective: Objective,
+    start: np.ndarray,
+    free: np.ndarray,
+    tolerance: float,
+    canonical: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """Local minimisers by BFGS, one per line of ``start``; only ``free`` coordinates move.
 
     Each restart measures the true curvature, so neither a saddle point nor a stale estimate
     passes for a minimum. A value of minus infinity marks a problem as unbounded and ends it.
+    ``canonical`` picks the preferred one among points that are equivalent by symmetry.
     """
 
     def restricted(points: np.ndarray, problems: np.ndarray):
@@ -31,9 +36,11 @@ def minimise(
     x = start.copy()
     value, slope = restricted(x, np.arange(len(x)))
     unsettled = np.flatnonzero(free.any(axis=1) & np.isfinite(value))
-    for _ in range(MAX_RESTARTS):
+    for restart in range(MAX_RESTARTS):
         if not len(unsettled):
             break
+        if restart:
+            value[unsettled], slope[unsettled] = restricted(x[unsettled], unsettled)
         before, todo = value[unsettled], unsettled
         inverse, escape = _inverse_curvature(restricted, x[todo], slope[todo], free[todo], todo)
         step = _newton_step(inverse, slope[todo]) + escape
@@ -51,7 +58,7 @@ def minimise(
             todo, inverse, step = todo[going], inverse[going], step[going]
             if not len(todo):
                 break
-        gain = before - value[unsettled]
+        x[unsettled], gain = canonical(x[unsettled]), before - value[unsettled]
         unsettled = unsettled[(gain > SETTLED) & np.isfinite(gain)]
     return x
 

@@ -21,7 +21,7 @@ def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndar
     """
     k, n_sizes = n_features, len(sizes)
     # Relative to the first example, a feature that never varies is exactly zero.
-    shifted = examples - examples[:, :1]
+    shifted = np.subtract(examples.mT, examples.mT[..., :1], order="C").mT
     means, covariance = _running_moments(shifted, sizes)
     means = (means + examples[:, :1]).reshape(-1, examples.shape[2])
     covariance = covariance.reshape(-1, *covariance.shape[2:])
@@ -64,8 +64,10 @@ def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.nd
 
 def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.ndarray, np.ndarray]:
     """Update one fit example by example (Plackett 1950), and tell where that is too inexact."""
-    centre = examples[:, :n_train].mean(axis=1, keepdims=True)
-    rows = np.concatenate([np.ones_like(examples[..., :1]), examples - centre], axis=2)
+    centre = examples[:, :n_train, -1].mean(axis=1, keepdims=True)
+    # A column of ones, then the examples, with time as the axis that is contiguous in memory.
+    rows = np.ones((len(examples), examples.shape[2] + 1, examples.shape[1])).mT
+    np.subtract(examples.mT, centre[..., None], out=rows.mT[:, 1:])
     products = rows[:, :n_train].mT @ rows[:, :n_train]
     squares = np.einsum("bii->bi", products)[:, :-1, None]
     norms = np.sqrt(np.where(squares > 0, squares, 1.0))
@@ -83,14 +85,16 @@ def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.nda
         gain = pull / (1 + np.vecdot(pull, features[:, t]))[:, None]
         weights += gain * (labels[:, t] - predicted[:, t])[:, None]
         inverse -= gain[:, :, None] * pull[:, None, :]
-    return predicted + centre[..., -1], inexact
+    return predicted + centre, inexact
 
 
 def _running_moments(examples: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances of growing prefixes; each adds its new examples to the one before."""
-    parts = np.split(examples, sizes, axis=1)[:-1]
-    sums = np.stack([part.sum(axis=1) for part in parts], axis=1).cumsum(axis=1)
-    products = np.stack([part.mT @ part for part in parts], axis=1).cumsum(axis=1)
+    sums = np.empty((len(examples), len(sizes), examples.shape[2]))
+    products = np.empty((*sums.shape, sums.shape[2]))
+    for j, part in enumerate(np.split(examples, sizes, axis=1)[:-1]):
+        sums[:, j] = part.sum(axis=1) + (sums[:, j - 1] if j else 0)
+        products[:, j] = part.mT @ part + (products[:, j - 1] if j else 0)
     n = sizes[:, None, None].astype(float)
     return sums / sizes[:, None], (n * products - sums[..., None] * sums[..., None, :]) / n**2
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.cells import clean, outcome, strip, to_number, typed_number
+from panelcast.functions.cells import clean, outcome, strip, typed_number
 from panelcast.functions.weeks import parse_label, week_start
 from panelcast.operators.columns import derive, derive_once
 
@@ -16,9 +16,8 @@ def classified(entries: DataFrame) -> DataFrame:
     ``rescued`` marks the numbers that stripping white space alone would not have given.
     """
     cell, number = F.col("cell"), F.col("y")
-    cleaned = entries.withColumn("cleaned", clean(cell))
     return derive(
-        cleaned.withColumn("y", to_number(F.col("cleaned"))),
+        derive(entries, cleaned=clean(cell), y=typed_number(cell)),
         outcome=outcome(cell, number),
         rescued=number.isNotNull() & (F.col("cleaned") != strip(cell)),
         y="coalesce(y, 0)",

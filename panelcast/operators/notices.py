@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.weeks import add_weeks, week_start
-from panelcast.operators.series import collect_series, fit_to_span, week_span
+from panelcast.operators.series import fit_to_span, week_span, weekly_series
 
 
 def is_placed() -> Column:
@@ -22,19 +22,22 @@ def unplaced_notices(notices: DataFrame) -> DataFrame:
     return notices.where(~is_placed()).distinct().withColumn("reason", reason)
 
 
-def weekly_totals(notices: DataFrame) -> DataFrame:
-    """Per county and week with a notice: ``n_notices``, their cases ``y``, and ``late_cases``.
-
-    A repeated notice counts once. Cases are late if they arrived after their week ended. Works on
-    a stream as on a table.
-    """
-    cases = F.coalesce("cases", F.lit(0))
+def counted_notices(notices: DataFrame) -> DataFrame:
+    """The placed notices, each once, with their ``week_start`` and whether they came after it."""
     late = F.to_date("received_at") >= add_weeks("week_start", 1)
+    cases = F.coalesce("cases", F.lit(0))
     return (
         notices.where(is_placed())
         .withColumn("week_start", week_start("confirmed_at"))
         .select("notice_id", "county_id", "week_start", cases.alias("cases"), late.alias("late"))
         .dropDuplicates(["notice_id"])
+    )
+
+
+def weekly_totals(notices: DataFrame) -> DataFrame:
+    """Per county and week with a notice: ``n_notices``, their cases ``y``, and ``late_cases``."""
+    return (
+        counted_notices(notices)
         .groupBy("county_id", "week_start")
         .agg(
             F.count("*").alias("n_notices"),
@@ -46,6 +49,6 @@ def weekly_totals(notices: DataFrame) -> DataFrame:
 
 def notice_series(notices: DataFrame) -> DataFrame:
     """Each county's ``y`` and ``n_notices`` over the weeks that all notices span together."""
-    series = collect_series(weekly_totals(notices), ["county_id"], y=0, n_notices=0)
-    span = week_span(notices.where(is_placed()), "confirmed_at")
-    return fit_to_span(series, span, ["y", "n_notices"])
+    values = {"y": "sum(cases)", "n_notices": "count(*)"}
+    series = weekly_series(counted_notices(notices), ["county_id"], "week_start", **values)
+    return fit_to_span(series, week_span(notices.where(is_placed()), "confirmed_at"), list(values))

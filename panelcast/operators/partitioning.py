@@ -1,20 +1,28 @@
 """Spreading work evenly where Spark's own sizing cannot."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+WIDTH_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 SALTS = 1024
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly ahead of a costly fit.
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks to fit models in: the configured shuffle width, and one per core at least.
 
-    Adaptive execution sizes partitions by bytes, and would put a few kilobytes that stand for
-    hours of fitting into a single task.
+    It has to be explicit. Adaptive execution sizes partitions by bytes, and would put a few
+    kilobytes that stand for hours of fitting into a single task.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+    widths = [int(spark.conf.get(setting, None) or 1) for setting in WIDTH_SETTINGS]
+    return max(*widths, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of a costly fit."""
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Column | str) -> DataFrame:

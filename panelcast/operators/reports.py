@@ -1,54 +1,53 @@
-"""The weekly feed: which report stands for each week, and the series that follow from them."""
+"""The weekly feed. A week's report with the highest id stands; reports are never added up."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelcast.functions import arrays
-from panelcast.functions.weeks import week_start
-from panelcast.operators.columns import derive_once
-from panelcast.operators.series import collect_series, gapless
-from panelcast.operators.versions import newest
+from panelcast.functions.weeks import weeks_between
+from panelcast.operators.columns import derive, derive_once
+from panelcast.operators.series import weekly_series
 
 HISTORY_SCHEMA = (
-    "county_id bigint, reports array<struct<week_start: date, report_id: bigint, y: bigint>>,"
+    "county_id bigint, first_week date, y array<bigint>, report_id array<bigint>,"
     " series_changed boolean"
 )
 
 
-def standing_reports(reports: DataFrame, **measures: str) -> DataFrame:
-    """Per county and week, the report with the highest id. Reports are never added up.
+def report_series(reports: DataFrame, with_ids: bool = False, **measures: str) -> DataFrame:
+    """Each county's standing counts, with 0 for blank cells and for weeks without a report.
 
-    ``measures`` names the counts to keep, by default ``y="cases"``. Blank counts are 0.
+    ``measures`` names the arrays and their columns, by default ``y="cases"``. ``with_ids`` adds
+    the array ``report_id``, which is null in weeks without a report.
     """
-    counts = [f"coalesce({column}, 0) AS {name}" for name, column in (measures or {"y": "cases"}).items()]
-    weekly = reports.withColumn("week_start", week_start("week_date"))
-    weekly = weekly.selectExpr("county_id", "week_start", "report_id", *counts)
-    return newest(weekly, ["county_id", "week_start"], "report_id")
-
-
-def report_series(reports: DataFrame, measure: str = "cases") -> DataFrame:
-    """Each county's series of one measure, from its first reported week to its last."""
-    return collect_series(standing_reports(reports, y=measure), ["county_id"])
+    measures = measures or {"y": "cases"}
+    values = {name: f"max_by({column}, report_id)" for name, column in measures.items()}
+    ids = {"report_id": "max(report_id)"} if with_ids else {}
+    return weekly_series(reports, ["county_id"], "week_date", nullable=list(ids), **values, **ids)
 
 
 def merge_histories(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The new ``HISTORY_SCHEMA`` rows of the counties in which one of ``reports`` comes to stand.
 
-    A history keeps the id behind every week, null in a gap, so that an older report arriving later
-    is ignored. ``series_changed`` is false where the new reports only restate the stored figures.
+    A history keeps the id behind every week, so that an older report arriving later is ignored.
+    ``series_changed`` is false where the new reports only restate the stored figures.
     """
-    arrived = standing_reports(reports).repartition("county_id").groupBy("county_id")
-    arrived = arrived.agg(F.expr("collect_list(struct(week_start, report_id, y)) AS arrived"))
-    ends_week = "(report, i) -> report.week_start IS DISTINCT FROM get(versions, i + 1).week_start"
-    versions = gapless("coalesce(concat(old, arrived), arrived)", report_id=None, y=0)
-    merged = arrays.let("versions", versions, f"filter(versions, {ends_week})")
-    same_series = "reports[0].week_start <=> old[0].week_start AND reports.y <=> old.y"
-
-    both = arrived.join(stored.selectExpr("county_id", "reports AS old"), "county_id", "left")
-    changed = derive_once(both, "reports", merged).where("reports IS DISTINCT FROM old")
-    return changed.selectExpr("county_id", "reports", f"NOT ({same_series}) AS series_changed")
-
-
-def history_series(histories: DataFrame) -> DataFrame:
-    """Stored histories as a series frame."""
-    return histories.selectExpr("county_id", "reports[0].week_start AS first_week", "reports.y AS y")
+    new, old = _side(report_series(reports, with_ids=True), "new"), _side(stored, "old")
+    both = derive(new.join(old, "county_id", "left"), first_week="least(new_week, old_week)")
+    both = derive(
+        both,
+        new_start=weeks_between("first_week", "new_week"),
+        old_start=weeks_between("first_week", "old_week"),
+    )
+    end = "greatest(new_start + array_size(new_y), old_start + array_size(old_y))"
+    new_id, old_id = "get(new_ids, t - new_start)", "get(old_ids, t - old_start)"
+    ids = f"transform(sequence(0, {end} - 1), t -> greatest({new_id}, {old_id}))"
+    count = f"if(id = {new_id}, new_y[t - new_start], coalesce(get(old_y, t - old_start), 0))"
+
+    merged = derive_once(both, "report_id", ids).where("report_id IS DISTINCT FROM old_ids")
+    merged = derive(merged, y=f"transform(report_id, (id, t) -> {count})")
+    changed = "y IS DISTINCT FROM old_y AS series_changed"
+    return merged.selectExpr("county_id", "first_week", "y", "report_id", changed)
+
+
+def _side(histories: DataFrame, side: str) -> DataFrame:
+    renamed = f"first_week AS {side}_week", f"y AS {side}_y", f"report_id AS {side}_ids"
+    return histories.selectExpr("county_id", *renamed)

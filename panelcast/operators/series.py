@@ -1,4 +1,4 @@
-"""Turning weekly rows into gapless series, differencing them, and dating their values."""
+"""Turning dated rows into gapless weekly series, differencing them, and dating their values."""
 
 from collections.abc import Sequence
 
@@ -9,33 +9,61 @@ from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.functions.weeks import week_start, weeks_between
 from panelcast.operators.columns import derive
+from panelcast.operators.partitioning import task_count
 
+# The Monday from which weeks are numbered.
+WEEK_ZERO = "DATE '1970-01-05'"
+# Values in a block of weeks. Wider blocks leave fewer rows to shuffle, but cost more per input row.
+BLOCK_VALUES = 15
 
-def gapless(weeks: Sql, **fillers: int | None) -> Sql:
-    """Sort structs with distinct ``week_start``, adding one for each week missing between them.
-
-    ``fillers`` gives the other fields, in order, with their values in the added weeks.
-    """
-    days = "present.week_start"
-    missing = f"array_except(sequence(array_min({days}), array_max({days}), INTERVAL 7 DAYS), {days})"
-    fields = [f"{'NULL' if value is None else value} AS {name}" for name, value in fillers.items()]
-    added = f"transform({missing}, monday -> struct(monday AS week_start, {', '.join(fields)}))"
-    return arrays.let("present", weeks, f"sort_array(concat(present, {added}))")
 
+def weekly_series(
+    rows: DataFrame, keys: Sequence[str], time: str, *, nullable: Sequence[str] = (), **values: Sql
+) -> DataFrame:
+    """One series per key, from the first week in which it has a row to the last.
 
-def collect_series(weekly: DataFrame, keys: Sequence[str], **fillers: int | None) -> DataFrame:
-    """A series frame from at most one row per key and ``week_start``, a Monday.
+    ``values`` names each array and the aggregate that gives a week's value, as in
+    ``y="sum(quantity)"``. A week without one is 0, or null in the ``nullable`` arrays. Rows
+    without a ``time`` are left out.
 
-    ``fillers`` names the columns to collect and their value in weeks without a row; the default
-    is ``y=0``. Rows must be reduced to one per week first, which bounds every group.
+    Rows are reduced before the shuffle, to one per key and block with a column for each week. So
+    a key with any number of rows weighs no more than its calendar, and the arrays are put together
+    from a few blocks instead of from every week.
     """
-    fillers = fillers or {"y": 0}
-    weeks = gapless(f"collect_list(struct(week_start, {', '.join(fillers)}))", **fillers)
-    values = ", ".join(f"weeks.{name} AS {name}" for name in fillers)
-    series = arrays.let("weeks", weeks, f"struct(weeks[0].week_start AS first_week, {values})")
-    # Collecting cannot shrink the rows, so they are shuffled as they are, without a partial step.
-    collected = weekly.repartition(*keys).groupBy(*keys).agg(F.expr(f"{series} AS series"))
-    return collected.select(*keys, "series.*")
+    width = max(1, BLOCK_VALUES // len(values))
+    fillers = {name: "NULL" if name in nullable else "0" for name in values}
+
+    def block(name: str) -> Column:
+        weeks = ", ".join(
+            f"coalesce({values[name]} FILTER (WHERE slot = {slot}), {fillers[name]})"
+            for slot in range(width)
+        )
+        return F.expr(f"array({weeks}) AS {name}")
+
+    def joined(name: str) -> Column:
+        found = f"map_from_entries(collect_list(struct(block_no, {name})))"
+        filled = f"i -> coalesce(found[i], array_repeat({fillers[name]}, {width}))"
+        numbers = "sequence(array_min(map_keys(found)), array_max(map_keys(found)))"
+        weeks = arrays.let("found", found, f"flatten(transform({numbers}, {filled}))")
+        start, count = f"pmod(min(first_no), {width}) + 1", "max(last_no) - min(first_no) + 1"
+        return F.expr(f"slice({weeks}, {start}, {count}) AS {name}")
+
+    week_no = f"int(floor(datediff(to_date({time}), {WEEK_ZERO}) / 7))"
+    numbered = derive(
+        rows.where(f"{time} IS NOT NULL"),
+        week_no=week_no,
+        block_no=f"floor({week_no} / {width})",
+        slot=f"pmod({week_no}, {width})",
+    )
+    bounds = F.expr("min(week_no) AS first_no"), F.expr("max(week_no) AS last_no")
+    first_week = F.expr(f"date_add({WEEK_ZERO}, 7 * min(first_no)) AS first_week")
+    return (
+        numbered.groupBy(*keys, "block_no")
+        .agg(*bounds, *map(block, values))
+        .repartition(task_count(rows.sparkSession), *keys)
+        .groupBy(*keys)
+        .agg(first_week, *map(joined, values))
+    )
 
 
 def week_span(rows: DataFrame, time: str, whole_weeks: bool = False) -> Column:

@@ -9,6 +9,7 @@ from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import strip, typed_number
 from panelcast.functions.weeks import parse_label
 from panelcast.operators.columns import derive, derive_once, unnest
+from panelcast.operators.partitioning import task_count
 from panelcast.operators.versions import newest
 
 ENCODING = "ISO-8859-1"
@@ -56,7 +57,7 @@ def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     lines = unnest(opened.withColumnRenamed("lines", "line"), "t", 0, "line", keep_empty=keep_empty)
     run = F.expr(f"bigint(t) * array_size(county_names) DIV {CELLS_PER_RUN}")
-    split = lines.repartition("sheet_id", run).withColumn("fields", csv_text.split_fields(F.col("line")))
+    split = lines.repartition(task_count(lines.sparkSession), "sheet_id", run).withColumn("fields", csv_text.split_fields(F.col("line")))
     labelled = split.withColumn("week_label", strip(cell_text("fields", "0")))
     return labelled.withColumn("label_date", parse_label(F.col("week_label")))
 
@@ -78,4 +79,5 @@ def sheet_cells(
 def sheet_series(cells: DataFrame) -> DataFrame:
     """One series per county column of each territory's sheet."""
     values = F.expr("sort_array(collect_list(struct(t, y))).y AS y")
-    return cells.groupBy(*SERIES_KEYS, "county_name").agg(values)
+    spread_out = cells.repartition(task_count(cells.sparkSession), *SERIES_KEYS)
+    return spread_out.groupBy(*SERIES_KEYS, "county_name").agg(values)

@@ -30,11 +30,11 @@ def arrived_before(day: date) -> Column:
 
 
 def by_arrival(rows: DataFrame, batches: int = 3) -> list[DataFrame]:
-    """Split rows into two or more batches of about equal size, in order of ``received_at``."""
-    arrival = F.col("received_at")
-    quantiles = F.percentile_approx(arrival, [i / batches for i in range(1, batches)], 100)
+    """Split rows into batches that cover equal spans of ``received_at``, oldest first."""
+    arrival, first, final = F.col("received_at"), F.min("received_at"), F.max("received_at")
     # As text, the bounds make their way through Python without meeting a time zone.
-    bounds = rows.agg(quantiles.cast("array<string>")).first()[0] or [None] * (batches - 1)
+    ends = [(first + (final - first) * (i / batches)).cast("string") for i in range(1, batches)]
+    bounds = rows.select(ends).first() or ()
     later = [arrival > F.lit(bound).cast("timestamp_ntz") for bound in bounds]
     spans = zip([F.lit(True), *later], [*later, F.lit(False)])
     return [rows.where(after_start & ~after_end) for after_start, after_end in spans]

@@ -55,7 +55,7 @@ def arima_backtest_study(
     Writes actual against predicted to ``backtests``, and MSE and RMSE to ``scores``.
     """
     series, rejected = dated_sheet_series(spark, input_dir)
-    results = _stored(Arima(*order).backtest(spread(series)))
+    results = _stored(Arima(*order).backtest(series))
     fitted, too_short = _split_by_length(results)
     outputs = Outputs(spark, output_dir)
     return outputs.write_all(**_test_tables(fitted), too_short=too_short, rejected_sheets=rejected)["scores"]

@@ -9,7 +9,6 @@ from panelcast.models import Arima, Forest, Linear
 from panelcast.models.results import forecast_steps, tested_weeks
 from panelcast.operators.columns import derive
 from panelcast.operators.issued import error_scores
-from panelcast.operators.partitioning import spread
 from panelcast.operators.series import week_at, without_last
 from panelcast.operators.sheets import SERIES_KEYS
 from panelcast.plans.inputs import case_series, case_sheet_series, differenced_cases
@@ -40,7 +39,7 @@ def backtest_forest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def backtest_arima(spark: SparkSession, input_dir: str) -> DataFrame:
     """Walk ARIMA(2,2,0) forward over the last third of every county's levels."""
-    weeks = tested_weeks(Arima().backtest(spread(case_series(spark, input_dir))))
+    weeks = tested_weeks(Arima().backtest(case_series(spark, input_dir)))
     return weeks.select("county_id", week_at("t"), "actual", "predicted", "mse", "rmse")
 
 
@@ -50,7 +49,7 @@ def backtest_horizons(spark: SparkSession, input_dir: str) -> DataFrame:
     Every series is cut short by 1 to 12 weeks, forecast afresh, and compared with what followed.
     """
     model = Linear("ols")
-    series = spread(differenced_cases(spark, input_dir).where(model.can_backtest()))
+    series = differenced_cases(spark, input_dir).where(model.can_backtest())
     cuts = series.selectExpr("*", f"explode(sequence(1, {TEST_WEEKS})) AS cut")
     cuts = without_last(derive(cuts, actual=arrays.tail("y", "cut")), "cut")
     return (

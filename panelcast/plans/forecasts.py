@@ -87,7 +87,7 @@ def forecast_forest_legacy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forecast_deaths(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast four weeks of deaths per county with least squares on their first differences."""
-    deaths = report_series(read_table(spark, input_dir, "weekly_counts"), "deaths")
+    deaths = report_series(read_table(spark, input_dir, "weekly_counts"), y="deaths")
     return _by_week(_steps(with_differences(deaths, 1), Linear("ols")), "forecast")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.cells import plain_number
 from panelcast.operators import sheets
 from panelcast.operators.register import with_listed_differences, with_sheet_lists
-from panelcast.operators.reports import report_series, standing_reports
-from panelcast.operators.series import collect_series, with_differences
+from panelcast.operators.reports import report_series
+from panelcast.operators.series import with_differences
 from panelcast.operators.versions import newest
 from panelcast.sources.tables import read_table
 
@@ -23,10 +23,10 @@ def differenced_cases(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_listed_differences(case_series(spark, input_dir), counties)
 
 
-def case_and_death_series(spark: SparkSession, input_dir: str, **more: int | None) -> DataFrame:
-    """``case_series`` with the same weeks' ``deaths``, and ``more`` columns of their reports."""
-    weekly = standing_reports(read_table(spark, input_dir, "weekly_counts"), y="cases", deaths="deaths")
-    return collect_series(weekly, ["county_id"], y=0, deaths=0, **more)
+def case_and_death_series(spark: SparkSession, input_dir: str, with_ids: bool = False) -> DataFrame:
+    """``case_series`` with the ``deaths`` of the same reports."""
+    reports = read_table(spark, input_dir, "weekly_counts")
+    return report_series(reports, with_ids, y="cases", deaths="deaths")
 
 
 def settings_in_force(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import Linear
 from panelcast.functions.numbers import finite_or_null
-from panelcast.functions.weeks import week_start
+from panelcast.models import Linear
 from panelcast.operators.notices import notice_series
 from panelcast.operators.ranking import FORECAST_COLUMNS, by_step, second_week_order, top
 from panelcast.operators.register import registered, with_listed_differences
-from panelcast.operators.series import collect_series, length, fit_to_span, week_span, with_differences
+from panelcast.operators.series import fit_to_span, length, week_span, weekly_series, with_differences
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import read_table
 
@@ -39,13 +38,9 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     orders, customers, nations = (read_table(spark, input_dir, name) for name in ("orders", "customer", "nation"))
     # Both sides of this join are plain scans, so adaptive execution can split a busy customer.
-    weekly = (
-        orders.where(F.col("o_orderdate").isNotNull())
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
-        .groupBy(F.col("c_nationkey").alias("n_nationkey"), week_start("o_orderdate").alias("week_start"))
-        .agg(F.count("*").alias("y"))
-    )
-    series = nations.join(collect_series(weekly, ["n_nationkey"]), "n_nationkey", "left")
+    placed = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    series = weekly_series(placed, ["c_nationkey"], "o_orderdate", y="count(*)")
+    series = nations.join(series, F.col("n_nationkey") == F.col("c_nationkey"), "left")
     series = fit_to_span(series, week_span(orders, "o_orderdate", whole_weeks=True))
 
     model = Linear("mean")
@@ -59,9 +54,8 @@ def supplier_quantity_backtest(spark: SparkSession, input_dir: str) -> DataFrame
     """Backtest least squares against the mean baseline on weekly shipped quantity per supplier."""
     shipped = F.col("l_suppkey").isNotNull() & F.col("l_shipdate").isNotNull()
     items = read_table(spark, input_dir, "lineitem").where(shipped)
-    quantity = F.coalesce(finite_or_null(F.col("l_quantity")), F.lit(0.0))
-    weekly = items.groupBy("l_suppkey", week_start("l_shipdate").alias("week_start"))
-    series = collect_series(weekly.agg(F.sum(quantity).alias("y")), ["l_suppkey"])
+    finite = items.withColumn("l_quantity", finite_or_null(F.col("l_quantity")))
+    series = weekly_series(finite, ["l_suppkey"], "l_shipdate", y="sum(l_quantity)")
     series = with_differences(fit_to_span(series, week_span(items, "l_shipdate")), 1)
 
     series = series.where(Linear("mean").can_backtest())

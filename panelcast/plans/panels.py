@@ -19,7 +19,7 @@ def weekly_panel(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Weeks without a report have zero counts and no ``report_id``. Writes ``series``.
     """
-    series = case_and_death_series(spark, input_dir, report_id=None).withColumn("n_weeks", length())
+    series = case_and_death_series(spark, input_dir, with_ids=True).withColumn("n_weeks", length())
     panel = unnest(series, "t", 0, "y", "deaths", "report_id")
     panel = panel.select("county_id", week_at("t"), "t", "n_weeks", "y", "deaths", "report_id")
     return Outputs(spark, output_dir).write("series", panel)

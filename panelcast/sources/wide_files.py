@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.partitioning import task_count
+
 LATIN_1, UTF_8 = "ISO-8859-1", "UTF-8"
+FILE_FOLDERS = r"encoding=([^/]+)/territory_id=([^/]+)/[^/]+$"
 
 
 def write_wide_files(lines: DataFrame, folder: str) -> None:
@@ -18,7 +21,7 @@ def write_wide_files(lines: DataFrame, folder: str) -> None:
     raw = _if_latin_1(F.encode("line", LATIN_1).cast("string"), "line")
     (
         lines.withColumn("encoding", encoding)
-        .repartition("territory_id")
+        .repartition(task_count(lines.sparkSession), "territory_id")
         .sortWithinPartitions("encoding", "territory_id", "line_no")
         .select("encoding", "territory_id", raw.alias("value"))
         .write.mode("overwrite")
@@ -31,10 +34,10 @@ def write_wide_files(lines: DataFrame, folder: str) -> None:
 def read_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote."""
     fragments = (
-        spark.read.schema("value string, encoding string, territory_id bigint")
-        .text(folder, lineSep="\n")
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .withColumn("encoding", F.regexp_extract("_metadata.file_path", FILE_FOLDERS, 1))
         .select(
-            "territory_id",
+            F.regexp_extract("_metadata.file_path", FILE_FOLDERS, 2).cast("bigint").alias("territory_id"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
             _if_latin_1(F.decode(F.col("value").cast("binary"), LATIN_1), "value").alias("text"),
         )

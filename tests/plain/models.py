@@ -206,6 +206,18 @@ def arma_likelihood(x, mu, ar, ma):
     return -deviance / 2, mu + autocovariance[:0:-1] @ solved
 
 
+def best_nearby_likelihood(x, mu, ar, ma):
+    """The highest log-likelihood that a random uphill walk from the given coefficients reaches."""
+    rng, p, point = np.random.default_rng(0), len(ar), np.array([*ar, *ma])
+    best = arma_likelihood(x, mu, ar, ma)[0]
+    for size in (1e-4, 1e-3, 1e-2) * 30:
+        trial = point + size * rng.uniform(-1, 1, len(point))
+        if all(abs(np.roots([1, *-trial[:p]])) < 1):
+            likelihood = arma_likelihood(x, mu, trial[:p], trial[p:])[0]
+            best, point = (likelihood, trial) if likelihood > best else (best, point)
+    return best
+
+
 def grow_tree(x, y, rng):
     """A fully grown regression tree, as a function of one row of features."""
     splits = [
