@@ -12,7 +12,7 @@ from tests.plain.expectations import rows_of, schema_of
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
@@ -25,9 +25,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
