@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import typed_number
 from panelcast.operators.columns import derive, unnest
-from panelcast.operators.sheets import cell_text, sheet_lines
+from panelcast.operators.sheets import cell_text, in_runs, sheet_lines
 
 RAGGED = "array_size(fields) != array_size(county_names) + 1"
 
@@ -62,7 +62,7 @@ def revised_cells(opened: DataFrame) -> DataFrame:
     )
     pairs = editions.withColumnRenamed("lines", "new").join(links, "sheet_id").join(older, "previous_sheet_id")
     changed_lines = derive(
-        unnest(pairs, "t", 0, "old", "new").where("old != new"),
+        unnest(in_runs(pairs, "new", "old"), "t", "first_t", "old", "new").where("old != new"),
         old=csv_text.split_fields(F.col("old")),
         new=csv_text.split_fields(F.col("new")),
         county_name="slice(county_names, 1, old_width)",
@@ -70,6 +70,7 @@ def revised_cells(opened: DataFrame) -> DataFrame:
     values = {f"{side}_y": F.coalesce(typed_number(cell_text(side)), F.lit(0.0)) for side in ("old", "new")}
     return (
         unnest(changed_lines, "column_no", 1, "county_name")
+        .where("get(old, column_no) IS DISTINCT FROM get(new, column_no)")
         .withColumns(values)
         .where("old_y != new_y")
         .select("sheet_id", "column_no", "t", "territory_id", "previous_sheet_id", "county_name", *values)

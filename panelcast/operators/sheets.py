@@ -16,7 +16,7 @@ ENCODING = "ISO-8859-1"
 SERIES_KEYS = ("territory_id", "column_no")
 
 # A sheet with more cells than this is cleaned by several tasks, in runs of whole lines.
-CELLS_PER_RUN = 50_000
+CELLS_PER_RUN = 100_000
 
 
 def newest_sheets(sheets: DataFrame, *kinds: str) -> DataFrame:
@@ -50,21 +50,34 @@ def without_data(opened: DataFrame) -> DataFrame:
     return opened.select("territory_id", "sheet_id", reason.alias("reason")).dropna()
 
 
+def in_runs(opened: DataFrame, *line_arrays: str) -> DataFrame:
+    """Cut sheets into runs of lines that start at ``first_t``, and deal the runs out to tasks."""
+    size = f"int(1 + {CELLS_PER_RUN} / (array_size(county_names) + 1))"
+    starts = f"sequence(0, greatest(array_size({line_arrays[0]}) - 1, 0), {size})"
+    runs = derive(
+        opened.selectExpr("*", f"explode({starts}) AS first_t"),
+        **{name: f"slice({name}, first_t + 1, {size})" for name in line_arrays},
+    )
+    return runs.repartition(task_count(opened.sparkSession), "sheet_id", "first_t")
+
+
 def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per data ``line`` ``t``, with its ``fields``, ``week_label`` and ``label_date``.
 
     With ``keep_empty``, a sheet without data keeps one row in which these are null.
     """
-    lines = unnest(opened.withColumnRenamed("lines", "line"), "t", 0, "line", keep_empty=keep_empty)
-    run = F.expr(f"bigint(t) * array_size(county_names) DIV {CELLS_PER_RUN}")
-    split = lines.repartition(task_count(lines.sparkSession), "sheet_id", run).withColumn("fields", csv_text.split_fields(F.col("line")))
-    labelled = split.withColumn("week_label", strip(cell_text("fields", "0")))
-    return labelled.withColumn("label_date", parse_label(F.col("week_label")))
+    runs, line = in_runs(opened, "lines").withColumnRenamed("lines", "line"), F.col("line")
+    lines = derive(
+        unnest(runs, "t", "first_t", "line", keep_empty=keep_empty),
+        fields=csv_text.split_fields(line),
+        week_label=strip(csv_text.first_field(line)),
+    )
+    return lines.withColumn("label_date", parse_label(F.col("week_label")))
 
 
-def cell_text(fields: str, column_no: str = "column_no") -> Column:
+def cell_text(fields: Column | str, column_no: Column | str = "column_no") -> Column:
     """The text of one of a line's cells, null if the line is too short to have it."""
-    return csv_text.unquote(F.expr(f"get({fields}, {column_no})"))
+    return csv_text.unquote(F.get(fields, column_no))
 
 
 def sheet_cells(
@@ -76,8 +89,23 @@ def sheet_cells(
     return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("line", "fields")
 
 
-def sheet_series(cells: DataFrame) -> DataFrame:
-    """One series per county column of each territory's sheet."""
-    values = F.expr("sort_array(collect_list(struct(t, y))).y AS y")
-    spread_out = cells.repartition(task_count(cells.sparkSession), *SERIES_KEYS)
-    return spread_out.groupBy(*SERIES_KEYS, "county_name").agg(values)
+def sheet_series(
+    opened: DataFrame, read_number: Callable[[Column], Column] = typed_number
+) -> DataFrame:
+    """One series per county column of each territory's sheet, with 0 for cells without a number.
+
+    Each run is transposed where it is, so pieces of series are shuffled instead of single cells.
+    """
+
+    def column(_name: Column, i: Column) -> Column:
+        return F.transform("rows", lambda row: F.coalesce(read_number(cell_text(row, i + 1)), F.lit(0.0)))
+
+    runs = in_runs(opened.where("array_size(lines) > 0"), "lines")
+    split = derive_once(runs, "rows", F.transform("lines", csv_text.split_fields))
+    columns = derive(split, county_name="county_names", y=F.transform("county_names", column))
+    return (
+        unnest(columns, "column_no", 1, "county_name", "y")
+        .repartition(task_count(opened.sparkSession), *SERIES_KEYS)
+        .groupBy(*SERIES_KEYS, "county_name")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(first_t, y))).y) AS y"))
+    )

@@ -42,18 +42,12 @@ def current_sheets(spark: SparkSession, input_dir: str, *kinds: str) -> DataFram
 
 def case_sheet_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """The columns of the hand-typed case sheets, cleaned and differenced as the register lists."""
-    series = sheets.sheet_series(sheets.sheet_cells(current_sheets(spark, input_dir, "cases")))
+    series = sheets.sheet_series(current_sheets(spark, input_dir, "cases"))
     listed = with_sheet_lists(series, read_table(spark, input_dir, "counties"))
     return with_differences(listed, F.col("listed_d"))
 
 
-def dated_sheet_cells(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cells of the dated sheets whose labels are all dates, and the others' bad labels."""
-    accepted, rejected = sheets.split_by_dates(current_sheets(spark, input_dir, "cases_dated"))
-    return sheets.sheet_cells(accepted, plain_number), rejected
-
-
 def dated_sheet_series(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The columns of the accepted dated sheets, and the bad labels of the rejected ones."""
-    cells, rejected = dated_sheet_cells(spark, input_dir)
-    return sheets.sheet_series(cells), rejected
+    accepted, rejected = sheets.split_by_dates(current_sheets(spark, input_dir, "cases_dated"))
+    return sheets.sheet_series(accepted, plain_number), rejected

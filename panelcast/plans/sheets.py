@@ -7,9 +7,9 @@ from panelcast.functions.cells import plain_number, typed_number
 from panelcast.functions.weeks import week_start
 from panelcast.operators.register import registered
 from panelcast.operators.sheet_checks import fault_counts, faulty_lines, revised_cells
-from panelcast.operators.sheets import open_sheets, sheet_cells, without_data
+from panelcast.operators.sheets import open_sheets, sheet_cells, split_by_dates, without_data
 from panelcast.operators.wide_layout import wide_lines
-from panelcast.plans.inputs import case_series, current_sheets, dated_sheet_cells
+from panelcast.plans.inputs import case_series, current_sheets
 from panelcast.sources.outputs import Outputs, Partitioned, materialise
 from panelcast.sources.tables import read_table
 from panelcast.sources.wide_files import read_wide_lines, write_wide_files
@@ -34,7 +34,8 @@ def dated_sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | No
     One bad date rejects a whole sheet, and no older edition steps in. Cells are only stripped, so
     ``1,234`` is not a number here. Writes ``cells`` and the bad labels in ``rejected_sheets``.
     """
-    cells, rejected = dated_sheet_cells(spark, input_dir)
+    accepted, rejected = split_by_dates(current_sheets(spark, input_dir, "cases_dated"))
+    cells = sheet_cells(accepted, plain_number)
     week = week_start("label_date").alias("week_start")
     cells = cells.select(*CELL_COLUMNS, "label_date", week, "y", "filled")
     return Outputs(spark, output_dir).write_all(cells=cells, rejected_sheets=rejected)["cells"]
@@ -86,9 +87,9 @@ def sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     counties = read_table(spark, input_dir, "counties")
     series = registered(case_series(spark, input_dir), counties, "territory_id", "county_name")
-    folder = Outputs(spark, output_dir).path("sheets")
-    write_wide_files(wide_lines(materialise(series)), folder)
-    return read_wide_lines(spark, folder)
+    outputs = Outputs(spark, output_dir)
+    write_wide_files(wide_lines(materialise(series)), outputs)
+    return read_wide_lines(outputs)
 
 
 def _distinct_editions(delivered: DataFrame) -> DataFrame:

@@ -30,35 +30,40 @@ class KeyedTable:
     compact_every: int = 16
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``only`` in all its columns."""
+        """The current rows, or those that match a row of ``only`` in all its columns.
+
+        While ``only`` is small enough to be broadcast, the table is scanned but not shuffled.
+        """
         versions = self._live_versions()
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.read.schema(self.schema).parquet().limit(0)
         rows = self._scan(versions)
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
         if len(versions) > 1:
             rewritten = self._scan(versions[1:]).groupBy(*self.keys)
             rewritten = rewritten.agg(F.max("version").alias("newest"))
             rows = rows.join(rewritten, list(self.keys), "left")
             rows = rows.where(F.col("version") == F.coalesce("newest", "version")).drop("newest")
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
         return rows.drop("version")
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of each key in ``rows``. No rows make no new version."""
-        if not self.stage(rows).isEmpty():
+        if self.stage(rows) is not None:
             self.commit()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.stage(rows)
-        folders.mark(self.spark, f"{self._folder(self._next_version())}/{SNAPSHOT}")
+        folder = self._folder(self._next_version())
+        rows.write.mode("overwrite").parquet(folder)
+        folders.mark(self.spark, f"{folder}/{SNAPSHOT}")
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write the next version without showing it to readers, and return it as stored."""
+    def stage(self, rows: DataFrame) -> DataFrame | None:
+        """Write the next version out of readers' sight; return it as stored, or None if empty."""
         version = self._next_version()
         rows.write.mode("overwrite").parquet(self._folder(version))
-        return self._scan([version]).drop("version")
+        staged = self._scan([version])
+        return staged.drop("version") if staged.select("version").take(1) else None
 
     def commit(self) -> None:
         """Show the staged version to readers."""

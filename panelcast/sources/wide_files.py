@@ -1,16 +1,18 @@
 """Writing wide sheets as one CSV file per territory, and reading their lines back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.partitioning import task_count
+from panelcast.sources.outputs import Outputs, materialise
 
 LATIN_1, UTF_8 = "ISO-8859-1", "UTF-8"
-FILE_FOLDERS = r"encoding=([^/]+)/territory_id=([^/]+)/[^/]+$"
+FOLDER = "sheets"
+FILE_PATH = r"encoding=([^/]+)/territory_id=([^/]+)/[^/]+$"
 
 
-def write_wide_files(lines: DataFrame, folder: str) -> None:
-    """Replace ``folder`` by ``encoding=…/territory_id=…`` folders that hold one file each.
+def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
+    """Replace the job's ``sheets/encoding=E/territory_id=N`` folders, which hold one file each.
 
     Files are Latin-1 like delivered sheets. A territory with a name that Latin-1 cannot spell is
     written as UTF-8 instead of losing letters. Lines stream through a sort that can spill, so no
@@ -21,39 +23,46 @@ def write_wide_files(lines: DataFrame, folder: str) -> None:
     raw = _if_latin_1(F.encode("line", LATIN_1).cast("string"), "line")
     (
         lines.withColumn("encoding", encoding)
-        .repartition(task_count(lines.sparkSession), "territory_id")
+        .repartition(task_count(outputs.spark), "territory_id")
         .sortWithinPartitions("encoding", "territory_id", "line_no")
         .select("encoding", "territory_id", raw.alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("encoding", "territory_id")
-        .text(folder, compression="none", lineSep="\n")
+        .text(outputs.path(FOLDER), compression="none", lineSep="\n")
     )
 
 
-def read_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote."""
-    fragments = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .withColumn("encoding", F.regexp_extract("_metadata.file_path", FILE_FOLDERS, 1))
-        .select(
-            F.regexp_extract("_metadata.file_path", FILE_FOLDERS, 2).cast("bigint").alias("territory_id"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            _if_latin_1(F.decode(F.col("value").cast("binary"), LATIN_1), "value").alias("text"),
-        )
+def read_wide_lines(outputs: Outputs) -> DataFrame:
+    """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote.
+
+    A large file is read in splits. Only the positions of its lines meet in one task.
+    """
+    files = outputs.spark.read.text(outputs.path(FOLDER), lineSep="\n", recursiveFileLookup=True)
+    encoding, territory = (F.regexp_extract("_metadata.file_path", FILE_PATH, i) for i in (1, 2))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    pieces = files.withColumn("encoding", encoding).select(
+        territory.cast("bigint").alias("territory_id"),
+        position.alias("position"),
+        _if_latin_1(F.decode(F.col("value").cast("binary"), LATIN_1), "value").alias("text"),
     )
-    # A line break inside a quoted name leaves an odd number of quotes behind it and ends no line.
-    so_far = Window.partitionBy("territory_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    ends_line = F.sum(F.regexp_count("text", F.lit('"'))).over(so_far) % 2 == 0
-    line_no = F.count_if("ends_line").over(so_far) - F.col("ends_line").cast("int")
+    pieces = materialise(pieces)
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     return (
-        fragments.withColumn("ends_line", ends_line)
-        .withColumn("line_no", line_no.cast("int"))
+        pieces.join(_line_numbers(pieces), ["territory_id", "position"])
         .groupBy("territory_id", "line_no")
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
 
 
+def _line_numbers(pieces: DataFrame) -> DataFrame:
+    """A line break inside a quoted name has an odd number of quotes before it and ends no line."""
+    so_far = Window.partitionBy("territory_id").orderBy("position")
+    ends_line = F.sum(F.regexp_count("text", F.lit('"'))).over(so_far) % 2 == 0
+    line_no = F.count_if("ends_line").over(so_far) - F.col("ends_line").cast("int")
+    marked = pieces.select("territory_id", "position", ends_line.alias("ends_line"))
+    return marked.withColumn("line_no", line_no.cast("int"))
+
+
 def _if_latin_1(converted: Column, unchanged: str) -> Column:
     return F.when(F.col("encoding") == LATIN_1, converted).otherwise(F.col(unchanged))

@@ -20,7 +20,8 @@ class CellStore:
 
     def merge(self, entries: DataFrame) -> None:
         latest = newest(dated_entries(entries), CELL_KEYS, "entry_id")
-        changed = newer_than(latest, self.cells.read(), CELL_KEYS, "entry_id")
+        stored = self.cells.read(only=entries.select("county_id"))
+        changed = newer_than(latest, stored, CELL_KEYS, "entry_id")
         unseen = undated_entries(entries).join(self.quarantine.read(), "entry_id", "left_anti")
         writes = [lambda: self.cells.upsert(changed), lambda: self.quarantine.upsert(unseen)]
         concurrently(entries.sparkSession, writes)

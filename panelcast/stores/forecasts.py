@@ -24,8 +24,9 @@ class ForecastStore:
 
     def merge(self, reports: DataFrame, counties: DataFrame, run_no: int) -> None:
         """Take in new, revised and late reports, and refit only the counties they change."""
-        histories = self.series.stage(merge_histories(self.series.read(), reports))
-        if histories.isEmpty():
+        stored = self.series.read(only=reports.select("county_id"))
+        histories = self.series.stage(merge_histories(stored, reports))
+        if histories is None:
             return
         model = Linear("ols")
         changed = with_listed_differences(histories.where("series_changed"), counties)

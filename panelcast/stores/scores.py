@@ -28,12 +28,12 @@ class ScoreStore:
 
     def merge(self, issued: DataFrame, reports: DataFrame) -> None:
         """Judge afresh the counties that either side mentions; either may be empty."""
-        self.series.upsert(merge_histories(self.series.read(), reports))
+        mentioned = issued.select("county_id").union(reports.select("county_id"))
+        self.series.upsert(merge_histories(self.series.read(only=mentioned), reports))
 
-        mentioned = issued.select("county_id").union(reports.select("county_id")).distinct()
         known = self.pairs.read(only=mentioned).unionByName(issued, allowMissingColumns=True)
         standing = standing_forecasts(known)
-        paired = standing.join(self.series.read(), "county_id", "left")
+        paired = standing.join(self.series.read(only=mentioned), "county_id", "left")
         self.pairs.upsert(paired.select(*standing.columns, forecast_error().alias("error")))
 
         # Summing the stored errors again, rather than adjusting totals, lets no float drift build up.

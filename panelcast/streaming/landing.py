@@ -8,6 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.sources.tables import SCHEMAS
 
+# Unless the session says otherwise, state is kept on disk, since it outgrows the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,11 +38,27 @@ class Landing:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.input_dir}/{table}")
 
-    def writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = f"{self.output_dir}/progress/{name}"
-        return stream.writeStream.trigger(**trigger).option("checkpointLocation", progress)
-
-    def start(self, name: str, stream: DataFrame, merge: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def merge_batches(
+        self, name: str, stream: DataFrame, merge: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Hand each micro-batch's new or changed rows, and its number, to ``merge``."""
-        return self.writer(name, stream).outputMode("update").foreachBatch(merge).start()
+        return self._start(name, stream.writeStream.outputMode("update").foreachBatch(merge))
+
+    def append_batches(self, name: str, stream: DataFrame) -> StreamingQuery:
+        """Add every row exactly once to the output table ``name``."""
+        path = f"{self.output_dir}/{name}"
+        return self._start(name, stream.writeStream.format("parquet").option("path", path))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress/{name}")
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        conf = self.spark.conf
+        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        try:
+            for key in unset:
+                conf.set(key, STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                conf.unset(key)

@@ -1,7 +1,7 @@
 """The streaming queries.
 
 None has a watermark, because a correction counts however late it is. Their state therefore grows
-with the keys; on a cluster, keep it in the RocksDB state store.
+with the keys.
 """
 
 from collections.abc import Callable
@@ -43,7 +43,7 @@ class Running(NamedTuple):
 def follow_sheets(landing: Landing) -> Running:
     """Keep each territory's cells at its newest case sheet."""
     store = SheetStore(landing.spark, landing.output_dir)
-    query = landing.start("sheets", landing.read("count_sheets"), lambda batch, _: store.merge(batch))
+    query = landing.merge_batches("sheets", landing.read("count_sheets"), lambda batch, _: store.merge(batch))
     return Running([query], store.cells)
 
 
@@ -62,16 +62,17 @@ def follow_cells(landing: Landing) -> Running:
         )
     )
     table = KeyedTable(landing.spark, f"{landing.output_dir}/cells", VERSIONED_CELL_SCHEMA, CELL_KEYS)
-    upserts = landing.start("cells", cells, lambda changed, _: table.upsert(changed))
-    quarantine = landing.writer("quarantine", undated_entries(entries)).format("parquet")
-    return Running([upserts, quarantine.start(f"{landing.output_dir}/quarantine")], table.read)
+    upserts = landing.merge_batches("cells", cells, lambda changed, _: table.upsert(changed))
+    quarantine = landing.append_batches("quarantine", undated_entries(entries))
+    return Running([upserts, quarantine], table.read)
 
 
 def follow_notices(landing: Landing) -> Running:
     """Keep running weekly totals per county."""
     table = KeyedTable(landing.spark, f"{landing.output_dir}/totals", TOTAL_SCHEMA, ["county_id", "week_start"])
     totals = weekly_totals(landing.read("case_notices"))
-    return Running([landing.start("totals", totals, lambda changed, _: table.upsert(changed))], table.read)
+    query = landing.merge_batches("totals", totals, lambda changed, _: table.upsert(changed))
+    return Running([query], table.read)
 
 
 def follow_reports(landing: Landing, counties: DataFrame) -> Running:
@@ -81,7 +82,8 @@ def follow_reports(landing: Landing, counties: DataFrame) -> Running:
     def merge(reports: DataFrame, batch_no: int) -> None:
         store.merge(reports, counties, batch_no)
 
-    return Running([landing.start("forecasts", landing.read("weekly_counts"), merge)], store.forecasts.read)
+    query = landing.merge_batches("forecasts", landing.read("weekly_counts"), merge)
+    return Running([query], store.forecasts.read)
 
 
 def follow_forecast_errors(landing: Landing) -> Running:
@@ -97,4 +99,4 @@ def follow_forecast_errors(landing: Landing) -> Running:
         store.merge(batch.where(~is_report), batch.where(is_report))
 
     both = issued.unionByName(reports, allowMissingColumns=True)
-    return Running([landing.start("scores", both, merge)], store.scores.read)
+    return Running([landing.merge_batches("scores", both, merge)], store.scores.read)
