@@ -15,11 +15,14 @@ JOB_OPTIONS = {
     "order": {"type": int, "nargs": 3, "metavar": ("P", "D", "Q"), "help": "the ARIMA order"},
     "day": {"type": date.fromisoformat, "help": "the cut-off day, as in 2022-01-27"},
     "models": {"nargs": "+", "choices": LINEAR_MODELS, "help": "the models to publish"},
+    "legacy": {"action": "store_true", "help": "use the earlier second-order forecast formula"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="panelcast", description="Forecast weekly series on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="panelcast", description="Forecast weekly series on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about, parameters = inspect.getdoc(job), inspect.signature(job).parameters

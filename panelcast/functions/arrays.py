@@ -70,7 +70,8 @@ def difference(values: Sql, times: int = 1) -> Sql:
 def accumulate(changes: Sql, start: Sql) -> Sql:
     """``start`` plus the running sum of ``changes``."""
     extend = f"(sums, term) -> array_append(sums, {last('sums')} + term)"
-    return f"aggregate({changes}, array(double({start})), {extend}, sums -> {after_first('sums', 1)})"
+    finish = f"sums -> {after_first('sums', 1)}"
+    return f"aggregate({changes}, array(double({start})), {extend}, {finish})"
 
 
 def undifference(changes: Sql, history: Sql, order: Sql) -> Sql:

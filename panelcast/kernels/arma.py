@@ -186,7 +186,7 @@ class _MixedModel:
 
 
 def _deviance(squares: np.ndarray, n: np.ndarray, ar_points: np.ndarray) -> np.ndarray:
-    """The part of the deviance that the sum of squares and the autoregression's determinant make."""
+    """The deviance due to the sum of squares and to the autoregression's determinant."""
     determinant = 2 * np.log(np.cosh(ar_points)) @ np.arange(1, ar_points.shape[1] + 1)
     collapsed = np.abs(squares) < COLLAPSED_VARIANCE * n
     return np.where(collapsed, -np.inf, n * np.log(squares / n) + determinant)

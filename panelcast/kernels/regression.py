@@ -58,7 +58,9 @@ def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.nd
         predicted, refit = _recursive_least_squares(examples, n - n_tests)
     if refit.any():
         weights = fit(examples[refit], k, np.arange(n - n_tests, n), alpha[refit])[:, :, 0]
-        predicted[refit] = weights[..., 0] + np.vecdot(weights[..., 1:], examples[refit, -n_tests:, :k])
+        predicted[refit] = weights[..., 0] + np.vecdot(
+            weights[..., 1:], examples[refit, -n_tests:, :k]
+        )
     return predicted
 
 
@@ -71,7 +73,9 @@ def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.nda
     products = rows[:, :n_train].mT @ rows[:, :n_train]
     squares = np.einsum("bii->bi", products)[:, :-1, None]
     norms = np.sqrt(np.where(squares > 0, squares, 1.0))
-    inverse = np.linalg.inv(products[:, :-1, :-1] / (norms * norms.mT) + RIDGE * np.eye(norms.shape[1]))
+    inverse = np.linalg.inv(
+        products[:, :-1, :-1] / (norms * norms.mT) + RIDGE * np.eye(norms.shape[1])
+    )
     weights = (inverse @ (products[:, :-1, -1:] / norms))[..., 0]
     features, labels = rows[:, n_train:, :-1] / norms.mT, rows[:, n_train:, -1]
 

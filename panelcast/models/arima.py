@@ -113,11 +113,15 @@ def _estimate(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array) -> pa.Arr
         *fields, ar, ma = _fit(batch.matrix(rows), batch.lengths[rows], orders[:, rows])
         for n_ar, n_ma in np.unique(orders[::2, rows], axis=1).T:
             same = (orders[0, rows] == n_ar) & (orders[2, rows] == n_ma)
-            results.append((rows[same], np.column_stack([*fields, ar[:, :n_ar], ma[:, :n_ma]])[same]))
+            results.append(
+                (rows[same], np.column_stack([*fields, ar[:, :n_ar], ma[:, :n_ma]])[same])
+            )
     return to_lists(len(batch), results)
 
 
-def _test_folds(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, weeks: pa.Array) -> pa.Array:
+def _test_folds(
+    series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, weeks: pa.Array
+) -> pa.Array:
     batch, orders = _unpack(series, p, d, q)
     n_test = np.zeros(len(batch), np.int32)
     n_test[batch.usable] = settings(weeks)[batch.usable]
@@ -133,7 +137,9 @@ def _test_folds(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, weeks:
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array(n_test == 0))
 
 
-def _refit_ahead(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps: pa.Array) -> pa.Array:
+def _refit_ahead(
+    series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps: pa.Array
+) -> pa.Array:
     (batch, orders), results = _unpack(series, p, d, q), []
     for block in _lockstep_blocks(batch.lengths[batch.usable], orders[:, batch.usable]):
         rows, horizon = batch.usable[block], steps[0].as_py()

@@ -52,7 +52,9 @@ class LagModel(ABC):
         tested = self._walk_forward(self._named(series), z, test_weeks)
         return with_scores(derive(tested, actual=arrays.tail(z, test_weeks)))
 
-    def forecast(self, series: DataFrame, horizon: int = HORIZON, legacy: bool = False) -> DataFrame:
+    def forecast(
+        self, series: DataFrame, horizon: int = HORIZON, legacy: bool = False
+    ) -> DataFrame:
         """Fit once, then predict step by step with each rounded prediction as the newest lag.
 
         Adds the arrays ``change`` (predicted differences), ``level`` (``y`` continued with them)
@@ -69,7 +71,9 @@ class LagModel(ABC):
             level = f"if(d = 2, {arrays.accumulate('change', anchor)}, {level})"
         possible = "lags BETWEEN 1 AND array_size(z) - 1"
         window = arrays.only_if(possible, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
-        changes = self._predict_ahead(self._named(series), arrays.only_if(possible, training), window, horizon)
+        changes = self._predict_ahead(
+            self._named(series), arrays.only_if(possible, training), window, horizon
+        )
         return derive(derive(changes, level=level), forecast=arrays.to_counts("level"))
 
     def _named(self, series: DataFrame) -> DataFrame:
@@ -80,5 +84,7 @@ class LagModel(ABC):
         """Add ``predicted``, null where ``z`` is."""
 
     @abstractmethod
-    def _predict_ahead(self, series: DataFrame, training: Sql, window: Sql, horizon: int) -> DataFrame:
+    def _predict_ahead(
+        self, series: DataFrame, training: Sql, window: Sql, horizon: int
+    ) -> DataFrame:
         """Add ``change``, starting from the features ``window``; null where ``training`` is."""

@@ -52,10 +52,16 @@ class Linear(LagModel):
 
     def _fit(self, series: DataFrame, values: Sql) -> DataFrame:
         drift = arrays.mean(arrays.after_first(values, "lags"))
-        baseline = arrays.only_if(f"{values} IS NOT NULL", f"array({drift}) || array_repeat(0D, lags)")
+        baseline = arrays.only_if(
+            f"{values} IS NOT NULL", f"array({drift}) || array_repeat(0D, lags)"
+        )
         usual_alpha = f"if(d = 2, {SECOND_ORDER_ALPHA}D, {FIRST_ORDER_ALPHA}D)"
-        fitted = series.withColumn("weights", self._baseline_or(baseline, _fit_weights, values, usual_alpha))
-        return derive(fitted, intercept="weights[0]", slopes="slice(weights, 2, lags)").drop("weights")
+        fitted = series.withColumn(
+            "weights", self._baseline_or(baseline, _fit_weights, values, usual_alpha)
+        )
+        return derive(
+            fitted, intercept="weights[0]", slopes="slice(weights, 2, lags)"
+        ).drop("weights")
 
     def _walk_forward(self, series, z, test_weeks):
         n_train = f"array_size(z) - lags - {test_weeks}"
@@ -77,13 +83,17 @@ class Linear(LagModel):
         """``baseline`` for series under the mean model, and the kernel's result for the others."""
         if isinstance(self.name, str) and self.name == "mean":
             return F.expr(baseline)
-        alpha = F.when(F.expr("model = 'lasso'"), F.coalesce(F.lit(self.alpha), F.expr(usual_alpha)))
+        alpha = F.when(
+            F.expr("model = 'lasso'"), F.coalesce(F.lit(self.alpha), F.expr(usual_alpha))
+        )
         regressed = F.expr(arrays.only_if("model IN ('ols', 'lasso')", values))
         fitted = per_batch(kernel, regressed, F.col("lags"), alpha, *more)
         return F.when(F.expr("model = 'mean'"), F.expr(baseline)).otherwise(fitted)
 
 
-def direct_forecast(target: Sql, companion: Sql, lags: int = LAGS, horizon: int = HORIZON) -> Column:
+def direct_forecast(
+    target: Sql, companion: Sql, lags: int = LAGS, horizon: int = HORIZON
+) -> Column:
     """The next values of ``target`` from the lags of both equally long series.
 
     Each step ahead has its own least-squares fit, so nothing is fed back. Null for series without
@@ -117,7 +127,9 @@ def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Arr
     return to_lists(len(series), results)
 
 
-def _direct_steps(target: pa.Array, companion: pa.Array, lags: pa.Array, steps: pa.Array) -> pa.Array:
+def _direct_steps(
+    target: pa.Array, companion: pa.Array, lags: pa.Array, steps: pa.Array
+) -> pa.Array:
     targets, companions, results = SeriesBatch(target), SeriesBatch(companion), []
     for rows in targets.blocks():
         k, width = lags[0].as_py(), lags[0].as_py() + steps[0].as_py()

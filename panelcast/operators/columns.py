@@ -22,7 +22,7 @@ def derive_once(rows: DataFrame, name: str, value: Column | Sql) -> DataFrame:
 def unnest(
     rows: DataFrame, index: str, start: Sql | int, *values: str, keep_empty: bool = False
 ) -> DataFrame:
-    """One row per element of the aligned arrays ``values``, numbered in ``index`` from ``start``."""
+    """One row per element of the aligned arrays ``values``, with ``index`` from ``start``."""
     kept = [f"`{name}`" for name in rows.columns if name not in (index, *values)]
     explode = "posexplode_outer" if keep_empty else "posexplode"
     elements = f"{explode}(arrays_zip({', '.join(values)})) AS (element_no, element)"

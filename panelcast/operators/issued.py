@@ -15,7 +15,9 @@ FORECAST_KEYS = (*ISSUE_KEYS, "step")
 
 def standing_forecasts(issued: DataFrame) -> DataFrame:
     """The last reissue of each forecast, even if that one has no usable value."""
-    return newest(issued.select(*FORECAST_KEYS, "forecast_id", "predicted"), FORECAST_KEYS, "forecast_id")
+    return newest(
+        issued.select(*FORECAST_KEYS, "forecast_id", "predicted"), FORECAST_KEYS, "forecast_id"
+    )
 
 
 def count_at_target(step: Column | int) -> Column:

@@ -11,7 +11,7 @@ SALTS = 1024
 
 
 def task_count(spark: SparkSession) -> int:
-    """The number of tasks to fit models in: the configured shuffle width, and one per core at least.
+    """Tasks for work that is heavy per byte: the configured shuffle width, or one per core.
 
     It has to be explicit. Adaptive execution sizes partitions by bytes, and would put a few
     kilobytes that stand for hours of fitting into a single task.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import HORIZON, TOP_PLACES
+from panelcast.functions.captions import forecast_summary
 
 FORECAST_COLUMNS = tuple(f"forecast_{step}" for step in range(1, HORIZON + 1))
 
@@ -25,11 +26,6 @@ def whole_path_order(*tie_breaks: Column | str) -> list[Column | str]:
     return [*map(F.desc_nulls_last, FORECAST_COLUMNS), *tie_breaks]
 
 
-def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Number the rows of each group from 1. One task sorts a group; see ``top`` for large ones."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-
-
 def top(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], places: int = TOP_PLACES
 ) -> DataFrame:
@@ -38,4 +34,22 @@ def top(
     Spark turns the filter into a limit ahead of the shuffle, so each map task sends on no more
     than ``places`` rows per group.
     """
-    return with_place(rows, groups, order).where(F.col("place") <= places)
+    return _with_place(rows, groups, order).where(F.col("place") <= places)
+
+
+def sheet_outlook(
+    forecasts: DataFrame, order: Sequence[Column | str], *within: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every sheet series with its ``place`` in its territory, and the leaders with a ``summary``.
+
+    Numbering all rows sorts a territory in one task. That is safe here, because a territory has
+    one short row per column of a single file. Use ``top`` for groups without such a bound.
+    """
+    ranked = _with_place(forecasts, ["territory_id", *within], order)
+    summary = forecast_summary(F.col("county_name"), F.array(*FORECAST_COLUMNS))
+    return ranked, ranked.where(F.col("place") <= TOP_PLACES).withColumn("summary", summary)
+
+
+def _with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    group = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn("place", F.row_number().over(group))

@@ -92,7 +92,7 @@ def fit_to_span(series: DataFrame, span: Column, values: Sequence[str] = ("y",))
 
 
 def with_differences(series: DataFrame, order: Column | int) -> DataFrame:
-    """Add ``d`` and ``z``, which is ``y`` differenced 0, 1 or 2 times; the order may vary by row."""
+    """Add the order ``d``, which is 0, 1 or 2 and may vary by row, and the differences ``z``."""
     cases = " ".join(f"WHEN {times} THEN {arrays.difference('y', times)}" for times in range(3))
     return series.withColumn("d", F.lit(order)).withColumn("z", F.expr(f"CASE d {cases} END"))
 

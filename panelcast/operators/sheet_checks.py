@@ -60,18 +60,31 @@ def revised_cells(opened: DataFrame) -> DataFrame:
     older = editions.selectExpr(
         "sheet_id AS previous_sheet_id", "lines AS old", "array_size(county_names) AS old_width"
     )
-    pairs = editions.withColumnRenamed("lines", "new").join(links, "sheet_id").join(older, "previous_sheet_id")
+    pairs = editions.withColumnRenamed("lines", "new").join(links, "sheet_id").join(
+        older, "previous_sheet_id"
+    )
     changed_lines = derive(
         unnest(in_runs(pairs, "new", "old"), "t", "first_t", "old", "new").where("old != new"),
         old=csv_text.split_fields(F.col("old")),
         new=csv_text.split_fields(F.col("new")),
         county_name="slice(county_names, 1, old_width)",
     )
-    values = {f"{side}_y": F.coalesce(typed_number(cell_text(side)), F.lit(0.0)) for side in ("old", "new")}
+    values = {
+        f"{side}_y": F.coalesce(typed_number(cell_text(side)), F.lit(0.0))
+        for side in ("old", "new")
+    }
     return (
         unnest(changed_lines, "column_no", 1, "county_name")
         .where("get(old, column_no) IS DISTINCT FROM get(new, column_no)")
         .withColumns(values)
         .where("old_y != new_y")
-        .select("sheet_id", "column_no", "t", "territory_id", "previous_sheet_id", "county_name", *values)
+        .select(
+            "sheet_id",
+            "column_no",
+            "t",
+            "territory_id",
+            "previous_sheet_id",
+            "county_name",
+            *values,
+        )
     )

@@ -30,7 +30,9 @@ def open_sheets(sheets: DataFrame) -> DataFrame:
     """Replace ``content`` by the header's ``county_names`` and the data ``lines``."""
     text = F.expr(f"coalesce(decode(content, '{ENCODING}'), '')")
     split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content")
-    header = F.transform(csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')")), csv_text.unquote)
+    header = F.transform(
+        csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')")), csv_text.unquote
+    )
     rest = {name: arrays.after_first(name, 1) for name in ("county_names", "lines")}
     return derive(split.withColumn("county_names", header), **rest)
 
@@ -38,8 +40,12 @@ def open_sheets(sheets: DataFrame) -> DataFrame:
 def split_by_dates(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sheets whose labels are all dates, and the others with their ``bad_labels``."""
     labels = F.transform("lines", csv_text.first_field)
-    checked = derive_once(opened, "bad_labels", F.filter(labels, lambda label: parse_label(label).isNull()))
-    rejected = checked.where("array_size(bad_labels) > 0").select("territory_id", "sheet_id", "bad_labels")
+    checked = derive_once(
+        opened, "bad_labels", F.filter(labels, lambda label: parse_label(label).isNull())
+    )
+    rejected = checked.where("array_size(bad_labels) > 0").select(
+        "territory_id", "sheet_id", "bad_labels"
+    )
     return checked.where("array_size(bad_labels) = 0").drop("bad_labels"), rejected
 
 
@@ -85,7 +91,9 @@ def sheet_cells(
 ) -> DataFrame:
     """One row per data line ``t`` and header column, with ``y`` 0 and ``filled`` for no number."""
     lines = sheet_lines(opened).withColumnRenamed("county_names", "county_name")
-    cells = unnest(lines, "column_no", 1, "county_name").withColumn("y", read_number(cell_text("fields")))
+    cells = unnest(lines, "column_no", 1, "county_name").withColumn(
+        "y", read_number(cell_text("fields"))
+    )
     return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("line", "fields")
 
 
@@ -98,7 +106,9 @@ def sheet_series(
     """
 
     def column(_name: Column, i: Column) -> Column:
-        return F.transform("rows", lambda row: F.coalesce(read_number(cell_text(row, i + 1)), F.lit(0.0)))
+        return F.transform(
+            "rows", lambda row: F.coalesce(read_number(cell_text(row, i + 1)), F.lit(0.0))
+        )
 
     runs = in_runs(opened.where("array_size(lines) > 0"), "lines")
     split = derive_once(runs, "rows", F.transform("lines", csv_text.split_fields))

@@ -1,19 +1,18 @@
 """End-to-end studies of the dated case sheets with ARIMA.
 
-Each writes the bad labels of the sheets it turned away to ``rejected_sheets``, and the series it
-could not fit to ``too_short``.
+Each lists the sheets that it turned away, with their bad labels, in ``rejected_sheets``. Those that
+model every series list in ``too_short`` the ones they could not fit.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER, TOP_PLACES
-from panelcast.functions.captions import forecast_summary
+from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER
 from panelcast.models import Arima
 from panelcast.models.results import tested_weeks
 from panelcast.models.tuning import backtest_arima_orders
 from panelcast.operators.partitioning import spread
-from panelcast.operators.ranking import FORECAST_COLUMNS, by_step, top, whole_path_order, with_place
+from panelcast.operators.ranking import by_step, sheet_outlook, top, whole_path_order
 from panelcast.operators.register import with_sheet_lists
 from panelcast.operators.selection import mark_best
 from panelcast.operators.series import length
@@ -27,7 +26,9 @@ NAMES = (*SERIES_KEYS, "county_name")
 ORDER = ("p", "d", "q")
 
 
-def arima_order_study(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def arima_order_study(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Backtest 90 ARIMA orders on the counties chosen for tuning and report each one's best.
 
     Writes ``improvements``, the orders that beat all earlier ones, and ``best_orders``.
@@ -36,9 +37,10 @@ def arima_order_study(spark: SparkSession, input_dir: str, output_dir: str | Non
     scores = arima_order_scores(series, read_table(spark, input_dir, "counties"))
     n_failed = F.count_if(F.col("rmse").isNull()).over(Window.partitionBy(*SERIES_KEYS))
     scores = _stored(scores.withColumn("n_failed", n_failed.cast("int")))
+    winners, improved = scores.where("is_best"), scores.where("improved")
     stored = Outputs(spark, output_dir).write_all(
-        best_orders=scores.where("is_best").select(*NAMES, "n_train", "n_test", *ORDER, "rmse", "n_failed"),
-        improvements=scores.where("improved").select(*NAMES, "candidate", *ORDER, "rmse"),
+        best_orders=winners.select(*NAMES, "n_train", "n_test", *ORDER, "rmse", "n_failed"),
+        improvements=improved.select(*NAMES, "candidate", *ORDER, "rmse"),
         rejected_sheets=rejected,
     )
     return stored["best_orders"]
@@ -57,8 +59,8 @@ def arima_backtest_study(
     series, rejected = dated_sheet_series(spark, input_dir)
     results = _stored(Arima(*order).backtest(series))
     fitted, too_short = _split_by_length(results)
-    outputs = Outputs(spark, output_dir)
-    return outputs.write_all(**_test_tables(fitted), too_short=too_short, rejected_sheets=rejected)["scores"]
+    tables = {**_test_tables(fitted), "too_short": too_short, "rejected_sheets": rejected}
+    return Outputs(spark, output_dir).write_all(**tables)["scores"]
 
 
 def arima_outlook_study(
@@ -74,12 +76,13 @@ def arima_outlook_study(
     series, rejected = dated_sheet_series(spark, input_dir)
     results = _stored(Arima(*order).forecast(series).withColumn("next_level", F.get("level", 0)))
     fitted, too_short = _split_by_length(results)
-    tables = _outlook_tables(fitted, "next_level")
-    outputs = Outputs(spark, output_dir)
+    tables, outputs = _outlook_tables(fitted, "next_level"), Outputs(spark, output_dir)
     return outputs.write_all(**tables, too_short=too_short, rejected_sheets=rejected)["forecasts"]
 
 
-def tuned_arima_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuned_arima_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Search 90 orders on each territory's chosen county, then use the winner for all its counties.
 
     The leftmost county that is marked ``tune_order`` and long enough decides, and is named in
@@ -90,11 +93,12 @@ def tuned_arima_forecast(spark: SparkSession, input_dir: str, output_dir: str |
     outputs = Outputs(spark, output_dir)
     series, rejected = dated_sheet_series(spark, input_dir)
     series = materialise(with_sheet_lists(series, read_table(spark, input_dir, "counties")))
-    deciding = top(series.where(F.col("tune_order") & Arima.can_fit()), ["territory_id"], ["column_no"], places=1)
+    marked = series.where(F.col("tune_order") & Arima.can_fit())
+    deciding = top(marked, ["territory_id"], ["column_no"], places=1)
     search = mark_best(backtest_arima_orders(deciding), SERIES_KEYS)
     search = outputs.write("order_search", search.select(*NAMES, *ORDER, "rmse", "is_best"))
 
-    winners = search.where("is_best").select("territory_id", F.col("county_name").alias("tuned_on"), *ORDER)
+    winners = search.where("is_best").selectExpr("territory_id", "county_name AS tuned_on", *ORDER)
     series = series.join(winners, "territory_id", "left").fillna(dict(zip(ORDER, ARIMA_ORDER)))
     model = Arima(*map(F.col, ORDER))
     fitted, too_short = _split_by_length(_stored(model.forecast(model.backtest(spread(series)))))
@@ -122,8 +126,5 @@ def _test_tables(fitted: DataFrame) -> dict[str, DataFrame]:
 
 def _outlook_tables(fitted: DataFrame, *details: str) -> dict[str, DataFrame]:
     forecasts = fitted.select(*NAMES, *details, *by_step())
-    # A territory has one row here per column of a single sheet, which bounds what is sorted.
-    ranked = with_place(forecasts, ["territory_id"], whole_path_order("column_no"))
-    summary = forecast_summary(F.col("county_name"), F.array(*FORECAST_COLUMNS))
-    leaders = ranked.where(F.col("place") <= TOP_PLACES).withColumn("summary", summary)
+    ranked, leaders = sheet_outlook(forecasts, whole_path_order("column_no"))
     return {"forecasts": ranked, "top_three": leaders}

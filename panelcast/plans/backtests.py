@@ -58,7 +58,14 @@ def backtest_horizons(spark: SparkSession, input_dir: str) -> DataFrame:
         .where(F.col("error").isNotNull())
         .groupBy("county_id", "step")
         .agg(*error_scores(), F.avg("error").alias("bias"))
-        .select("county_id", "step", F.col("n_pairs").cast("int").alias("n_tests"), "mae", "rmse", "bias")
+        .select(
+            "county_id",
+            "step",
+            F.col("n_pairs").cast("int").alias("n_tests"),
+            "mae",
+            "rmse",
+            "bias",
+        )
     )
 
 

@@ -36,7 +36,9 @@ def cell_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def parse_week_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def parse_week_labels(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read each entry's day-first label as a date and a week.
 
     Entries whose label is no date are written unchanged to ``quarantine``.

@@ -24,7 +24,7 @@ def difference_series(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lag_embedding(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn differenced series into examples of eight lags and a label, the last twelve for tests."""
+    """Turn differences into examples of eight lags and a label, the last twelve for testing."""
     examples = lag_examples(differenced_cases(spark, input_dir))
     return examples.select("county_id", week_at("t"), "d", "features", "label", "is_test")
 
@@ -67,6 +67,8 @@ def undifference_paths(spark: SparkSession, input_dir: str) -> DataFrame:
     changes = "transform(changes, value -> if(abs(value) < double('inf'), value, NULL))"
     levels = f"array_compact({arrays.undifference(changes, 'y', 'diff_order')})"
     paths = derive(anchored.where("array_size(y) >= diff_order"), level=levels)
-    steps = unnest(derive(paths, forecast=arrays.to_counts("level")), "step", 1, "level", "forecast")
+    steps = unnest(
+        derive(paths, forecast=arrays.to_counts("level")), "step", 1, "level", "forecast"
+    )
     week = "date_add(last_week, 7 * step) AS week_start"
     return steps.selectExpr("scenario_id", "step", "county_id", week, "level", "forecast")

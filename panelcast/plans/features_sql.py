@@ -2,7 +2,9 @@
 
 from panelcast.plans.inputs_sql import WITH_SERIES
 
-DIFFERENCE_SERIES = f"{WITH_SERIES} SELECT county_id, week_start, y, diff_1, diff_2 FROM differenced"
+DIFFERENCE_SERIES = f"""{WITH_SERIES}
+SELECT county_id, week_start, y, diff_1, diff_2 FROM differenced
+"""
 
 LAG_EMBEDDING = f"""{WITH_SERIES}
 SELECT county_id, week_start, d,

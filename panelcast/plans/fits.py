@@ -34,7 +34,9 @@ def fit_arima(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def fit_arima_configured(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_arima_configured(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit the ARIMA order that each county's settings name, and predict the next week.
 
     Writes ``fits``, and with their reasons ``rejected_settings`` and ``failed_fits``.
@@ -51,7 +53,9 @@ def fit_arima_configured(spark: SparkSession, input_dir: str, output_dir: str |
     failure = F.when(~Arima.can_fit().eqNullSafe(True), "too few weeks")
     failure = failure.when(F.col("next_level").isNull(), "the likelihood has no maximum")
     fits = Arima(F.col("p"), F.col("d"), F.col("q")).fit(series)
-    fits = fits.select(*orders.columns, "mu", "ar", "ma", "log_likelihood", "next_level", failure.alias("reason"))
+    fits = fits.select(
+        *orders.columns, "mu", "ar", "ma", "log_likelihood", "next_level", failure.alias("reason")
+    )
 
     fits = outputs.write_all(fits=fits, rejected_settings=chosen.where(reason.isNotNull()))["fits"]
     outputs.write("failed_fits", fits.where(reason.isNotNull()).select(*orders.columns, reason))

@@ -109,7 +109,9 @@ def as_of_forecast(spark: SparkSession, input_dir: str, day: date = REPLAY_DAY)
     then = with_listed_differences(report_series(known), read_table(spark, input_dir, "counties"))
     replayed = _by_week(_steps(then, Linear("ols")), "forecast")
     now = report_series(reports)
-    return replayed.join(now, "county_id").select(*replayed.columns, value_in("week_start").alias("actual"))
+    return replayed.join(now, "county_id").select(
+        *replayed.columns, value_in("week_start").alias("actual")
+    )
 
 
 def auto_order_forecast(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that summarise all counties with mergeable sketches, so no group's rows are ever gathered."""
+"""Jobs that summarise all counties with mergeable sketches, without gathering their rows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,19 +8,29 @@ from panelcast.models import Linear
 from panelcast.operators.notices import notice_series
 from panelcast.operators.ranking import FORECAST_COLUMNS, by_step, second_week_order, top
 from panelcast.operators.register import registered, with_listed_differences
-from panelcast.operators.series import fit_to_span, length, week_span, weekly_series, with_differences
+from panelcast.operators.series import (
+    fit_to_span,
+    length,
+    week_span,
+    weekly_series,
+    with_differences,
+)
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import read_table
 
 
-def notices_outlook(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def notices_outlook(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Name each territory's three counties with the most cases forecast two weeks ahead.
 
     Starts from case-level notices and uses least squares. Writes ``forecasts`` and ``top_three``.
     """
     counties, model = read_table(spark, input_dir, "counties"), Linear("ols")
     series = notice_series(read_table(spark, input_dir, "case_notices"))
-    series = with_listed_differences(registered(series, counties, "territory_id", "county_name"), counties)
+    series = with_listed_differences(
+        registered(series, counties, "territory_id", "county_name"), counties
+    )
     forecasts = model.forecast(series.where(model.can_forecast()))
 
     outputs = Outputs(spark, output_dir)
@@ -36,7 +46,9 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The partial weeks at either end of the order history are left out.
     """
-    orders, customers, nations = (read_table(spark, input_dir, name) for name in ("orders", "customer", "nation"))
+    orders, customers, nations = (
+        read_table(spark, input_dir, name) for name in ("orders", "customer", "nation")
+    )
     # Both sides of this join are plain scans, so adaptive execution can split a busy customer.
     placed = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
     series = weekly_series(placed, ["c_nationkey"], "o_orderdate", y="count(*)")
@@ -45,7 +57,9 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 
     model = Linear("mean")
     forecasts = model.forecast(with_differences(series, 1).where(model.can_forecast()))
-    forecasts = forecasts.select("n_nationkey", "n_name", F.col("intercept").alias("drift"), *by_step())
+    forecasts = forecasts.select(
+        "n_nationkey", "n_name", F.col("intercept").alias("drift"), *by_step()
+    )
     leaders = top(forecasts, [], second_week_order("n_nationkey"))
     return leaders.select("place", "n_name", "drift", *FORECAST_COLUMNS)
 

@@ -25,7 +25,9 @@ def weekly_panel(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return Outputs(spark, output_dir).write("series", panel)
 
 
-def notices_to_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def notices_to_panel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Sum case-level notices into equally long, zero-filled weekly series per county.
 
     Writes ``series``, and the notices without a county or a time to ``quarantine``.

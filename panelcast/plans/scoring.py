@@ -20,7 +20,9 @@ TEAM_SCORE_DECIMALS = 6
 
 def issued_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The error of every standing forecast whose target week lies within its county's series."""
-    return forecast_errors(read_table(spark, input_dir, "issued_forecasts"), case_series(spark, input_dir))
+    return forecast_errors(
+        read_table(spark, input_dir, "issued_forecasts"), case_series(spark, input_dir)
+    )
 
 
 def score_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def top_by_second_week(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_by_vector(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Name the three counties with the highest forecasts, week by week, per territory, team and origin."""
+    """Name the three highest counties per territory, team and origin, compared week by week."""
     return _leaders(spark, input_dir, whole_path_order("county_id"))
 
 
@@ -92,5 +94,9 @@ def top_three_hits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _leaders(spark: SparkSession, input_dir: str, order: list[Column | str]) -> DataFrame:
     paths = forecast_paths(read_table(spark, input_dir, "issued_forecasts"))
-    paths = registered(paths, read_table(spark, input_dir, "counties"), "territory_id", "diff_order")
-    return top(paths, OUTLOOK_KEYS, order).select(*OUTLOOK_KEYS, "place", "county_id", *FORECAST_COLUMNS)
+    paths = registered(
+        paths, read_table(spark, input_dir, "counties"), "territory_id", "diff_order"
+    )
+    return top(paths, OUTLOOK_KEYS, order).select(
+        *OUTLOOK_KEYS, "place", "county_id", *FORECAST_COLUMNS
+    )

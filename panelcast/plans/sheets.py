@@ -28,7 +28,9 @@ def sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return stored["cells"]
 
 
-def dated_sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def dated_sheet_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load each territory's newest dated sheet into a long weekly table.
 
     One bad date rejects a whole sheet, and no older edition steps in. Cells are only stripped, so
@@ -41,7 +43,9 @@ def dated_sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | No
     return Outputs(spark, output_dir).write_all(cells=cells, rejected_sheets=rejected)["cells"]
 
 
-def measures_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def measures_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the newest case and death sheets into ``cells``, with one folder per measure."""
     cells = measure_cells(spark, input_dir, "cases", "deaths")
     return Outputs(spark, output_dir).write("cells", Partitioned(cells, "measure"))
@@ -58,7 +62,9 @@ def measure_cells(spark: SparkSession, input_dir: str, *measures: str) -> DataFr
     return cells.select("territory_id", measure, "column_no", "t", "sheet_id", "county_name", "y")
 
 
-def sheet_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sheet_validation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count, for every delivered sheet, the faults that silently shift or zero a series.
 
     Writes the ragged and badly labelled lines to ``faulty_lines``.

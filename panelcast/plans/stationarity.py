@@ -43,4 +43,6 @@ def stationarity_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _listed_cases(spark: SparkSession, input_dir: str) -> DataFrame:
-    return with_listed_order(case_series(spark, input_dir), read_table(spark, input_dir, "counties"))
+    return with_listed_order(
+        case_series(spark, input_dir), read_table(spark, input_dir, "counties")
+    )

@@ -46,10 +46,14 @@ def publish_forecasts(
     model, name = Linear(F.col("model")), F.col("county_name")
     series = differenced_cases(spark, input_dir).where(model.can_forecast())
     series = registered(series, read_table(spark, input_dir, "counties"), "county_name")
-    results = model.backtest(model.forecast(with_candidates(series, "model", dict.fromkeys(models))))
+    results = model.backtest(
+        model.forecast(with_candidates(series, "model", dict.fromkeys(models)))
+    )
     summary = forecast_summary(name, F.col("forecast")).alias("summary")
     title = chart_title(series_name(name, F.col("d")), "RMSE", F.col("rmse")).alias("title")
-    rows = materialise(results.select("county_id", "model", *by_step(), "mae", "rmse", summary, title))
+    rows = materialise(
+        results.select("county_id", "model", *by_step(), "mae", "rmse", summary, title)
+    )
 
     def by_model():
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -66,7 +70,9 @@ def publish_forecasts(
     return published.select("county_id", "model", "summary", "rmse", "title")
 
 
-def resume_backtests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def resume_backtests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Finish an interrupted backtest of the linear models without redoing or doubling work.
 
     Run 1 is told to stop once the mean model is complete, which leaves least squares written but
@@ -94,20 +100,24 @@ def incremental_refit(
 ) -> DataFrame:
     """Forecast from the reports known before ``day``, then refit only what later reports change."""
     store = ForecastStore(spark, Outputs(spark, output_dir).folder)
-    reports, counties = (read_table(spark, input_dir, name) for name in ("weekly_counts", "counties"))
+    reports, counties = (
+        read_table(spark, input_dir, name) for name in ("weekly_counts", "counties")
+    )
     store.merge(reports.where(arrived_before(day)), counties, run_no=1)
     store.merge(reports.where(~arrived_before(day)), counties, run_no=2)
     refitted = (F.col("run_no") == 2).alias("refitted")
     return store.forecasts.read().select("county_id", "last_week", refitted, *FORECAST_COLUMNS)
 
 
-def saved_model_predictions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store least-squares models trained without the last twelve weeks, then predict those weeks."""
+def saved_model_predictions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store least-squares models trained without the last twelve weeks, then predict those."""
     folder = Outputs(spark, output_dir).folder
     ModelStore(spark, folder).train(differenced_cases(spark, input_dir), Linear("ols"), TEST_WEEKS)
     return predict_with_saved_models(spark, input_dir, folder)
 
 
 def predict_with_saved_models(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Predict the weeks since training with the models that an earlier run stored in ``output_dir``."""
+    """Predict the weeks since training with the models stored in ``output_dir``."""
     return ModelStore(spark, output_dir).predict(case_series(spark, input_dir))

@@ -16,7 +16,9 @@ class CellStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.cells = KeyedTable(spark, f"{folder}/cells", CELL_SCHEMA, CELL_KEYS)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["cell_entries"], ["entry_id"])
+        self.quarantine = KeyedTable(
+            spark, f"{folder}/quarantine", SCHEMAS["cell_entries"], ["entry_id"]
+        )
 
     def merge(self, entries: DataFrame) -> None:
         latest = newest(dated_entries(entries), CELL_KEYS, "entry_id")

@@ -21,7 +21,9 @@ class ModelStore:
     def train(self, series: DataFrame, model: Linear, hold_out: int = 0) -> None:
         """Replace the stored models by fits on all but the last ``hold_out`` weeks."""
         fits = model.fit(without_last(series.where(model.n_examples() > hold_out), hold_out))
-        self.models.replace(fits.select("county_id", "d", last_week("trained_to"), "intercept", "slopes"))
+        self.models.replace(
+            fits.select("county_id", "d", last_week("trained_to"), "intercept", "slopes")
+        )
 
     def predict(self, series: DataFrame) -> DataFrame:
         """Predict each week after a county's training from its true lags, differenced as stored."""

@@ -36,6 +36,6 @@ class ScoreStore:
         paired = standing.join(self.series.read(only=mentioned), "county_id", "left")
         self.pairs.upsert(paired.select(*standing.columns, forecast_error().alias("error")))
 
-        # Summing the stored errors again, rather than adjusting totals, lets no float drift build up.
+        # Totals are summed afresh, because adjusting them would let float error build up.
         judged = self.pairs.read().where("error IS NOT NULL")
         self.scores.replace(judged.groupBy(*SCORE_KEYS).agg(*error_scores()))

@@ -8,7 +8,9 @@ from panelcast.operators.versions import newer_than
 from panelcast.sources.keyed_table import KeyedTable
 
 CELL_COLUMNS = ("territory_id", "column_no", "t", "sheet_id", "county_name", "y")
-CELL_SCHEMA = "territory_id bigint, column_no int, t int, sheet_id bigint, county_name string, y double"
+CELL_SCHEMA = (
+    "territory_id bigint, column_no int, t int, sheet_id bigint, county_name string, y double"
+)
 
 
 class SheetStore:

@@ -12,28 +12,38 @@ from panelcast.streaming import streams
 from panelcast.streaming.landing import Landing
 
 
-def stream_sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sheet_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the case sheets, keeping each territory's stored series at its newest edition."""
     return _replay(spark, input_dir, output_dir, streams.follow_sheets, "count_sheets")
 
 
-def stream_cell_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cell_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the typed cells, keeping the latest figure per county, measure and week."""
     return _replay(spark, input_dir, output_dir, streams.follow_cells, "cell_entries")
 
 
-def stream_weekly_notices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_notices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the notices into weekly totals per county, showing how many cases came late."""
     return _replay(spark, input_dir, output_dir, streams.follow_notices, "case_notices")
 
 
-def stream_forecast_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_refresh(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the weekly reports, refreshing a county's forecast whenever its series changes."""
     follow = partial(streams.follow_reports, counties=read_table(spark, input_dir, "counties"))
     return _replay(spark, input_dir, output_dir, follow, "weekly_counts").drop("run_no")
 
 
-def stream_forecast_errors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_errors(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream issued forecasts and weekly reports, keeping each team's error up to date."""
     tables = ("issued_forecasts", "weekly_counts")
     return _replay(spark, input_dir, output_dir, streams.follow_forecast_errors, *tables)

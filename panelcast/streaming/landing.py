@@ -36,7 +36,9 @@ class Landing:
 
     def read(self, table: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.input_dir}/{table}")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(
+            f"{self.input_dir}/{table}"
+        )
 
     def merge_batches(
         self, name: str, stream: DataFrame, merge: Callable[[DataFrame, int], None]

@@ -43,7 +43,9 @@ class Running(NamedTuple):
 def follow_sheets(landing: Landing) -> Running:
     """Keep each territory's cells at its newest case sheet."""
     store = SheetStore(landing.spark, landing.output_dir)
-    query = landing.merge_batches("sheets", landing.read("count_sheets"), lambda batch, _: store.merge(batch))
+    query = landing.merge_batches(
+        "sheets", landing.read("count_sheets"), lambda batch, _: store.merge(batch)
+    )
     return Running([query], store.cells)
 
 
@@ -61,7 +63,9 @@ def follow_cells(landing: Landing) -> Running:
             F.count("*").alias("n_versions"),
         )
     )
-    table = KeyedTable(landing.spark, f"{landing.output_dir}/cells", VERSIONED_CELL_SCHEMA, CELL_KEYS)
+    table = KeyedTable(
+        landing.spark, f"{landing.output_dir}/cells", VERSIONED_CELL_SCHEMA, CELL_KEYS
+    )
     upserts = landing.merge_batches("cells", cells, lambda changed, _: table.upsert(changed))
     quarantine = landing.append_batches("quarantine", undated_entries(entries))
     return Running([upserts, quarantine], table.read)
@@ -69,7 +73,9 @@ def follow_cells(landing: Landing) -> Running:
 
 def follow_notices(landing: Landing) -> Running:
     """Keep running weekly totals per county."""
-    table = KeyedTable(landing.spark, f"{landing.output_dir}/totals", TOTAL_SCHEMA, ["county_id", "week_start"])
+    table = KeyedTable(
+        landing.spark, f"{landing.output_dir}/totals", TOTAL_SCHEMA, ["county_id", "week_start"]
+    )
     totals = weekly_totals(landing.read("case_notices"))
     query = landing.merge_batches("totals", totals, lambda changed, _: table.upsert(changed))
     return Running([query], table.read)

@@ -18,7 +18,21 @@ LARGEST_INT = 2**31 - 1
 CELLS = [
     *(" 12 ", "1,234", "-3", "1e3", "2.5", "7.", ".5", "+4", "-0", "1..5", "\t7\xa0", "\x857\x85"),
     *("..", " .. ", ",", ".,.", "", " ", "...", "....", "<5", "nan", "NaN", "inf", "Infinity"),
-    *("1d", "1f", "0x1p3", "1_000", "1 204", "1e999", "1e", "e1", ".", "-", "1\n2", ".. 5", "\x1f5"),
+    *(
+        "1d",
+        "1f",
+        "0x1p3",
+        "1_000",
+        "1 204",
+        "1e999",
+        "1e",
+        "e1",
+        ".",
+        "-",
+        "1\n2",
+        ".. 5",
+        "\x1f5",
+    ),
     *('say "hi", ok', "back\\slash", "x" * 20_000, '"' * 3_000),
 ]
 UNICODE_CELLS = [None, "\u20039\u3000", "\u200b9", "\u0663\u0664", "\uff11\uff12", "\u22125"]
@@ -106,7 +120,10 @@ def sheets(rng):
     columns += [[4] * 24, [t * t for t in range(24)], [t % 5 + 0.5 for t in range(24)]]
     typed = [[f" {value:,}" for value in column] for column in columns]
     older = [[value + t % 2 for t, value in enumerate(column[:20])] for column in columns[:3]]
-    ragged = '\n\nW,a,"b"c,d"e\n\n8-3-2020,1\n8-3-2020,1,2,3,4\r\n \n""\n,\n1-3-2020,"5",6\\,7\n5-4-2020'
+    ragged = (
+        '\n\nW,a,"b"c,d"e\n\n8-3-2020,1\n8-3-2020,1,2,3,4\r\n'
+        ' \n""\n,\n1-3-2020,"5",6\\,7\n5-4-2020'
+    )
     short = sheet(["Short"], [wandering(rng, 11)])
     editions = {
         1: [sheet(names[:3], older), None, sheet(names, typed, "\r\n"), sheet(names, columns)],
@@ -124,7 +141,9 @@ def sheets(rng):
         for kind in ("cases", "cases_dated", "deaths", "Cases"):
             for text in texts[:-1] if (territory, kind) == (1, "deaths") else texts:
                 content = None if text is None else text.encode("latin-1")
-                rows.append((next(ids), territory, kind, "a.csv", content, arrival(LAST_MONDAY, rng)))
+                rows.append(
+                    (next(ids), territory, kind, "a.csv", content, arrival(LAST_MONDAY, rng))
+                )
     return rows
 
 
@@ -155,13 +174,17 @@ def issued(rng):
             for origin in (date(2021, 12, 6), date(2021, 12, 9), LAST_MONDAY - 2 * WEEK):
                 for step in (1, 2, 3, 4, *rng.sample([-1, 0, 1, 2, 3, 5, LARGEST_INT], 3)):
                     value = rng.choice([200.0, 210.0, -2.5] * 12 + [None, nan, inf, -inf])
-                    rows.append((next(ids), county, team, origin, step, value, arrival(origin, rng)))
+                    rows.append(
+                        (next(ids), county, team, origin, step, value, arrival(origin, rng))
+                    )
     return rows
 
 
 def scenarios():
     paths = [[0.5] * 4, [0.1] * 60, [-400.0], [], None, [None, 1.0], [1.0, nan, 1.0], [2.0, inf]]
-    options = [(c, d, path) for c in (1, 101, 102, 999) for d in (0, 1, 2, 3, None) for path in paths]
+    options = [
+        (c, d, path) for c in (1, 101, 102, 999) for d in (0, 1, 2, 3, None) for path in paths
+    ]
     return [(i, *option) for i, option in enumerate(options)]
 
 
@@ -176,7 +199,10 @@ def settings():
         (6, "mean", LARGEST_INT, None, None),
         (7, "mean", 0, None, None),
         (8, "ols", -LARGEST_INT - 1, None, None),
-        *((county, "lasso", 2, alpha, None) for county, alpha in ((115, nan), (116, inf), (117, 0.0))),
+        *(
+            (county, "lasso", 2, alpha, None)
+            for county, alpha in ((115, nan), (116, inf), (117, 0.0))
+        ),
         (-7, "arima", None, None, (2, 0, 1)),
         (10, "arima", None, None, (0, 1, 0)),
         (11, "arima", None, None, (1, 2, 1)),
@@ -202,7 +228,9 @@ def sales(rng):
         "customer": [(1, 0), (2, 0), (3, 1), (4, None), (5, 77)],
         "orders": [(rng.choice([1, 2, 3, 3, 4, 5, 6, None]), rng.choice(days)) for _ in range(900)],
         "lineitem": [(3, 4.0, days[50])]
-        + [(rng.choice([1, 2, None]), rng.choice(quantities), rng.choice(days)) for _ in range(500)],
+        + [
+            (rng.choice([1, 2, None]), rng.choice(quantities), rng.choice(days)) for _ in range(500)
+        ],
     }
 
 

@@ -39,7 +39,9 @@ def schema_of(frame) -> str:
 
 def close(found, wanted, tolerance: float) -> bool:
     if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(found) == len(wanted) and all(close(*pair, tolerance) for pair in zip(found, wanted))
+        return len(found) == len(wanted) and all(
+            close(*pair, tolerance) for pair in zip(found, wanted)
+        )
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return found == wanted

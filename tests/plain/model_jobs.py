@@ -57,9 +57,15 @@ def fit_lasso(tables):
     return terms(tables, "lasso")
 
 
-@expects("county_id bigint, n_obs int, ar_1 double, ar_2 double, sigma2 double, next_level double", 1, 1e-4)
+@expects(
+    "county_id bigint, n_obs int, ar_1 double, ar_2 double, sigma2 double, next_level double",
+    1,
+    1e-4,
+)
 def fit_arima(tables):
-    return [(county, len(s.y) - 2, *models.arima_220(s.y)) for county, s in with_twelve_weeks(tables)]
+    return [
+        (county, len(s.y) - 2, *models.arima_220(s.y)) for county, s in with_twelve_weeks(tables)
+    ]
 
 
 def backtest(tables, kind):
@@ -84,7 +90,11 @@ def backtest_lasso(tables):
     return backtest(tables, "lasso")
 
 
-@expects("county_id bigint, week_start date, actual bigint, predicted double, mse double, rmse double", 2, 1e-4)
+@expects(
+    "county_id bigint, week_start date, actual bigint, predicted double, mse double, rmse double",
+    2,
+    1e-4,
+)
 def backtest_arima(tables):
     for county, s in with_twelve_weeks(tables):
         predicted = models.arima_walk_forward(s.y)
@@ -128,14 +138,18 @@ def search_lasso_alpha(tables):
             yield county, candidate, alpha, rmse, alpha == winner(errors)
 
 
-@expects("county_id bigint, model string, mae double, rmse double, place int, beats_baseline boolean", 2, 1e-5)
+@expects(
+    "county_id bigint, model string, mae double, rmse double, place int, beats_baseline boolean",
+    2,
+    1e-5,
+)
 def compare_models(tables):
     for county, s in with_examples(tables.series, 13):
         results = {kind: backtest_scores(kind, s.y, s.d) for kind in KINDS}
         results["arima"] = scores(errors_of(models.arima_walk_forward(s.y, 12), s.y))[::2]
         known = {kind: round(rmse, 3) for kind, (_, rmse) in results.items() if rmse is not None}
         for kind, errors in results.items():
-            place = 1 + sum(other < known[kind] for other in known.values()) if kind in known else None
+            place = 1 + sorted(known.values()).index(known[kind]) if kind in known else None
             yield county, kind, *errors, place, known.get(kind, math.inf) < known["mean"]
 
 
@@ -152,7 +166,9 @@ def model_leaderboard(tables):
         for kind in KINDS:
             wins = sum(winner(county) == kind for county in errors)
             beats = sum(round(county[kind], 3) < round(county["mean"], 3) for county in errors)
-            yield territory, kind, len(ids), wins, beats, scores([county[kind] for county in errors])[2]
+            yield territory, kind, len(ids), wins, beats, scores(
+                [county[kind] for county in errors]
+            )[2]
 
 
 @expects(f"{STEP}, d int, drift double, forecast bigint", 2)

@@ -71,10 +71,11 @@ def lasso(x, y, alpha):
 
     slopes = next(optima())
     if rank < k:
-        # Collinear features can have many minimisers. Follow the library's once it proves to be one.
+        # Collinear features can have many minimisers. Take the library's if it is one.
         rows = np.column_stack([x, y])[None]
         other = regression.fit(rows, k, np.array([n]), np.array([alpha]))[0, 0, 0, 1:]
-        assert lasso_loss(x, y, alpha, other) <= lasso_loss(x, y, alpha, slopes) * (1 + 1e-7) + 1e-12
+        lowest = lasso_loss(x, y, alpha, slopes)
+        assert lasso_loss(x, y, alpha, other) <= lowest * (1 + 1e-7) + 1e-12
         slopes = other
     return y.mean() - x.mean(axis=0) @ slopes, slopes
 
@@ -137,7 +138,9 @@ def dickey_fuller(x):
     aic = [(n - top - 1) * math.log(regress(k, top + 1)[3]) + 2 * k for k in range(top + 1)]
     lag = aic.index(min(aic))
     design, target, weights, rss = regress(lag, lag + 1)
-    s = weights[0] / math.sqrt(rss / (len(target) - lag - 2) * (np.linalg.pinv(design)[0] ** 2).sum())
+    s = weights[0] / math.sqrt(
+        rss / (len(target) - lag - 2) * (np.linalg.pinv(design)[0] ** 2).sum()
+    )
     if s <= -1.61:
         p = NormalDist().cdf(2.1659 + 1.4412 * s + 0.038269 * s**2)
     else:
@@ -191,11 +194,13 @@ def arima_forecast(y):
 
 
 def arma_likelihood(x, mu, ar, ma):
-    """The exact log-likelihood and the next value's expectation, from the full covariance matrix."""
+    """The exact log-likelihood and the next expected value, from the full covariance matrix."""
     n, size = len(x), max(len(ar), len(ma) + 1)
     transition, shock = np.eye(size, k=1), np.zeros(size)
     transition[: len(ar), 0], shock[: len(ma) + 1] = ar, [1, *ma]
-    state = np.linalg.solve(np.eye(size**2) - np.kron(transition, transition), np.kron(shock, shock))
+    state = np.linalg.solve(
+        np.eye(size**2) - np.kron(transition, transition), np.kron(shock, shock)
+    )
     column, autocovariance = state[:size], np.empty(n + 1)
     for lag in range(n + 1):
         autocovariance[lag], column = column[0], transition @ column
@@ -221,7 +226,11 @@ def best_nearby_likelihood(x, mu, ar, ma):
 def grow_tree(x, y, rng):
     """A fully grown regression tree, as a function of one row of features."""
     splits = [
-        (sum(y[side].var() * side.sum() for side in (column <= low, column > low)), feature, (low + high) / 2)
+        (
+            sum(y[side].var() * side.sum() for side in (column <= low, column > low)),
+            feature,
+            (low + high) / 2,
+        )
         for feature, column in enumerate(x.T if np.ptp(y) else [])
         for low, high in itertools.pairwise(np.unique(column))
     ]

@@ -49,7 +49,9 @@ def series_audit(tables):
 def stream_weekly_notices(tables):
     notices = tables.distinct("case_notices", "notice_id")
     kept = [notice for notice in notices if notice.county_id is not None and notice.confirmed_at]
-    for (county, week), group in grouped(kept, lambda n: (n.county_id, monday(n.confirmed_at))).items():
+    for (county, week), group in grouped(
+        kept, lambda n: (n.county_id, monday(n.confirmed_at))
+    ).items():
         late = sum(n.cases or 0 for n in group if n.received_at.date() >= week + WEEK)
         yield county, week, len(group), sum(n.cases or 0 for n in group), late
 
@@ -181,8 +183,8 @@ def nation_orders_outlook(tables):
     weeks = [week for week in weeks if days[0] <= week <= days[-1] - timedelta(6)]
     home = {row.c_custkey: row.c_nationkey for row in tables.rows("customer")}
     counts = Counter((home.get(order.o_custkey), monday(order.o_orderdate)) for order in orders)
-    rows = []
-    for nation in sorted(tables.rows("nation"), key=lambda row: row.n_nationkey) if weeks[9:] else ():
+    rows, nations = [], tables.rows("nation") if len(weeks) >= 10 else []
+    for nation in sorted(nations, key=lambda row: row.n_nationkey):
         y = tuple(counts[nation.n_nationkey, week] for week in weeks)
         drift, _ = models.fit("mean", differenced(y, 1))
         rows.append((nation.n_name, drift, *models.forecast("mean", y, 1)))
@@ -201,4 +203,6 @@ def supplier_quantity_backtest(tables):
     for supplier in {supplier for supplier, _ in shipped}:
         y = tuple(shipped[supplier, week] for week in weeks_from(min(weeks), max(weeks)))
         if len(y) >= 22:
-            yield supplier, len(y), *(models.backtest_scores(kind, y, 1)[1] for kind in ("mean", "ols"))
+            yield supplier, len(y), *(
+                models.backtest_scores(kind, y, 1)[1] for kind in ("mean", "ols")
+            )

@@ -22,7 +22,9 @@ def sheet_ingest(tables):
 
 @expects(f"{SERIES}, t int, sheet_id bigint, county_name string, y double", 3)
 def stream_sheet_ingest(tables):
-    return [(territory, *rest) for territory, kind, *rest in measures_ingest(tables) if kind == "cases"]
+    return [
+        (territory, *rest) for territory, kind, *rest in measures_ingest(tables) if kind == "cases"
+    ]
 
 
 @expects(
@@ -99,9 +101,13 @@ def sheet_export(tables):
 
     known = sorted(tables.series.keys() & tables.counties.keys())
     for territory, ids in grouped(known, lambda i: tables.counties[i].territory_id).items():
-        yield territory, 0, ",".join(["Week", *(quoted(tables.counties[i].county_name) for i in ids)])
+        yield territory, 0, ",".join(
+            ["Week", *(quoted(tables.counties[i].county_name) for i in ids)]
+        )
         columns = [dict(zip(tables.series[i].weeks, tables.series[i].y)) for i in ids]
-        for line_no, week in enumerate(weeks_from(min(map(min, columns)), max(map(max, columns))), 1):
+        for line_no, week in enumerate(
+            weeks_from(min(map(min, columns)), max(map(max, columns))), 1
+        ):
             cells = [str(column.get(week, "")) for column in columns]
             yield territory, line_no, ",".join([f"{week:%d-%m-%Y}", *cells])
 
@@ -114,7 +120,13 @@ def placed(rows, order):
 
 def linear_study(tables, kind):
     rows = [
-        (*s.key, s.name, s.d, *models.backtest_scores(kind, s.y, s.d), *models.forecast(kind, s.y, s.d))
+        (
+            *s.key,
+            s.name,
+            s.d,
+            *models.backtest_scores(kind, s.y, s.d),
+            *models.forecast(kind, s.y, s.d),
+        )
         for s in tables.sheet_series("cases")
         if len(s.y) >= 9 + s.d
     ]
@@ -194,9 +206,12 @@ def cell_quality(tables):
     entries = tables.distinct("cell_entries", "entry_id")
     for key, group in grouped(entries, lambda entry: (entry.county_id, entry.measure)).items():
         cells = [entry.cell for entry in group]
-        counts = map([outcome(cell) for cell in cells].count, ("number", "blank", "withheld", "junk"))
+        counts = map(
+            [outcome(cell) for cell in cells].count, ("number", "blank", "withheld", "junk")
+        )
         rescued = [c for c in cells if outcome(c) == "number" and number(stripped(c)) is None]
-        yield *key, len(cells), *counts, len(rescued), sum(map(value, cells)), sum(map(value, rescued))
+        totals = sum(map(value, cells)), sum(map(value, rescued))
+        yield *key, len(cells), *counts, len(rescued), *totals
 
 
 @expects("entry_id bigint, is_valid boolean, label_date date, week_start date", 1)

@@ -53,7 +53,8 @@ def test_least_squares_takes_the_smallest_of_equally_good_slopes(z):
 def test_updating_a_fit_predicts_like_refitting(z):
     fits = {t: models.fit("ols", z[:t], 4) for t in range(len(z) - 6, len(z))}
     wanted = [intercept + slopes @ z[t - 4 : t] for t, (intercept, slopes) in fits.items()]
-    assert regression.walk_forward(windows(z, 4), 6, np.zeros(1))[0] == pytest.approx(wanted, abs=1e-8)
+    found = regression.walk_forward(windows(z, 4), 6, np.zeros(1))[0]
+    assert found == pytest.approx(wanted, abs=1e-8)
 
 
 @repeatable
@@ -122,7 +123,9 @@ def test_arma_fit_is_a_maximum_of_the_exact_likelihood(p, q, has_mean):
 
 def test_arma_fit_recovers_known_coefficients():
     fit = fit_arma(simulate([0.7, -0.3], [0.5], 3000, seed=1) + 10, 2, 1, has_mean=True)
-    assert [*fit.ar, *fit.ma, fit.mu, fit.sigma2] == pytest.approx([0.7, -0.3, 0.5, 10, 1], abs=0.08)
+    assert [*fit.ar, *fit.ma, fit.mu, fit.sigma2] == pytest.approx(
+        [0.7, -0.3, 0.5, 10, 1], abs=0.08
+    )
 
 
 def test_arma_fits_of_mixed_orders_and_lengths_do_not_affect_each_other():
@@ -147,12 +150,15 @@ def test_growing_only_the_path_predicts_like_fully_grown_trees(z, lags):
     trees = models.tree_predictions(z, lags, queries, 1500, np.random.default_rng(1))
     forest = LagForest(np.array(z, float), lags, trees=20_000, seed=2)
     found = np.array([forest.predict(np.array(query, float)) for query in queries])
-    assert (np.abs(found - trees.mean(axis=0)) <= 4 * trees.std(axis=0) / np.sqrt(1400) + 1e-9).all()
+    assert (
+        np.abs(found - trees.mean(axis=0)) <= 4 * trees.std(axis=0) / np.sqrt(1400) + 1e-9
+    ).all()
 
 
 def test_a_forest_handles_more_distinct_values_than_a_byte_holds():
     z = np.sin(np.arange(700) * 0.7)
-    assert LagForest(z[:-1], 2, trees=50, seed=0).predict(z[-3:-1]) == pytest.approx(z[-1], abs=0.03)
+    forest = LagForest(z[:-1], 2, trees=50, seed=0)
+    assert forest.predict(z[-3:-1]) == pytest.approx(z[-1], abs=0.03)
 
 
 def test_batches_skip_unusable_series_and_keep_row_order():

@@ -111,8 +111,12 @@ def test_settings_can_differ_by_series(spark):
 
 def test_any_dated_rows_become_series(spark):
     days = [date(2020, 3, 1), date(2020, 3, 2), date(2020, 3, 8), date(2021, 3, 1), None]
-    rows = spark.createDataFrame([("a", "b", day, 2) for day in days], "shop string, till string, day date, n int")
-    row = weekly_series(rows, ["shop", "till"], "day", nullable=["top"], y="sum(n)", top="max(n)").first()
+    rows = spark.createDataFrame(
+        [("a", "b", day, 2) for day in days], "shop string, till string, day date, n int"
+    )
+    row = weekly_series(
+        rows, ["shop", "till"], "day", nullable=["top"], y="sum(n)", top="max(n)"
+    ).first()
     assert (row.first_week, row.y) == (date(2020, 2, 24), [2, 4, *[0] * 51, 2])
     assert row.top == [2, 2, *[None] * 51, 2]
 

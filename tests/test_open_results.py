@@ -85,7 +85,9 @@ def forest_rows(run, data, reported):
     tests = by_series(run("backtest_forest", data))
     for key, steps in by_series(run("forecast_forest", data), "step").items():
         scores = (tests[key][0].mae, tests[key][0].rmse) if key in tests else (None, None)
-        yield *key, steps[0].county_name, steps[0].d, *scores, *(getattr(s, reported) for s in steps)
+        yield *key, steps[0].county_name, steps[0].d, *scores, *(
+            getattr(s, reported) for s in steps
+        )
 
 
 @checks("forest_study")
@@ -135,7 +137,9 @@ def test_order_study_reports_the_winner_of_the_search(run, tables, job, data):
     for s in tables.sheet_series("cases_dated"):
         rows, n_train = searched.get(s.key, []), math.floor(0.66 * len(s.y))
         sizes, n_failed = (n_train, len(s.y) - n_train), sum(row.rmse is None for row in rows)
-        wanted += [(*s.key, s.name, *sizes, r.p, r.d, r.q, r.rmse, n_failed) for r in rows if r.is_best]
+        wanted += [
+            (*s.key, s.name, *sizes, r.p, r.d, r.q, r.rmse, n_failed) for r in rows if r.is_best
+        ]
     assert_same_rows(run(job, data).rows, wanted, 2)
 
 
@@ -151,7 +155,8 @@ def test_a_territory_uses_the_order_of_its_leftmost_tuned_county(run, tables, jo
         chosen = row.tuned_on, row.p, row.d, row.q
         if winner:
             assert chosen == (winner.county_name, winner.p, winner.d, winner.q)
-            assert row.column_no != winner.column_no or row.rmse == pytest.approx(winner.rmse, rel=1e-3)
+            if row.column_no == winner.column_no:
+                assert row.rmse == pytest.approx(winner.rmse, rel=1e-3)
         else:
             assert chosen == (None, 2, 2, 0)
             assert row.forecast_4 == models.arima_forecast(s.y)[1][3]
@@ -223,5 +228,7 @@ def test_few_reporting_counties_are_counted_exactly(run, tables, job, data):
     for week, rows in grouped(tables.rows("weekly_counts"), lambda r: monday(r.week_date)).items():
         counted = [row for row in rows if row.cases is not None]
         timely = [row for row in counted if row.received_at.date() < week + timedelta(10)]
-        wanted.append((week, len(rows), *(len({r.county_id for r in some}) for some in (counted, timely))))
+        wanted.append(
+            (week, len(rows), *(len({r.county_id for r in some}) for some in (counted, timely)))
+        )
     assert_same_rows(run(job, data).rows, wanted, 1)

@@ -33,12 +33,16 @@ def test_study_tables_agree_with_each_other(stored, job, data):
     assert stored(job, "top_three", *key, "place", "rmse") == [row for row in ranked if row[3] <= 3]
 
     weeks = grouped(stored(job, "backtests", *key, "predicted", "actual"), lambda row: row[:3])
-    errors = {series: models.scores([p - a for *_, p, a in rows])[2] for series, rows in weeks.items()}
+    errors = {
+        series: models.scores([p - a for *_, p, a in rows])[2] for series, rows in weeks.items()
+    }
     assert {len(rows) for rows in weeks.values()} == {12}
     assert {row[:3]: row[4] for row in ranked if row[4] is not None} == pytest.approx(errors)
 
     reasons = dict(stored(job, "too_short", "territory_id", "reason"))
-    assert reasons == {3: "too short to forecast", 8: "too short to backtest", 9: "too short to backtest"}
+    assert reasons == {
+        3: "too short to forecast", 8: "too short to backtest", 9: "too short to backtest"
+    }
 
 
 def test_studies_write_their_side_tables(stored, run):
@@ -47,18 +51,23 @@ def test_studies_write_their_side_tables(stored, run):
         assert stored(job, "unit_root_tests", "territory_id", "column_no", "d") == tests
     points = stored("stationarity_study", "points", "t")
     assert len(points) == sum(row.n_values for row in run("stationarity_study", "awkward").named)
-    assert stored("forest_study", "lag_search", "*") == sorted(run("search_lags_forest", "awkward").rows)
+    assert stored("forest_study", "lag_search", "*") == sorted(
+        run("search_lags_forest", "awkward").rows
+    )
     deaths = [row for row in run("measures_ingest", "awkward").rows if row[1] == "deaths"]
     assert stored("four_model_study", "deaths", "*") == sorted(deaths)
 
 
 @pytest.mark.parametrize("data", ["awkward"])
 @pytest.mark.parametrize(
-    "job", ["dated_sheet_ingest", "arima_order_study", "arima_backtest_study", "arima_outlook_study"]
+    "job", [
+        "dated_sheet_ingest", "arima_order_study", "arima_backtest_study", "arima_outlook_study"
+    ]
 )
 def test_sheets_with_a_bad_date_are_set_aside(stored, job, data):
     rejected = dict(stored(job, "rejected_sheets", "territory_id", "bad_labels"))
-    assert {territory: labels[0] for territory, labels in rejected.items()} == {3: " ", 8: "31-02-2020"}
+    first_labels = {territory: labels[0] for territory, labels in rejected.items()}
+    assert first_labels == {3: " ", 8: "31-02-2020"}
 
 
 def test_arima_studies_list_short_series_and_improvements(stored, run):
@@ -146,17 +155,21 @@ def test_exported_files_load_as_dated_sheets(spark, folders, tmp_path):
         for county, series in tables.series.items()
         for point in zip(series.weeks, series.y)
     ]
-    assert_same_rows(rows_of(cells.select("territory_id", "county_name", "week_start", "y")), wanted, 3)
+    assert_same_rows(
+        rows_of(cells.select("territory_id", "county_name", "week_start", "y")), wanted, 3
+    )
 
 
 def test_the_command_line_runs_a_study_on_plain_csv_files(spark, tmp_path, capsys):
     for kind, sheet_id in ("cases", 1), ("cases_dated", 2):
-        folder = Path(tmp_path, "count_sheets", f"kind={kind}", "territory_id=1", f"sheet_id={sheet_id}")
+        folder = Path(
+            tmp_path, "count_sheets", f"kind={kind}", "territory_id=1", f"sheet_id={sheet_id}"
+        )
         folder.mkdir(parents=True)
         lines = [f"{day}-3-2020,{day * day}\n" for day in range(1, 25)]
         (folder / "cases.csv").write_text("".join(["Week,V\xe9l\n", *lines]), "latin-1")
-    register = "county_id,territory_id,county_name,diff_order,tune_lags,tune_order\n1,1,V\xe9l,2,,\n"
-    (tmp_path / "counties.csv").write_text(register, "utf-8")
+    header = "county_id,territory_id,county_name,diff_order,tune_lags,tune_order"
+    (tmp_path / "counties.csv").write_text(f"{header}\n1,1,V\xe9l,2,,\n", "utf-8")
 
     cli.main(["baseline_study", str(tmp_path), "--output", f"{tmp_path}/out"])
     row = spark.read.parquet(f"{tmp_path}/out/result").first()

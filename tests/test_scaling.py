@@ -70,7 +70,9 @@ def test_many_reporting_counties_are_estimated_whatever_the_repeats(spark, tmp_p
         "TIMESTAMP_NTZ '2021-01-14 00:00' AS received_at",
     )
     estimates = []
-    for name, rows in ("once", reports.coalesce(1)), ("twice", reports.union(reports).repartition(5)):
+    for name, rows in ("once", reports.coalesce(1)), (
+        "twice", reports.union(reports).repartition(5)
+    ):
         rows.write.parquet(f"{tmp_path}/{name}/weekly_counts.parquet")
         estimates.append(approx_reporting_counties(spark, f"{tmp_path}/{name}").first()[2:])
     assert estimates[0] == estimates[1] == pytest.approx((200_000, 0), rel=0.03)
@@ -78,7 +80,9 @@ def test_many_reporting_counties_are_estimated_whatever_the_repeats(spark, tmp_p
 
 def test_scratch_space_is_shared_or_refused_on_a_cluster():
     def session(**settings):
-        return SimpleNamespace(conf={f"spark.{k.replace('_', '.')}": v for k, v in settings.items()})
+        return SimpleNamespace(
+            conf={f"spark.{k.replace('_', '.')}": v for k, v in settings.items()}
+        )
 
     shared = session(master="yarn", checkpoint_dir="hdfs:///scratch/")
     assert scratch_folder(shared, "a").startswith("hdfs:///scratch/a-")

@@ -41,7 +41,9 @@ def stop_at_commit(monkeypatch):
 
 
 def committed_files(folder):
-    markers = [path for name in ("_CHANGES", "_SNAPSHOT", "_COMPLETE") for path in Path(folder).rglob(name)]
+    markers = [
+        path for name in ("_CHANGES", "_SNAPSHOT", "_COMPLETE") for path in Path(folder).rglob(name)
+    ]
     return {path: path.stat().st_mtime_ns for marker in markers for path in marker.parent.iterdir()}
 
 
@@ -54,7 +56,9 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     table, wanted = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], compact_every=2), {}
     assert table.read().count() == 0
     for change in ({1: [1, 2], 2: [3]}, {1: [4]}, {}, {3: [5]}, {2: [6, 7]}, {1: [8], 2: [9]}):
-        table.upsert(spark.createDataFrame([(k, v) for k in change for v in change[k]], table.schema))
+        table.upsert(
+            spark.createDataFrame([(k, v) for k in change for v in change[k]], table.schema)
+        )
         wanted |= change
         assert sorted(rows_of(table.read())) == sorted((k, v) for k in wanted for v in wanted[k])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
@@ -78,13 +82,19 @@ def test_a_stopped_cell_merge_leaves_the_table_and_a_repeat_changes_nothing(
     store.merge(late)
     assert committed_files(tmp_path) == files
     assert_as_expected(store.cells.read(), "panel_upsert", folders["awkward"])
-    undated = [row[0] for row in EXPECTED["parse_week_labels"].rows(Tables(folders["awkward"])) if not row[1]]
+    undated = [
+        row[0]
+        for row in EXPECTED["parse_week_labels"].rows(Tables(folders["awkward"]))
+        if not row[1]
+    ]
     assert sorted(row.entry_id for row in store.quarantine.read().collect()) == sorted(undated)
 
 
 def test_repeating_a_refit_changes_nothing(spark, folders, tmp_path):
     store = ForecastStore(spark, str(tmp_path))
-    reports, counties = (read_table(spark, folders["awkward"], t) for t in ("weekly_counts", "counties"))
+    reports, counties = (
+        read_table(spark, folders["awkward"], t) for t in ("weekly_counts", "counties")
+    )
     store.merge(reports, counties, run_no=1)
     files = committed_files(tmp_path)
     store.merge(by_arrival(reports)[-1], counties, run_no=2)
@@ -94,7 +104,9 @@ def test_repeating_a_refit_changes_nothing(spark, folders, tmp_path):
 def test_a_resumed_backtest_skips_complete_models_and_hides_unfinished_ones(
     spark, folders, tmp_path, stop_at_commit
 ):
-    store, series = BacktestStore(spark, str(tmp_path)), differenced_cases(spark, folders["awkward"])
+    store, series = BacktestStore(spark, str(tmp_path)), differenced_cases(
+        spark, folders["awkward"]
+    )
     models = {name: Linear(name) for name in ("mean", "ols", "lasso")}
     assert store.scores().count() == 0
     stop_at_commit("ols")
@@ -116,7 +128,12 @@ RESTARTS = [
     ("stream_weekly_notices", streams.follow_notices, ["case_notices"], "totals"),
     ("stream_forecast_refresh", streams.follow_reports, ["weekly_counts"], "forecasts"),
     ("stream_forecast_refresh", streams.follow_reports, ["weekly_counts"], "series"),
-    ("stream_forecast_errors", streams.follow_forecast_errors, ["issued_forecasts", "weekly_counts"], "pairs"),
+    (
+        "stream_forecast_errors",
+        streams.follow_forecast_errors,
+        ["issued_forecasts", "weekly_counts"],
+        "pairs",
+    ),
 ]
 
 

@@ -56,7 +56,9 @@ def test_quoting_round_trips(spark):
 
 def test_numbers_match_plain_python(spark):
     texts = scrambles([*"0119..,e+-d_", "..", *tables.SPACES[::5], "\u200b"], 6000, 6)
-    for read, prepare in (cells.typed_number, tables.cleaned), (cells.plain_number, tables.stripped):
+    for read, prepare in (cells.typed_number, tables.cleaned), (
+        cells.plain_number, tables.stripped
+    ):
         assert evaluate(spark, texts, read) == [tables.number(prepare(text)) for text in texts]
 
 
