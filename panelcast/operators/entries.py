@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.cells import clean, outcome, strip, typed_number
 from panelcast.functions.weeks import parse_label, week_start
 from panelcast.operators.columns import derive, derive_once
+from panelcast.operators.versions import each_once
 
 CELL_KEYS = ("county_id", "measure", "week_start")
 
@@ -33,4 +34,4 @@ def dated_entries(entries: DataFrame) -> DataFrame:
 
 def undated_entries(entries: DataFrame) -> DataFrame:
     """The entries whose label is no date, unchanged and each once."""
-    return entries.where(parse_label(F.col("week_label")).isNull()).dropDuplicates(["entry_id"])
+    return each_once(entries.where(parse_label(F.col("week_label")).isNull()), "entry_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.weeks import add_weeks, week_start
 from panelcast.operators.series import fit_to_span, week_span, weekly_series
+from panelcast.operators.versions import each_once
 
 
 def is_placed() -> Column:
@@ -26,12 +27,12 @@ def counted_notices(notices: DataFrame) -> DataFrame:
     """The placed notices, each once, with their ``week_start`` and whether they came after it."""
     late = F.to_date("received_at") >= add_weeks("week_start", 1)
     cases = F.coalesce("cases", F.lit(0))
-    return (
+    placed = (
         notices.where(is_placed())
         .withColumn("week_start", week_start("confirmed_at"))
         .select("notice_id", "county_id", "week_start", cases.alias("cases"), late.alias("late"))
-        .dropDuplicates(["notice_id"])
     )
+    return each_once(placed, "notice_id")
 
 
 def weekly_totals(notices: DataFrame) -> DataFrame:

@@ -1,28 +1,31 @@
 """Spreading work evenly where Spark's own sizing cannot."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WIDTH_SETTINGS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-)
+INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Less input than this is not worth a task of its own, once every core has one.
+BYTES_PER_TASK = 1 << 21
+
 SALTS = 1024
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for work that is heavy per byte: the configured shuffle width, or one per core.
+def task_count(rows: DataFrame) -> int:
+    """Tasks for work that is heavy per byte: one per core, and up to the session's shuffle width.
 
     It has to be explicit. Adaptive execution sizes partitions by bytes, and would put a few
     kilobytes that stand for hours of fitting into a single task.
     """
-    widths = [int(spark.conf.get(setting, None) or 1) for setting in WIDTH_SETTINGS]
-    return max(*widths, spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    width = spark.conf.get(INITIAL_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    estimated_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    wanted = min(int(width), estimated_bytes // BYTES_PER_TASK)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of a costly fit."""
-    return rows.repartition(task_count(rows.sparkSession))
+    return rows.repartition(task_count(rows))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Column | str) -> DataFrame:

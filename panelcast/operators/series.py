@@ -60,7 +60,7 @@ def weekly_series(
     return (
         numbered.groupBy(*keys, "block_no")
         .agg(*bounds, *map(block, values))
-        .repartition(task_count(rows.sparkSession), *keys)
+        .repartition(task_count(rows), *keys)
         .groupBy(*keys)
         .agg(first_week, *map(joined, values))
     )
@@ -84,8 +84,9 @@ def fit_to_span(series: DataFrame, span: Column, values: Sequence[str] = ("y",))
     late_by, zeros = "int(datediff(first_week, span.first) / 7)", "array_repeat(0, span.n_weeks)"
 
     def fitted(name: str) -> Sql:
-        padded = f"concat(array_repeat(0, {late_by}), {name}, {zeros})"
-        return f"coalesce(slice({padded}, 1 - least({late_by}, 0), span.n_weeks), {zeros})"
+        within = arrays.after_first(name, f"greatest(-{late_by}, 0)")
+        padded = f"concat(array_repeat(0, {late_by}), {within}, {zeros})"
+        return f"coalesce(slice({padded}, 1, span.n_weeks), {zeros})"
 
     aligned = {name: fitted(name) for name in values}
     return derive(series.withColumn("span", span), first_week="span.first", **aligned).drop("span")

@@ -64,7 +64,7 @@ def in_runs(opened: DataFrame, *line_arrays: str) -> DataFrame:
         opened.selectExpr("*", f"explode({starts}) AS first_t"),
         **{name: f"slice({name}, first_t + 1, {size})" for name in line_arrays},
     )
-    return runs.repartition(task_count(opened.sparkSession), "sheet_id", "first_t")
+    return runs.repartition(task_count(opened), "sheet_id", "first_t")
 
 
 def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -115,7 +115,7 @@ def sheet_series(
     columns = derive(split, county_name="county_names", y=F.transform("county_names", column))
     return (
         unnest(columns, "column_no", 1, "county_name", "y")
-        .repartition(task_count(opened.sparkSession), *SERIES_KEYS)
+        .repartition(task_count(opened), *SERIES_KEYS)
         .groupBy(*SERIES_KEYS, "county_name")
         .agg(F.expr("flatten(sort_array(collect_list(struct(first_t, y))).y) AS y"))
     )

@@ -1,8 +1,10 @@
 """Choosing among revised and repeated rows, and telling when they arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,22 @@ def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(version).alias(version), *winners)
 
 
+def each_once(rows: DataFrame, row_id: str) -> DataFrame:
+    """Drop repeated deliveries of a row, from a table or from a stream.
+
+    A stream drops them only after its shuffle, where all copies of a row meet in one task. So they
+    are first thinned out within each Arrow batch, as a table's partial aggregate would do.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([row_id])
+
+
 def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The rows whose key is not stored yet, or is stored with a lower ``version``."""
     known = stored.select(*keys, F.col(version).alias("stored_version"))

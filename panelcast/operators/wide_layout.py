@@ -1,11 +1,12 @@
 """Laying series out as the lines of one wide dated sheet per territory."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions import csv_text
+from panelcast.functions import arrays, csv_text
 from panelcast.functions.weeks import add_weeks, format_label, weeks_between
-from panelcast.operators.partitioning import salted_join
+from panelcast.operators.columns import derive, unnest
+from panelcast.operators.partitioning import salted_join, task_count
 from panelcast.operators.series import last_week
 
 LABEL_HEADING = "Week"
@@ -21,36 +22,38 @@ def wide_lines(series: DataFrame) -> DataFrame:
     than pivoted, so there is no limit to the columns, and in two stages, so that the cells of a
     very large territory are joined by many tasks.
     """
+    sheet, line_no = ["territory_id", "from_week", "fits_latin_1"], F.col("line_no")
+    in_order = "sort_array(collect_list(struct(county_id, cells))).cells"
+    by_line = "transform(columns[0], (cell, i) -> array_join(transform(columns, c -> c[i]), ','))"
+    pieces = (
+        _sheet_columns(series)
+        .withColumn("piece", F.expr(f"county_id DIV {IDS_PER_PIECE}"))
+        .repartition(task_count(series), "territory_id", "piece")
+        .groupBy(*sheet, "piece")
+        .agg(F.expr(arrays.let("columns", in_order, by_line)).alias("text"))
+    )
+    label = F.when(line_no > 0, format_label(add_weeks("from_week", line_no - 1)))
+    return (
+        unnest(pieces, "line_no", 0, "text")
+        .groupBy(*sheet, "line_no")
+        .agg(F.expr("sort_array(collect_list(struct(piece, text))).text AS texts"))
+        .withColumn("line", F.concat_ws(",", label.otherwise(LABEL_HEADING), "texts"))
+        .select("territory_id", "line_no", "line", "fits_latin_1")
+    )
+
+
+def _sheet_columns(series: DataFrame) -> DataFrame:
+    """Each county's ``cells``: its name, then one per week of its territory, blank outside it."""
     territories = series.groupBy("territory_id").agg(
         F.min("first_week").alias("from_week"),
-        F.max(last_week()).alias("to_week"),
+        (weeks_between(F.min("first_week"), F.max(last_week())) + 1).alias("n_weeks"),
         F.bool_and(~F.col("county_name").rlike(r"[^\x00-\xff]")).alias("fits_latin_1"),
     )
-    n_weeks = weeks_between("from_week", "to_week") + 1
-    column = F.concat(
+    padded = F.concat(
         F.array(csv_text.quote(F.col("county_name"))),
         F.array_repeat(F.lit(""), weeks_between("from_week", "first_week")),
         F.col("y").cast("array<string>"),
-        F.array_repeat(F.lit(""), n_weeks),
+        F.array_repeat(F.lit(""), "n_weeks"),
     )
-    line_keys, line_no = ["territory_id", "from_week", "fits_latin_1", "line_no"], F.col("line_no")
-    label = F.when(line_no > 0, format_label(add_weeks("from_week", line_no - 1)))
-    return (
-        salted_join(series, territories, "territory_id", _piece())
-        .select("*", F.posexplode(F.slice(column, 1, n_weeks + 1)).alias("line_no", "text"))
-        .groupBy(*line_keys, _piece().alias("piece"))
-        .agg(_joined_by("county_id"))
-        .groupBy(*line_keys)
-        .agg(_joined_by("piece"))
-        .withColumn("line", F.concat_ws(",", label.otherwise(LABEL_HEADING), "text"))
-        .select("territory_id", "line_no", "line", "fits_latin_1")
-    )
-
-
-def _piece() -> Column:
-    return F.floor(F.col("county_id") / IDS_PER_PIECE)
-
-
-def _joined_by(order: str) -> Column:
-    texts = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
-    return F.array_join(texts, ",").alias("text")
+    placed = salted_join(series, territories, "territory_id", "county_id")
+    return derive(placed, cells=F.slice(padded, 1, F.col("n_weeks") + 1))

@@ -68,14 +68,13 @@ def top_three_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     with that one bar avoids pairing counties with each other.
     """
     series, target = case_series(spark, input_dir), ["territory_id", "week_start"]
-    named = (
-        top_by_second_week(spark, input_dir)
-        .withColumn("week_start", add_weeks(week_start("origin_week"), 2))
-        .select(*OUTLOOK_KEYS, "county_id", "week_start")
-    )
+    target_week = add_weeks(week_start("origin_week"), 2).alias("week_start")
+    named = top_by_second_week(spark, input_dir).select(*OUTLOOK_KEYS, "county_id", target_week)
+    weeks = read_table(spark, input_dir, "issued_forecasts").select(target_week).distinct()
+
     placed = registered(series, read_table(spark, input_dir, "counties"), "territory_id")
     counts = unnest(placed, "t", 0, "y").select("territory_id", week_at("t"), "y")
-    counts = counts.join(named.select("week_start").distinct(), "week_start", "left_semi")
+    counts = counts.join(weeks, "week_start", "left_semi")
     bars = top(counts, target, [F.desc("y")]).groupBy(*target).agg(F.min("y").alias("bar"))
     return (
         named.join(series, "county_id")

@@ -23,7 +23,7 @@ def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
     raw = _if_latin_1(F.encode("line", LATIN_1).cast("string"), "line")
     (
         lines.withColumn("encoding", encoding)
-        .repartition(task_count(outputs.spark), "territory_id")
+        .repartition(task_count(lines), "territory_id")
         .sortWithinPartitions("encoding", "territory_id", "line_no")
         .select("encoding", "territory_id", raw.alias("value"))
         .write.mode("overwrite")

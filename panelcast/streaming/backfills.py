@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.partitioning import task_count
 from panelcast.operators.versions import by_arrival
 from panelcast.sources.outputs import Outputs, concurrently
 from panelcast.sources.tables import read_table
@@ -58,8 +59,10 @@ def _replay(
 ) -> DataFrame:
     """Land the tables delivery by delivery, restarting the stream from its progress after each."""
     outputs = Outputs(spark, output_dir)
-    landing = Landing(spark, outputs.path("landing"), outputs.folder)
-    for delivery in zip(*(by_arrival(read_table(spark, input_dir, table)) for table in tables)):
+    histories = [read_table(spark, input_dir, table) for table in tables]
+    partitions = max(map(task_count, histories))
+    landing = Landing(spark, outputs.path("landing"), outputs.folder, partitions=partitions)
+    for delivery in zip(*map(by_arrival, histories)):
         concurrently(spark, [partial(landing.deliver, *pair) for pair in zip(tables, delivery)])
         running = follow(landing)
         running.wait()

@@ -1,7 +1,9 @@
 """Where a stream finds its input and keeps its progress and results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +17,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,7 @@ class Landing:
 
     With an ``interval`` such as ``"5 minutes"`` streams keep running. Without one they work off
     what has arrived and stop, and the next start carries on from the saved progress.
+    ``partitions`` replaces the session's shuffle width, and is fixed by a stream's first start.
     """
 
     spark: SparkSession
@@ -30,6 +34,7 @@ class Landing:
     output_dir: str
     interval: str | None = None
     files_per_batch: int = 10_000
+    partitions: int | None = None
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.input_dir}/{table}")
@@ -54,13 +59,24 @@ class Landing:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer.trigger(**trigger).option("checkpointLocation", f"{self.output_dir}/progress/{name}")
+        settings = {key: self.spark.conf.get(key, usual) for key, usual in STATE_SETTINGS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        conf = self.spark.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+        with _STARTING, _temporarily(self.spark, settings):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators.entries import CELL_KEYS, dated_entries, undated_entries
 from panelcast.operators.notices import weekly_totals
+from panelcast.operators.versions import each_once
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.stores.cells import CELL_SCHEMA
 from panelcast.stores.forecasts import ForecastStore
@@ -53,8 +54,7 @@ def follow_cells(landing: Landing) -> Running:
     """Keep the latest and the first figure of every cell, and quarantine undated entries."""
     entries = landing.read("cell_entries")
     cells = (
-        dated_entries(entries)
-        .dropDuplicates(["entry_id"])
+        each_once(dated_entries(entries), "entry_id")
         .groupBy(*CELL_KEYS)
         .agg(
             F.max("entry_id").alias("entry_id"),
