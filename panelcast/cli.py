@@ -25,7 +25,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        about = inspect.getdoc(job)
+        parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="the folder that holds the input tables")
         folder = parameters.get("output_dir")
@@ -42,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    job, spark = JOBS[arguments.job], build_session()
+    job = JOBS[arguments.job]
+    spark = build_session()
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output

@@ -88,6 +88,8 @@ JOBS = {
         forecasts.tuned_lags_forecast,
         forecasts.champion_forecast,
         forecasts.configured_forecast,
+        forecasts.forecast_arima_configured,
+        forecasts.forecast_ranges,
         forecasts.forecast_forest_legacy,
         outlooks.notices_outlook,
         outlooks.nation_orders_outlook,
@@ -97,6 +99,7 @@ JOBS = {
         scoring.top_by_second_week,
         scoring.top_by_vector,
         scoring.top_three_hits,
+        scoring.teams_against_baseline,
         backfills.stream_sheet_ingest,
         backfills.stream_cell_upsert,
         backfills.stream_weekly_notices,

@@ -54,9 +54,11 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         free &= (~exact & (p < n))[:, None]
         start = np.hstack([np.arctanh(_burg(x, inside, p.max())).T, np.zeros((len(n), q.max()))])
         if q.any():
-            likelihood, tolerance = _MixedModel(x, n, p.max(), q.max(), has_mean), ARMA_TOLERANCE
+            likelihood = _MixedModel(x, n, p.max(), q.max(), has_mean)
+            tolerance = ARMA_TOLERANCE
         else:
-            likelihood, tolerance = _Autoregression(x, n, p.max(), has_mean), AR_TOLERANCE
+            likelihood = _Autoregression(x, n, p.max(), has_mean)
+            tolerance = AR_TOLERANCE
         best = minimise(likelihood.deviance, start * free, free, tolerance, likelihood.canonical)
 
         deviance, variance, mean, expected, ar, ma = likelihood.estimates(best)
@@ -94,7 +96,8 @@ class _Autoregression:
 
     def deviance(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values and gradients at ``points``, minus infinity where the variance has collapsed."""
-        n, (squares, half_slope, _, stages) = self.n[fits], self._evaluate(points, fits)
+        n = self.n[fits]
+        squares, half_slope, _, stages = self._evaluate(points, fits)
         return _deviance(squares, n, points), _by_ar(2 * n / squares * half_slope, stages).T
 
     def estimates(self, points: np.ndarray):
@@ -150,7 +153,9 @@ class _MixedModel:
 
     def estimates(self, points: np.ndarray):
         """Deviance, innovation variance, mean, next expected value and both polynomials."""
-        n, q, fits = self.n, self.q, np.arange(len(points))
+        n = self.n
+        q = self.q
+        fits = np.arange(len(points))
         value, norms, (w, _, _), ar_stages, ma = self._evaluate(points, fits)
         w, ar = w[:, -1], ar_stages[-1]
         mean = self.columns[q, -1] - (ma * w[q::-1]).sum(axis=0)
@@ -229,7 +234,8 @@ def _divide(x: np.ndarray, polynomial: np.ndarray) -> np.ndarray:
 def _invertible(ma: np.ndarray) -> np.ndarray:
     """Moving-average weights with every root inside the unit circle mirrored to the outside."""
     # The Schur-Cohn recursion finds the few polynomials that need it without solving them.
-    reduced, outside = ma, np.zeros(ma.shape[1], bool)
+    reduced = ma
+    outside = np.zeros(ma.shape[1], bool)
     while len(reduced):
         outside |= np.abs(reduced[-1]) >= 1
         reduced = (reduced[:-1] - reduced[-1] * reduced[-2::-1]) / (1 - reduced[-1] ** 2)
@@ -249,7 +255,8 @@ def _invertible(ma: np.ndarray) -> np.ndarray:
 
 def _through_mirror(gradient: np.ndarray, ma: np.ndarray, mirrored: np.ndarray) -> np.ndarray:
     """Carry a gradient back through ``_invertible``, whose slope is taken by differences."""
-    moved, result = (ma != mirrored).any(axis=0), gradient.copy()
+    moved = (ma != mirrored).any(axis=0)
+    result = gradient.copy()
     for k, nudge in enumerate(MIRROR_PROBE * np.eye(len(ma))[..., None] if moved.any() else ()):
         slope = (_invertible(ma[:, moved] + nudge) - mirrored[:, moved]) / MIRROR_PROBE
         result[k, moved] = (slope * gradient[:, moved]).sum(axis=0)
@@ -280,7 +287,8 @@ def _burg(x: np.ndarray, inside: np.ndarray, order: int) -> np.ndarray:
     reflections = np.zeros((order, x.shape[1]))
     forward = backward = x
     for k in range(order):
-        forward, backward = forward[1:], backward[:-1] * inside[k + 1 :]
+        forward = forward[1:]
+        backward = backward[:-1] * inside[k + 1 :]
         power = np.einsum("tb,tb->b", forward, forward) + np.einsum("tb,tb->b", backward, backward)
         cross = np.einsum("tb,tb->b", forward, backward)
         reflections[k] = np.clip(-2 * cross / np.where(power > 0, power, 1.0), -0.995, 0.995)

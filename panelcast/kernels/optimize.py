@@ -46,7 +46,8 @@ def minimise(
         step = _newton_step(inverse, slope[todo]) + escape
         for _ in range(STEPS_PER_RESTART):
             new_value, new_slope = restricted(x[todo] + step, todo)
-            promised, gained = -np.vecdot(slope[todo], step), value[todo] - new_value
+            promised = -np.vecdot(slope[todo], step)
+            gained = value[todo] - new_value
             taken = gained >= 1e-4 * promised - 1e-2 * tolerance
             moved = todo[taken]
             inverse[taken] = _bfgs(inverse[taken], step[taken], new_slope[taken] - slope[moved])
@@ -58,7 +59,8 @@ def minimise(
             todo, inverse, step = todo[going], inverse[going], step[going]
             if not len(todo):
                 break
-        x[unsettled], gain = canonical(x[unsettled]), before - value[unsettled]
+        x[unsettled] = canonical(x[unsettled])
+        gain = before - value[unsettled]
         unsettled = unsettled[(gain > SETTLED) & np.isfinite(gain)]
     return x
 

@@ -51,9 +51,12 @@ def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndar
 
 def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.ndarray:
     """Predict the label of each of the last examples from a fit on all examples before it."""
-    n_series, n, k = len(examples), examples.shape[1], examples.shape[2] - 1
+    n_series = len(examples)
+    n = examples.shape[1]
+    k = examples.shape[2] - 1
     if alpha.any():
-        predicted, refit = np.empty((n_series, n_tests)), np.ones(n_series, bool)
+        predicted = np.empty((n_series, n_tests))
+        refit = np.ones(n_series, bool)
     else:
         predicted, refit = _recursive_least_squares(examples, n - n_tests)
     if refit.any():
@@ -77,7 +80,8 @@ def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.nda
         products[:, :-1, :-1] / (norms * norms.mT) + RIDGE * np.eye(norms.shape[1])
     )
     weights = (inverse @ (products[:, :-1, -1:] / norms))[..., 0]
-    features, labels = rows[:, n_train:, :-1] / norms.mT, rows[:, n_train:, -1]
+    features = rows[:, n_train:, :-1] / norms.mT
+    labels = rows[:, n_train:, -1]
 
     growth = 1 + np.einsum("bti,bti->b", features, features)
     inexact = np.abs(np.einsum("bii->b", inverse)) * growth > UPDATE_CONDITION_LIMIT
@@ -120,7 +124,8 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.
     this reaches the exact minimiser in a few linear solves. Vectors have shape (problem, k, 1).
     """
     k = gram.shape[1]
-    slopes, signs = start.copy(), np.sign(start)
+    slopes = start.copy()
+    signs = np.sign(start)
     noise = RIDGE * np.abs(target).max(axis=1, keepdims=True)
     term = np.arange(k)[:, None]
     todo = np.arange(len(gram))
@@ -141,7 +146,8 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.
         excess = np.where(active, 0.0, np.abs(pull) - penalty[todo] - noise[todo])
         enters = (share >= 1) & (excess > 0) & (term == excess.argmax(axis=1, keepdims=True))
 
-        slopes[todo], signs[todo] = b, np.where(enters, np.sign(pull), s * ~leaves)
+        slopes[todo] = b
+        signs[todo] = np.where(enters, np.sign(pull), s * ~leaves)
         todo = todo[(leaves | enters).any(axis=(1, 2))]
         if not len(todo):
             break

@@ -63,7 +63,8 @@ class Arima:
         n_test = length() - self.n_train() if test_weeks is None else test_weeks
         require_at_least(1, test_weeks=n_test)
         n_test = F.when(self.can_fit() & (length() - n_test > self.d), F.lit(n_test))
-        actual, predicted = F.slice("y", -n_test, n_test), self._run(_test_folds, n_test)
+        actual = F.slice("y", -n_test, n_test)
+        predicted = self._run(_test_folds, n_test)
         return with_scores(series.withColumns({"actual": actual, "predicted": predicted}))
 
     def forecast(self, series: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -87,7 +88,8 @@ def _fit(levels: np.ndarray, n: np.ndarray, orders: np.ndarray) -> arma.ArmaFits
     for times in range(d.max()):
         again = d > times
         carried += np.where(again, x[np.arange(len(x)), n - 1], 0.0)
-        x, n = np.where(again[:, None], np.diff(x, append=0.0), x), n - again
+        x = np.where(again[:, None], np.diff(x, append=0.0), x)
+        n = n - again
     fits = arma.fit(x, n, p, q, has_mean=d == 0)
     return fits._replace(expected=fits.expected + carried)
 
@@ -107,7 +109,8 @@ def _unpack(series: pa.Array, *order: pa.Array) -> tuple[SeriesBatch, np.ndarray
 
 
 def _estimate(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array) -> pa.Array:
-    (batch, orders), results = _unpack(series, p, d, q), []
+    batch, orders = _unpack(series, p, d, q)
+    results = []
     for block in _lockstep_blocks(batch.lengths[batch.usable], orders[:, batch.usable]):
         rows = batch.usable[block]
         *fields, ar, ma = _fit(batch.matrix(rows), batch.lengths[rows], orders[:, rows])
@@ -140,10 +143,13 @@ def _test_folds(
 def _refit_ahead(
     series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps: pa.Array
 ) -> pa.Array:
-    (batch, orders), results = _unpack(series, p, d, q), []
+    batch, orders = _unpack(series, p, d, q)
+    results = []
     for block in _lockstep_blocks(batch.lengths[batch.usable], orders[:, batch.usable]):
-        rows, horizon = batch.usable[block], steps[0].as_py()
-        levels, n = np.pad(batch.matrix(rows), ((0, 0), (0, horizon))), batch.lengths[rows]
+        rows = batch.usable[block]
+        horizon = steps[0].as_py()
+        levels = np.pad(batch.matrix(rows), ((0, 0), (0, horizon)))
+        n = batch.lengths[rows]
         path = np.empty((len(rows), horizon))
         # A failed fit appends NaN, which fails every later fit of that series too.
         for step in range(horizon):

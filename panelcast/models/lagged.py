@@ -13,6 +13,8 @@ from panelcast.models.results import with_scores
 from panelcast.operators.columns import derive
 from panelcast.operators.series import length
 
+HAS_EXAMPLE = "lags >= 1 AND lags < array_size(z)"
+
 
 def require_at_least(minimum: int, **settings: Column | int) -> None:
     """Reject constant settings that are out of range before any work starts."""
@@ -64,15 +66,15 @@ class LagModel(ABC):
         trains on levels, and adds the last weekly change once instead of at every step.
         """
         require_at_least(1, horizon=horizon)
-        training, level = "z", f"if(d = 0, change, {arrays.undifference('change', 'y', 'd')})"
+        training = "z"
+        level = f"if(d = 0, change, {arrays.undifference('change', 'y', 'd')})"
         if legacy:
             anchor = f"{arrays.last('y')} + {arrays.last_change('y')}"
             training = "if(d = 2, y, z)"
             level = f"if(d = 2, {arrays.accumulate('change', anchor)}, {level})"
-        possible = "lags BETWEEN 1 AND array_size(z) - 1"
-        window = arrays.only_if(possible, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
+        window = arrays.only_if(HAS_EXAMPLE, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
         changes = self._predict_ahead(
-            self._named(series), arrays.only_if(possible, training), window, horizon
+            self._named(series), arrays.only_if(HAS_EXAMPLE, training), window, horizon
         )
         return derive(derive(changes, level=level), forecast=arrays.to_counts("level"))
 

@@ -13,7 +13,7 @@ from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.kernels import regression
 from panelcast.kernels.batches import SeriesBatch, settings, to_lists
-from panelcast.models.lagged import LagModel
+from panelcast.models.lagged import HAS_EXAMPLE, LagModel
 from panelcast.models.tasks import per_batch
 from panelcast.operators.columns import derive
 
@@ -43,7 +43,7 @@ class Linear(LagModel):
 
     def fit(self, series: DataFrame) -> DataFrame:
         """Add ``intercept`` and ``slopes``, oldest lag first, from a fit on all examples."""
-        return self._fit(self._named(series), arrays.only_if("array_size(z) > lags", "z"))
+        return self._fit(self._named(series), arrays.only_if(HAS_EXAMPLE, "z"))
 
     @staticmethod
     def predict(features: Sql) -> Sql:
@@ -130,13 +130,17 @@ def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Arr
 def _direct_steps(
     target: pa.Array, companion: pa.Array, lags: pa.Array, steps: pa.Array
 ) -> pa.Array:
-    targets, companions, results = SeriesBatch(target), SeriesBatch(companion), []
+    targets = SeriesBatch(target)
+    companions = SeriesBatch(companion)
+    results = []
     for rows in targets.blocks():
-        k, width = lags[0].as_py(), lags[0].as_py() + steps[0].as_py()
+        k = lags[0].as_py()
+        width = lags[0].as_py() + steps[0].as_py()
         rows = np.intersect1d(rows, companions.usable)
         if not len(rows) or targets.lengths[rows[0]] < width:
             continue
-        other, own = companions.matrix(rows), targets.matrix(rows)
+        other = companions.matrix(rows)
+        own = targets.matrix(rows)
         other_windows, own_windows = (sliding_window_view(x, width, axis=1) for x in (other, own))
         examples = np.concatenate([other_windows[..., :k], own_windows], axis=2)
         sizes = np.array([examples.shape[1]])

@@ -12,7 +12,8 @@ def with_scores(tested: DataFrame) -> DataFrame:
     One null prediction makes all three null: a model is never scored on its easy weeks only.
     ``first_tested`` is the position in ``y`` at which the arrays begin.
     """
-    errors, n = arrays.minus("predicted", "actual"), "array_size(actual)"
+    errors = arrays.minus("predicted", "actual")
+    n = "array_size(actual)"
     scored = derive(
         tested,
         first_tested=f"array_size(y) - {n}",

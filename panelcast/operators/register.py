@@ -24,7 +24,8 @@ def with_listed_differences(series: DataFrame, counties: DataFrame) -> DataFrame
 
 def with_sheet_lists(series: DataFrame, counties: DataFrame) -> DataFrame:
     """Add ``listed_d``, ``tune_lags`` and ``tune_order`` to sheet series, matched by exact name."""
-    twice, name = F.col("diff_order") == 2, ["territory_id", "county_name"]
+    twice = F.col("diff_order") == 2
+    name = ["territory_id", "county_name"]
     lists = (
         counties.where(twice | F.col("tune_lags") | F.col("tune_order"))
         .groupBy(*name)

@@ -30,7 +30,8 @@ def merge_histories(stored: DataFrame, reports: DataFrame) -> DataFrame:
     A history keeps the id behind every week, so that an older report arriving later is ignored.
     ``series_changed`` is false where the new reports only restate the stored figures.
     """
-    new, old = _side(report_series(reports, with_ids=True), "new"), _side(stored, "old")
+    new = _side(report_series(reports, with_ids=True), "new")
+    old = _side(stored, "old")
     both = derive(new.join(old, "county_id", "left"), first_week="least(new_week, old_week)")
     both = derive(
         both,
@@ -38,7 +39,8 @@ def merge_histories(stored: DataFrame, reports: DataFrame) -> DataFrame:
         old_start=weeks_between("first_week", "old_week"),
     )
     end = "greatest(new_start + array_size(new_y), old_start + array_size(old_y))"
-    new_id, old_id = "get(new_ids, t - new_start)", "get(old_ids, t - old_start)"
+    new_id = "get(new_ids, t - new_start)"
+    old_id = "get(old_ids, t - old_start)"
     ids = f"transform(sequence(0, {end} - 1), t -> greatest({new_id}, {old_id}))"
     count = f"if(id = {new_id}, new_y[t - new_start], coalesce(get(old_y, t - old_start), 0))"
 

@@ -21,7 +21,8 @@ def mark_best(scores: DataFrame, keys: Sequence[str], decimals: int | None = Non
 
     The earliest candidate wins a tie. One without an error is neither ``improved`` nor ``is_best``.
     """
-    error, series = compared_rmse(decimals), Window.partitionBy(*keys)
+    error = compared_rmse(decimals)
+    series = Window.partitionBy(*keys)
     earlier = series.orderBy("candidate").rowsBetween(Window.unboundedPreceding, -1)
     improved = error.isNotNull() & F.coalesce(error < F.min(error).over(earlier), F.lit(True))
     is_best = F.col("improved") & error.eqNullSafe(F.min(error).over(series))

@@ -45,7 +45,8 @@ def weekly_series(
         filled = f"i -> coalesce(found[i], array_repeat({fillers[name]}, {width}))"
         numbers = "sequence(array_min(map_keys(found)), array_max(map_keys(found)))"
         weeks = arrays.let("found", found, f"flatten(transform({numbers}, {filled}))")
-        start, count = f"pmod(min(first_no), {width}) + 1", "max(last_no) - min(first_no) + 1"
+        start = f"pmod(min(first_no), {width}) + 1"
+        count = "max(last_no) - min(first_no) + 1"
         return F.expr(f"slice({weeks}, {start}, {count}) AS {name}")
 
     week_no = f"int(floor(datediff(to_date({time}), {WEEK_ZERO}) / 7))"
@@ -68,9 +69,11 @@ def weekly_series(
 
 def week_span(rows: DataFrame, time: str, whole_weeks: bool = False) -> Column:
     """The ``first`` week and the ``n_weeks`` that ``rows`` cover, as a scalar subquery."""
-    first, final = F.min(F.to_date(time)), F.max(F.to_date(time))
+    first = F.min(F.to_date(time))
+    final = F.max(F.to_date(time))
     if whole_weeks:
-        first, final = F.date_add(first, 6), F.date_sub(final, 6)
+        first = F.date_add(first, 6)
+        final = F.date_sub(final, 6)
     first, final = week_start(first), week_start(final)
     n_weeks = F.greatest(weeks_between(first, final) + 1, F.lit(0))
     return rows.agg(F.struct(first.alias("first"), n_weeks.alias("n_weeks"))).scalar()
@@ -81,7 +84,8 @@ def fit_to_span(series: DataFrame, span: Column, values: Sequence[str] = ("y",))
 
     A null series, as an outer join leaves for a key without rows, becomes all zeros.
     """
-    late_by, zeros = "int(datediff(first_week, span.first) / 7)", "array_repeat(0, span.n_weeks)"
+    late_by = "int(datediff(first_week, span.first) / 7)"
+    zeros = "array_repeat(0, span.n_weeks)"
 
     def fitted(name: str) -> Sql:
         within = arrays.after_first(name, f"greatest(-{late_by}, 0)")

@@ -8,12 +8,14 @@ from panelcast.functions.cells import typed_number
 from panelcast.operators.columns import derive, unnest
 from panelcast.operators.sheets import cell_text, in_runs, sheet_lines
 
+CELL_POSITION = ("sheet_id", "column_no", "t")
 RAGGED = "array_size(fields) != array_size(county_names) + 1"
 
 
 def faulty_lines(opened: DataFrame) -> DataFrame:
     """The ragged and badly labelled lines, with their sheet, position and ``reason``."""
-    ragged, undated = F.expr(RAGGED), F.col("label_date").isNull()
+    ragged = F.expr(RAGGED)
+    undated = F.col("label_date").isNull()
     reason = F.concat_ws(", ", F.when(ragged, "ragged line"), F.when(undated, "bad label"))
     faulty = sheet_lines(opened).where(ragged | undated)
     return faulty.select("sheet_id", "t", reason.alias("reason"), "line")
@@ -60,9 +62,8 @@ def revised_cells(opened: DataFrame) -> DataFrame:
     older = editions.selectExpr(
         "sheet_id AS previous_sheet_id", "lines AS old", "array_size(county_names) AS old_width"
     )
-    pairs = editions.withColumnRenamed("lines", "new").join(links, "sheet_id").join(
-        older, "previous_sheet_id"
-    )
+    newer = editions.withColumnRenamed("lines", "new")
+    pairs = newer.join(links, "sheet_id").join(older, "previous_sheet_id")
     changed_lines = derive(
         unnest(in_runs(pairs, "new", "old"), "t", "first_t", "old", "new").where("old != new"),
         old=csv_text.split_fields(F.col("old")),
@@ -78,13 +79,5 @@ def revised_cells(opened: DataFrame) -> DataFrame:
         .where("get(old, column_no) IS DISTINCT FROM get(new, column_no)")
         .withColumns(values)
         .where("old_y != new_y")
-        .select(
-            "sheet_id",
-            "column_no",
-            "t",
-            "territory_id",
-            "previous_sheet_id",
-            "county_name",
-            *values,
-        )
+        .select(*CELL_POSITION, "territory_id", "previous_sheet_id", "county_name", *values)
     )

@@ -30,23 +30,20 @@ def open_sheets(sheets: DataFrame) -> DataFrame:
     """Replace ``content`` by the header's ``county_names`` and the data ``lines``."""
     text = F.expr(f"coalesce(decode(content, '{ENCODING}'), '')")
     split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content")
-    header = F.transform(
-        csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')")), csv_text.unquote
-    )
+    header = csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')"))
+    named = split.withColumn("county_names", F.transform(header, csv_text.unquote))
     rest = {name: arrays.after_first(name, 1) for name in ("county_names", "lines")}
-    return derive(split.withColumn("county_names", header), **rest)
+    return derive(named, **rest)
 
 
 def split_by_dates(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sheets whose labels are all dates, and the others with their ``bad_labels``."""
     labels = F.transform("lines", csv_text.first_field)
-    checked = derive_once(
-        opened, "bad_labels", F.filter(labels, lambda label: parse_label(label).isNull())
-    )
-    rejected = checked.where("array_size(bad_labels) > 0").select(
-        "territory_id", "sheet_id", "bad_labels"
-    )
-    return checked.where("array_size(bad_labels) = 0").drop("bad_labels"), rejected
+    bad_labels = F.filter(labels, lambda label: parse_label(label).isNull())
+    checked = derive_once(opened, "bad_labels", bad_labels)
+    all_dates = F.array_size("bad_labels") == 0
+    rejected = checked.where(~all_dates).select("territory_id", "sheet_id", "bad_labels")
+    return checked.where(all_dates).drop("bad_labels"), rejected
 
 
 def without_data(opened: DataFrame) -> DataFrame:
@@ -72,7 +69,8 @@ def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a sheet without data keeps one row in which these are null.
     """
-    runs, line = in_runs(opened, "lines").withColumnRenamed("lines", "line"), F.col("line")
+    runs = in_runs(opened, "lines").withColumnRenamed("lines", "line")
+    line = F.col("line")
     lines = derive(
         unnest(runs, "t", "first_t", "line", keep_empty=keep_empty),
         fields=csv_text.split_fields(line),
@@ -91,9 +89,7 @@ def sheet_cells(
 ) -> DataFrame:
     """One row per data line ``t`` and header column, with ``y`` 0 and ``filled`` for no number."""
     lines = sheet_lines(opened).withColumnRenamed("county_names", "county_name")
-    cells = unnest(lines, "column_no", 1, "county_name").withColumn(
-        "y", read_number(cell_text("fields"))
-    )
+    cells = derive(unnest(lines, "column_no", 1, "county_name"), y=read_number(cell_text("fields")))
     return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("line", "fields")
 
 

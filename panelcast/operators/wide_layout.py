@@ -22,7 +22,8 @@ def wide_lines(series: DataFrame) -> DataFrame:
     than pivoted, so there is no limit to the columns, and in two stages, so that the cells of a
     very large territory are joined by many tasks.
     """
-    sheet, line_no = ["territory_id", "from_week", "fits_latin_1"], F.col("line_no")
+    sheet = ["territory_id", "from_week", "fits_latin_1"]
+    line_no = F.col("line_no")
     in_order = "sort_array(collect_list(struct(county_id, cells))).cells"
     by_line = "transform(columns[0], (cell, i) -> array_join(transform(columns, c -> c[i]), ','))"
     pieces = (

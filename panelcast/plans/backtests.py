@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.defaults import TEST_WEEKS
-from panelcast.functions import arrays
 from panelcast.models import Arima, Forest, Linear
-from panelcast.models.results import forecast_steps, tested_weeks
-from panelcast.operators.columns import derive
+from panelcast.models.replays import recent_errors
+from panelcast.models.results import tested_weeks
 from panelcast.operators.issued import error_scores
-from panelcast.operators.series import week_at, without_last
+from panelcast.operators.series import week_at
 from panelcast.operators.sheets import SERIES_KEYS
 from panelcast.plans.inputs import case_series, case_sheet_series, differenced_cases
 
@@ -48,25 +46,9 @@ def backtest_horizons(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Every series is cut short by 1 to 12 weeks, forecast afresh, and compared with what followed.
     """
-    model = Linear("ols")
-    series = differenced_cases(spark, input_dir).where(model.can_backtest())
-    cuts = series.selectExpr("*", f"explode(sequence(1, {TEST_WEEKS})) AS cut")
-    cuts = without_last(derive(cuts, actual=arrays.tail("y", "cut")), "cut")
-    return (
-        forecast_steps(model.forecast(cuts), "forecast", "actual")
-        .withColumn("error", F.col("forecast").cast("double") - F.col("actual"))
-        .where(F.col("error").isNotNull())
-        .groupBy("county_id", "step")
-        .agg(*error_scores(), F.avg("error").alias("bias"))
-        .select(
-            "county_id",
-            "step",
-            F.col("n_pairs").cast("int").alias("n_tests"),
-            "mae",
-            "rmse",
-            "bias",
-        )
-    )
+    errors = recent_errors(differenced_cases(spark, input_dir), Linear("ols"))
+    scores = errors.groupBy("county_id", "step").agg(*error_scores(), F.avg("error").alias("bias"))
+    return scores.selectExpr("county_id", "step", "int(n_pairs) AS n_tests", "mae", "rmse", "bias")
 
 
 def _weekly_backtest(series: DataFrame, model: Linear) -> DataFrame:

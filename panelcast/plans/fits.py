@@ -1,15 +1,17 @@
 """Jobs that fit one model per county and return its coefficients."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.defaults import HIGHEST_ARIMA_ORDER
 from panelcast.models import Arima, Linear
 from panelcast.operators.partitioning import spread
 from panelcast.operators.series import length
-from panelcast.plans.inputs import case_series, differenced_cases, settings_in_force
+from panelcast.plans.inputs import arima_settings, case_series, differenced_cases
 from panelcast.sources.outputs import Outputs
 
+TOO_FEW_WEEKS = "too few weeks"
+NO_MAXIMUM = "the likelihood has no maximum"
+
 
 def fit_ols(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit least squares on eight lagged differences; term 0 is the intercept, term k lag k."""
@@ -41,36 +43,21 @@ def fit_arima_configured(
 
     Writes ``fits``, and with their reasons ``rejected_settings`` and ``failed_fits``.
     """
-    outputs, reason = Outputs(spark, output_dir), F.col("reason")
-    chosen = (
-        settings_in_force(spark, input_dir)
-        .where(F.col("model") == "arima")
-        .select("county_id", "setting_id", "arima_order.*")
-        .withColumn("reason", _order_fault())
-    )
-    orders = chosen.where(reason.isNull()).select("county_id", "p", "d", "q")
+    orders, rejected = arima_settings(spark, input_dir)
     series = spread(orders.join(case_series(spark, input_dir), "county_id", "left"))
-    failure = F.when(~Arima.can_fit().eqNullSafe(True), "too few weeks")
-    failure = failure.when(F.col("next_level").isNull(), "the likelihood has no maximum")
-    fits = Arima(F.col("p"), F.col("d"), F.col("q")).fit(series)
-    fits = fits.select(
-        *orders.columns, "mu", "ar", "ma", "log_likelihood", "next_level", failure.alias("reason")
+    reason = F.when(~Arima.can_fit().eqNullSafe(True), TOO_FEW_WEEKS)
+    reason = reason.when(F.col("next_level").isNull(), NO_MAXIMUM)
+    fits = (
+        Arima(F.col("p"), F.col("d"), F.col("q"))
+        .fit(series)
+        .withColumn("reason", reason)
+        .select(*orders.columns, "mu", "ar", "ma", "log_likelihood", "next_level", "reason")
     )
 
-    fits = outputs.write_all(fits=fits, rejected_settings=chosen.where(reason.isNotNull()))["fits"]
-    outputs.write("failed_fits", fits.where(reason.isNotNull()).select(*orders.columns, reason))
-    return fits.where(~reason.eqNullSafe("too few weeks")).drop("reason")
-
-
-def _order_fault() -> Column:
-    """What is wrong with the order in ``p``, ``d`` and ``q``, or null if it can be fitted."""
-    faults = [
-        F.when(F.col(name).isNull(), f"{name} is missing").when(
-            ~F.col(name).between(0, highest), f"{name} is outside 0 to {highest}"
-        )
-        for name, highest in zip("pdq", HIGHEST_ARIMA_ORDER)
-    ]
-    return F.coalesce(*faults)
+    outputs = Outputs(spark, output_dir)
+    fits = outputs.write_all(fits=fits, rejected_settings=rejected)["fits"]
+    outputs.write("failed_fits", fits.where("reason IS NOT NULL").select(*orders.columns, "reason"))
+    return fits.where(~F.col("reason").eqNullSafe(TOO_FEW_WEEKS)).drop("reason")
 
 
 def _terms(series: DataFrame, model: Linear) -> DataFrame:

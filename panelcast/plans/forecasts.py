@@ -12,6 +12,7 @@ from panelcast.functions.weeks import week_start
 from panelcast.models import LINEAR_MODELS, Arima, Forest, Linear
 from panelcast.models.lagged import LagModel
 from panelcast.models.linear import direct_forecast
+from panelcast.models.replays import recent_errors
 from panelcast.models.results import forecast_steps
 from panelcast.models.stationarity import order_by_test, p_value_after
 from panelcast.models.tuning import backtest_lag_counts, backtest_linear_models
@@ -20,10 +21,11 @@ from panelcast.operators.ranking import by_step
 from panelcast.operators.register import with_listed_differences
 from panelcast.operators.reports import report_series
 from panelcast.operators.selection import best, with_candidates
-from panelcast.operators.series import value_in, week_at, with_differences
+from panelcast.operators.series import last_week, value_in, week_at, with_differences
 from panelcast.operators.sheets import SERIES_KEYS
 from panelcast.operators.versions import arrived_before
 from panelcast.plans.inputs import (
+    arima_settings,
     case_and_death_series,
     case_series,
     case_sheet_series,
@@ -114,6 +116,27 @@ def as_of_forecast(spark: SparkSession, input_dir: str, day: date = REPLAY_DAY)
     )
 
 
+def forecast_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put a range around each least-squares forecast, from how far off it has recently been.
+
+    ``low`` and ``high`` lie as far from the forecast as the largest miss at that step in the last
+    twelve weeks. While errors keep their size, that holds about nine outcomes in ten.
+    """
+    errors = recent_errors(differenced_cases(spark, input_dir), Linear("ols"), first_cut=0)
+    forecast = F.min_by("forecast", "cut")
+    margin = F.max(F.abs("error")).try_cast("bigint")
+    return (
+        _by_week(errors, "cut", "forecast", "error")
+        .groupBy("county_id", "step")
+        .agg(
+            F.max("week_start").alias("week_start"),
+            forecast.alias("forecast"),
+            F.try_subtract(forecast, margin).alias("low"),
+            F.try_add(forecast, margin).alias("high"),
+        )
+    )
+
+
 def auto_order_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Difference each county as often as the unit-root test demands, then forecast four weeks."""
     series = with_differences(case_series(spark, input_dir), order_by_test(p_value_after(1)))
@@ -126,7 +149,8 @@ def tuned_lags_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     Counties too short for the search keep the usual eight lags.
     """
     tested = backtest_lag_counts(differenced_cases(spark, input_dir), Linear("ols"))
-    tuned, model = F.col("rmse").isNotNull(), Linear("ols", lags=F.col("lags"))
+    tuned = F.col("rmse").isNotNull()
+    model = Linear("ols", lags=F.col("lags"))
     chosen = best(tested, ["county_id"], SCORE_DECIMALS)
     chosen = chosen.withColumn("lags", F.when(tuned, F.col("lags")).otherwise(LAGS))
     forecasts = model.forecast(chosen.where(model.can_forecast()))
@@ -148,7 +172,7 @@ def configured_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast each county with the linear model, lag count and penalty that its settings name.
 
     A bad setting or a short series shows in ``status`` and stops no other county. Counties set to
-    ARIMA are left to ``fit_arima_configured``.
+    ARIMA are left to ``forecast_arima_configured``.
     """
     kind, lags, alpha = F.col("model"), F.col("lags"), F.col("alpha")
     sound_alpha = (kind != "lasso") | alpha.isNull() | ((alpha > 0) & is_finite(alpha))
@@ -166,6 +190,17 @@ def configured_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecasts.select("county_id", "model", "lags", "status", *by_step())
 
 
+def forecast_arima_configured(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Forecast four weeks for the counties set to ARIMA, each with the order in its settings.
+
+    ``fit_arima_configured`` lists the settings that cannot be used.
+    """
+    orders, _ = arima_settings(spark, input_dir)
+    series = case_series(spark, input_dir).where(Arima.can_fit()).join(orders, "county_id")
+    forecasts = Arima(F.col("p"), F.col("d"), F.col("q")).forecast(series)
+    return forecasts.select(*orders.columns, last_week(), *by_step())
+
+
 def _steps(series: DataFrame, model: LagModel) -> DataFrame:
     return forecast_steps(model.forecast(series), "forecast")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.defaults import HIGHEST_ARIMA_ORDER
 from panelcast.functions.cells import plain_number
 from panelcast.operators import sheets
 from panelcast.operators.register import with_listed_differences, with_sheet_lists
@@ -34,6 +35,22 @@ def settings_in_force(spark: SparkSession, input_dir: str) -> DataFrame:
     return newest(read_table(spark, input_dir, "county_settings"), ["county_id"], "setting_id")
 
 
+def arima_settings(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usable ``p``, ``d`` and ``q`` of counties set to ARIMA, and the others' faults."""
+    faults = []
+    for name, highest in zip("pdq", HIGHEST_ARIMA_ORDER):
+        faults.append(F.when(F.col(name).isNull(), f"{name} is missing"))
+        faults.append(F.when(~F.col(name).between(0, highest), f"{name} is outside 0 to {highest}"))
+    chosen = (
+        settings_in_force(spark, input_dir)
+        .where(F.col("model") == "arima")
+        .select("county_id", "setting_id", "arima_order.*")
+        .withColumn("reason", F.coalesce(*faults))
+    )
+    usable = chosen.where("reason IS NULL").select("county_id", "p", "d", "q")
+    return usable, chosen.where("reason IS NOT NULL")
+
+
 def current_sheets(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
     """Each territory's newest sheet of each kind, split into header and lines."""
     delivered = read_table(spark, input_dir, "count_sheets")

@@ -26,11 +26,11 @@ def notices_outlook(
 
     Starts from case-level notices and uses least squares. Writes ``forecasts`` and ``top_three``.
     """
-    counties, model = read_table(spark, input_dir, "counties"), Linear("ols")
+    counties = read_table(spark, input_dir, "counties")
+    model = Linear("ols")
     series = notice_series(read_table(spark, input_dir, "case_notices"))
-    series = with_listed_differences(
-        registered(series, counties, "territory_id", "county_name"), counties
-    )
+    series = registered(series, counties, "territory_id", "county_name")
+    series = with_listed_differences(series, counties)
     forecasts = model.forecast(series.where(model.can_forecast()))
 
     outputs = Outputs(spark, output_dir)
@@ -46,9 +46,9 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The partial weeks at either end of the order history are left out.
     """
-    orders, customers, nations = (
-        read_table(spark, input_dir, name) for name in ("orders", "customer", "nation")
-    )
+    orders = read_table(spark, input_dir, "orders")
+    customers = read_table(spark, input_dir, "customer")
+    nations = read_table(spark, input_dir, "nation")
     # Both sides of this join are plain scans, so adaptive execution can split a busy customer.
     placed = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
     series = weekly_series(placed, ["c_nationkey"], "o_orderdate", y="count(*)")
@@ -57,11 +57,8 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 
     model = Linear("mean")
     forecasts = model.forecast(with_differences(series, 1).where(model.can_forecast()))
-    forecasts = forecasts.select(
-        "n_nationkey", "n_name", F.col("intercept").alias("drift"), *by_step()
-    )
-    leaders = top(forecasts, [], second_week_order("n_nationkey"))
-    return leaders.select("place", "n_name", "drift", *FORECAST_COLUMNS)
+    leaders = top(forecasts.select("*", *by_step()), [], second_week_order("n_nationkey"))
+    return leaders.selectExpr("place", "n_name", "intercept AS drift", *FORECAST_COLUMNS)
 
 
 def supplier_quantity_backtest(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def series_audit(spark: SparkSession, input_dir: str) -> DataFrame:
             F.max_by("cases", "report_id").alias("cases"),
         )
     )
-    first, final, y = F.min("week_start"), F.max("week_start"), F.coalesce("cases", F.lit(0))
+    first = F.min("week_start")
+    final = F.max("week_start")
+    y = F.coalesce("cases", F.lit(0))
     n_weeks = weeks_between(first, final) + 1
     missing = n_weeks - F.count("*")
     audit = weeks.groupBy("county_id").agg(

@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.weeks import add_weeks, week_start
-from panelcast.operators.columns import unnest
-from panelcast.operators.issued import error_scores, forecast_errors, forecast_paths
+from panelcast.defaults import HORIZON
+from panelcast.functions.numbers import is_finite
+from panelcast.functions.weeks import add_weeks, week_start, weeks_between
+from panelcast.models import Linear
+from panelcast.models.replays import replay
+from panelcast.operators.columns import derive
+from panelcast.operators.issued import (
+    error_scores,
+    forecast_errors,
+    forecast_paths,
+    standing_forecasts,
+)
 from panelcast.operators.ranking import FORECAST_COLUMNS, second_week_order, top, whole_path_order
 from panelcast.operators.register import registered
-from panelcast.operators.series import value_in, week_at
-from panelcast.plans.inputs import case_series
+from panelcast.operators.series import last_week, value_in
+from panelcast.plans.inputs import case_series, differenced_cases
 from panelcast.sources.tables import read_table
 
 OUTLOOK_KEYS = ("territory_id", "team", "origin_week")
@@ -20,9 +29,8 @@ TEAM_SCORE_DECIMALS = 6
 
 def issued_errors(spark: SparkSession, input_dir: str) -> DataFrame:
     """The error of every standing forecast whose target week lies within its county's series."""
-    return forecast_errors(
-        read_table(spark, input_dir, "issued_forecasts"), case_series(spark, input_dir)
-    )
+    issued = read_table(spark, input_dir, "issued_forecasts")
+    return forecast_errors(issued, case_series(spark, input_dir))
 
 
 def score_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,6 +40,7 @@ def score_forecasts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def best_team(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pick each county's most accurate team, on the forecasts that all its teams made."""
+    # Reissues are gone by now, so a county has one row per team, origin and step.
     county = Window.partitionBy("county_id")
     same_target = Window.partitionBy("county_id", "origin_week", "step")
     scores = (
@@ -67,14 +76,18 @@ def top_three_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     A county is a hit if it reached its territory's third-highest count, so ties count. Comparing
     with that one bar avoids pairing counties with each other.
     """
-    series, target = case_series(spark, input_dir), ["territory_id", "week_start"]
+    series = case_series(spark, input_dir)
+    target = ["territory_id", "week_start"]
     target_week = add_weeks(week_start("origin_week"), 2).alias("week_start")
     named = top_by_second_week(spark, input_dir).select(*OUTLOOK_KEYS, "county_id", target_week)
-    weeks = read_table(spark, input_dir, "issued_forecasts").select(target_week).distinct()
-
-    placed = registered(series, read_table(spark, input_dir, "counties"), "territory_id")
-    counts = unnest(placed, "t", 0, "y").select("territory_id", week_at("t"), "y")
-    counts = counts.join(weeks, "week_start", "left_semi")
+    issued = read_table(spark, input_dir, "issued_forecasts")
+    counts = (
+        registered(series, read_table(spark, input_dir, "counties"), "territory_id")
+        .withColumn("target_weeks", issued.agg(F.collect_set(target_week)).scalar())
+        .withColumn("week_start", F.explode("target_weeks"))
+        .select(*target, value_in("week_start").alias("y"))
+        .where("y IS NOT NULL")
+    )
     bars = top(counts, target, [F.desc("y")]).groupBy(*target).agg(F.min("y").alias("bar"))
     return (
         named.join(series, "county_id")
@@ -91,11 +104,43 @@ def top_three_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _leaders(spark: SparkSession, input_dir: str, order: list[Column | str]) -> DataFrame:
-    paths = forecast_paths(read_table(spark, input_dir, "issued_forecasts"))
-    paths = registered(
-        paths, read_table(spark, input_dir, "counties"), "territory_id", "diff_order"
+def teams_against_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per team and week ahead whether its forecasts beat the mean baseline's.
+
+    The baseline is replayed from each origin week, and both are scored on the forecasts that both
+    made. ``skill`` is the share of the baseline's absolute error that the team avoids. The replay
+    sees today's figures for the weeks up to the origin, revisions included.
+    """
+    issued = read_table(spark, input_dir, "issued_forecasts")
+    answers = F.collect_list(F.struct("team", "step", "predicted")).alias("answers")
+    origins = (
+        standing_forecasts(issued.where(F.col("step").between(1, HORIZON)))
+        .groupBy("county_id", "origin_week")
+        .agg(answers)
+        .join(differenced_cases(spark, input_dir), "county_id")
+        .withColumn("cut", weeks_between(week_start("origin_week"), last_week()))
     )
-    return top(paths, OUTLOOK_KEYS, order).select(
-        *OUTLOOK_KEYS, "place", "county_id", *FORECAST_COLUMNS
+    actual = "get(actual, step - 1)"
+    pairs = derive(
+        replay(origins, Linear("mean")).select("actual", "forecast", F.inline("answers")),
+        miss=f"abs(predicted - {actual})",
+        baseline_miss=f"abs(forecast[step - 1] - {actual})",
     )
+    mae, baseline_mae = F.avg("miss"), F.avg("baseline_miss")
+    return (
+        pairs.where(is_finite(F.col("miss")) & F.col("baseline_miss").isNotNull())
+        .groupBy("team", "step")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            mae.alias("mae"),
+            baseline_mae.alias("baseline_mae"),
+            (1 - F.try_divide(mae, baseline_mae)).alias("skill"),
+        )
+    )
+
+
+def _leaders(spark: SparkSession, input_dir: str, order: list[Column | str]) -> DataFrame:
+    paths = forecast_paths(read_table(spark, input_dir, "issued_forecasts"))
+    counties = read_table(spark, input_dir, "counties")
+    leaders = top(registered(paths, counties, "territory_id", "diff_order"), OUTLOOK_KEYS, order)
+    return leaders.select(*OUTLOOK_KEYS, "place", "county_id", *FORECAST_COLUMNS)

@@ -75,7 +75,8 @@ def sheet_validation(
 
     newest = delivered.groupBy("territory_id", "kind").agg(F.max("sheet_id").alias("sheet_id"))
     newest = newest.select("sheet_id", F.lit(True).alias("is_newest"))
-    counts, first = fault_counts(opened), ["sheet_id", "territory_id", "kind"]
+    counts = fault_counts(opened)
+    first = ["sheet_id", "territory_id", "kind"]
     flagged = counts.join(newest, "sheet_id", "left").fillna({"is_newest": False})
     return flagged.select(*first, "is_newest", *counts.drop(*first).columns)
 

@@ -43,12 +43,12 @@ def publish_forecasts(
     unknown = set(models) - set(LINEAR_MODELS)
     if unknown or not models:
         raise ValueError(f"models must be some of {LINEAR_MODELS}, got {models}")
-    model, name = Linear(F.col("model")), F.col("county_name")
+    model = Linear(F.col("model"))
+    name = F.col("county_name")
     series = differenced_cases(spark, input_dir).where(model.can_forecast())
     series = registered(series, read_table(spark, input_dir, "counties"), "county_name")
-    results = model.backtest(
-        model.forecast(with_candidates(series, "model", dict.fromkeys(models)))
-    )
+    candidates = with_candidates(series, "model", sorted(set(models)))
+    results = model.backtest(model.forecast(candidates))
     summary = forecast_summary(name, F.col("forecast")).alias("summary")
     title = chart_title(series_name(name, F.col("d")), "RMSE", F.col("rmse")).alias("title")
     rows = materialise(
@@ -100,9 +100,8 @@ def incremental_refit(
 ) -> DataFrame:
     """Forecast from the reports known before ``day``, then refit only what later reports change."""
     store = ForecastStore(spark, Outputs(spark, output_dir).folder)
-    reports, counties = (
-        read_table(spark, input_dir, name) for name in ("weekly_counts", "counties")
-    )
+    reports = read_table(spark, input_dir, "weekly_counts")
+    counties = read_table(spark, input_dir, "counties")
     store.merge(reports.where(arrived_before(day)), counties, run_no=1)
     store.merge(reports.where(~arrived_before(day)), counties, run_no=2)
     refitted = (F.col("run_no") == 2).alias("refitted")

@@ -51,7 +51,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     Without it, sheets may be plain files in a ``count_sheets`` folder (see ``read_sheet_files``)
     and a flat table such as the register may be ``<name>.csv`` with a header.
     """
-    path, reader = f"{input_dir}/{name}", spark.read.schema(SCHEMAS[name])
+    path = f"{input_dir}/{name}"
+    reader = spark.read.schema(SCHEMAS[name])
     if not folders.exists(spark, f"{path}.parquet"):
         if name == "count_sheets" and folders.exists(spark, path):
             return read_sheet_files(spark, path)

@@ -16,7 +16,8 @@ class BacktestStore:
     """One folder of scores per model, which counts only once it is marked complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, f"{folder}/scores"
+        self.spark = spark
+        self.folder = f"{folder}/scores"
 
     def run(
         self,

@@ -28,7 +28,8 @@ class ModelStore:
     def predict(self, series: DataFrame) -> DataFrame:
         """Predict each week after a county's training from its true lags, differenced as stored."""
         known = series.select("county_id", "first_week", "y").join(self.models.read(), "county_id")
-        lags, next_week = "array_size(slopes)", "int(datediff(trained_to, first_week) / 7) + 1"
+        lags = "array_size(slopes)"
+        next_week = "int(datediff(trained_to, first_week) / 7) + 1"
         weeks = derive(
             positions(with_differences(known, F.col("d")), f"greatest({next_week}, d + {lags})"),
             actual="z[t - d]",

@@ -98,7 +98,8 @@ def follow_forecast_errors(landing: Landing) -> Running:
     Both tables feed one query, so they share a checkpoint and the store has a single writer.
     """
     store = ScoreStore(landing.spark, landing.output_dir)
-    issued, reports = landing.read("issued_forecasts"), landing.read("weekly_counts")
+    issued = landing.read("issued_forecasts")
+    reports = landing.read("weekly_counts")
     is_report = F.col("report_id").isNotNull()
 
     def merge(batch: DataFrame, _batch_no: int) -> None:

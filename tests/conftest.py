@@ -11,6 +11,17 @@ from tests.awkward import awkward_tables, write_tables
 from tests.plain.expectations import rows_of, schema_of
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for jobs come last, so that the others run in the meantime."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_jobs_early(request):
+    if any("run" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("run")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -112,6 +112,17 @@ def backtest_horizons(tables):
             yield county, i + 1, len(errors), *scores(errors)[::2], sum(errors) / len(errors)
 
 
+@expects(f"{STEP}, forecast bigint, low bigint, high bigint", 2)
+def forecast_ranges(tables):
+    for county, s in with_examples(tables.series, 13):
+        past = {cut: forecast("ols", s.y[:-cut], s.d) for cut in range(1, 13)}
+        margin = [
+            max(abs(past[cut][i] - s.y[i - cut]) for cut in past if i < cut) for i in range(4)
+        ]
+        path = np.array(forecast("ols", s.y, s.d))
+        yield from steps(county, s, path, path - margin, path + margin)
+
+
 def lag_errors(s):
     errors = {lags: backtest_scores("ols", s.y, s.d, lags)[1] for lags in range(2, 12)}
     return {lags: rmse for lags, rmse in errors.items() if rmse is not None}

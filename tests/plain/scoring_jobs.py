@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.plain.expectations import expects, forecasts
-from tests.plain.models import scores
+from tests.plain.models import forecast, scores
 from tests.plain.tables import grouped
 
 LEADERS = (
@@ -40,6 +40,20 @@ def best_team(tables):
             yield county, team, rmse, n_teams, n_common
 
 
+@expects("team string, step int, n_pairs bigint, mae double, baseline_mae double, skill double", 2)
+def teams_against_baseline(tables):
+    misses = []
+    for pair in tables.pairs:
+        s = tables.series[pair.county_id]
+        known = sum(week <= pair.origin_week for week in s.weeks)
+        if 1 <= pair.step <= 4 and known >= 9 + s.d:
+            baseline = forecast("mean", s.y[:known], s.d)[pair.step - 1]
+            misses.append((pair.team, pair.step, pair.error, baseline - s.y[known + pair.step - 1]))
+    for key, rows in grouped(misses, lambda row: row[:2]).items():
+        mae, baseline_mae = (scores([row[i] for row in rows])[0] for i in (2, 3))
+        yield *key, len(rows), mae, baseline_mae, 1 - mae / baseline_mae if baseline_mae else None
+
+
 def leaders(tables, order):
     entrants = []
     issues = grouped(tables.standing_forecasts, lambda f: (f.county_id, f.team, f.origin_week))

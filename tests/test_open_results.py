@@ -194,6 +194,16 @@ def test_configured_arima_fits_are_local_maxima(run, tables, job, data):
         assert row.next_level == pytest.approx(level, abs=1e-4)
 
 
+@checks("forecast_arima_configured")
+def test_configured_arima_forecasts_start_from_the_configured_fits(run, job, data):
+    wanted = [
+        (row.county_id, row.p, row.d, row.q, row.next_level and round(row.next_level))
+        for row in run("fit_arima_configured", data).named
+    ]
+    found = [(row.county_id, row.p, row.d, row.q, row.forecast_1) for row in run(job, data).named]
+    assert_same_rows(found, wanted, 1)
+
+
 def assert_quantiles(values, estimates):
     values = np.array(values)
     for q, estimate in estimates.items():

@@ -27,12 +27,12 @@ class Stopped(Exception):
 
 
 @pytest.fixture
-def stop_at_commit(monkeypatch):
+def stop_at_commit(monkeypatch, tmp_path):
     """Make the next commit of the named table fail, as if the job were killed just before it."""
     mark, doomed = file_calls.mark, []
 
     def failing_mark(spark, path):
-        if doomed and f"/{doomed[0]}/" in path:
+        if doomed and str(tmp_path) in path and f"/{doomed[0]}/" in path:
             raise Stopped(doomed.pop())
         mark(spark, path)
 
