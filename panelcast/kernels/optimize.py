@@ -10,7 +10,14 @@ Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 MAX_RESTARTS = 40
 STEPS_PER_RESTART = 40
 LONGEST_STEP = 1.0
+# The distance over which curvature is measured, and the flattest curvature that a step trusts.
 PROBE = 1e-6
+FLATTEST = 1e-4
+# A step is taken if it gains this share of what the slope promised (Armijo's rule).
+SUFFICIENT_SHARE = 1e-4
+# Curvature below this marks a saddle, which is left by a step of the given length.
+SADDLE_CURVATURE = -1e-3
+SADDLE_STEP = 0.1
 # A restart that gains less than this has confirmed the minimum.
 SETTLED = 1e-4
 
@@ -48,7 +55,7 @@ def minimise(
             new_value, new_slope = restricted(x[todo] + step, todo)
             promised = -np.vecdot(slope[todo], step)
             gained = value[todo] - new_value
-            taken = gained >= 1e-4 * promised - 1e-2 * tolerance
+            taken = gained >= SUFFICIENT_SHARE * promised - tolerance / 100
             moved = todo[taken]
             inverse[taken] = _bfgs(inverse[taken], step[taken], new_slope[taken] - slope[moved])
             x[moved] += step[taken]
@@ -76,8 +83,9 @@ def _inverse_curvature(objective: Objective, x, slope, free, problems):
         hessian[line, axis] = np.nan_to_num((probed - slope[line]) / PROBE, posinf=0, neginf=0)
     curvature, axes = np.linalg.eigh((hessian + hessian.mT) / 2)
     axes *= free[:, :, None]
-    inverse = (axes / np.maximum(np.abs(curvature), 1e-4)[:, None]) @ axes.mT
-    downhill = np.copysign(0.1, -np.vecdot(slope, axes[..., 0])) * (curvature[:, 0] < -1e-3)
+    inverse = (axes / np.maximum(np.abs(curvature), FLATTEST)[:, None]) @ axes.mT
+    on_saddle = curvature[:, 0] < SADDLE_CURVATURE
+    downhill = np.copysign(SADDLE_STEP, -np.vecdot(slope, axes[..., 0])) * on_saddle
     return inverse, downhill[:, None] * axes[..., 0]
 
 

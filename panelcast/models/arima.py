@@ -84,7 +84,8 @@ class Arima:
 
 def _fit(levels: np.ndarray, n: np.ndarray, orders: np.ndarray) -> arma.ArmaFits:
     """Fit the first ``n`` levels of each line; ``expected`` is the next level."""
-    (p, d, q), x, carried = orders, levels, 0.0
+    p, d, q = orders
+    x, carried = levels, 0.0
     for times in range(d.max()):
         again = d > times
         carried += np.where(again, x[np.arange(len(x)), n - 1], 0.0)
@@ -97,7 +98,9 @@ def _fit(levels: np.ndarray, n: np.ndarray, orders: np.ndarray) -> arma.ArmaFits
 def _lockstep_blocks(n: np.ndarray, orders: np.ndarray) -> Iterator[np.ndarray]:
     """Fit numbers in blocks of similar order and length, pure autoregressions on their own."""
     p, _, q = orders
-    kind = 2 * np.frexp(n // 128)[1] + (q > 0)
+    # Long series are grouped by powers of two, so that one of them cannot inflate a whole block.
+    length_class = np.frexp(n // 128)[1]
+    kind = 2 * length_class + (q > 0)
     for value in np.unique(kind):
         fits = np.flatnonzero(kind == value)
         fits = fits[np.lexsort((n[fits], p[fits], q[fits]))]
@@ -109,6 +112,7 @@ def _unpack(series: pa.Array, *order: pa.Array) -> tuple[SeriesBatch, np.ndarray
 
 
 def _estimate(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array) -> pa.Array:
+    """Each series' ``FIT_FIELDS``, followed by its own number of AR and MA coefficients."""
     batch, orders = _unpack(series, p, d, q)
     results = []
     for block in _lockstep_blocks(batch.lengths[batch.usable], orders[:, batch.usable]):
@@ -116,15 +120,15 @@ def _estimate(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array) -> pa.Arr
         *fields, ar, ma = _fit(batch.matrix(rows), batch.lengths[rows], orders[:, rows])
         for n_ar, n_ma in np.unique(orders[::2, rows], axis=1).T:
             same = (orders[0, rows] == n_ar) & (orders[2, rows] == n_ma)
-            results.append(
-                (rows[same], np.column_stack([*fields, ar[:, :n_ar], ma[:, :n_ma]])[same])
-            )
+            values = np.column_stack([*fields, ar[:, :n_ar], ma[:, :n_ma]])
+            results.append((rows[same], values[same]))
     return to_lists(len(batch), results)
 
 
 def _test_folds(
     series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, weeks: pa.Array
 ) -> pa.Array:
+    """Each series' predictions for its last ``weeks``. All folds are fitted side by side."""
     batch, orders = _unpack(series, p, d, q)
     n_test = np.zeros(len(batch), np.int32)
     n_test[batch.usable] = settings(weeks)[batch.usable]
@@ -143,6 +147,7 @@ def _test_folds(
 def _refit_ahead(
     series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, steps: pa.Array
 ) -> pa.Array:
+    """Each series' next ``steps`` levels, unrounded."""
     batch, orders = _unpack(series, p, d, q)
     results = []
     for block in _lockstep_blocks(batch.lengths[batch.usable], orders[:, batch.usable]):

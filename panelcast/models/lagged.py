@@ -27,7 +27,7 @@ def require_at_least(minimum: int, **settings: Column | int) -> None:
 class LagModel(ABC):
     """A model of ``z``. An example is one value, its label, with the ``lags`` values before it.
 
-    Results name the ``model`` and the ``lags`` that they came from.
+    Results record a subclass's ``name`` in the column ``model``, beside ``lags``.
     """
 
     lags: Column | int = LAGS
@@ -73,10 +73,10 @@ class LagModel(ABC):
             training = "if(d = 2, y, z)"
             level = f"if(d = 2, {arrays.accumulate('change', anchor)}, {level})"
         window = arrays.only_if(HAS_EXAMPLE, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
-        changes = self._predict_ahead(
-            self._named(series), arrays.only_if(HAS_EXAMPLE, training), window, horizon
-        )
-        return derive(derive(changes, level=level), forecast=arrays.to_counts("level"))
+        training = arrays.only_if(HAS_EXAMPLE, training)
+        changes = self._predict_ahead(self._named(series), training, window, horizon)
+        levels = derive(changes, level=level)
+        return derive(levels, forecast=arrays.to_counts("level"))
 
     def _named(self, series: DataFrame) -> DataFrame:
         return derive(series, model=F.lit(self.name), lags=F.lit(self.lags))

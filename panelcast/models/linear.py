@@ -52,18 +52,14 @@ class Linear(LagModel):
 
     def _fit(self, series: DataFrame, values: Sql) -> DataFrame:
         drift = arrays.mean(arrays.after_first(values, "lags"))
-        baseline = arrays.only_if(
-            f"{values} IS NOT NULL", f"array({drift}) || array_repeat(0D, lags)"
-        )
+        no_slopes = "array_repeat(0D, lags)"
+        baseline = arrays.only_if(f"{values} IS NOT NULL", f"array({drift}) || {no_slopes}")
         usual_alpha = f"if(d = 2, {SECOND_ORDER_ALPHA}D, {FIRST_ORDER_ALPHA}D)"
-        fitted = series.withColumn(
-            "weights", self._baseline_or(baseline, _fit_weights, values, usual_alpha)
-        )
-        return derive(
-            fitted, intercept="weights[0]", slopes="slice(weights, 2, lags)"
-        ).drop("weights")
-
-    def _walk_forward(self, series, z, test_weeks):
+        weights = self._baseline_or(baseline, _fit_weights, values, usual_alpha)
+        parts = {"intercept": "weights[0]", "slopes": "slice(weights, 2, lags)"}
+        return derive(series.withColumn("weights", weights), **parts).drop("weights")
+
+    def _walk_forward(self, series: DataFrame, z: Sql, test_weeks: int) -> DataFrame:
         n_train = f"array_size(z) - lags - {test_weeks}"
         earlier_labels = arrays.total(f"slice({z}, lags + 1, {n_train} - 1)")
         sums = arrays.accumulate(f"slice({z}, -{test_weeks + 1}, {test_weeks})", earlier_labels)
@@ -71,7 +67,9 @@ class Linear(LagModel):
         predicted = self._baseline_or(baseline, _test_folds, z, f"{BACKTEST_ALPHA}D", test_weeks)
         return series.withColumn("predicted", predicted)
 
-    def _predict_ahead(self, series, training, window, horizon):
+    def _predict_ahead(
+        self, series: DataFrame, training: Sql, window: Sql, horizon: int
+    ) -> DataFrame:
         fed_back = f"transform(so_far, value -> {arrays.nearest_whole('value')})"
         prediction = self.predict(arrays.tail(f"{window} || {fed_back}", "lags"))
         steps = arrays.only_if("slopes IS NOT NULL", f"sequence(1, {horizon})")
@@ -83,9 +81,8 @@ class Linear(LagModel):
         """``baseline`` for series under the mean model, and the kernel's result for the others."""
         if isinstance(self.name, str) and self.name == "mean":
             return F.expr(baseline)
-        alpha = F.when(
-            F.expr("model = 'lasso'"), F.coalesce(F.lit(self.alpha), F.expr(usual_alpha))
-        )
+        penalty = F.coalesce(F.lit(self.alpha), F.expr(usual_alpha))
+        alpha = F.when(F.expr("model = 'lasso'"), penalty)
         regressed = F.expr(arrays.only_if("model IN ('ols', 'lasso')", values))
         fitted = per_batch(kernel, regressed, F.col("lags"), alpha, *more)
         return F.when(F.expr("model = 'mean'"), F.expr(baseline)).otherwise(fitted)
@@ -112,6 +109,7 @@ def _example_blocks(batch: SeriesBatch, lags: pa.Array, alpha: pa.Array):
 
 
 def _fit_weights(series: pa.Array, lags: pa.Array, alpha: pa.Array) -> pa.Array:
+    """Each series' intercept and slopes. A null penalty means least squares."""
     results = [
         (rows, regression.fit(examples, k, np.array([examples.shape[1]]), penalty))
         for rows, examples, k, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
@@ -120,6 +118,7 @@ def _fit_weights(series: pa.Array, lags: pa.Array, alpha: pa.Array) -> pa.Array:
 
 
 def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Array) -> pa.Array:
+    """Each series' one-step predictions for its last ``weeks``, which is the same for all."""
     results = [
         (rows, regression.walk_forward(examples, weeks[0].as_py(), penalty))
         for rows, examples, _, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
@@ -130,12 +129,13 @@ def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Arr
 def _direct_steps(
     target: pa.Array, companion: pa.Array, lags: pa.Array, steps: pa.Array
 ) -> pa.Array:
+    """An example is both series' lags, labelled with the target's next ``steps`` values."""
     targets = SeriesBatch(target)
     companions = SeriesBatch(companion)
     results = []
     for rows in targets.blocks():
         k = lags[0].as_py()
-        width = lags[0].as_py() + steps[0].as_py()
+        width = k + steps[0].as_py()
         rows = np.intersect1d(rows, companions.usable)
         if not len(rows) or targets.lengths[rows[0]] < width:
             continue

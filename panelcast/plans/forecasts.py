@@ -74,8 +74,8 @@ def forecast_order2_legacy(spark: SparkSession, input_dir: str) -> DataFrame:
     For reconciling figures published with the earlier formula; see ``LagModel.forecast``.
     """
     listed = read_table(spark, input_dir, "counties").where(F.col("diff_order") == 2)
-    reports = read_table(spark, input_dir, "weekly_counts").join(listed, "county_id", "left_semi")
-    series = with_candidates(with_differences(report_series(reports), 2), "model", LINEAR_MODELS)
+    series = case_series(spark, input_dir).join(listed, "county_id", "left_semi")
+    series = with_candidates(with_differences(series, 2), "model", LINEAR_MODELS)
     steps = _both_formulas(series, Linear(F.col("model")))
     return steps.select("county_id", "model", "step", "legacy", "corrected")
 
