@@ -120,32 +120,55 @@ class _Autoregression:
         return (half_slope * stages[-1]).sum(axis=0), half_slope, -blend[:-1].sum(axis=0), stages
 
 
+class _Filtered(NamedTuple):
+    """The columns of ``_MixedModel`` at some coefficients, made orthogonal to each other."""
+
+    ar_stages: np.ndarray
+    ma: np.ndarray
+    # The first rows of each column, before and after the moving average is undone.
+    head: np.ndarray
+    w_head: np.ndarray
+    # Each column's squared length under the autoregression is norms = |errors|^2 - |edge|^2.
+    errors: np.ndarray
+    edge: np.ndarray
+    norms: np.ndarray
+
+
 class _MixedModel:
-    """The deviance of standardised ARMA series."""
+    """The deviance of standardised ARMA series.
+
+    It is a regression of the data, the last column, on an impulse for each value before the sample
+    and on the mean's column of ones. Those regressors are constant after a short head.
+    """
 
     def __init__(self, x, n, p: int, q: int, has_mean):
         self.n, self.p, self.q = n, p, q
-        self.inside = np.arange(q + len(x))[:, None, None] < q + n
-        # Columns: an impulse for each value before the sample, the mean's regressor, the data.
-        self.columns = np.zeros((q + len(x), q + has_mean.any() + 1, len(n)))
-        self.columns[np.arange(q), np.arange(q)] = 1.0
-        self.columns[q:, q] = has_mean
-        self.columns[q:, -1] = x
+        self.x = np.pad(x, ((q, 0), (0, 0)))
+        self.head = np.zeros((min(p + q + 1, len(self.x)), q + has_mean.any() + 1, len(n)))
+        self.head[np.arange(q), np.arange(q)] = 1.0
+        self.head[q:, q] = has_mean
+        self.head[:, -1] = self.x[: len(self.head)]
 
     def deviance(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values and gradients at ``points``, minus infinity where the variance has collapsed."""
         p, q = self.p, self.q
-        value, norms, (w, errors, edge), ar_stages, ma = self._evaluate(points, fits)
-        ar, weight = ar_stages[-1], 2 / norms
+        value, (ar_stages, ma, head, w_head, errors, edge, norms) = self._evaluate(points, fits)
+        weight = 2 / norms
         weight[q:-1] = 0.0
         weight[-1] *= self.n[fits]
 
-        by_ar = np.einsum("tcb,tcbi->icb", errors, _lagged(w, p))
-        by_ar -= np.einsum("scb,scbi->icb", edge, _edge_terms(w, p))
-        by_ma = -np.einsum("tcb,tcbi->icb", errors, _lagged(_divide(errors.copy(), ma), q)[..., 1:])
-        head = _lagged(_divide(w[: p + 1].copy(), ma), q)
-        for k in range(q):
-            by_ma[k] += np.einsum("scb,scbi,ib->cb", edge, _edge_terms(head[..., k + 1], p), ar)
+        # Undoing the moving average backwards in time gives the slopes by both polynomials.
+        adjoint = _divide(errors[::-1].copy(), ma)[::-1]
+        by_ar = np.einsum("tcb,tcbi->icb", adjoint[: len(head)], _lagged(head, p))
+        by_ar[:, -1] = np.einsum("tb,tbi->ib", adjoint[:, -1], _lagged(self._data(head, fits), p))
+        by_ar -= np.einsum("scb,scbi->icb", edge, _edge_terms(w_head, p))
+
+        by_ma = np.empty((q, *norms.shape))
+        shifted = _lagged(_divide(w_head, ma), q)
+        for k in range(1, q + 1):
+            moved_edge = np.einsum("scbi,ib->scb", _edge_terms(shifted[..., k], p), ar_stages[-1])
+            by_ma[k - 1] = np.einsum("scb,scb->cb", edge, moved_edge)
+            by_ma[k - 1] -= np.einsum("tcb,tcb->cb", adjoint[k:], errors[:-k])
 
         by_ar = _by_ar((by_ar * weight).sum(axis=1), ar_stages)
         by_ma = _through_mirror((by_ma * weight).sum(axis=1), points.T[p:], ma[1:])
@@ -153,41 +176,53 @@ class _MixedModel:
 
     def estimates(self, points: np.ndarray):
         """Deviance, innovation variance, mean, next expected value and both polynomials."""
-        n = self.n
-        q = self.q
+        n, p, q = self.n, self.p, self.q
         fits = np.arange(len(points))
-        value, norms, (w, _, _), ar_stages, ma = self._evaluate(points, fits)
-        w, ar = w[:, -1], ar_stages[-1]
-        mean = self.columns[q, -1] - (ma * w[q::-1]).sum(axis=0)
-        latest = _latest(w, n + q, max(self.p, q))
-        ahead = (ma[1:] * latest[:q]).sum(axis=0) - (ar[1:] * latest[: self.p]).sum(axis=0)
-        return value, norms[-1] / n, mean, mean + ahead, ar, ma
+        value, filtered = self._evaluate(points, fits)
+        ar, ma = filtered.ar_stages[-1], filtered.ma
+        mean = self.x[q] - filtered.head[q, -1]
+        latest = _latest(_divide(self._data(filtered.head, fits), ma), n + q, max(p, q))
+        ahead = (ma[1:] * latest[:q]).sum(axis=0) - (ar[1:] * latest[:p]).sum(axis=0)
+        return value, filtered.norms[-1] / n, mean, mean + ahead, ar, ma
 
     def canonical(self, points: np.ndarray) -> np.ndarray:
         """The equally likely points whose moving average is invertible."""
         return np.hstack([points[:, : self.p], _invertible(points.T[self.p :]).T])
 
-    def _evaluate(self, points: np.ndarray, fits: np.ndarray):
+    def _data(self, head: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        """The data less its fitted mean, preceded by the fitted values before the sample."""
+        x = self.x.take(fits, axis=1)
+        x -= x[self.q] - head[self.q, -1]
+        x[: self.q] = head[: self.q, -1]
+        return x
+
+    def _evaluate(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, _Filtered]:
         p, q, n = self.p, self.q, self.n[fits]
         ar_stages = _levinson(np.tanh(points.T[:p]))
-        ma = np.vstack([np.ones(len(fits)), _invertible(points.T[p:])])
-        w = _divide(self.columns.take(fits, axis=2), ma)
-        errors = np.einsum("tcbi,ib->tcb", _lagged(w, p), ar_stages[-1])
-        errors *= self.inside.take(fits, axis=2)
-        edge = np.einsum("scbi,ib->scb", _edge_terms(w, p), ar_stages[-1])
-
-        # Gram-Schmidt under the autoregression's precision: w'Qw = |errors|^2 - |edge|^2.
-        norms = np.empty(w.shape[1:])
+        ar = ar_stages[-1]
+        ma = np.ascontiguousarray([np.ones(len(fits)), *_invertible(points.T[p:])])
+        head = self.head.take(fits, axis=2)
+
+        errors = np.empty((len(self.x), *head.shape[1:]))
+        errors[: len(head)] = np.einsum("tcbi,ib->tcb", _lagged(head, p), ar)
+        errors[len(head) :] = errors[len(head) - 1]
+        errors[:, -1] = np.einsum("tbi,ib->tb", _lagged(self.x.take(fits, axis=1), p), ar)
+        _divide(errors, ma)
+        errors[q + n.min() :] *= np.arange(n.min(), len(errors) - q)[:, None, None] < n
+        w_head = _divide(head.copy(), ma)
+        edge = np.einsum("scbi,ib->scb", _edge_terms(w_head, p), ar)
+
+        norms = np.empty(head.shape[1:])
         for c in range(len(norms)):
             inner = np.einsum("tb,tcb->cb", errors[:, c], errors[:, c:])
             inner -= np.einsum("sb,scb->cb", edge[:, c], edge[:, c:])
             norms[c] = inner[0]
             share = inner[1:] / np.where(inner[0] == 0, 1.0, inner[0])
-            for part in (w, errors, edge):
+            for part in (head, w_head, errors, edge):
                 part[:, c + 1 :] -= share * part[:, c, None]
 
         value = _deviance(norms[-1], n, points[:, :p]) + np.log(norms[:q]).sum(axis=0)
-        return value, norms, (w, errors, edge), ar_stages, ma
+        return value, _Filtered(ar_stages, ma, head, w_head, errors, edge, norms)
 
 
 def _deviance(squares: np.ndarray, n: np.ndarray, ar_points: np.ndarray) -> np.ndarray:
