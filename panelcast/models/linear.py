@@ -70,11 +70,15 @@ class Linear(LagModel):
     def _predict_ahead(
         self, series: DataFrame, training: Sql, window: Sql, horizon: int
     ) -> DataFrame:
-        fed_back = f"transform(so_far, value -> {arrays.nearest_whole('value')})"
-        prediction = self.predict(arrays.tail(f"{window} || {fed_back}", "lags"))
+        start = f"struct({window} AS features, CAST(array() AS array<double>) AS changes)"
+        newest_lag = arrays.nearest_whole("next")
+        advanced = f"""struct(
+            array_append(slice(state.features, 2, lags), {newest_lag}) AS features,
+            array_append(state.changes, next) AS changes
+        )"""
+        step = arrays.let("next", self.predict("state.features"), advanced)
         steps = arrays.only_if("slopes IS NOT NULL", f"sequence(1, {horizon})")
-        extend = f"(so_far, step) -> array_append(so_far, {prediction})"
-        change = f"aggregate({steps}, CAST(array() AS array<double>), {extend})"
+        change = f"aggregate({steps}, {start}, (state, step) -> {step}, state -> state.changes)"
         return derive(self._fit(series, training), change=change)
 
     def _baseline_or(self, baseline: Sql, kernel, values: Sql, usual_alpha: Sql, *more) -> Column:

@@ -119,6 +119,16 @@ def test_a_rerun_replaces_earlier_and_half_written_output(spark, folders, run, t
     assert_same_rows(rows_of(rerun), run("ols_study", "awkward").rows, 2)
 
 
+def test_a_legacy_study_changes_only_series_that_are_differenced_twice(spark, folders, tmp_path):
+    study = ols_study(spark, folders["awkward"], str(tmp_path), legacy=True)
+    wanted = [
+        (*s.key, *models.forecast("ols", s.y, s.d, legacy=s.d == 2))
+        for s in Tables(folders["awkward"]).sheet_series("cases")
+        if len(s.y) >= 9 + s.d
+    ]
+    assert_same_rows([(*row[:2], *row[6:10]) for row in rows_of(study)], wanted, 2)
+
+
 def test_publishing_one_model_again_leaves_the_others(spark, folders, run, tmp_path):
     publish_forecasts(spark, folders["awkward"], str(tmp_path))
     published = publish_forecasts(spark, folders["sample"], str(tmp_path), models=["ols"])

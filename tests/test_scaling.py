@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import JOBS
+from panelcast.operators import sheets, wide_layout
 from panelcast.operators.partitioning import salted_join
 from panelcast.plans.monitoring import approx_reporting_counties
 from panelcast.session import scratch_folder
+from tests.plain import EXPECTED
+from tests.plain.expectations import assert_same_rows, rows_of
+from tests.plain.tables import Tables
 
 LAZY_JOBS = [name for name, job in JOBS.items() if "output_dir" not in job.__annotations__]
 
@@ -62,6 +66,19 @@ def test_a_salted_join_keeps_every_row_of_a_hot_key(spark, no_small_tables):
     assert sorted(found.collect()) == sorted(wanted.collect())
 
 
+@pytest.mark.parametrize(
+    "name", [
+        "sheet_ingest", "sheet_validation", "sheet_revisions", "baseline_study", "sheet_export"
+    ]
+)
+def test_splitting_sheets_into_runs_and_pieces_changes_nothing(spark, folders, monkeypatch, name):
+    monkeypatch.setattr(sheets, "CELLS_PER_RUN", 25)
+    monkeypatch.setattr(wide_layout, "IDS_PER_PIECE", 3)
+    expected = EXPECTED[name]
+    found = rows_of(JOBS[name](spark, folders["awkward"]))
+    assert_same_rows(found, expected.rows(Tables(folders["awkward"])), expected.n_keys)
+
+
 def test_many_reporting_counties_are_estimated_whatever_the_repeats(spark, tmp_path):
     reports = spark.range(200_000).selectExpr(
         "id AS county_id",
