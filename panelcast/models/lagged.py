@@ -10,7 +10,7 @@ from panelcast.defaults import HORIZON, LAGS, TEST_WEEKS
 from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.models.results import with_scores
-from panelcast.operators.columns import derive
+from panelcast.operators.columns import derive, derive_once
 from panelcast.operators.series import length
 
 HAS_EXAMPLE = "lags >= 1 AND lags < array_size(z)"
@@ -75,7 +75,7 @@ class LagModel(ABC):
         window = arrays.only_if(HAS_EXAMPLE, f"CAST({arrays.tail('z', 'lags')} AS array<double>)")
         training = arrays.only_if(HAS_EXAMPLE, training)
         changes = self._predict_ahead(self._named(series), training, window, horizon)
-        levels = derive(changes, level=level)
+        levels = derive_once(changes, "level", level)
         return derive(levels, forecast=arrays.to_counts("level"))
 
     def _named(self, series: DataFrame) -> DataFrame:
