@@ -50,8 +50,7 @@ def arrived_before(day: date) -> Column:
 def by_arrival(rows: DataFrame, batches: int = 3) -> list[DataFrame]:
     """Split rows into batches that cover equal spans of ``received_at``, oldest first."""
     arrival = F.col("received_at")
-    first = F.min("received_at")
-    final = F.max("received_at")
+    first, final = F.min(arrival), F.max(arrival)
     # As text, the bounds make their way through Python without meeting a time zone.
     ends = [(first + (final - first) * (i / batches)).cast("string") for i in range(1, batches)]
     bounds = rows.select(ends).first() or ()

@@ -110,10 +110,8 @@ def as_of_forecast(spark: SparkSession, input_dir: str, day: date = REPLAY_DAY)
     known = reports.where(arrived_before(day) & (F.col("week_date") < week_start(F.lit(day))))
     then = with_listed_differences(report_series(known), read_table(spark, input_dir, "counties"))
     replayed = _by_week(_steps(then, Linear("ols")), "forecast")
-    now = report_series(reports)
-    return replayed.join(now, "county_id").select(
-        *replayed.columns, value_in("week_start").alias("actual")
-    )
+    with_now = replayed.join(report_series(reports), "county_id")
+    return with_now.select(*replayed.columns, value_in("week_start").alias("actual"))
 
 
 def forecast_ranges(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources import folders
 
@@ -20,7 +21,9 @@ class KeyedTable:
     An upsert writes only the changed keys, to a new ``version=N`` folder, and commits them with a
     marker file. Readers ignore unmarked folders, so a writer that stops leaves the table as it
     was. After ``compact_every`` versions the table is rewritten as one, which bounds the work of a
-    read. Older folders are then no longer used. There must be one writer at a time.
+    read. Older folders are then no longer used.
+
+    Keys must not be null, and there must be one writer at a time.
     """
 
     spark: SparkSession
@@ -54,15 +57,12 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        folder = self._folder(self._next_version())
-        rows.write.mode("overwrite").parquet(folder)
-        folders.mark(self.spark, f"{folder}/{SNAPSHOT}")
+        version = self._write_next(rows)
+        folders.mark(self.spark, f"{self._folder(version)}/{SNAPSHOT}")
 
     def stage(self, rows: DataFrame) -> DataFrame | None:
         """Write the next version out of readers' sight; return it as stored, or None if empty."""
-        version = self._next_version()
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        staged = self._scan([version])
+        staged = self._scan([self._write_next(rows)])
         return staged.drop("version") if staged.select("version").take(1) else None
 
     def commit(self) -> None:
@@ -71,6 +71,13 @@ class KeyedTable:
         if len(self._live_versions()) > self.compact_every:
             self.replace(self.read())
 
+    def _write_next(self, rows: DataFrame) -> int:
+        """Write rows in the table's schema, over whatever an unfinished attempt left."""
+        version = self._next_version()
+        conformed = rows.to(StructType.fromDDL(self.schema))
+        conformed.write.mode("overwrite").parquet(self._folder(version))
+        return version
+
     def _live_versions(self) -> list[int]:
         """The last snapshot and the committed versions after it."""
         live = []

@@ -1,6 +1,6 @@
 """Where a stream finds its input and keeps its progress and results."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import SCHEMAS
 
 # Unless the session says otherwise, state is kept on disk, since it outgrows the executors' heap.
@@ -40,10 +41,11 @@ class Landing:
         rows.write.mode("append").parquet(f"{self.input_dir}/{table}")
 
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(
-            f"{self.input_dir}/{table}"
-        )
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(SCHEMAS[table]).parquet(f"{self.input_dir}/{table}")
+
+    def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
 
     def merge_batches(
         self, name: str, stream: DataFrame, merge: Callable[[DataFrame, int], None]

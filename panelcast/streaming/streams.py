@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.operators.entries import CELL_KEYS, dated_entries, undated_entries
 from panelcast.operators.notices import weekly_totals
 from panelcast.operators.versions import each_once
-from panelcast.sources.keyed_table import KeyedTable
 from panelcast.stores.cells import CELL_SCHEMA
 from panelcast.stores.forecasts import ForecastStore
 from panelcast.stores.scores import ScoreStore
@@ -34,8 +33,9 @@ class Running(NamedTuple):
     def wait(self) -> None:
         """Block until the queries end. If one fails, stop the others and raise its error."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            pending = self.queries
+            while pending:
+                pending = [query for query in pending if not query.awaitTermination(timeout=1)]
         finally:
             for query in self.queries:
                 query.stop()
@@ -44,9 +44,8 @@ class Running(NamedTuple):
 def follow_sheets(landing: Landing) -> Running:
     """Keep each territory's cells at its newest case sheet."""
     store = SheetStore(landing.spark, landing.output_dir)
-    query = landing.merge_batches(
-        "sheets", landing.read("count_sheets"), lambda batch, _: store.merge(batch)
-    )
+    sheets = landing.read("count_sheets")
+    query = landing.merge_batches("sheets", sheets, lambda batch, _: store.merge(batch))
     return Running([query], store.cells)
 
 
@@ -63,9 +62,7 @@ def follow_cells(landing: Landing) -> Running:
             F.count("*").alias("n_versions"),
         )
     )
-    table = KeyedTable(
-        landing.spark, f"{landing.output_dir}/cells", VERSIONED_CELL_SCHEMA, CELL_KEYS
-    )
+    table = landing.table("cells", VERSIONED_CELL_SCHEMA, CELL_KEYS)
     upserts = landing.merge_batches("cells", cells, lambda changed, _: table.upsert(changed))
     quarantine = landing.append_batches("quarantine", undated_entries(entries))
     return Running([upserts, quarantine], table.read)
@@ -73,9 +70,7 @@ def follow_cells(landing: Landing) -> Running:
 
 def follow_notices(landing: Landing) -> Running:
     """Keep running weekly totals per county."""
-    table = KeyedTable(
-        landing.spark, f"{landing.output_dir}/totals", TOTAL_SCHEMA, ["county_id", "week_start"]
-    )
+    table = landing.table("totals", TOTAL_SCHEMA, ["county_id", "week_start"])
     totals = weekly_totals(landing.read("case_notices"))
     query = landing.merge_batches("totals", totals, lambda changed, _: table.upsert(changed))
     return Running([query], table.read)
