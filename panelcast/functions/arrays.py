@@ -85,6 +85,10 @@ def nearest_whole(value: Sql) -> Sql:
     return f"rint(rint({value} * 1E{GUARD_DECIMALS}D) / 1E{GUARD_DECIMALS}D)"
 
 
+def to_count(level: Sql) -> Sql:
+    """``nearest_whole`` as a bigint; null rather than an error if it does not fit."""
+    return f"try_cast({nearest_whole(level)} AS bigint)"
+
+
 def to_counts(levels: Sql) -> Sql:
-    """Each level's ``nearest_whole`` as a bigint; null rather than an error if it does not fit."""
-    return f"transform({levels}, value -> try_cast({nearest_whole('value')} AS bigint))"
+    return f"transform({levels}, value -> {to_count('value')})"

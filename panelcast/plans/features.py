@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.defaults import LAGS
 from panelcast.functions import arrays
-from panelcast.operators.columns import derive, unnest
+from panelcast.operators.columns import derive
 from panelcast.operators.examples import change_examples, expanding_folds, lag_examples, positions
-from panelcast.operators.partitioning import salted_join
+from panelcast.operators.scenarios import scenario_levels
 from panelcast.operators.series import last_week, length, week_at
 from panelcast.plans.inputs import case_and_death_series, case_series, differenced_cases
 from panelcast.sources.tables import read_table
@@ -58,17 +58,6 @@ def undifference_paths(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A path ends before its first missing or non-finite change.
     """
-    recent = arrays.tail("y", "least(array_size(y), 2)")
-    anchors = derive(case_series(spark, input_dir), last_week=last_week(), y=recent)
-    scenarios = read_table(spark, input_dir, "change_scenarios").where("diff_order IN (1, 2)")
-    anchored = salted_join(scenarios, anchors, "county_id", "scenario_id")
-
-    # A null change makes every later level null too, so compacting cuts the path there.
-    changes = "transform(changes, value -> if(abs(value) < double('inf'), value, NULL))"
-    levels = f"array_compact({arrays.undifference(changes, 'y', 'diff_order')})"
-    paths = derive(anchored.where("array_size(y) >= diff_order"), level=levels)
-    steps = unnest(
-        derive(paths, forecast=arrays.to_counts("level")), "step", 1, "level", "forecast"
-    )
-    week = "date_add(last_week, 7 * step) AS week_start"
-    return steps.selectExpr("scenario_id", "step", "county_id", week, "level", "forecast")
+    scenarios = read_table(spark, input_dir, "change_scenarios")
+    steps = scenario_levels(scenarios, case_series(spark, input_dir))
+    return steps.select("scenario_id", "step", "county_id", "week_start", "level", "forecast")
