@@ -34,6 +34,7 @@ def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndar
 
     inverse = np.linalg.inv(gram + RIDGE * np.eye(k))
     slopes = inverse @ target
+    # One step of refinement takes the ridge's bias out again.
     slopes += inverse @ (target - gram @ slopes)
     if alpha.any():
         penalty = np.repeat(alpha, n_sizes)[:, None, None] / spread
@@ -51,9 +52,8 @@ def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndar
 
 def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.ndarray:
     """Predict the label of each of the last examples from a fit on all examples before it."""
-    n_series = len(examples)
-    n = examples.shape[1]
-    k = examples.shape[2] - 1
+    n_series, n, width = examples.shape
+    k = width - 1
     if alpha.any():
         predicted = np.empty((n_series, n_tests))
         refit = np.ones(n_series, bool)
@@ -61,9 +61,8 @@ def walk_forward(examples: np.ndarray, n_tests: int, alpha: np.ndarray) -> np.nd
         predicted, refit = _recursive_least_squares(examples, n - n_tests)
     if refit.any():
         weights = fit(examples[refit], k, np.arange(n - n_tests, n), alpha[refit])[:, :, 0]
-        predicted[refit] = weights[..., 0] + np.vecdot(
-            weights[..., 1:], examples[refit, -n_tests:, :k]
-        )
+        features = examples[refit, -n_tests:, :k]
+        predicted[refit] = weights[..., 0] + np.vecdot(weights[..., 1:], features)
     return predicted
 
 
@@ -76,13 +75,13 @@ def _recursive_least_squares(examples: np.ndarray, n_train: int) -> tuple[np.nda
     products = rows[:, :n_train].mT @ rows[:, :n_train]
     squares = np.einsum("bii->bi", products)[:, :-1, None]
     norms = np.sqrt(np.where(squares > 0, squares, 1.0))
-    inverse = np.linalg.inv(
-        products[:, :-1, :-1] / (norms * norms.mT) + RIDGE * np.eye(norms.shape[1])
-    )
+    gram = products[:, :-1, :-1] / (norms * norms.mT)
+    inverse = np.linalg.inv(gram + RIDGE * np.eye(gram.shape[1]))
     weights = (inverse @ (products[:, :-1, -1:] / norms))[..., 0]
     features = rows[:, n_train:, :-1] / norms.mT
     labels = rows[:, n_train:, -1]
 
+    # The inverse's trace estimates the condition number, which large new examples can raise.
     growth = 1 + np.einsum("bti,bti->b", features, features)
     inexact = np.abs(np.einsum("bii->b", inverse)) * growth > UPDATE_CONDITION_LIMIT
     inverse[inexact] = 0.0
