@@ -20,6 +20,13 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def create(spark: SparkSession, path: str) -> str:
+    """Make a folder and return its full URI, which means the same to readers other than Spark."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
