@@ -1,20 +1,34 @@
 """Each corpus operator applied to the tables in a folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.exact_dedup import exact_duplicates
+from panelcast.llm.language import identify_languages, learn_language_filters
 from panelcast.llm.mixing import mix_sources, tokens_taken
 from panelcast.llm.near_dedup import near_duplicates
 from panelcast.llm.packing import pack_sequences
 from panelcast.llm.quality import judge_quality, learn_quality_rules
+from panelcast.llm.secret_scan import KNOWN_SECRETS, scan_secrets, train_secret_model
 from panelcast.llm.similarity import Similarity
 from panelcast.llm.tables import read_corpus_table
+from panelcast.llm.token_counts import count_tokens, prose_sections
+from panelcast.llm.tokenizer_files import TokenizerFile
+from panelcast.llm.toxicity import score_toxicity, train_chain
+from panelcast.llm.warc import read_records, write_archives
 from panelcast.llm.words import word_count
+from panelcast.session import scratch_folder
 from panelcast.sources.outputs import materialise
 
 # The weights that sources get in turn, in order of their names.
 WEIGHT_CYCLE = (3, 1, 2)
+# The fifth of all documents that language identification does not learn from.
+HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
+# Looked up in the folder that TOKENIZER_DIR names.
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def word_sizes(documents: DataFrame) -> DataFrame:
@@ -29,6 +43,28 @@ def cycled_weights(documents: DataFrame) -> DataFrame:
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, repeated payloads as revisits, and describe each record as read back."""
+    pages = read_corpus_table(spark, input_dir, "pages").withColumnRenamed("html", "payload")
+    index = write_archives(pages, output_dir or scratch_folder(spark, "warc"))
+    return read_records(index).drop("url", "payload")
+
+
+def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn the languages of four fifths of the documents, and identify those of all."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    filters = learn_language_filters(documents.where(f"NOT ({HELD_OUT})"))
+    identified = identify_languages(documents, filters)
+    return identified.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
+
+
+def toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document as spam, which the labels call low quality, and then as toxic."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    labels = read_corpus_table(spark, input_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    return score_toxicity(documents, train_chain(documents, labels, ["spam", "toxic"]))
+
+
 def sequence_packing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pack all documents, measured in words, into sequences of 512 to 8,192."""
     return pack_sequences(word_sizes(read_corpus_table(spark, input_dir, "documents")))
@@ -41,6 +77,27 @@ def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Learn from reviewed findings, and list the positions of every document's secrets.
+
+    The counts and ``base_sha256`` cover the fixed patterns, so they do not change with the model.
+    """
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(texts, ",")
+
+    return scan_secrets(documents, train_secret_model(findings)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_SECRETS),
+        F.sha2(listed(of_kind(*KNOWN_SECRETS)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn rejection rules from the quality labels and judge every document."""
     documents = read_corpus_table(spark, input_dir, "documents")
@@ -54,6 +111,15 @@ def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return near_duplicates(documents, Similarity(shingle_words=3, percent=85))
 
 
+def token_counts(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Count every document's tokens, and those of its first sentence, its body and its last line."""
+    file = TokenizerFile.read(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    documents = read_corpus_table(spark, input_dir, "documents")
+    parts = (f"bigint(section_tokens.{name}) AS {name}_tokens" for name in ("lead", "body", "closing"))
+    counted = count_tokens(documents, prose_sections("text"), file)
+    return counted.selectExpr("doc_id", "n_tokens", *parts, "n_crossing")
+
+
 def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that are identical but for the case of A to Z."""
     documents = read_corpus_table(spark, input_dir, "documents")
