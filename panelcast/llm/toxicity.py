@@ -27,7 +27,8 @@ STEM_LETTERS = 5
 
 # A term must be this many standard errors more frequent in a category than outside it.
 MIN_ASSOCIATION = 3.0
-L1_PENALTY, L2_PENALTY = 0.1, 0.01
+# Ridge penalties. A term's is divided by its squared association, so chance terms stay small.
+TERM_PENALTY, DENSE_PENALTY = 10.0, 0.01
 FIT_STEPS, FIRST_RATE = 200, 0.3
 
 
@@ -109,9 +110,9 @@ def train_chain(
     fold_of, dense = table["fold"].to_numpy(), _first_inputs(table["size"].to_numpy())
 
     def fit(category: int, left_out: int) -> LinearModel:
-        usable = np.array([term in chosen[category, left_out] for term in vocabulary], bool)
+        associations = np.array([chosen[category, left_out].get(term, 0.0) for term in vocabulary])
         truth = np.where(fold_of == left_out, -1, truths[:, category])
-        return fit_logistic(presence, dense, truth, usable)
+        return fit_logistic(presence, dense, truth, associations)
 
     models = []
     for category in range(len(categories)):
@@ -142,19 +143,25 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain, cutoff: float =
 
 
 def fit_logistic(
-    presence: Presence, dense: np.ndarray, truth: np.ndarray, usable: np.ndarray
+    presence: Presence, dense: np.ndarray, truth: np.ndarray, associations: np.ndarray
 ) -> LinearModel:
-    """Elastic-net logistic regression on the ``usable`` terms; rows with ``truth`` -1 are unseen."""
-    seen = truth >= 0
-    entries = usable[presence.terms] & seen[presence.rows]
+    """Logistic regression on the terms with an association; rows with ``truth`` -1 are unseen.
+
+    A rare category's examples weigh more, by the root of the odds against it. That meets balanced
+    classes half way, and trades a few false alarms for fewer misses.
+    """
+    odds_against = max((truth == 0).sum() / max((truth == 1).sum(), 1), 1)
+    importance = np.select([truth == 0, truth == 1], [1, np.sqrt(odds_against)])
+    entries = (associations > 0)[presence.terms] & (truth >= 0)[presence.rows]
     presence = Presence(presence.rows[entries], presence.terms[entries])
-    model = LinearModel(np.zeros(len(usable)), np.zeros(dense.shape[1]))
+    penalties = TERM_PENALTY / np.maximum(associations, MIN_ASSOCIATION) ** 2, DENSE_PENALTY
+    model = LinearModel(np.zeros(len(associations)), np.zeros(dense.shape[1]))
     optimiser = Adam(model)
     for rate in np.linspace(FIRST_RATE, 0, FIT_STEPS, endpoint=False):
-        errors = seen * (model.probabilities(presence, dense) - truth)
-        by_term = np.bincount(presence.terms, errors[presence.rows], len(usable)) + L1_PENALTY
-        slopes = zip((by_term, errors @ dense), model)
-        optimiser.step([slope + L2_PENALTY * weights for slope, weights in slopes], rate)
+        errors = importance * (model.probabilities(presence, dense) - truth)
+        by_term = np.bincount(presence.terms, errors[presence.rows], len(associations))
+        parts = zip((by_term, errors @ dense), penalties, model)
+        optimiser.step([slope + penalty * weights for slope, penalty, weights in parts], rate)
         np.maximum(model.term_weights, 0, out=model.term_weights)
     return model
 
@@ -172,8 +179,8 @@ def _first_inputs(sizes: np.ndarray) -> np.ndarray:
 
 def _telling_terms(
     sample: DataFrame, categories: int, folds: int, max_terms: int
-) -> dict[tuple[int, int], set[str]]:
-    """The terms for each category and fold left out; the fold numbered ``folds`` leaves none out."""
+) -> dict[tuple[int, int], dict[str, float]]:
+    """Terms and their associations per category and fold left out; fold ``folds`` stands for none."""
     cells = list(product(range(categories), range(folds), (0, 1)))
     tallies = ", ".join(f"count_if(fold = {k} AND labels[{c}] = {label})" for c, k, label in cells)
     counts = F.expr(f"array({tallies})").alias("counts")
@@ -196,7 +203,7 @@ def _telling_terms(
     scored = per_term.agg(counts).selectExpr("term", f"posexplode(array({scores})) AS (model, z)")
     place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("z"), "term"))
     ranked = scored.where(F.col("z") >= MIN_ASSOCIATION).withColumn("place", place)
-    chosen = {model: set() for model in models}
+    chosen = {model: {} for model in models}
     for row in ranked.where(F.col("place") <= max_terms).collect():
-        chosen[models[row.model]].add(row.term)
+        chosen[models[row.model]][row.term] = row.z
     return chosen
