@@ -42,9 +42,13 @@ def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     packed = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     untouched = packed.join(id_list(changed), "doc_id", "left_anti")
     repeated = packed.join(id_list(changed.where("kept")), "doc_id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row").cast("string")))
-    once = repeated.withColumn("turn", turn).where("turn = 1")
-    return untouched.select("row.*").union(once.select("row.*"))
+    return untouched.union(once_per_id(repeated)).select("row.*")
+
+
+def once_per_id(packed: DataFrame) -> DataFrame:
+    """One of the structs ``row`` of each ``doc_id``, and the same one in every run."""
+    by_content = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
+    return packed.withColumn("turn", F.row_number().over(by_content)).where("turn = 1").drop("turn")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.frames import once_per_id
 from panelcast.operators.columns import derive
 from panelcast.sources.outputs import materialise
 
@@ -91,9 +92,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     passes = mix.pieces.groupBy("doc_id", "size", "epoch").agg(F.sum("tokens").alias("tokens"))
     copies = passes.where("2 * tokens >= size").groupBy("doc_id").agg(F.collect_set("epoch"))
     packed = documents.select("doc_id", F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row").cast("string")))
-    chosen = packed.join(copies.toDF("doc_id", "epochs"), "doc_id").withColumn("turn", turn)
-    return chosen.where("turn = 1").select("row", F.explode("epochs")).select("row.*")
+    chosen = once_per_id(packed).join(copies.toDF("doc_id", "epochs"), "doc_id")
+    return chosen.select("row", F.explode("epochs")).select("row.*")
 
 
 def sainte_lague(shares: DataFrame, sources: int, seats: int, per_shard: int) -> DataFrame:
