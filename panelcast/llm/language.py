@@ -13,7 +13,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.ngrams import word_ngrams
@@ -69,14 +69,17 @@ class LanguageFilters:
 
 
 def learn_language_filters(
-    documents: DataFrame, orders: Sequence[int] = (3, 4), min_share: float = 1e-5
+    documents: DataFrame,
+    orders: Sequence[int] = (3, 4),
+    min_share: float = 1e-5,
+    min_ratio: float = 0.2,
 ) -> LanguageFilters:
     """Build a filter for each ``lang`` from the n-grams of all its rows' ``text``.
 
-    A language has the n-grams that make up ``min_share`` of its total. That keeps stray foreign
-    lines out and bounds a filter at ``1 / min_share`` entries, whatever the size of the corpus: by
-    default, 1 MB holds eight languages. Rows without a language or a word teach nothing, and
-    repeated rows count each time.
+    A language has the n-grams that make up ``min_share`` of its total, which bounds its filter
+    whatever the size of the corpus: by default, 1 MB holds eight languages. That share must also be
+    ``min_ratio`` of the n-gram's highest in any language, which keeps quoted foreign passages out.
+    Rows without a language or a word teach nothing, and repeated rows count each time.
     """
     if min(orders) != 3 or not 0 < min_share <= 1:
         raise ValueError("The lowest order must be 3, and min_share between 0 and 1.")
@@ -85,13 +88,17 @@ def learn_language_filters(
     schema = "lang string, ngram bigint, count bigint"
     partial_counts = labelled.mapInArrow(partial(_count_ngrams, orders=orders), schema)
     counts = materialise(partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
-    totals = sorted(counts.groupBy("lang").agg(F.sum("count")).collect())
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).collect()
+    totals.sort(key=lambda row: (-row.total, row.lang))
     slices = np.zeros((ceil(len(totals) / 8), slots), np.uint8)
     if totals:
         languages, sizes = map(list, zip(*totals))
         number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-        frequent = counts.where(F.col("count") >= min_share * F.get(F.lit(sizes), number))
-        filled = _filled_slots(frequent.select(number.alias("number"), "ngram"), slots).toArrow()
+        share = F.col("count") / F.get(F.lit(sizes), number)
+        frequent = counts.where(share >= min_share).withColumn("number", number)
+        is_typical = share >= min_ratio * F.max(share).over(Window.partitionBy("ngram"))
+        typical = frequent.withColumn("is_typical", is_typical).where("is_typical")
+        filled = _filled_slots(typical, slots).toArrow()
         slices[filled["slice"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     return LanguageFilters(tuple(row.lang for row in totals), orders, slices)
 
@@ -100,7 +107,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     """Per row: ``doc_id``, the ``lang_pred`` that has most of its n-grams, and their ``score``.
 
     The score is the share of n-grams, from 0 to 1, after false positives. Texts of any length are
-    read whole, and a tie goes to the language that sorts first. A null text, one without a letter,
+    read whole, and a tie goes to the more common language. A null text, one without a letter,
     or filters without a language give ``und`` and 0. Each row is judged on its own, so null ids and
     repeated rows pass through, and no rows give no rows.
     """
