@@ -15,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from panelcast.kernels.batches import safe_units
+from panelcast.kernels.cycles import follows_unit_circle
 from panelcast.kernels.optimize import minimise
 
 # The likelihood is unbounded where innovations can shrink below this share of the variance.
@@ -22,10 +24,13 @@ COLLAPSED_VARIANCE = 1e-11
 # Convergence limits on the deviance. Mixed models have flat ridges and need the looser one.
 AR_TOLERANCE, ARMA_TOLERANCE = 1e-9, 1e-6
 MIRROR_PROBE = 1e-7
+# With no more values than this per coefficient an autoregression often has several local maxima,
+# and is also searched from random points.
+SCARCE_VALUES, RANDOM_STARTS = 3, 24
 
 
 class ArmaFits(NamedTuple):
-    """One line per fit, NaN throughout where the likelihood has no maximum."""
+    """One line per fit, NaN throughout where there is no maximum or the search reached none."""
 
     expected: np.ndarray
     mu: np.ndarray
@@ -42,8 +47,10 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
     """
     with np.errstate(all="ignore"):
         inside = np.arange(n.max())[:, None] < n
-        centre = x[:, 0] * has_mean
-        x = np.ascontiguousarray(x[:, : n.max()].T - centre) * inside
+        x = np.where(inside.T, x[:, : n.max()], 0.0)
+        unit = safe_units(x)[:, 0]
+        centre = x[:, 0] / unit * has_mean
+        x = np.ascontiguousarray(x.T / unit - centre) * inside
         offset = x.sum(axis=0) / n * has_mean
         x -= offset * inside
         scale = np.sqrt(np.einsum("tb,tb->b", x, x) / n)
@@ -51,7 +58,9 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         x /= np.where(exact, 1.0, scale)
 
         free = np.hstack([np.arange(p.max()) < p[:, None], np.arange(q.max()) < q[:, None]])
-        free &= (~exact & (p < n))[:, None]
+        bounded = ~exact & np.isfinite(scale)
+        bounded &= ~follows_unit_circle(x.T, n, p * bounded, has_mean)
+        free &= bounded[:, None]
         start = np.hstack([np.arctanh(_burg(x, inside, p.max())).T, np.zeros((len(n), q.max()))])
         if q.any():
             likelihood = _MixedModel(x, n, p.max(), q.max(), has_mean)
@@ -59,15 +68,20 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         else:
             likelihood = _Autoregression(x, n, p.max(), has_mean)
             tolerance = AR_TOLERANCE
-        best = minimise(likelihood.deviance, start * free, free, tolerance, likelihood.canonical)
+            scarce = np.flatnonzero(bounded & (p > 2) & (n <= SCARCE_VALUES * p))
+            if len(scarce):
+                start[scarce] = likelihood.best_of_many(start[scarce], free[scarce], scarce)
+        best, converged = minimise(
+            likelihood.deviance, start * free, free, tolerance, likelihood.canonical
+        )
 
         deviance, variance, mean, expected, ar, ma = likelihood.estimates(best)
-        found = np.where(exact | (np.isfinite(deviance) & (p < n)), 0.0, np.nan)
-        log_likelihood = -(deviance + n * (np.log(2 * np.pi * scale**2) + 1)) / 2
+        found = np.where(exact | (np.isfinite(deviance) & bounded & converged), 0.0, np.nan)
+        log_likelihood = -(deviance + n * (np.log(2 * np.pi) + 1)) / 2 - n * np.log(scale * unit)
         return ArmaFits(
-            expected=found + centre + offset + scale * expected,
-            mu=found + centre + offset + scale * mean * has_mean,
-            sigma2=found + scale**2 * variance,
+            expected=found + (centre + offset + scale * expected) * unit,
+            mu=found + (centre + offset + scale * mean * has_mean) * unit,
+            sigma2=found + (scale * unit) ** 2 * variance,
             log_likelihood=np.where(exact, np.nan, found + log_likelihood),
             ar=(found - ar[1:]).T,
             ma=(found + ma[1:]).T,
@@ -110,6 +124,20 @@ class _Autoregression:
     def canonical(self, points: np.ndarray) -> np.ndarray:
         return points
 
+    def best_of_many(self, start: np.ndarray, free: np.ndarray, fits: np.ndarray) -> np.ndarray:
+        """For each of ``fits``, the best point reached from ``start`` or from a random one."""
+        draws = np.random.default_rng(0).normal(0, 1.5, (start.shape[1], RANDOM_STARTS, 1))
+        starts = np.concatenate([start[None], np.moveaxis(draws, 0, -1) * free]) * free
+        owners, movable = np.tile(fits, len(starts)), np.tile(free, (len(starts), 1))
+
+        def deviance(points: np.ndarray, problems: np.ndarray):
+            return self.deviance(points, owners[problems])
+
+        ends, _ = minimise(deviance, np.vstack(starts), movable, AR_TOLERANCE, self.canonical)
+        values = self.deviance(ends, owners)[0].reshape(len(starts), -1)
+        best = np.where(np.isfinite(values), values, np.inf).argmin(axis=0)
+        return ends.reshape(starts.shape)[best, np.arange(len(fits))]
+
     def _evaluate(self, points: np.ndarray, fits: np.ndarray):
         stages = _levinson(np.tanh(points.T))
         halves = np.einsum("cdijb,jb->cdib", self.products.take(fits, axis=-1), stages[-1])

@@ -5,8 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Larger values overflow when they are squared and summed, so their series get null results.
-LARGEST_VALUE = 1e100
+# Values up to 2 to this power can be squared and summed without overflow.
+SAFE_EXPONENT = 480
 
 # Series values per block: enough to amortise numpy's call overhead, few enough to stay in cache.
 BLOCK_VALUES = 1 << 15
@@ -20,7 +20,7 @@ class SeriesBatch:
         self.values = column.values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
         self.starts = offsets[:-1]
         self.lengths = np.diff(offsets)
-        faults = np.flatnonzero(~(np.abs(self.values) <= LARGEST_VALUE))
+        faults = np.flatnonzero(~np.isfinite(self.values))
         sound = np.diff(np.searchsorted(faults, offsets)) == 0
         present = column.is_valid().to_numpy(zero_copy_only=False)
         self.usable = np.flatnonzero(present & sound & (self.lengths > 0))
@@ -50,6 +50,12 @@ class SeriesBatch:
             yield from np.split(group, range(size, len(group), size))
 
 
+def safe_units(values: np.ndarray) -> np.ndarray:
+    """Per line, the power of two to divide by before squaring: exact, and 1 for ordinary values."""
+    largest = np.abs(values).max(axis=tuple(range(1, values.ndim)), keepdims=True, initial=0.0)
+    return np.ldexp(1.0, np.maximum(np.frexp(largest)[1] - SAFE_EXPONENT, 0))
+
+
 def settings(column: pa.Array) -> np.ndarray:
     """A numeric per-series setting, with nulls as 0."""
     return column.fill_null(0).to_numpy()

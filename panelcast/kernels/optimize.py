@@ -7,7 +7,7 @@ import numpy as np
 # Maps points (one per line) and their problem numbers to values and gradients.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-MAX_RESTARTS = 40
+MAX_RESTARTS = 400
 STEPS_PER_RESTART = 40
 LONGEST_STEP = 1.0
 # The distance over which curvature is measured, and the flattest curvature that a step trusts.
@@ -28,12 +28,12 @@ def minimise(
     free: np.ndarray,
     tolerance: float,
     canonical: Callable[[np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """Local minimisers by BFGS, one per line of ``start``; only ``free`` coordinates move.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Local minimisers by BFGS, one per line of ``start``, and whether each search converged.
 
-    Each restart measures the true curvature, so neither a saddle point nor a stale estimate
-    passes for a minimum. A value of minus infinity marks a problem as unbounded and ends it.
-    ``canonical`` picks the preferred one among points that are equivalent by symmetry.
+    Only ``free`` coordinates move. Each restart measures the true curvature, so neither a saddle
+    point nor a stale estimate passes for a minimum. A value of minus infinity marks a problem as
+    unbounded and ends it. ``canonical`` picks the preferred one among equivalent points.
     """
 
     def restricted(points: np.ndarray, problems: np.ndarray):
@@ -69,7 +69,7 @@ def minimise(
         x[unsettled] = canonical(x[unsettled])
         gain = before - value[unsettled]
         unsettled = unsettled[(gain > SETTLED) & np.isfinite(gain)]
-    return x
+    return x, ~np.isin(np.arange(len(x)), unsettled)
 
 
 def _inverse_curvature(objective: Objective, x, slope, free, problems):

@@ -10,6 +10,7 @@ CONDITION_LIMIT = 1e5
 UPDATE_CONDITION_LIMIT = 1e4
 # Singular values below this share of the largest are rounding noise.
 RANK_CUTOFF = 1e-13
+LASSO_STEPS_PER_FEATURE = 100
 
 
 def fit(examples: np.ndarray, n_features: int, sizes: np.ndarray, alpha: np.ndarray) -> np.ndarray:
@@ -121,6 +122,7 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.
 
     Coordinate descent crawls when the penalty is tiny next to the variance of the counts, whereas
     this reaches the exact minimiser in a few linear solves. Vectors have shape (problem, k, 1).
+    A problem that runs out of steps gets NaN rather than its unfinished point.
     """
     k = gram.shape[1]
     slopes = start.copy()
@@ -128,7 +130,7 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.
     noise = RIDGE * np.abs(target).max(axis=1, keepdims=True)
     term = np.arange(k)[:, None]
     todo = np.arange(len(gram))
-    for _ in range(100 * k):
+    for _ in range(LASSO_STEPS_PER_FEATURE * k):
         g, b, s = gram[todo], slopes[todo], signs[todo]
         active = s != 0
         system = g * (active & active.mT) + np.eye(k) * np.where(active, RIDGE, 1.0)
@@ -150,4 +152,5 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray, start: np.
         todo = todo[(leaves | enters).any(axis=(1, 2))]
         if not len(todo):
             break
+    slopes[todo] = np.nan
     return slopes

@@ -223,6 +223,64 @@ def best_nearby_likelihood(x, mu, ar, ma):
     return best
 
 
+@cache
+def autoregression_by_evolution(x, p, has_mean):
+    """The next expected value at the highest likelihood that differential evolution finds.
+
+    The likelihood is the product of one-step predictions by the Durbin-Levinson recursion, over the
+    partial autocorrelations. None if it is higher at the edge of stationarity than inside.
+    """
+    columns, n, edge = np.array([x, np.full(len(x), has_mean)], float), len(x), 14
+
+    def evaluate(points):
+        ar = np.zeros((len(points), 0))
+        errors, log_variances = [], []
+        for t in range(n):
+            errors.append(columns[:, t] - ar @ columns[:, t - ar.shape[1] : t][:, ::-1].T)
+            log_variances.append(2 * np.log(np.cosh(points[:, t:])).sum(axis=1))
+            if t < p:
+                partial = np.tanh(points[:, [t]])
+                ar = np.hstack([ar - partial * ar[:, ::-1], partial])
+        data, ones = np.transpose(errors) * np.exp(-np.transpose(log_variances) / 2)
+        mu = np.vecdot(data, ones) / np.vecdot(ones, ones) if has_mean else np.zeros(len(points))
+        squares = ((data - mu[:, None] * ones) ** 2).sum(axis=1)
+        expected = mu + np.vecdot(ar, columns[0, ::-1][:p] - mu[:, None])
+        return n * np.log(squares) + sum(log_variances), expected
+
+    def evolve(pinned=()):
+        rng, size = np.random.default_rng(0), 20 * p + 1
+        points = np.hstack(
+            [rng.normal(0, 1.5, (size, p - len(pinned))), np.tile(pinned, (size, 1))]
+        )
+        values = evaluate(points)[0]
+        for _ in range(1500):
+            a, b, c = points[rng.integers(size, size=(3, size))]
+            mutants = np.clip(a + rng.uniform(0.3, 0.8) * (b - c), -edge, edge)
+            trials = np.where(rng.random(points.shape) < 0.95, mutants, points)
+            trial_values = evaluate(trials)[0]
+            better = trial_values < values
+            points[better], values[better] = trials[better], trial_values[better]
+            if np.ptp(values) < 1e-7:
+                break
+        best = points[[values.argmin()]]
+        return values.min(), evaluate(best)[1][0] if (np.abs(best) < edge - 2).all() else None
+
+    if p >= n or (p and autoregression_by_evolution(x, p - 1, has_mean) is None):
+        return None
+    edges = [[-edge], [edge]] if n < 3 * p else []
+    return min(map(evolve, [(), *edges]), key=lambda found: found[0])[1]
+
+
+def autoregression_rmse(y, p, d):
+    errors = []
+    for t in range(math.floor(0.66 * len(y)), len(y)):
+        *x, actual = differenced(y[: t + 1], d)
+        if (expected := autoregression_by_evolution(tuple(x), p, d == 0)) is None:
+            return None
+        errors.append(expected - actual)
+    return scores(errors)[2]
+
+
 def grow_tree(x, y, rng):
     """A fully grown regression tree, as a function of one row of features."""
     splits = [
@@ -239,8 +297,8 @@ def grow_tree(x, y, rng):
     best = [split for split in splits if split[0] <= min(splits)[0] + 1e-9]
     _, feature, cut = best[rng.integers(len(best))]
     goes_left = x[:, feature] <= cut
-    left, right = (grow_tree(x[side], y[side], rng) for side in (goes_left, ~goes_left))
-    return lambda row: (left if row[feature] <= cut else right)(row)
+    child = cache(lambda left: grow_tree(x[goes_left == left], y[goes_left == left], rng))
+    return lambda row: child(row[feature] <= cut)(row)
 
 
 def tree_predictions(z, lags, windows, trees, rng):

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.lib.stride_tricks import sliding_window_view
 
-from panelcast.kernels import arma, regression, unit_root
+from panelcast.kernels import arma, optimize, regression, unit_root
 from panelcast.kernels.batches import SeriesBatch, to_lists
 from panelcast.kernels.forest import LagForest
 from tests.plain import models
@@ -121,6 +121,45 @@ def test_arma_fit_is_a_maximum_of_the_exact_likelihood(p, q, has_mean):
         assert models.arma_likelihood(x, fit.mu + shift, fit.ar, fit.ma)[0] < likelihood
 
 
+@pytest.mark.parametrize("d", range(3))
+@pytest.mark.parametrize(
+    "y", [
+        (26, 47, 13, 30, 58, 13, 41, 5, 59, 54, 33, 45), (
+            3, 0, 8, 21, 17, 40, 38, 52, 71, 66, 90, 84
+        )
+    ]
+)
+def test_every_autoregression_on_twelve_weeks_matches_a_global_search(y, d):
+    for p in range(10):
+        folds = [models.differenced(y[:end], d) for end in range(8, 13)]
+        errors = [fit_arma(x[:-1], p, 0, d == 0).expected - x[-1] for x in folds]
+        wanted = models.autoregression_rmse(y, p, d) or np.nan
+        assert models.scores(errors)[2] == pytest.approx(wanted, rel=0.01, nan_ok=True), p
+
+
+@pytest.mark.parametrize("d", range(3))
+def test_every_autoregression_on_a_long_series_matches_a_global_search(d):
+    x = models.differenced(np.rint(40 * simulate([1.2, -0.3], [0.4], 70, seed=3)), d)
+    for p in range(10):
+        wanted = models.autoregression_by_evolution(x, p, d == 0)
+        assert fit_arma(x, p, 0, d == 0).expected == pytest.approx(wanted, abs=0.05)
+
+
+def test_solvers_tell_when_they_run_out_of_steps():
+    def bowl_and_slope(points, problems):
+        values = np.where(problems == 0, points[:, 0] ** 2, points[:, 0])
+        return values, np.where(problems[:, None] == 0, 2 * points, 1.0)
+
+    start = np.ones((2, 1))
+    with np.errstate(all="ignore"):
+        _, converged = optimize.minimise(bowl_and_slope, start, start > 0, 1e-9, lambda x: x)
+    assert converged.tolist() == [True, False]
+
+    # A negative curvature makes the one coefficient enter and leave for ever.
+    one = np.ones((1, 1, 1))
+    assert np.isnan(regression._lasso(-one, one, one / 2, one)).all()
+
+
 def test_arma_fit_recovers_known_coefficients():
     fit = fit_arma(simulate([0.7, -0.3], [0.5], 3000, seed=1) + 10, 2, 1, has_mean=True)
     assert [*fit.ar, *fit.ma, fit.mu, fit.sigma2] == pytest.approx(
@@ -162,7 +201,7 @@ def test_a_forest_handles_more_distinct_values_than_a_byte_holds():
 
 
 def test_batches_skip_unusable_series_and_keep_row_order():
-    lists = [[9.0], [1.0, 2.0], None, [], [np.nan], [3.0], [None], [1e200], [4.0, 5.0]]
+    lists = [[9.0], [1.0, 2.0], None, [], [np.nan], [3.0], [None], [1e200], [-np.inf], [4.0, 5.0]]
     batch = SeriesBatch(pa.array(lists)[1:])
     doubled = to_lists(len(batch), [(rows, 2 * batch.matrix(rows)) for rows in batch.blocks()])
-    assert doubled.to_pylist() == [[2, 4], None, None, None, [6], None, None, [8, 10]]
+    assert doubled.to_pylist() == [[2, 4], None, None, None, [6], None, [2e200], None, [8, 10]]
