@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The deliveries into which a table's history is split when it is replayed.
+BATCHES = 3
+
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Per key, the row with the highest ``version``; rows of equal version must be copies.
@@ -47,13 +50,17 @@ def arrived_before(day: date) -> Column:
     return F.col("received_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def by_arrival(rows: DataFrame, batches: int = 3) -> list[DataFrame]:
-    """Split rows into batches that cover equal spans of ``received_at``, oldest first."""
+def arrival_batch(rows: DataFrame, batches: int = BATCHES) -> Column:
+    """The number, from 0, of the span that a row arrived in, of equal spans of ``received_at``."""
     arrival = F.col("received_at")
     first, final = F.min(arrival), F.max(arrival)
     # As text, the bounds make their way through Python without meeting a time zone.
     ends = [(first + (final - first) * (i / batches)).cast("string") for i in range(1, batches)]
-    bounds = rows.select(ends).first() or ()
-    later = [arrival > F.lit(bound).cast("timestamp_ntz") for bound in bounds]
-    spans = zip([F.lit(True), *later], [*later, F.lit(False)])
-    return [rows.where(after_start & ~after_end) for after_start, after_end in spans]
+    later = [arrival > F.lit(end).cast("timestamp_ntz") for end in rows.select(ends).first() or ()]
+    return sum((is_later.cast("int") for is_later in later), F.lit(0))
+
+
+def by_arrival(rows: DataFrame, batches: int = BATCHES) -> list[DataFrame]:
+    """Split rows by their ``arrival_batch``, oldest first."""
+    batch = arrival_batch(rows, batches)
+    return [rows.where(batch == number) for number in range(batches)]

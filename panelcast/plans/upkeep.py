@@ -6,6 +6,8 @@ regular operation, call the store with each new delivery instead.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ from panelcast.stores.models import ModelStore
 # The day on which ``incremental_refit`` makes its first run unless it is given another.
 FIRST_RUN_DAY = date(2022, 3, 7)
 
+# How forecasts are published. CSV keeps names exactly as they are spelled.
+VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+FORMATS = {"parquet": {}, "csv": {"header": True, **VERBATIM}}
+
 
 def publish_forecasts(
     spark: SparkSession,
@@ -38,7 +44,7 @@ def publish_forecasts(
     """Store linear models' forecasts and scores, with the readable lines that reports print.
 
     Writes ``parquet`` and ``csv``, each with one folder per model. Only the folders of ``models``
-    are replaced, and only once their new rows are complete.
+    are replaced, also by no rows at all, and only once every model has been fitted.
     """
     unknown = set(models) - set(LINEAR_MODELS)
     if unknown or not models:
@@ -55,17 +61,13 @@ def publish_forecasts(
         results.select("county_id", "model", *by_step(), "mae", "rmse", summary, title)
     )
 
-    def by_model():
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        return writer.partitionBy("model")
-
     outputs = Outputs(spark, output_dir)
-    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writes = [
-        lambda: by_model().parquet(outputs.path("parquet")),
-        lambda: by_model().csv(outputs.path("csv"), header=True, **verbatim),
-    ]
-    concurrently(spark, writes)
+
+    def publish(kind: str, chosen: str) -> None:
+        writer = rows.where(F.col("model") == chosen).drop("model").write
+        writer.save(outputs.path(f"{kind}/model={chosen}"), kind, "overwrite", **FORMATS[kind])
+
+    concurrently(spark, [partial(publish, *pair) for pair in product(FORMATS, set(models))])
     published = spark.read.schema(rows.schema).parquet(outputs.path("parquet"))
     return published.select("county_id", "model", "summary", "rmse", "title")
 

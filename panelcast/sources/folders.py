@@ -8,6 +8,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same place, however they are spelled."""
+    located = (_locate(spark, one) for one in (path, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in located)
+    return first.equals(second)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in alphabetical order."""
     file_system, location = _locate(spark, pattern)
@@ -27,6 +34,13 @@ def create(spark: SparkSession, path: str) -> str:
     return file_system.resolvePath(location).toUri().toASCIIString()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished folder the name under which readers look for it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,14 +4,15 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.operators.partitioning import task_count
 from panelcast.sources import folders
 
-# Marker files that commit a version as changed keys only, or as the whole table.
-CHANGES, SNAPSHOT = "_CHANGES", "_SNAPSHOT"
+# Marker files that commit a version as changed keys, as whole buckets, or as the whole table.
+CHANGES, BUCKETS, SNAPSHOT = "_CHANGES", "_BUCKETS", "_SNAPSHOT"
 
 
 @dataclass(frozen=True)
@@ -19,9 +20,11 @@ class KeyedTable:
     """A table whose every version replaces all rows of the keys that it holds.
 
     An upsert writes only the changed keys, to a new ``version=N`` folder, and commits them with a
-    marker file. Readers ignore unmarked folders, so a writer that stops leaves the table as it
-    was. After ``compact_every`` versions the table is rewritten as one, which bounds the work of a
-    read. Older folders are then no longer used.
+    marker file. Readers ignore unmarked folders, so a writer that stops leaves the table as it was.
+
+    Versions are partitioned by a hash ``bucket`` of the first key, so that a merge reads only the
+    buckets of its batch. A bucket with more than ``compact_every`` versions is rewritten as one.
+    The first write fixes the number of ``buckets``, by default from its own size.
 
     Keys must not be null, and there must be one writer at a time.
     """
@@ -31,22 +34,28 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_every: int = 16
+    buckets: int | None = None
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``only`` in all its columns.
-
-        While ``only`` is small enough to be broadcast, the table is scanned but not shuffled.
-        """
-        versions = self._live_versions()
-        if not versions:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
-        rows = self._scan(versions)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        if len(versions) > 1:
-            rewritten = self._scan(versions[1:]).groupBy(*self.keys)
-            rewritten = rewritten.agg(F.max("version").alias("newest"))
-            rows = rows.join(rewritten, list(self.keys), "left")
+        """The current rows, or those whose first key occurs in ``only``."""
+        buckets = None if only is None else self.buckets_of(only)
+        return self.read_buckets(buckets, only).drop("bucket")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that may hold the first keys of ``rows``."""
+        if (count := self._bucket_count()) is None:
+            return set()
+        return {row.bucket for row in rows.select(self._bucket(count)).distinct().collect()}
+
+    def read_buckets(self, buckets: set[int] | None, only: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, from the given buckets or all, and with the column ``bucket``."""
+        stored = self._live()
+        live = [stored[bucket] for bucket in stored if buckets is None or bucket in buckets]
+        rows = self._scan([path for paths in live for path in paths], only)
+        if later := [path for paths in live for path in paths[1:]]:
+            rewritten = self._scan(later, only).groupBy(*self.keys)
+            newest = rewritten.agg(F.max("version").alias("newest"))
+            rows = rows.join(newest, list(self.keys), "left")
             rows = rows.where(F.col("version") == F.coalesce("newest", "version")).drop("newest")
         return rows.drop("version")
 
@@ -57,41 +66,58 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = self._write_next(rows)
-        folders.mark(self.spark, f"{self._folder(version)}/{SNAPSHOT}")
+        self.stage(rows)
+        folders.mark(self.spark, f"{self._next_folder()}/{SNAPSHOT}")
 
     def stage(self, rows: DataFrame) -> DataFrame | None:
         """Write the next version out of readers' sight; return it as stored, or None if empty."""
-        staged = self._scan([self._write_next(rows)])
-        return staged.drop("version") if staged.select("version").take(1) else None
+        if (count := self._bucket_count()) is None:
+            count = self.buckets or task_count(rows)
+            folders.create(self.spark, f"{self.path}/_buckets-{count}")
+        folder = self._next_folder()
+        bucketed = rows.to(StructType.fromDDL(self.schema)).select("*", self._bucket(count))
+        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        written = folders.matching(self.spark, f"{folder}/bucket=*")
+        return self._scan([folder]).drop("version", "bucket") if written else None
 
     def commit(self) -> None:
         """Show the staged version to readers."""
-        folders.mark(self.spark, f"{self._folder(self._next_version())}/{CHANGES}")
-        if len(self._live_versions()) > self.compact_every:
-            self.replace(self.read())
-
-    def _write_next(self, rows: DataFrame) -> int:
-        """Write rows in the table's schema, over whatever an unfinished attempt left."""
-        version = self._next_version()
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        conformed.write.mode("overwrite").parquet(self._folder(version))
-        return version
-
-    def _live_versions(self) -> list[int]:
-        """The last snapshot and the committed versions after it."""
-        live = []
-        for marker in folders.matching(self.spark, f"{self.path}/*/{{{CHANGES},{SNAPSHOT}}}"):
-            version, kind = re.search(r"version=(\d+)/(\w+)$", marker).groups()
-            live = [int(version)] if kind == SNAPSHOT else [*live, int(version)]
+        folders.mark(self.spark, f"{self._next_folder()}/{CHANGES}")
+        live = self._live()
+        if due := {bucket for bucket in live if len(live[bucket]) > self.compact_every}:
+            self.stage(self.read_buckets(due))
+            folders.mark(self.spark, f"{self._next_folder()}/{BUCKETS}")
+
+    def _bucket(self, count: int) -> Column:
+        key = F.col(self.keys[0]).cast(StructType.fromDDL(self.schema)[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("bucket")
+
+    def _bucket_count(self) -> int | None:
+        records = folders.matching(self.spark, f"{self.path}/_buckets-*")
+        return int(records[0].rpartition("-")[2]) if records else None
+
+    def _markers(self) -> list[str]:
+        return folders.matching(self.spark, f"{self.path}/*/{{{CHANGES},{BUCKETS},{SNAPSHOT}}}")
+
+    def _next_folder(self) -> str:
+        numbers = [int(re.search(r"version=(\d+)/\w+$", marker)[1]) for marker in self._markers()]
+        return f"{self.path}/version={max(numbers, default=0) + 1:09d}"
+
+    def _live(self) -> dict[int, list[str]]:
+        """Per bucket, the folder in which it was last written whole, then its later changes."""
+        live = {}
+        for marker in self._markers():
+            folder, kind = marker.rsplit("/", 1)
+            live = {} if kind == SNAPSHOT else live
+            for path in folders.matching(self.spark, f"{folder}/bucket=*"):
+                bucket = int(path.rpartition("=")[2])
+                live[bucket] = [*live.get(bucket, ()), path] if kind == CHANGES else [path]
         return live
 
-    def _next_version(self) -> int:
-        return max(self._live_versions(), default=0) + 1
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:09d}"
-
-    def _scan(self, versions: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version int").option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+    def _scan(self, paths: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version int, bucket int")
+        if not paths:
+            return reader.parquet().limit(0)
+        rows, key = reader.option("basePath", self.path).parquet(*paths), self.keys[0]
+        return rows if only is None else rows.join(only.select(key).distinct(), key, "left_semi")

@@ -22,8 +22,9 @@ class CellStore:
 
     def merge(self, entries: DataFrame) -> None:
         latest = newest(dated_entries(entries), CELL_KEYS, "entry_id")
-        stored = self.cells.read(only=entries.select("county_id"))
+        stored = self.cells.read(only=entries)
         changed = newer_than(latest, stored, CELL_KEYS, "entry_id")
-        unseen = undated_entries(entries).join(self.quarantine.read(), "entry_id", "left_anti")
+        undated = undated_entries(entries)
+        unseen = undated.join(self.quarantine.read(only=undated), "entry_id", "left_anti")
         writes = [lambda: self.cells.upsert(changed), lambda: self.quarantine.upsert(unseen)]
         concurrently(entries.sparkSession, writes)

@@ -24,7 +24,7 @@ class ForecastStore:
 
     def merge(self, reports: DataFrame, counties: DataFrame, run_no: int) -> None:
         """Take in new, revised and late reports, and refit only the counties they change."""
-        stored = self.series.read(only=reports.select("county_id"))
+        stored = self.series.read(only=reports)
         histories = self.series.stage(merge_histories(stored, reports))
         if histories is None:
             return

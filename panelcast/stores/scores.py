@@ -1,13 +1,18 @@
 """Team errors that follow both the issued forecasts and the weekly feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.operators.issued import error_scores, forecast_error, standing_forecasts
+from panelcast.operators.issued import forecast_error, standing_forecasts
 from panelcast.operators.reports import HISTORY_SCHEMA, merge_histories
 from panelcast.sources.keyed_table import KeyedTable
 
 SCORE_KEYS = ("team", "origin_week", "step")
 SCORE_SCHEMA = "team string, origin_week date, step int, n_pairs bigint, mae double, rmse double"
+SUM_SCHEMA = (
+    "pair_bucket int, team string, origin_week date, step int,"
+    " n_pairs bigint, absolute double, square double"
+)
 PAIR_SCHEMA = (
     "county_id bigint, team string, origin_week date, step int, forecast_id bigint,"
     " predicted double, error double"
@@ -24,7 +29,8 @@ class ScoreStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.series = KeyedTable(spark, f"{folder}/series", HISTORY_SCHEMA, ["county_id"])
         self.pairs = KeyedTable(spark, f"{folder}/pairs", PAIR_SCHEMA, ["county_id"])
-        self.scores = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, SCORE_KEYS)
+        self.scores = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, SCORE_KEYS, buckets=1)
+        self.sums = KeyedTable(spark, f"{folder}/sums", SUM_SCHEMA, ["pair_bucket"], buckets=1)
 
     def merge(self, issued: DataFrame, reports: DataFrame) -> None:
         """Judge afresh the counties that either side mentions; either may be empty."""
@@ -36,6 +42,18 @@ class ScoreStore:
         paired = standing.join(self.series.read(only=mentioned), "county_id", "left")
         self.pairs.upsert(paired.select(*standing.columns, forecast_error().alias("error")))
 
-        # Totals are summed afresh, because adjusting them would let float error build up.
-        judged = self.pairs.read().where("error IS NOT NULL")
-        self.scores.replace(judged.groupBy(*SCORE_KEYS).agg(*error_scores()))
+        # Touched buckets are summed afresh, because adjusting sums would let float error build up.
+        touched = self.pairs.read_buckets(self.pairs.buckets_of(mentioned))
+        sums = touched.groupBy(F.col("bucket").alias("pair_bucket"), *SCORE_KEYS).agg(
+            F.expr("count(error) AS n_pairs"),
+            F.expr("sum(abs(error)) AS absolute"),
+            F.expr("sum(error * error) AS square"),
+        )
+        self.sums.upsert(sums)
+        judged = self.sums.read().where("n_pairs > 0")
+        scores = judged.groupBy(*SCORE_KEYS).agg(
+            F.expr("sum(n_pairs) AS n_pairs"),
+            F.expr("sum(absolute) / sum(n_pairs) AS mae"),
+            F.expr("sqrt(sum(square) / sum(n_pairs)) AS rmse"),
+        )
+        self.scores.replace(scores)

@@ -24,7 +24,7 @@ class SheetStore:
         self.table = KeyedTable(spark, f"{folder}/cells", CELL_SCHEMA, ["territory_id"])
 
     def merge(self, sheets: DataFrame) -> None:
-        in_force = self.table.read().where(F.col("t").isNull())
+        in_force = self.table.read(only=sheets).where(F.col("t").isNull())
         newer = newer_than(newest_sheets(sheets, "cases"), in_force, ["territory_id"], "sheet_id")
         cells = sheet_cells(open_sheets(newer)).select(*CELL_COLUMNS)
         editions = newer.select("territory_id", "sheet_id")

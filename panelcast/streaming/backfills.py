@@ -1,4 +1,4 @@
-"""Jobs that replay stored tables through the streams, unchanged and in order of arrival."""
+"""Jobs that replay stored tables through the streams, in order of arrival."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.partitioning import task_count
-from panelcast.operators.versions import by_arrival
 from panelcast.sources.outputs import Outputs, concurrently
 from panelcast.sources.tables import read_table
 from panelcast.streaming import streams
@@ -57,13 +56,19 @@ def _replay(
     follow: Callable[[Landing], streams.Running],
     *tables: str,
 ) -> DataFrame:
-    """Land the tables delivery by delivery, restarting the stream from its progress after each."""
+    """Land the tables delivery by delivery, restarting the stream from its progress after each.
+
+    Rows that an earlier run landed are skipped, and so are the reports' notes, which no stream
+    reads.
+    """
     outputs = Outputs(spark, output_dir)
-    histories = [read_table(spark, input_dir, table) for table in tables]
+    histories = [read_table(spark, input_dir, table).drop("note") for table in tables]
     partitions = max(map(task_count, histories))
     landing = Landing(spark, outputs.path("landing"), outputs.folder, partitions=partitions)
-    for delivery in zip(*map(by_arrival, histories)):
-        concurrently(spark, [partial(landing.deliver, *pair) for pair in zip(tables, delivery)])
+    staged = concurrently(spark, [partial(landing.stage, *pair) for pair in zip(tables, histories)])
+    for deliveries in zip(*staged):
+        for table, delivery in zip(tables, deliveries):
+            landing.release(table, delivery)
         running = follow(landing)
         running.wait()
     return running.result()

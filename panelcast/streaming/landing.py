@@ -1,5 +1,6 @@
 """Where a stream finds its input and keeps its progress and results."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.operators.versions import BATCHES, arrival_batch
+from panelcast.sources import folders
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import SCHEMAS
 
@@ -40,9 +43,31 @@ class Landing:
     def deliver(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.input_dir}/{table}")
 
+    def stage(self, table: str, history: DataFrame) -> list[str]:
+        """Write the rows that have not landed yet as deliveries for ``release``, oldest first.
+
+        A table's first column identifies its rows. The folders are written in one pass, out of the
+        streams' sight, and one that would have no rows does not exist.
+        """
+        landed = f"{self.input_dir}/{table}"
+        if folders.exists(self.spark, landed):
+            known = self.spark.read.schema(SCHEMAS[table]).parquet(landed, recursiveFileLookup=True)
+            history = history.join(known, known.columns[0], "left_anti")
+        folders.create(self.spark, landed)
+        staged = f"{self.input_dir}/staged/{table}-{uuid.uuid4().hex}"
+        numbered = history.withColumn("delivery", arrival_batch(history))
+        numbered.write.parquet(staged, partitionBy="delivery")
+        return [f"{staged}/delivery={number}" for number in range(BATCHES)]
+
+    def release(self, table: str, delivery: str) -> None:
+        """Let a staged delivery land, whole and under a name of its own."""
+        if folders.exists(self.spark, delivery):
+            folders.move(self.spark, delivery, f"{self.input_dir}/{table}/{uuid.uuid4().hex}")
+
     def read(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.schema(SCHEMAS[table]).parquet(f"{self.input_dir}/{table}")
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(f"{self.input_dir}/{table}")
 
     def table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)

@@ -1,5 +1,7 @@
 """Stored results survive stops, repeats and restarts."""
 
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,9 @@ from panelcast.sources.tables import read_table
 from panelcast.stores.backtests import BacktestStore
 from panelcast.stores.cells import CellStore
 from panelcast.stores.forecasts import ForecastStore
+from panelcast.stores.scores import ScoreStore
 from panelcast.streaming import streams
+from panelcast.streaming.backfills import stream_weekly_notices
 from panelcast.streaming.landing import Landing
 from tests.plain import EXPECTED
 from tests.plain.expectations import assert_same_rows, rows_of
@@ -47,6 +51,10 @@ def committed_files(folder):
     return {path: path.stat().st_mtime_ns for marker in markers for path in marker.parent.iterdir()}
 
 
+def folders_read(frame):
+    return {Path(file).parent for file in frame.inputFiles()}
+
+
 def assert_as_expected(frame, job, folder):
     expected = EXPECTED[job]
     assert_same_rows(rows_of(frame), expected.rows(Tables(folder)), expected.n_keys)
@@ -61,7 +69,43 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
         )
         wanted |= change
         assert sorted(rows_of(table.read())) == sorted((k, v) for k in wanted for v in wanted[k])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+        versions = Counter(folder.name for folder in folders_read(table.read()))
+        assert max(versions.values()) <= 2
+    assert list(tmp_path.glob("*/_BUCKETS"))
+
+
+def test_a_one_key_batch_reads_writes_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v int", ["k"], compact_every=2, buckets=8)
+    table.upsert(spark.range(200).selectExpr("id AS k", "0 AS v"))
+    reopened = replace(table, buckets=3)
+    for value in (1, 2, 3):
+        batch = spark.createDataFrame([(7, value)], "k int, v int")
+        reopened.upsert(batch)
+    stored = reopened.read(only=batch)
+    assert rows_of(stored) == [(7, 3)] and table.read().count() == 200
+    (bucket,) = {folder.name for folder in folders_read(stored)}
+    written = Counter(folder.name for folder in tmp_path.glob("version=*/bucket=*"))
+    assert written.pop(bucket) == 5 and list(written.values()) == [1] * 7
+
+
+def test_scores_are_summed_again_for_touched_buckets_only(spark, folders, tmp_path):
+    store = ScoreStore(spark, str(tmp_path))
+    tables = [
+        read_table(spark, folders["awkward"], t) for t in ("issued_forecasts", "weekly_counts")
+    ]
+    store.merge(*(rows.where("county_id <> 1") for rows in tables))
+    store.merge(*(rows.where("county_id = 1") for rows in tables))
+    sums = spark.read.parquet(f"{tmp_path}/sums").select("version", "pair_bucket").distinct()
+    assert Counter(row.version for row in sums.collect()) == {1: 2, 2: 1}
+    assert_as_expected(store.scores.read(), "stream_forecast_errors", folders["awkward"])
+
+
+def test_a_second_backfill_lands_no_row_twice(spark, folders, tmp_path):
+    for _ in range(2):
+        totals = stream_weekly_notices(spark, folders["awkward"], str(tmp_path))
+    landed = spark.read.parquet(f"{tmp_path}/landing/case_notices", recursiveFileLookup=True)
+    assert landed.count() == read_table(spark, folders["awkward"], "case_notices").count()
+    assert_as_expected(totals, "stream_weekly_notices", folders["awkward"])
 
 
 def test_a_stopped_cell_merge_leaves_the_table_and_a_repeat_changes_nothing(
