@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -28,5 +29,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
         master = spark.conf.get("spark.master")
         if master != "local" and not master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="panelcast-")
+        root = _local_scratch().name
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own for local sessions, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="panelcast-", ignore_cleanup_errors=True)
