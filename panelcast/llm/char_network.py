@@ -1,8 +1,8 @@
 """A small character convolutional network that tells secrets from strings that look like them.
 
 An input row holds the characters before a candidate, a window of the candidate, and those after it.
-Filters slide over the row and are max-pooled within each of the three zones; a hidden layer combines
-the maxima with the candidate's length.
+Filters slide over the row and are max-pooled within each of the three zones; a hidden layer
+combines the maxima with the candidate's length.
 """
 
 from collections.abc import Sequence
@@ -93,7 +93,8 @@ class CharNetwork(NamedTuple):
         at_kernels = np.empty_like(self.kernels)
         for offset in range(KERNEL):
             symbols = np.take_along_axis(batch.symbols, peaks + offset, axis=1).astype(np.int64)
-            slopes = np.bincount((symbols * FILTERS + filters).ravel(), at_pooled, SYMBOLS * FILTERS)
+            cells = (symbols * FILTERS + filters).ravel()
+            slopes = np.bincount(cells, at_pooled, SYMBOLS * FILTERS)
             at_kernels[offset] = slopes.reshape(SYMBOLS, FILTERS)
         return CharNetwork(
             at_kernels,
@@ -118,7 +119,7 @@ class CharNetwork(NamedTuple):
 def train_network(
     candidates: Sequence[Candidate], is_secret: np.ndarray, steps: int, seed: int
 ) -> CharNetwork:
-    """Minimise log loss over seeded batches, in which each candidate is equally likely to appear."""
+    """Minimise log loss over seeded batches, for which every candidate is equally likely."""
     generator = np.random.default_rng(seed)
     network, windows = CharNetwork.random(generator), Windows.of(candidates)
     bounds = np.searchsorted(windows.owners, np.arange(len(candidates) + 1))

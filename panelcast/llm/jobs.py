@@ -15,7 +15,7 @@ from panelcast.llm.quality import judge_quality, learn_quality_rules
 from panelcast.llm.secret_scan import KNOWN_SECRETS, scan_secrets, train_secret_model
 from panelcast.llm.similarity import Similarity
 from panelcast.llm.tables import read_corpus_table
-from panelcast.llm.token_counts import count_tokens, prose_sections
+from panelcast.llm.token_counts import PROSE_SECTIONS, count_tokens, prose_sections
 from panelcast.llm.tokenizer_files import TokenizerFile
 from panelcast.llm.toxicity import score_toxicity, train_chain
 from panelcast.llm.warc import read_records, write_archives
@@ -43,7 +43,9 @@ def cycled_weights(documents: DataFrame) -> DataFrame:
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
-def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def warc_round_trip(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Archive all pages, repeated payloads as revisits, and describe each record as read back."""
     pages = read_corpus_table(spark, input_dir, "pages").withColumnRenamed("html", "payload")
     index = write_archives(pages, output_dir or scratch_folder(spark, "warc"))
@@ -62,7 +64,8 @@ def toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document as spam, which the labels call low quality, and then as toxic."""
     documents = read_corpus_table(spark, input_dir, "documents")
     labels = read_corpus_table(spark, input_dir, "labels").withColumn("spam", 1 - F.col("quality"))
-    return score_toxicity(documents, train_chain(documents, labels, ["spam", "toxic"]))
+    scored = score_toxicity(documents, train_chain(documents, labels, ["spam", "toxic"]))
+    return scored.select("doc_id", "toxic", "toxic_score", "spam", "spam_score")
 
 
 def sequence_packing(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -112,10 +115,10 @@ def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Count every document's tokens, and those of its first sentence, its body and its last line."""
+    """Count every document's tokens, and those of its first sentence, body and last line."""
     file = TokenizerFile.read(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     documents = read_corpus_table(spark, input_dir, "documents")
-    parts = (f"bigint(section_tokens.{name}) AS {name}_tokens" for name in ("lead", "body", "closing"))
+    parts = (f"bigint(section_tokens.{name}) AS {name}_tokens" for name in PROSE_SECTIONS)
     counted = count_tokens(documents, prose_sections("text"), file)
     return counted.selectExpr("doc_id", "n_tokens", *parts, "n_crossing")
 

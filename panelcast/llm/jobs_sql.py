@@ -4,7 +4,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 EXACT_DUPLICATES = f"""
 WITH normalised AS (
-    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS content
+    SELECT doc_id,
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS content
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -23,7 +24,8 @@ WITH payloads AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([
            substr('{ascii_uppercase}234567',
-                  (('0x' || substr(digits, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) % 32 + 1, 1)
+                  (('0x' || substr(digits, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) % 32 + 1,
+                  1)
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id = first_id, 'response', 'revisit') AS record_type,

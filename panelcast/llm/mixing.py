@@ -35,9 +35,10 @@ class MixPlan:
 class Mix(NamedTuple):
     """A mixture, from its totals down to the parts of documents in it.
 
-    ``sources`` has ``source``, ``source_size`` and ``target``. ``quotas`` has ``shard``, ``source``,
-    ``first_block`` and ``blocks``. ``pieces`` says that a ``shard`` takes ``tokens`` tokens, from
-    ``start`` on, of the document ``doc_id`` of ``size`` tokens in its pass number ``epoch``.
+    ``sources`` has ``source``, ``source_size`` and ``target``. ``quotas`` has ``shard``,
+    ``source``, ``first_block`` and ``blocks``. ``pieces`` says that a ``shard`` takes ``tokens``
+    tokens, from ``start`` on, of the document ``doc_id`` of ``size`` tokens in its pass number
+    ``epoch``.
     """
 
     block_tokens: int
@@ -51,15 +52,17 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
 
     Blocks go to sources by highest quotients, which fixes whole quotas for every shard. Each quota
     is then filled with the next blocks of its source, cut from a seeded shuffle that is drawn anew
-    for each pass. No document is repeated before all of its source were taken, and only the last one
-    of a source is taken in part. Results depend on neither row order nor partitioning.
+    for each pass. No document is repeated before all of its source were taken, and only the last
+    one of a source is taken in part. Results depend on neither row order nor partitioning.
 
     Null is a source like any other. A null or negative size counts as 0, as does a missing or
-    negative weight, and nothing is taken from either. A repeated row counts once, rows without an id
-    are left out, equal quotients go to the source that sorts first, and no rows give an empty mix.
+    negative weight, and nothing is taken from either. A repeated row counts once, rows without an
+    id are left out, equal quotients go to the source that sorts first, and no rows give an empty
+    mix.
     """
     size = F.greatest("size", F.lit(0)).cast("bigint").alias("size")
-    sizes = materialise(sizes.where("doc_id IS NOT NULL").select("doc_id", "source", size).distinct())
+    named = sizes.where("doc_id IS NOT NULL").select("doc_id", "source", size)
+    sizes = materialise(named.distinct())
     sources = materialise(_targets(sizes, weights, plan))
     wanted = sources.where("target > 0")
     count, total, smallest = wanted.selectExpr("count(*)", "sum(target)", "min(target)").first()
@@ -169,9 +172,9 @@ def _fill_quotas(shuffled: DataFrame, quotas: DataFrame, block: int) -> DataFram
     spans = in_cells(spans, "low", "high").select("source", "cell", "shard", "low", "high")
     met = _join_on_source(in_cells(shuffled, "offset", "offset + size"), spans, also=["cell"])
     met = derive(met, low="greatest(low, offset)", high="least(high, offset + size)")
-    return met.where("low < high AND low div cell_tokens = cell").selectExpr(
-        "shard", "source", "doc_id", "size", "epoch", "low - offset AS start", "high - low AS tokens"
-    )
+    met = met.where("low < high AND low div cell_tokens = cell")
+    part = "low - offset AS start", "high - low AS tokens"
+    return met.selectExpr("shard", "source", "doc_id", "size", "epoch", *part)
 
 
 def _join_on_source(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from panelcast.operators.columns import derive
 from panelcast.sources.outputs import materialise
 
-# What a sequence of each permitted length costs to train on, in tokens: a fixed overhead, its length
-# and attention's quadratic term. Per token, 2,048 is cheapest.
+# What a sequence of each permitted length costs to train on, in tokens: a fixed overhead, its
+# length and attention's quadratic term. Per token, 2,048 is cheapest.
 SEQUENCE_COSTS = {
     length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096, 8192)
 }
@@ -30,14 +30,15 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack documents (``doc_id``, ``size``) into sequences whose lengths are the keys of ``costs``.
 
-    Only a document longer than the longest sequence is cut, into full pieces and a remainder. Pieces
-    are dealt by hash into groups of about ``pieces_per_group``, and each group is packed by one task.
-    Results depend on neither row order nor partitioning: equal pieces go in order of their ids.
+    Only a document longer than the longest sequence is cut, into full pieces and a remainder.
+    Pieces are dealt by hash into groups of about ``pieces_per_group``, and each group is packed by
+    one task. Results depend on neither row order nor partitioning: equal pieces go in order of
+    their ids.
 
-    Returns a row per piece: ``tokens`` tokens of ``doc_id`` from ``start`` on lie at ``position`` in
-    ``sequence_id``, which holds ``sequence_tokens`` of its ``capacity``. Repeated rows are all packed
-    and told apart by ``copy``, as are rows without an id. A size that is null or below 1 needs no
-    room and has no piece, and no rows give no rows.
+    Returns a row per piece: ``tokens`` tokens of ``doc_id`` from ``start`` on lie at ``position``
+    in ``sequence_id``, which holds ``sequence_tokens`` of its ``capacity``. Repeated rows are all
+    packed and told apart by ``copy``, as are rows without an id. A size that is null or below 1
+    needs no room and has no piece, and no rows give no rows.
     """
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
         raise ValueError("Give at least one length; lengths and costs must be positive.")
@@ -103,5 +104,5 @@ def best_fit(
 
 
 def downsized(load: int, costs: Mapping[int, float]) -> int:
-    """The cheapest permitted length that holds ``load`` tokens; the shorter of equally cheap ones."""
+    """The cheapest permitted length that holds ``load`` tokens, or the shorter of two such."""
     return min((cost, length) for length, cost in costs.items() if length >= load)[1]

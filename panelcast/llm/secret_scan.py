@@ -87,8 +87,8 @@ def train_secret_model(
 
     Positions are code points, the end exclusive. Thresholds are as high as they can be while a new
     secret like these is still found with probability ``min_recall``, but no higher than even odds.
-    Rows with a null or an empty span are ignored, and repeated ones count once. With too few secrets
-    or too few harmless findings to calibrate on there is no model.
+    Rows with a null or an empty span are ignored, and repeated ones count once. With too few
+    secrets or too few harmless findings to calibrate on there is no model.
     """
     excerpts = findings.where("0 <= start AND start < end").selectExpr(
         "boolean(is_secret) AS is_secret",
@@ -122,7 +122,8 @@ def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     Matches of ``KNOWN_SECRETS`` always count. The model scores them, and adds the ``CANDIDATES``
     elsewhere in the text that it accepts; without a model, scores are null. Findings are ordered by
     start, then by kind as listed. Texts of any length are scanned whole, and a null one is empty.
-    Each row is scanned on its own, so null ids and repeated rows pass through; no rows give no rows.
+    Each row is scanned on its own, so null ids and repeated rows pass through; no rows give no
+    rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

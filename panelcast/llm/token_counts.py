@@ -26,6 +26,7 @@ COUNTS_SCHEMA = (
     "doc_id bigint, n_tokens bigint, n_crossing bigint, n_outside bigint,"
     " section_tokens map<string, double>"
 )
+PROSE_SECTIONS = ("lead", "body", "closing")
 
 
 class BoundaryRule(StrEnum):
@@ -59,11 +60,8 @@ def prose_sections(text: Column | str) -> Column:
     first_stop = F.regexp_instr(text, F.lit(r"(?<=[.!?])\s|\n"))
     lead_end = F.when(first_stop > 0, first_stop).otherwise(size)
     body_end = F.greatest(lead_end, size - F.length(F.substring_index(text, "\n", -1)))
-    return F.array(
-        section("lead", F.lit(0), lead_end),
-        section("body", lead_end, body_end),
-        section("closing", body_end, size),
-    )
+    borders = F.lit(0), lead_end, body_end, size
+    return F.array(*map(section, PROSE_SECTIONS, borders, borders[1:]))
 
 
 def count_tokens(
@@ -88,8 +86,10 @@ def count_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
         for batch in batches:
-            texts = zip(batch["text"], batch["sections"])
-            rows = [attribute(*encode(one.as_py()), parts.as_py() or [], rule) for one, parts in texts]
+            rows = [
+                attribute(*encode(whole.as_py()), parts.as_py() or [], rule)
+                for whole, parts in zip(batch["text"], batch["sections"])
+            ]
             yield pa.RecordBatch.from_pylist(rows, COUNTS).add_column(0, "doc_id", batch["doc_id"])
 
     def is_complete(part: Column) -> Column:

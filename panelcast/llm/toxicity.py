@@ -137,7 +137,8 @@ def score_toxicity(documents: DataFrame, chain: ClassifierChain, cutoff: float =
             yield pa.record_batch([batch["doc_id"], *scores.T], ["doc_id", *names])
 
     terms = documents.select(F.col("doc_id").cast("bigint"), _terms("text").alias("terms"))
-    scored = terms.mapInArrow(score, ", ".join(["doc_id bigint", *map("`{}` double".format, names)]))
+    schema = ", ".join(["doc_id bigint", *(f"`{name}` double" for name in names)])
+    scored = terms.mapInArrow(score, schema)
     flags = {category: scored[name] > cutoff for category, name in zip(chain.categories, names)}
     return scored.withColumns(flags)
 
@@ -180,7 +181,7 @@ def _first_inputs(sizes: np.ndarray) -> np.ndarray:
 def _telling_terms(
     sample: DataFrame, categories: int, folds: int, max_terms: int
 ) -> dict[tuple[int, int], dict[str, float]]:
-    """Terms and their associations per category and fold left out; fold ``folds`` stands for none."""
+    """Terms and their associations per category and fold left out; fold ``folds`` is none."""
     cells = list(product(range(categories), range(folds), (0, 1)))
     tallies = ", ".join(f"count_if(fold = {k} AND labels[{c}] = {label})" for c, k, label in cells)
     counts = F.expr(f"array({tallies})").alias("counts")

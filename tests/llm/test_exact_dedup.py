@@ -41,7 +41,8 @@ def test_colliding_digests_merge_no_different_texts(spark):
 
 def test_odd_rows(odd, empty):
     wanted = plain_groups(row[:2] for row in ODD_ROWS if row[0] is not None)
-    assert unordered(exact_duplicates(odd.repartition(5), partitions_per_salt=1).collect()) == wanted
+    found = exact_duplicates(odd.repartition(5), partitions_per_salt=1)
+    assert unordered(found.collect()) == wanted
     assert exact_duplicates(empty).count() == 0
 
     winners = {row[1] for row in wanted}

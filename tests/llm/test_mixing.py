@@ -33,7 +33,9 @@ def totals_of(rows, key, value):
 def sizes(spark):
     draw = random.Random(0)
     sources = ["hot"] * 8 + ["Z", "a", "a", "é", None, None]
-    rows = [(i, draw.choice(sources), draw.randrange(300)) for i in range(900)] + [(900, "tiny", 4000)]
+    rows = [(i, draw.choice(sources), draw.randrange(300)) for i in range(900)] + [
+        (900, "tiny", 4000)
+    ]
     return spark.createDataFrame(rows, "doc_id long, source string, size long")
 
 
@@ -45,7 +47,9 @@ def test_quotas_follow_the_highest_quotients_seat_by_seat(spark, votes):
         held[winner] += 1
         wanted[seat // 10, str(winner)] += 1
     rows = [(str(i), vote / sum(votes)) for i, vote in enumerate(votes)]
-    quotas = sainte_lague(spark.createDataFrame(rows, "source string, share double"), len(votes), 103, 10)
+    quotas = sainte_lague(
+        spark.createDataFrame(rows, "source string, share double"), len(votes), 103, 10
+    )
     assert {(row.shard, row.source): row.blocks for row in quotas.collect()} == wanted
 
 
@@ -68,7 +72,9 @@ def test_shards_are_filled_to_their_quotas_by_seed_alone(sizes):
 
 
 def test_sources_without_weight_give_nothing_and_a_large_budget_takes_all(spark, sizes):
-    weights = spark.createDataFrame([("hot", 1), ("a", 0), ("Z", -1), (None, 2)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("hot", 1), ("a", 0), ("Z", -1), (None, 2)], "source string, weight int"
+    )
     mix = mix_sources(sizes, weights, MixPlan(budget=9, max_epochs=3, block_tokens=1))
     for row in tokens_taken(sizes, mix).collect():
         assert row.taken == (3 * row.size if row.source in ("hot", None) else 0)
@@ -95,7 +101,11 @@ def test_the_job_meets_its_targets(spark, sample_dir):
     rows = jobs.source_mixing(spark, sample_dir).collect()
     totals = totals_of(rows, lambda row: row.source, lambda row: row.size)
     targets = plain_targets(totals)
-    assert totals_of(rows, lambda row: row.source, lambda row: row.taken) == pytest.approx(targets, rel=0.005)
+    assert totals_of(rows, lambda row: row.source, lambda row: row.taken) == pytest.approx(
+        targets, rel=0.005
+    )
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((totals[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (totals[row.source], targets[row.source])
+        )
         assert row.taken <= 2 * row.size

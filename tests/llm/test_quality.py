@@ -6,8 +6,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from panelcast.llm.decision_lists import Condition, DecisionList, Example, Rule
-from panelcast.llm.decision_lists import learn_decision_list, prune_rule
+from panelcast.llm.decision_lists import (
+    Condition,
+    DecisionList,
+    Example,
+    Rule,
+    learn_decision_list,
+    prune_rule,
+)
 from panelcast.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from panelcast.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, unordered, words_of
@@ -36,7 +42,9 @@ def test_statistics_match_plain_python(spark):
 
 
 def test_odd_rows(spark, odd, empty):
-    labels = spark.createDataFrame([(1, None), (None, 0), (9, 1), (9, 1), (99, 0)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [(1, None), (None, 0), (9, 1), (9, 1), (99, 0)], "doc_id long, quality int"
+    )
     rules = learn_quality_rules(odd, labels.withColumn("text", F.lit(1)))
     assert rules == learn_quality_rules(empty, labels.limit(0)) == DecisionList()
     wanted = [plain_verdict(*row[:2]) for row in ODD_ROWS]
@@ -55,7 +63,9 @@ def test_covering_recovers_conjunctions_through_label_noise():
         return Example(values, bad != (draw.random() < noise))
 
     rules = learn_decision_list([example(0.03) for _ in range(3000)], 0.8, 10).rules
-    assert [sorted({c.statistic for c in rule.conditions}) for rule in rules[:2]] == [["a"], ["b", "c"]]
+    assert [sorted({c.statistic for c in rule.conditions}) for rule in rules[:2]] == [
+        ["a"], ["b", "c"]
+    ]
     fresh = [example(0) for _ in range(2000)]
     assert sum(any(rule.covers(one) for rule in rules) == one.bad for one in fresh) > 1970
 
@@ -77,7 +87,9 @@ def test_the_first_rule_that_holds_is_reported(spark):
 
 def test_learned_rules_hold_on_unseen_labels_and_run_natively(spark, sample_dir, capsys):
     documents, labels = (read_corpus_table(spark, sample_dir, t) for t in ("documents", "labels"))
-    judged = judge_quality(documents, learn_quality_rules(documents, labels.where("doc_id % 3 > 0")))
+    judged = judge_quality(
+        documents, learn_quality_rules(documents, labels.where("doc_id % 3 > 0"))
+    )
     unseen = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     assert sum(row.kept == bool(row.quality) for row in unseen) >= 0.95 * len(unseen)
     assert any(row.rule and not row.base_failed for row in unseen)

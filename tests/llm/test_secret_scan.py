@@ -15,8 +15,11 @@ from panelcast.llm.secret_scan import platt_line, recall_threshold, scan_secrets
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, unordered
 
 FINDINGS = "text string, start int, end int, is_secret boolean"
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
+ASSIGN = NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_PATTERNS = [
+    ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 
 
 def plain_report(doc_id, text):
@@ -34,7 +37,9 @@ def plain_report(doc_id, text):
 def finding(seed):
     """Assigned values differ only in their context, and bare ones only in their shape."""
     draw = random.Random(seed)
-    is_secret, noise = draw.random() < 0.5, "7" + "".join(draw.choices(ascii_letters + digits, k=19))
+    is_secret, noise = draw.random() < 0.5, "7" + "".join(
+        draw.choices(ascii_letters + digits, k=19)
+    )
     if draw.random() < 0.5:
         opening, value = draw.choice(["pwd=", "auth: "] if is_secret else ["build=", "id: "]), noise
     else:

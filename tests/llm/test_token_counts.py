@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.tables import read_corpus_table
-from panelcast.llm.token_counts import BoundaryRule, attribute, count_tokens
-from panelcast.llm.token_counts import joined_fields, prose_sections, section
+from panelcast.llm.token_counts import (
+    BoundaryRule,
+    attribute,
+    count_tokens,
+    joined_fields,
+    prose_sections,
+    section,
+)
 from panelcast.llm.tokenizer_files import TokenizerFile
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents_of, unordered
 
@@ -26,10 +32,15 @@ def tokenizer(name="byte_bpe_50k.tiktoken"):
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=400)
-@given(st.lists(st.integers(1, 6), max_size=10), st.lists(SECTIONS, max_size=5), st.sampled_from(BoundaryRule))
+@given(
+    st.lists(st.integers(1, 6), max_size=10), st.lists(SECTIONS, max_size=5), st.sampled_from(
+        BoundaryRule
+    )
+)
 def test_the_interval_join_matches_counting_characters(widths, sections, rule):
     ends = np.cumsum(np.array(widths, int))
-    starts, wanted, touched = ends - np.array(widths, int), {s["name"]: 0 for s in sections}, Counter()
+    starts = ends - np.array(widths, int)
+    wanted, touched = {s["name"]: 0 for s in sections}, Counter()
     for start, end in zip(starts, ends):
         inside = [[i for i in range(start, end) if s["start"] <= i < s["end"]] for s in sections]
         claims = [(s["name"], chars) for s, chars in zip(sections, inside) if chars]
@@ -51,7 +62,9 @@ def test_spans_from_ranks_equal_the_offsets_of_the_same_vocabulary_as_json():
     assert from_ranks(" " * 2_000_000 + "x")[1][-1] == 2_000_001
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", "piece_bpe_32k.model"]
+)
 def test_fields_share_the_tokens_of_their_joined_text(spark, name):
     rows = [(1, "🦩🦩", None, "plain words here")]
     fields = spark.createDataFrame(rows, "doc_id int, title string, note string, body string")

@@ -31,7 +31,9 @@ def chain(spark):
     texts, labels = labelled(800, seed=0)
     labels += [(0, None, None, None), labels[1], (None, 1, 1, 1), (10**6, 1, 1, 1)]
     labels[5] = (5, None, *labels[5][2:])
-    return train_chain(documents_of(spark, texts), spark.createDataFrame(labels, LABELS), CATEGORIES)
+    return train_chain(
+        documents_of(spark, texts), spark.createDataFrame(labels, LABELS), CATEGORIES
+    )
 
 
 def test_every_category_is_learned_and_later_ones_use_the_earlier(spark, chain):
@@ -43,7 +45,7 @@ def test_every_category_is_learned_and_later_ones_use_the_earlier(spark, chain):
 
 
 def test_memorised_labels_do_not_leak_into_the_next_model(spark):
-    """The same coin is both labels. In-sample probabilities would predict it; honest ones cannot."""
+    """One coin is both labels. In-sample probabilities would predict it; honest ones cannot."""
     draw = random.Random(2)
     coins = [int(draw.random() < 0.1) for _ in range(600)]
     texts = [f"{prose(i, 5)} {i:05}" for i in range(600)]
@@ -61,7 +63,9 @@ def test_harmless_words_do_not_hide_a_toxic_ending(spark, chain):
 def test_odd_rows(spark, odd, empty, chain):
     texts = {row[0]: row[1] for row in ODD_ROWS}
     untrained = train_chain(empty, spark.createDataFrame([], LABELS), CATEGORIES)
-    harmless = train_chain(odd, spark.createDataFrame([(i, 0, 0, 0) for i in texts], LABELS), CATEGORIES)
+    harmless = train_chain(
+        odd, spark.createDataFrame([(i, 0, 0, 0) for i in texts], LABELS), CATEGORIES
+    )
     for model in (chain, untrained, harmless):
         found = score_toxicity(odd, model).collect()
         assert len(found) == len(ODD_ROWS)
@@ -77,4 +81,5 @@ def test_the_sample_labels_are_predicted_when_held_out(spark, sample_dir):
     unseen = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     rows = score_toxicity(documents.join(unseen, "doc_id"), chain).join(unseen, "doc_id").collect()
     hits = sum(row.toxic and row.truth for row in rows)
-    assert hits >= 0.9 * sum(row.truth for row in rows) and hits >= 0.9 * sum(row.toxic for row in rows)
+    assert hits >= 0.9 * sum(row.truth for row in rows)
+    assert hits >= 0.9 * sum(row.toxic for row in rows)

@@ -56,7 +56,9 @@ def test_archives_are_plain_warc_files(index, tmp_path):
                 head = b"".join(iter(stream.readline, b"\r\n")).decode()
                 heads.append(dict(re.findall(r"(\S+): (.*)\r\n", head)))
                 block = stream.read(int(heads[-1]["Content-Length"]))
-                assert (version, block[:8], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n\r\n")
+                assert (version, block[:8], stream.read(4)) == (
+                    b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n\r\n"
+                )
     by_id = {head["WARC-Record-ID"]: head for head in heads}
     assert len(by_id) == len(heads) == len(PAYLOADS)
     for head in heads:
