@@ -2,16 +2,24 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from panelcast.jobs import JOBS
 from panelcast.models import LINEAR_MODELS
+from panelcast.protocol import Protocol
 from panelcast.session import build_session
 from panelcast.sources.outputs import Outputs
 
-# Options that a job is offered if it has a parameter of that name.
-JOB_OPTIONS = {
+SWITCH = {"action": argparse.BooleanOptionalAction}
+PROTOCOL_OPTIONS = {
+    field.name: {**field.metadata, **(SWITCH if field.type is bool else {"type": field.type})}
+    for field in fields(Protocol)
+}
+JOB_OPTIONS = PROTOCOL_OPTIONS | {
+    "target_weeks": {"type": int, "help": "the weeks that an example's targets cover"},
+    "keep_incomplete": {"action": "store_true", "help": "keep examples that leave the sheet"},
     "order": {"type": int, "nargs": 3, "metavar": ("P", "D", "Q"), "help": "the ARIMA order"},
     "day": {"type": date.fromisoformat, "help": "the cut-off day, as in 2022-01-27"},
     "models": {"nargs": "+", "choices": LINEAR_MODELS, "help": "the models to publish"},
@@ -19,6 +27,13 @@ JOB_OPTIONS = {
 }
 
 
+def options_of(job: Callable) -> list[str]:
+    """The options that a job has a parameter for; ``settings`` stands for the whole protocol."""
+    parameters = inspect.signature(job).parameters
+    names = {*parameters, *(PROTOCOL_OPTIONS if "settings" in parameters else ())}
+    return [option for option in JOB_OPTIONS if option in names]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="panelcast", description="Forecast weekly series on Spark."
@@ -28,7 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("input_dir", help="the folder that holds the input tables")
+        if "paths" in parameters:
+            command.add_argument("input", nargs="+", help="CSV files, folders or patterns")
+        else:
+            command.add_argument("input", help="the folder that holds the input tables")
         folder = parameters.get("output_dir")
         command.add_argument(
             "--output",
@@ -36,8 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
             help="the folder for the job's tables, and for its returned rows as 'result'",
         )
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        for option in JOB_OPTIONS.keys() & parameters.keys():
-            command.add_argument(f"--{option}", default=argparse.SUPPRESS, **JOB_OPTIONS[option])
+        for option in options_of(job):
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **JOB_OPTIONS[option])
     return parser
 
 
@@ -48,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output
-    result = job(spark, arguments.input_dir, **options)
+    result = job(spark, arguments.input, **options)
     if arguments.output:
         result = Outputs(spark, arguments.output).write("result", result)
     result.show(arguments.show, truncate=60)

@@ -5,8 +5,9 @@ LAGS = 8
 TEST_WEEKS = 12
 HORIZON = 4
 
-# Counties named in each territory's outlook.
+# Counties named in each territory's outlook, and the week ahead by which lag models rank them.
 TOP_PLACES = 3
+RANKING_STEP = 2
 
 # A unit-root p-value below this counts as evidence of stationarity.
 SIGNIFICANCE = 0.05

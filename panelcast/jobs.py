@@ -5,6 +5,7 @@ from panelcast.plans import (
     backtests,
     cells,
     features,
+    file_studies,
     fits,
     forecasts,
     monitoring,
@@ -28,6 +29,8 @@ JOBS = {
         studies.ols_study,
         studies.lasso_study,
         studies.baseline_study,
+        file_studies.csv_file_study,
+        file_studies.study_csv_files,
         arima_studies.arima_order_study,
         arima_studies.arima_backtest_study,
         arima_studies.arima_outlook_study,
@@ -53,6 +56,7 @@ JOBS = {
         features.difference_series,
         features.lag_embedding,
         features.multivariate_embedding,
+        features.sheet_embedding,
         features.walk_forward_folds,
         features.forecast_inputs,
         features.undifference_paths,

@@ -27,7 +27,8 @@ class Arima:
     """``y`` differenced ``d`` times as a stationary, invertible Gaussian ARMA(p, q).
 
     It has a mean only if ``d`` is 0. Results are null where the likelihood has no maximum, which
-    happens when a series follows a polynomial or a cycle without any noise.
+    happens when a series follows trends or cycles without noise or is short next to ``p``, and
+    where the search for one runs out of steps.
     """
 
     p: Column | int = ARIMA_ORDER[0]

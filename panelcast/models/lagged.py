@@ -31,6 +31,7 @@ class LagModel(ABC):
     """
 
     lags: Column | int = LAGS
+    round_feedback: bool = True
 
     def __post_init__(self):
         require_at_least(1, lags=self.lags)
@@ -57,10 +58,10 @@ class LagModel(ABC):
     def forecast(
         self, series: DataFrame, horizon: int = HORIZON, legacy: bool = False
     ) -> DataFrame:
-        """Fit once, then predict step by step with each rounded prediction as the newest lag.
+        """Fit once, then predict step by step with each prediction as the newest lag.
 
-        Adds the arrays ``change`` (predicted differences), ``level`` (``y`` continued with them)
-        and ``forecast`` (the levels as counts).
+        That lag is rounded unless ``round_feedback`` is off. Adds the arrays ``change`` (predicted
+        differences), ``level`` (``y`` continued with them) and ``forecast`` (the levels as counts).
 
         ``legacy`` reproduces an earlier formula for series with ``d`` 2, for comparison only: it
         trains on levels, and adds the last weekly change once instead of at every step.

@@ -12,7 +12,7 @@ from panelcast.defaults import BACKTEST_ALPHA, FIRST_ORDER_ALPHA, HORIZON, LAGS,
 from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.kernels import regression
-from panelcast.kernels.batches import SeriesBatch, settings, to_lists
+from panelcast.kernels.batches import SeriesBatch, safe_units, settings, to_lists
 from panelcast.models.lagged import HAS_EXAMPLE, LagModel
 from panelcast.models.tasks import per_batch
 from panelcast.operators.columns import derive
@@ -71,7 +71,7 @@ class Linear(LagModel):
         self, series: DataFrame, training: Sql, window: Sql, horizon: int
     ) -> DataFrame:
         start = f"struct({window} AS features, CAST(array() AS array<double>) AS changes)"
-        newest_lag = arrays.nearest_whole("next")
+        newest_lag = arrays.nearest_whole("next") if self.round_feedback else "next"
         advanced = f"""struct(
             array_append(slice(state.features, 2, lags), {newest_lag}) AS features,
             array_append(state.changes, next) AS changes
@@ -104,28 +104,37 @@ def direct_forecast(
 
 
 def _example_blocks(batch: SeriesBatch, lags: pa.Array, alpha: pa.Array):
-    """Row numbers, examples and penalties for each block of series that can be fitted together."""
+    """Row numbers, units, examples and penalties of each block that can be fitted together.
+
+    Examples are measured in their series' unit. That divides the loss by its square, and so the
+    penalty too, which leaves the slopes as they were.
+    """
     lags, alpha = settings(lags), settings(alpha)
     for rows in batch.blocks(lags, alpha > 0):
         k = lags[rows[0]]
         if 0 < k < batch.lengths[rows[0]]:
-            yield rows, sliding_window_view(batch.matrix(rows), k + 1, axis=1), k, alpha[rows]
+            values = batch.matrix(rows)
+            unit = safe_units(values)
+            penalty = alpha[rows] / unit[:, 0] / unit[:, 0]
+            yield rows, unit, sliding_window_view(values / unit, k + 1, axis=1), penalty
 
 
 def _fit_weights(series: pa.Array, lags: pa.Array, alpha: pa.Array) -> pa.Array:
     """Each series' intercept and slopes. A null penalty means least squares."""
-    results = [
-        (rows, regression.fit(examples, k, np.array([examples.shape[1]]), penalty))
-        for rows, examples, k, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
-    ]
+    results = []
+    for rows, unit, examples, penalty in _example_blocks(SeriesBatch(series), lags, alpha):
+        _, size, width = examples.shape
+        weights = regression.fit(examples, width - 1, np.array([size]), penalty)[:, 0, 0]
+        weights[:, :1] *= unit
+        results.append((rows, weights))
     return to_lists(len(series), results)
 
 
 def _test_folds(series: pa.Array, lags: pa.Array, alpha: pa.Array, weeks: pa.Array) -> pa.Array:
     """Each series' one-step predictions for its last ``weeks``, which is the same for all."""
     results = [
-        (rows, regression.walk_forward(examples, weeks[0].as_py(), penalty))
-        for rows, examples, _, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
+        (rows, unit * regression.walk_forward(examples, weeks[0].as_py(), penalty))
+        for rows, unit, examples, penalty in _example_blocks(SeriesBatch(series), lags, alpha)
     ]
     return to_lists(len(series), results)
 

@@ -1,10 +1,19 @@
 """Scoring backtests, and laying model results out as rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.functions import arrays
 from panelcast.operators.columns import derive, unnest
 
+# Errors too large to square are measured in this unit first.
+HUGE_UNIT = 2.0**600
+
+# Why a series that is long enough has a null result.
+OVERFLOW = "a difference or a prediction exceeds the range of a double"
+NO_OPTIMUM = "a fit has no optimum, or its solver ran out of steps"
+NOT_A_COUNT = "a forecast does not fit a bigint"
+
 
 def with_scores(tested: DataFrame) -> DataFrame:
     """Add ``mae``, ``mse`` and ``rmse`` of the arrays ``predicted`` and ``actual``.
@@ -20,7 +29,28 @@ def with_scores(tested: DataFrame) -> DataFrame:
         mae=f"{arrays.total(errors, 'abs(value)')} / {n}",
         mse=f"{arrays.total(errors, 'value * value')} / {n}",
     )
-    return derive(scored, rmse="sqrt(mse)")
+    in_huge_units = arrays.total(errors, f"pow(value / {HUGE_UNIT}D, 2)")
+    huge_rmse = f"sqrt({in_huge_units} / {n}) * {HUGE_UNIT}D"
+    return derive(scored, rmse=f"if(mse = double('inf'), {huge_rmse}, sqrt(mse))")
+
+
+def failure(results: DataFrame, counts: bool = True) -> Column:
+    """The reason for a gap in a row's backtest or forecast, or null if it has none.
+
+    Without ``counts``, the levels are reported as they are and need not fit a bigint.
+    """
+    fitted = [name for name in ("predicted", "level") if name in results.columns]
+    computed = [name for name in ("z", *fitted) if name in results.columns]
+    rounded = ["forecast"] if counts and "level" in fitted else []
+
+    def any_of(names: list[str], fault: str) -> Column:
+        return F.expr(" OR ".join(f"exists({name}, v -> {fault})" for name in names) or "false")
+
+    return (
+        F.when(any_of(computed, "abs(v) >= double('inf')"), OVERFLOW)
+        .when(any_of(fitted, "v IS NULL"), NO_OPTIMUM)
+        .when(any_of(rounded, "v IS NULL"), NOT_A_COUNT)
+    )
 
 
 def tested_weeks(tested: DataFrame) -> DataFrame:

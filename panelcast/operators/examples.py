@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.defaults import ARIMA_MIN_WEEKS, HORIZON, LAGS, TEST_WEEKS, TRAIN_SHARE
 from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.operators.columns import derive
+from panelcast.operators.sheets import filled_numbers, sheet_lines
 
 
 def positions(series: DataFrame, first: Sql | int = 0) -> DataFrame:
@@ -47,6 +49,43 @@ def change_examples(
     ).drop("changes")
 
 
+def sheet_examples(
+    opened: DataFrame, lags: int = LAGS, target_weeks: int = 1, keep_incomplete: bool = False
+) -> DataFrame:
+    """One row per territory and line ``t``, with all ``n_vars`` columns of its sheet as they are.
+
+    ``features`` covers the ``lags`` lines before ``t`` and ``targets`` the ``target_weeks`` lines
+    from it, line by line and within a line by column. With ``keep_incomplete``, rows that reach
+    outside the sheet are kept, with nulls there. Lines are shuffled once, in blocks that overlap by
+    one window, and only then copied into the examples.
+    """
+    if lags < 1 or target_weeks < 1:
+        raise ValueError(f"lags and target_weeks must be at least 1, got {lags} and {target_weeks}")
+    size = 4 * (lags + target_weeks)
+    lines = derive(
+        sheet_lines(opened.where("array_size(county_names) > 0")),
+        n_vars="array_size(county_names)",
+        y=filled_numbers(F.expr("transform(county_names, (name, i) -> get(fields, i + 1))")),
+    )
+    needed_in = f"sequence(greatest(t - {target_weeks - 1}, 0) div {size}, (t + {lags}) div {size})"
+    blocks = (
+        derive(lines, block=f"explode({needed_in})")
+        .groupBy("territory_id", "n_vars", "block")
+        .agg(F.expr("map_from_entries(collect_list(struct(t, y))) AS lines"))
+    )
+    rows = derive(blocks, t="explode(map_keys(lines))").where(f"t div {size} = block")
+    if not keep_incomplete:
+        rows = rows.where(f"t >= {lags} AND map_contains_key(lines, t + {target_weeks - 1})")
+
+    def window(first: Sql, final: Sql) -> Sql:
+        line = "coalesce(lines[i], array_repeat(double(NULL), n_vars))"
+        return f"flatten(transform(sequence({first}, {final}), i -> {line}))"
+
+    features, targets = window(f"t - {lags}", "t - 1"), window("t", f"t + {target_weeks - 1}")
+    examples = derive(rows, features=features, targets=targets)
+    return examples.select("territory_id", "t", "n_vars", "features", "targets")
+
+
 def expanding_folds(series: DataFrame, lags: int = LAGS, test_weeks: int = TEST_WEEKS) -> DataFrame:
     """One row per ``scheme`` and ``fold``, which trains on positions ``first_t`` to ``t - 1``.
 

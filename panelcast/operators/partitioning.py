@@ -3,36 +3,48 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.outputs import materialise
+
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-# Less input than this is not worth a task of its own, once every core has one.
-BYTES_PER_TASK = 1 << 21
+# Less input than the first is not worth a task of its own, and more than the second is too much.
+LEAST_TASK_BYTES, MOST_TASK_BYTES = 1 << 21, 1 << 30
+# About half a minute of forests or of ARIMA backtests.
+FITS_PER_TASK = 1000
 
 SALTS = 1024
 
 
 def task_count(rows: DataFrame) -> int:
-    """Tasks for work that is heavy per byte: one per core, and up to the session's shuffle width.
+    """Tasks for work that is heavy per byte of the files behind ``rows``; at least one per core.
 
-    It has to be explicit. Adaptive execution sizes partitions by bytes, and would put a few
-    kilobytes that stand for hours of fitting into a single task.
+    It has to be explicit, as adaptive execution would put a few megabytes that stand for hours of
+    work into one task. The session's shuffle width is exceeded only to keep tasks from growing.
     """
     spark = rows.sparkSession
     width = spark.conf.get(INITIAL_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    estimated_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    wanted = min(int(width), estimated_bytes // BYTES_PER_TASK)
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    # A source of unknown size reports the largest long.
+    measured = sum(size for size in sizes if size < 2**63 - 1)
+    wanted = min(int(width), sum(sizes) // LEAST_TASK_BYTES)
+    return max(wanted, measured // MOST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+
 
+def spread(fits: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for a costly fit, to as many tasks as their number calls for.
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly ahead of a costly fit."""
-    return rows.repartition(task_count(rows))
+    They are stored first, so counting them and retrying a task repeat none of the earlier work.
+    """
+    stored = materialise(fits)
+    cores = fits.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores * (1 + stored.count() // (cores * FITS_PER_TASK)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Column | str) -> DataFrame:
-    """Inner join of ``rows``, in which a key may be very frequent, with one row per key.
+    """Inner join of ``rows``, in which a key may be very frequent, with a few rows per key.
 
     Adaptive skew handling does not apply when ``lookup`` comes straight from an aggregate. Here a
-    key's rows are split over up to ``SALTS`` groups, and its lookup row is copied only to the
+    key's rows are split over up to ``SALTS`` groups, and its lookup rows are copied only to the
     groups that exist, so rare keys cost next to nothing extra.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))

@@ -5,25 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.defaults import HORIZON, TOP_PLACES
+from panelcast.defaults import HORIZON, RANKING_STEP, TOP_PLACES
 from panelcast.functions.captions import forecast_summary
 
-FORECAST_COLUMNS = tuple(f"forecast_{step}" for step in range(1, HORIZON + 1))
 
+def forecast_columns(horizon: int = HORIZON) -> tuple[str, ...]:
+    return tuple(f"forecast_{step}" for step in range(1, horizon + 1))
 
-def by_step(forecasts: str = "forecast") -> list[Column]:
+
+FORECAST_COLUMNS = forecast_columns()
+
+
+def by_step(forecasts: str = "forecast", horizon: int = HORIZON) -> list[Column]:
     """An array of forecasts as the columns ``forecast_1``, ``forecast_2`` and so on."""
-    return [F.expr(f"{forecasts}[{i}] AS {name}") for i, name in enumerate(FORECAST_COLUMNS)]
+    names = forecast_columns(horizon)
+    return [F.expr(f"{forecasts}[{i}] AS {name}") for i, name in enumerate(names)]
 
 
-def second_week_order(*tie_breaks: Column | str) -> list[Column | str]:
-    """Highest forecast two weeks ahead first."""
-    return [F.desc_nulls_last("forecast_2"), *tie_breaks]
+def step_order(*tie_breaks: Column | str, step: int = RANKING_STEP) -> list[Column | str]:
+    """Highest forecast ``step`` weeks ahead first."""
+    return [F.desc_nulls_last(f"forecast_{step}"), *tie_breaks]
 
 
-def whole_path_order(*tie_breaks: Column | str) -> list[Column | str]:
+def whole_path_order(*tie_breaks: Column | str, horizon: int = HORIZON) -> list[Column | str]:
     """Highest forecast first, compared week by week."""
-    return [*map(F.desc_nulls_last, FORECAST_COLUMNS), *tie_breaks]
+    return [*map(F.desc_nulls_last, forecast_columns(horizon)), *tie_breaks]
 
 
 def top(
@@ -38,7 +44,7 @@ def top(
 
 
 def sheet_outlook(
-    forecasts: DataFrame, order: Sequence[Column | str], *within: str
+    forecasts: DataFrame, order: Sequence[Column | str], *within: str, horizon: int = HORIZON
 ) -> tuple[DataFrame, DataFrame]:
     """Every sheet series with its ``place`` in its territory, and the leaders with a ``summary``.
 
@@ -46,7 +52,7 @@ def sheet_outlook(
     one short row per column of a single file. Use ``top`` for groups without such a bound.
     """
     ranked = _with_place(forecasts, ["territory_id", *within], order)
-    summary = forecast_summary(F.col("county_name"), F.array(*FORECAST_COLUMNS))
+    summary = forecast_summary(F.col("county_name"), F.array(*forecast_columns(horizon)))
     return ranked, ranked.where(F.col("place") <= TOP_PLACES).withColumn("summary", summary)
 
 

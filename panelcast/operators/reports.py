@@ -1,7 +1,8 @@
 """The weekly feed. A week's report with the highest id stands; reports are never added up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from panelcast.functions import arrays
 from panelcast.functions.weeks import weeks_between
 from panelcast.operators.columns import derive, derive_once
 from panelcast.operators.series import weekly_series
@@ -24,6 +25,30 @@ def report_series(reports: DataFrame, with_ids: bool = False, **measures: str) -
     return weekly_series(reports, ["county_id"], "week_date", nullable=list(ids), **values, **ids)
 
 
+def series_then_and_now(reports: DataFrame, known: Column) -> DataFrame:
+    """Each county's ``y`` from its ``known`` reports, and in ``later`` all its counts after that.
+
+    Both come from one aggregate over the reports. Counties without a known report are left out.
+    """
+    both = weekly_series(
+        reports.withColumn("known", known),
+        ["county_id"],
+        "week_date",
+        nullable=["y"],
+        y="max_by(coalesce(cases, 0), if(known, report_id, NULL))",
+        later="max_by(cases, report_id)",
+    )
+    known_weeks = "array_compact(transform(y, (count, t) -> if(count IS NULL, NULL, t)))"
+    spans = derive_once(both, "known_weeks", known_weeks).where("array_size(known_weeks) > 0")
+    first, final = "known_weeks[0]", arrays.last("known_weeks")
+    return derive(
+        spans,
+        first_week=f"date_add(first_week, 7 * {first})",
+        y=f"transform(slice(y, {first} + 1, {final} - {first} + 1), count -> coalesce(count, 0))",
+        later=arrays.after_first("later", f"{final} + 1"),
+    ).drop("known_weeks")
+
+
 def merge_histories(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The new ``HISTORY_SCHEMA`` rows of the counties in which one of ``reports`` comes to stand.
 

@@ -7,6 +7,7 @@ from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import typed_number
 from panelcast.operators.columns import derive, unnest
 from panelcast.operators.sheets import cell_text, in_runs, sheet_lines
+from panelcast.sources.outputs import materialise
 
 CELL_POSITION = ("sheet_id", "column_no", "t")
 RAGGED = "array_size(fields) != array_size(county_names) + 1"
@@ -53,10 +54,11 @@ def fault_counts(opened: DataFrame) -> DataFrame:
 def revised_cells(opened: DataFrame) -> DataFrame:
     """The cells whose value differs from the territory's previous edition with data.
 
-    Editions are linked by their ids alone and then joined on those, so a territory's contents
-    never meet in one task. Only lines whose text changed are split into cells.
+    Editions are opened once and stored. They are linked by their ids alone and then joined on
+    those, so a territory's contents never meet in one task. Only lines whose text changed are split
+    into cells.
     """
-    editions = opened.where("array_size(lines) > 0")
+    editions = materialise(opened.where("array_size(lines) > 0"))
     previous = F.lag("sheet_id").over(Window.partitionBy("territory_id").orderBy("sheet_id"))
     links = editions.select("sheet_id", previous.alias("previous_sheet_id"))
     older = editions.selectExpr(

@@ -11,8 +11,8 @@ from panelcast.functions.weeks import parse_label
 from panelcast.operators.columns import derive, derive_once, unnest
 from panelcast.operators.partitioning import task_count
 from panelcast.operators.versions import newest
+from panelcast.sources.tables import LATIN_1
 
-ENCODING = "ISO-8859-1"
 SERIES_KEYS = ("territory_id", "column_no")
 
 # A sheet with more cells than this is cleaned by several tasks, in runs of whole lines.
@@ -22,25 +22,32 @@ CELLS_PER_RUN = 100_000
 def newest_sheets(sheets: DataFrame, *kinds: str) -> DataFrame:
     """Each territory's edition with the highest id, for each of the given kinds."""
     wanted = sheets.where(F.col("kind").isin(*kinds))
-    wanted = wanted.select("territory_id", "kind", "sheet_id", "content")
-    return newest(wanted, ["territory_id", "kind"], "sheet_id")
+    return newest(wanted.drop("file_name", "received_at"), ["territory_id", "kind"], "sheet_id")
 
 
 def open_sheets(sheets: DataFrame) -> DataFrame:
-    """Replace ``content`` by the header's ``county_names`` and the data ``lines``."""
-    text = F.expr(f"coalesce(decode(content, '{ENCODING}'), '')")
-    split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content")
+    """Replace ``content`` by the header's ``county_names`` and the data ``lines``.
+
+    It is Latin-1 unless the rows record an ``encoding``.
+    """
+    encoding = "encoding" if "encoding" in sheets.columns else f"'{LATIN_1}'"
+    text = F.expr(f"coalesce(decode(content, {encoding}), '')")
+    split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content", "encoding")
     header = csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')"))
     named = split.withColumn("county_names", F.transform(header, csv_text.unquote))
     rest = {name: arrays.after_first(name, 1) for name in ("county_names", "lines")}
     return derive(named, **rest)
 
 
-def split_by_dates(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sheets whose labels are all dates, and the others with their ``bad_labels``."""
+def with_bad_labels(opened: DataFrame) -> DataFrame:
+    """Add ``bad_labels``, the labels of a sheet's lines that are not dates."""
     labels = F.transform("lines", csv_text.first_field)
     bad_labels = F.filter(labels, lambda label: parse_label(label).isNull())
-    checked = derive_once(opened, "bad_labels", bad_labels)
+    return derive_once(opened, "bad_labels", bad_labels)
+
+
+def split_by_dates(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sheets without ``bad_labels``, and the others with nothing but those."""
     all_dates = F.array_size("bad_labels") == 0
     rejected = checked.where(~all_dates).select("territory_id", "sheet_id", "bad_labels")
     return checked.where(all_dates).drop("bad_labels"), rejected
@@ -94,24 +101,36 @@ def sheet_cells(
 
 
 def sheet_series(
-    opened: DataFrame, read_number: Callable[[Column], Column] = typed_number
+    opened: DataFrame,
+    read_number: Callable[[Column], Column] = typed_number,
+    fill_value: float = 0.0,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """One series per county column of each territory's sheet, with 0 for cells without a number.
+    """One series per county column of each territory's sheet, or per column that ``only`` names.
 
-    Each run is transposed where it is, so pieces of series are shuffled instead of single cells.
+    Cells without a number get ``fill_value``. Each run is transposed where it is, so pieces of
+    series are shuffled instead of single cells, and only the wanted columns are cleaned.
     """
-
-    def column(_name: Column, i: Column) -> Column:
-        return F.transform(
-            "rows", lambda row: F.coalesce(read_number(cell_text(row, i + 1)), F.lit(0.0))
-        )
-
     runs = in_runs(opened.where("array_size(lines) > 0"), "lines")
     split = derive_once(runs, "rows", F.transform("lines", csv_text.split_fields))
-    columns = derive(split, county_name="county_names", y=F.transform("county_names", column))
+    transposed = "transform(county_names, (name, i) -> transform(rows, row -> get(row, i + 1)))"
+    columns = derive(split, county_name="county_names", fields=transposed).drop("rows", "lines")
+    columns = unnest(columns, "column_no", 1, "county_name", "fields")
+    if only is not None:
+        columns = columns.join(only, ["territory_id", "county_name"], "left_semi")
     return (
-        unnest(columns, "column_no", 1, "county_name", "y")
+        columns.withColumn("y", filled_numbers("fields", read_number, fill_value))
         .repartition(task_count(opened), *SERIES_KEYS)
         .groupBy(*SERIES_KEYS, "county_name")
         .agg(F.expr("flatten(sort_array(collect_list(struct(first_t, y))).y) AS y"))
     )
+
+
+def filled_numbers(
+    fields: Column | str,
+    read_number: Callable[[Column], Column] = typed_number,
+    fill_value: float = 0.0,
+) -> Column:
+    """The number in each of an array of CSV fields, or ``fill_value`` where there is none."""
+    fill = F.lit(float(fill_value))
+    return F.transform(fields, lambda field: F.coalesce(read_number(csv_text.unquote(field)), fill))

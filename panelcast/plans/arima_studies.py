@@ -1,23 +1,23 @@
 """End-to-end studies of the dated case sheets with ARIMA.
 
 Each lists the sheets that it turned away, with their bad labels, in ``rejected_sheets``. Those that
-model every series list in ``too_short`` the ones they could not fit.
+model every series list the ones they could not fit in ``too_short``, and those with a null result,
+with the reason, in ``failed_fits``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER
+from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER, HORIZON
+from panelcast.functions.cells import plain_number
 from panelcast.models import Arima
-from panelcast.models.results import tested_weeks
-from panelcast.models.tuning import backtest_arima_orders
+from panelcast.models.results import failure, tested_weeks
 from panelcast.operators.partitioning import spread
 from panelcast.operators.ranking import by_step, sheet_outlook, top, whole_path_order
 from panelcast.operators.register import with_sheet_lists
-from panelcast.operators.selection import mark_best
 from panelcast.operators.series import length
-from panelcast.operators.sheets import SERIES_KEYS
-from panelcast.plans.inputs import dated_sheet_series
+from panelcast.operators.sheets import SERIES_KEYS, sheet_series
+from panelcast.plans.inputs import dated_sheets, marked_counties
 from panelcast.plans.searches import arima_order_scores
 from panelcast.sources.outputs import Outputs, materialise
 from panelcast.sources.tables import read_table
@@ -33,8 +33,8 @@ def arima_order_study(
 
     Writes ``improvements``, the orders that beat all earlier ones, and ``best_orders``.
     """
-    series, rejected = dated_sheet_series(spark, input_dir)
-    scores = arima_order_scores(series, read_table(spark, input_dir, "counties"))
+    series, rejected = _load(spark, input_dir, marked_counties(spark, input_dir, "tune_order"))
+    scores = arima_order_scores(series)
     n_failed = F.count_if(F.col("rmse").isNull()).over(Window.partitionBy(*SERIES_KEYS))
     scores = _stored(scores.withColumn("n_failed", n_failed.cast("int")))
     winners, improved = scores.where("is_best"), scores.where("improved")
@@ -56,11 +56,10 @@ def arima_backtest_study(
 
     Writes actual against predicted to ``backtests``, and MSE and RMSE to ``scores``.
     """
-    series, rejected = dated_sheet_series(spark, input_dir)
-    results = _stored(Arima(*order).backtest(series))
-    fitted, too_short = _split_by_length(results)
-    tables = {**_test_tables(fitted), "too_short": too_short, "rejected_sheets": rejected}
-    return Outputs(spark, output_dir).write_all(**tables)["scores"]
+    series, rejected = _load(spark, input_dir)
+    fitted, unfitted = _split_by_length(_stored(Arima(*order).backtest(series)))
+    tables = _test_tables(fitted) | unfitted
+    return Outputs(spark, output_dir).write_all(**tables, rejected_sheets=rejected)["scores"]
 
 
 def arima_outlook_study(
@@ -68,21 +67,21 @@ def arima_outlook_study(
     input_dir: str,
     output_dir: str | None = None,
     order: tuple[int, int, int] = ARIMA_ORDER,
+    horizon: int = HORIZON,
 ) -> DataFrame:
-    """Forecast four weeks of every dated series with ARIMA and rank each territory's counties.
+    """Forecast the next weeks of every dated series with ARIMA and rank each territory's counties.
 
     Writes ``forecasts`` and ``top_three``.
     """
-    series, rejected = dated_sheet_series(spark, input_dir)
-    results = _stored(Arima(*order).forecast(series).withColumn("next_level", F.get("level", 0)))
-    fitted, too_short = _split_by_length(results)
-    tables = _outlook_tables(fitted, "next_level")
-    outputs = Outputs(spark, output_dir)
-    return outputs.write_all(**tables, too_short=too_short, rejected_sheets=rejected)["forecasts"]
+    series, rejected = _load(spark, input_dir)
+    results = Arima(*order).forecast(series, horizon).withColumn("next_level", F.get("level", 0))
+    fitted, unfitted = _split_by_length(_stored(results))
+    tables = _outlook_tables(fitted, horizon, "next_level") | unfitted
+    return Outputs(spark, output_dir).write_all(**tables, rejected_sheets=rejected)["forecasts"]
 
 
 def tuned_arima_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, horizon: int = HORIZON
 ) -> DataFrame:
     """Search 90 orders on each territory's chosen county, then use the winner for all its counties.
 
@@ -92,30 +91,43 @@ def tuned_arima_forecast(
     ``top_three``.
     """
     outputs = Outputs(spark, output_dir)
-    series, rejected = dated_sheet_series(spark, input_dir)
+    series, rejected = _load(spark, input_dir)
     series = materialise(with_sheet_lists(series, read_table(spark, input_dir, "counties")))
     marked = series.where(F.col("tune_order") & Arima.can_fit())
     deciding = top(marked, ["territory_id"], ["column_no"], places=1)
-    search = mark_best(backtest_arima_orders(deciding), SERIES_KEYS)
+    search = arima_order_scores(deciding)
     search = outputs.write("order_search", search.select(*NAMES, *ORDER, "rmse", "is_best"))
 
     winners = search.where("is_best").selectExpr("territory_id", "county_name AS tuned_on", *ORDER)
     series = series.join(winners, "territory_id", "left").fillna(dict(zip(ORDER, ARIMA_ORDER)))
     model = Arima(*map(F.col, ORDER))
-    fitted, too_short = _split_by_length(_stored(model.forecast(model.backtest(spread(series)))))
-    tables = _test_tables(fitted) | _outlook_tables(fitted, "tuned_on", *ORDER, "mse", "rmse")
-    return outputs.write_all(**tables, too_short=too_short, rejected_sheets=rejected)["forecasts"]
+    results = model.forecast(model.backtest(spread(series)), horizon)
+    fitted, unfitted = _split_by_length(_stored(results))
+    outlook = _outlook_tables(fitted, horizon, "tuned_on", *ORDER, "mse", "rmse")
+    tables = _test_tables(fitted) | outlook | unfitted
+    return outputs.write_all(**tables, rejected_sheets=rejected)["forecasts"]
+
+
+def _load(
+    spark: SparkSession, input_dir: str, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    accepted, rejected = dated_sheets(spark, input_dir)
+    return sheet_series(accepted, plain_number, only=only), rejected
 
 
 def _stored(results: DataFrame) -> DataFrame:
     """Run the fits once and keep their results, with the series' sizes in place of its values."""
     sizes = {"n_values": length(), "n_train": Arima.n_train(), "n_test": length() - Arima.n_train()}
-    return materialise(results.withColumns(sizes).drop("y"))
+    return materialise(results.withColumns({**sizes, "reason": failure(results)}).drop("y"))
 
 
-def _split_by_length(results: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_by_length(results: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The series that are long enough, and the tables of those without a whole result."""
     long_enough = F.col("n_values") >= ARIMA_MIN_WEEKS
-    return results.where(long_enough), results.where(~long_enough).select(*NAMES, "n_values")
+    return results.where(long_enough), {
+        "too_short": results.where(~long_enough).select(*NAMES, "n_values"),
+        "failed_fits": results.where("reason IS NOT NULL").select(*NAMES, "reason"),
+    }
 
 
 def _test_tables(fitted: DataFrame) -> dict[str, DataFrame]:
@@ -125,7 +137,8 @@ def _test_tables(fitted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _outlook_tables(fitted: DataFrame, *details: str) -> dict[str, DataFrame]:
-    forecasts = fitted.select(*NAMES, *details, *by_step())
-    ranked, leaders = sheet_outlook(forecasts, whole_path_order("column_no"))
+def _outlook_tables(fitted: DataFrame, horizon: int, *details: str) -> dict[str, DataFrame]:
+    forecasts = fitted.select(*NAMES, *details, *by_step(horizon=horizon))
+    order = whole_path_order("column_no", horizon=horizon)
+    ranked, leaders = sheet_outlook(forecasts, order, horizon=horizon)
     return {"forecasts": ranked, "top_three": leaders}

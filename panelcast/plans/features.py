@@ -5,10 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.defaults import LAGS
 from panelcast.functions import arrays
 from panelcast.operators.columns import derive
-from panelcast.operators.examples import change_examples, expanding_folds, lag_examples, positions
+from panelcast.operators.examples import (
+    change_examples,
+    expanding_folds,
+    lag_examples,
+    positions,
+    sheet_examples,
+)
 from panelcast.operators.scenarios import scenario_levels
 from panelcast.operators.series import last_week, length, week_at
-from panelcast.plans.inputs import case_and_death_series, case_series, differenced_cases
+from panelcast.plans.inputs import (
+    case_and_death_series,
+    case_series,
+    current_sheets,
+    differenced_cases,
+)
 from panelcast.sources.tables import read_table
 
 
@@ -35,6 +46,18 @@ def multivariate_embedding(spark: SparkSession, input_dir: str) -> DataFrame:
     return examples.select("county_id", week_at("t"), "features", "targets", "is_complete")
 
 
+def sheet_embedding(
+    spark: SparkSession,
+    input_dir: str,
+    lags: int = LAGS,
+    target_weeks: int = 1,
+    keep_incomplete: bool = False,
+) -> DataFrame:
+    """Turn each territory's newest case sheet into lagged examples of all its columns at once."""
+    opened = current_sheets(spark, input_dir, "cases")
+    return sheet_examples(opened, lags, target_weeks, keep_incomplete)
+
+
 def walk_forward_folds(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the training spans and test weeks of both hold-out schemes, to test any model alike."""
     folds = derive(expanding_folds(differenced_cases(spark, input_dir)), n_train="t - first_t")

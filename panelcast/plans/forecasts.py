@@ -19,9 +19,9 @@ from panelcast.models.tuning import backtest_lag_counts, backtest_linear_models
 from panelcast.operators.columns import derive
 from panelcast.operators.ranking import by_step
 from panelcast.operators.register import with_listed_differences
-from panelcast.operators.reports import report_series
+from panelcast.operators.reports import report_series, series_then_and_now
 from panelcast.operators.selection import best, with_candidates
-from panelcast.operators.series import last_week, value_in, week_at, with_differences
+from panelcast.operators.series import last_week, week_at, with_differences
 from panelcast.operators.sheets import SERIES_KEYS
 from panelcast.operators.versions import arrived_before
 from panelcast.plans.inputs import (
@@ -30,6 +30,7 @@ from panelcast.plans.inputs import (
     case_series,
     case_sheet_series,
     differenced_cases,
+    marked_counties,
     settings_in_force,
 )
 from panelcast.sources.tables import read_table
@@ -73,8 +74,7 @@ def forecast_order2_legacy(spark: SparkSession, input_dir: str) -> DataFrame:
 
     For reconciling figures published with the earlier formula; see ``LagModel.forecast``.
     """
-    listed = read_table(spark, input_dir, "counties").where(F.col("diff_order") == 2)
-    series = case_series(spark, input_dir).join(listed, "county_id", "left_semi")
+    series = case_series(spark, input_dir, marked_counties(spark, input_dir, "diff_order = 2"))
     series = with_candidates(with_differences(series, 2), "model", LINEAR_MODELS)
     steps = _both_formulas(series, Linear(F.col("model")))
     return steps.select("county_id", "model", "step", "legacy", "corrected")
@@ -82,8 +82,8 @@ def forecast_order2_legacy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forecast_forest_legacy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the forest's legacy second-order forecasts of sheet series beside the corrected ones."""
-    series = case_sheet_series(spark, input_dir).where(F.col("d") == 2)
-    steps = _both_formulas(series, Forest(SERIES_KEYS))
+    listed = marked_counties(spark, input_dir, "diff_order = 2")
+    steps = _both_formulas(case_sheet_series(spark, input_dir, listed), Forest(SERIES_KEYS))
     return steps.select(*SERIES_KEYS, "step", "county_name", "legacy", "corrected")
 
 
@@ -107,11 +107,11 @@ def as_of_forecast(spark: SparkSession, input_dir: str, day: date = REPLAY_DAY)
     The replay sees only reports that had arrived before ``day`` and cover a week that had ended.
     """
     reports = read_table(spark, input_dir, "weekly_counts")
-    known = reports.where(arrived_before(day) & (F.col("week_date") < week_start(F.lit(day))))
-    then = with_listed_differences(report_series(known), read_table(spark, input_dir, "counties"))
-    replayed = _by_week(_steps(then, Linear("ols")), "forecast")
-    with_now = replayed.join(report_series(reports), "county_id")
-    return with_now.select(*replayed.columns, value_in("week_start").alias("actual"))
+    known = arrived_before(day) & (F.col("week_date") < week_start(F.lit(day)))
+    counties = read_table(spark, input_dir, "counties")
+    then = with_listed_differences(series_then_and_now(reports, known), counties)
+    actual = F.expr("get(later, step - 1) AS actual")
+    return _by_week(_steps(then, Linear("ols")), "forecast", actual)
 
 
 def forecast_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def forecast_arima_configured(spark: SparkSession, input_dir: str) -> DataFrame:
     ``fit_arima_configured`` lists the settings that cannot be used.
     """
     orders, _ = arima_settings(spark, input_dir)
-    series = case_series(spark, input_dir).where(Arima.can_fit()).join(orders, "county_id")
+    series = case_series(spark, input_dir, orders).where(Arima.can_fit()).join(orders, "county_id")
     forecasts = Arima(F.col("p"), F.col("d"), F.col("q")).forecast(series)
     return forecasts.select(*orders.columns, last_week(), *by_step())
 

@@ -10,12 +10,14 @@ from panelcast.operators.register import with_listed_differences, with_sheet_lis
 from panelcast.operators.reports import report_series
 from panelcast.operators.series import with_differences
 from panelcast.operators.versions import newest
+from panelcast.sources.outputs import materialise
 from panelcast.sources.tables import read_table
 
 
-def case_series(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Weekly cases per county, from the typed feed."""
-    return report_series(read_table(spark, input_dir, "weekly_counts"))
+def case_series(spark: SparkSession, input_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Weekly cases per county from the typed feed, or just for the counties in ``only``."""
+    reports = read_table(spark, input_dir, "weekly_counts")
+    return report_series(_restricted(reports, only, "county_id"))
 
 
 def differenced_cases(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,20 +53,45 @@ def arima_settings(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Data
     return usable, chosen.where("reason IS NOT NULL")
 
 
-def current_sheets(spark: SparkSession, input_dir: str, *kinds: str) -> DataFrame:
-    """Each territory's newest sheet of each kind, split into header and lines."""
-    delivered = read_table(spark, input_dir, "count_sheets")
+def marked_counties(spark: SparkSession, input_dir: str, condition: str) -> DataFrame:
+    """The rows of the register that meet a condition, to build only their series."""
+    return read_table(spark, input_dir, "counties").where(condition)
+
+
+def current_sheets(
+    spark: SparkSession, input_dir: str, *kinds: str, only: DataFrame | None = None
+) -> DataFrame:
+    """Each territory's newest sheet of each kind, split into header and lines.
+
+    With ``only``, sheets of territories that it does not name are dropped before they are opened.
+    """
+    delivered = _restricted(read_table(spark, input_dir, "count_sheets"), only, "territory_id")
     return sheets.open_sheets(sheets.newest_sheets(delivered, *kinds))
 
 
-def case_sheet_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def case_sheet_series(
+    spark: SparkSession, input_dir: str, only: DataFrame | None = None, fill_value: float = 0.0
+) -> DataFrame:
     """The columns of the hand-typed case sheets, cleaned and differenced as the register lists."""
-    series = sheets.sheet_series(current_sheets(spark, input_dir, "cases"))
+    opened = current_sheets(spark, input_dir, "cases", only=only)
+    series = sheets.sheet_series(opened, fill_value=fill_value, only=only)
     listed = with_sheet_lists(series, read_table(spark, input_dir, "counties"))
     return with_differences(listed, F.col("listed_d"))
 
 
-def dated_sheet_series(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The columns of the accepted dated sheets, and the bad labels of the rejected ones."""
-    accepted, rejected = sheets.split_by_dates(current_sheets(spark, input_dir, "cases_dated"))
-    return sheets.sheet_series(accepted, plain_number), rejected
+def dated_sheet_series(
+    spark: SparkSession, input_dir: str, only: DataFrame | None = None
+) -> DataFrame:
+    """The columns of the dated sheets whose labels are all dates."""
+    checked = sheets.with_bad_labels(current_sheets(spark, input_dir, "cases_dated", only=only))
+    return sheets.sheet_series(sheets.split_by_dates(checked)[0], plain_number, only=only)
+
+
+def dated_sheets(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted dated sheets and the bad labels of the rejected ones, from one check of all."""
+    opened = current_sheets(spark, input_dir, "cases_dated")
+    return sheets.split_by_dates(materialise(sheets.with_bad_labels(opened)))
+
+
+def _restricted(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:
+    return rows if only is None else rows.join(only.select(key).distinct(), key, "left_semi")

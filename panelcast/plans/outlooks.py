@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import finite_or_null
 from panelcast.models import Linear
 from panelcast.operators.notices import notice_series
-from panelcast.operators.ranking import FORECAST_COLUMNS, by_step, second_week_order, top
+from panelcast.operators.ranking import FORECAST_COLUMNS, by_step, step_order, top
 from panelcast.operators.register import registered, with_listed_differences
 from panelcast.operators.series import (
     fit_to_span,
@@ -36,7 +36,7 @@ def notices_outlook(
     outputs = Outputs(spark, output_dir)
     forecasts = forecasts.select("territory_id", "county_id", "county_name", "d", *by_step())
     forecasts = outputs.write("forecasts", forecasts)
-    leaders = top(forecasts, ["territory_id"], second_week_order("d", "county_id"))
+    leaders = top(forecasts, ["territory_id"], step_order("d", "county_id"))
     leaders = leaders.select("territory_id", "place", "county_id", "county_name", *FORECAST_COLUMNS)
     return outputs.write("top_three", leaders)
 
@@ -57,7 +57,7 @@ def nation_orders_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 
     model = Linear("mean")
     forecasts = model.forecast(with_differences(series, 1).where(model.can_forecast()))
-    leaders = top(forecasts.select("*", *by_step()), [], second_week_order("n_nationkey"))
+    leaders = top(forecasts.select("*", *by_step()), [], step_order("n_nationkey"))
     return leaders.selectExpr("place", "n_name", "intercept AS drift", *FORECAST_COLUMNS)
 
 

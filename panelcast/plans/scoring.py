@@ -15,10 +15,12 @@ from panelcast.operators.issued import (
     forecast_paths,
     standing_forecasts,
 )
-from panelcast.operators.ranking import FORECAST_COLUMNS, second_week_order, top, whole_path_order
+from panelcast.operators.partitioning import salted_join
+from panelcast.operators.ranking import FORECAST_COLUMNS, step_order, top, whole_path_order
 from panelcast.operators.register import registered
 from panelcast.operators.series import last_week, value_in
 from panelcast.plans.inputs import case_series, differenced_cases
+from panelcast.sources.outputs import materialise
 from panelcast.sources.tables import read_table
 
 OUTLOOK_KEYS = ("territory_id", "team", "origin_week")
@@ -62,7 +64,7 @@ def top_by_second_week(spark: SparkSession, input_dir: str) -> DataFrame:
     Among ties, counties that are differenced twice come last.
     """
     twice = F.col("diff_order").eqNullSafe(2)
-    return _leaders(spark, input_dir, second_week_order(twice, "county_id"))
+    return _leaders(spark, input_dir, step_order(twice, "county_id"))
 
 
 def top_by_vector(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -74,17 +76,18 @@ def top_three_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check how often a team's top three really had the most cases two weeks later.
 
     A county is a hit if it reached its territory's third-highest count, so ties count. Comparing
-    with that one bar avoids pairing counties with each other.
+    with that one bar avoids pairing counties with each other, and a county is looked up only in
+    the weeks for which someone was named in its own territory.
     """
     series = case_series(spark, input_dir)
     target = ["territory_id", "week_start"]
     target_week = add_weeks(week_start("origin_week"), 2).alias("week_start")
     named = top_by_second_week(spark, input_dir).select(*OUTLOOK_KEYS, "county_id", target_week)
-    issued = read_table(spark, input_dir, "issued_forecasts")
+    named = materialise(named)
+    counties = read_table(spark, input_dir, "counties").select("county_id", "territory_id")
     counts = (
-        registered(series, read_table(spark, input_dir, "counties"), "territory_id")
-        .withColumn("target_weeks", issued.agg(F.collect_set(target_week)).scalar())
-        .withColumn("week_start", F.explode("target_weeks"))
+        salted_join(counties, named.select(target).distinct(), "territory_id", "county_id")
+        .join(series, "county_id")
         .select(*target, value_in("week_start").alias("y"))
         .where("y IS NOT NULL")
     )

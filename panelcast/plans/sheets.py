@@ -7,9 +7,10 @@ from panelcast.functions.cells import plain_number, typed_number
 from panelcast.functions.weeks import week_start
 from panelcast.operators.register import registered
 from panelcast.operators.sheet_checks import fault_counts, faulty_lines, revised_cells
-from panelcast.operators.sheets import open_sheets, sheet_cells, split_by_dates, without_data
+from panelcast.operators.sheets import open_sheets, sheet_cells, without_data
 from panelcast.operators.wide_layout import wide_lines
-from panelcast.plans.inputs import case_series, current_sheets
+from panelcast.plans.inputs import case_series, current_sheets, dated_sheets
+from panelcast.sources import folders
 from panelcast.sources.outputs import Outputs, Partitioned, materialise
 from panelcast.sources.tables import read_table
 from panelcast.sources.wide_files import read_wide_lines, write_wide_files
@@ -36,7 +37,7 @@ def dated_sheet_ingest(
     One bad date rejects a whole sheet, and no older edition steps in. Cells are only stripped, so
     ``1,234`` is not a number here. Writes ``cells`` and the bad labels in ``rejected_sheets``.
     """
-    accepted, rejected = split_by_dates(current_sheets(spark, input_dir, "cases_dated"))
+    accepted, rejected = dated_sheets(spark, input_dir)
     cells = sheet_cells(accepted, plain_number)
     week = week_start("label_date").alias("week_start")
     cells = cells.select(*CELL_COLUMNS, "label_date", week, "y", "filled")
@@ -88,10 +89,13 @@ def sheet_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the weekly feed to ``sheets`` as one wide dated CSV file per territory.
+    """Write the weekly feed to ``count_sheets`` as one wide dated CSV file per territory.
 
-    Returns the lines as read back from the files.
+    The output folder is then an input folder for the dated sheet jobs. Returns the lines as read
+    back from the files.
     """
+    if output_dir and folders.same(spark, input_dir, output_dir):
+        raise ValueError("Exporting into the input folder would replace its own sheets.")
     counties = read_table(spark, input_dir, "counties")
     series = registered(case_series(spark, input_dir), counties, "territory_id", "county_name")
     outputs = Outputs(spark, output_dir)
@@ -100,5 +104,5 @@ def sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def _distinct_editions(delivered: DataFrame) -> DataFrame:
-    editions = delivered.select("sheet_id", "territory_id", "kind", "content")
+    editions = delivered.drop("file_name", "received_at")
     return open_sheets(editions.dropDuplicates(["sheet_id"]))

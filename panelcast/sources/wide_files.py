@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.partitioning import task_count
 from panelcast.sources.outputs import Outputs, materialise
+from panelcast.sources.tables import LATIN_1, SHEET_PATH, UTF_8
 
-LATIN_1, UTF_8 = "ISO-8859-1", "UTF-8"
-FOLDER = "sheets"
-FILE_PATH = r"encoding=([^/]+)/territory_id=([^/]+)/[^/]+$"
+FOLDER = "count_sheets/kind=cases_dated"
+FILE_KEYS = ("territory_id", "sheet_id", "encoding")
 
 
 def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
-    """Replace the job's ``sheets/encoding=E/territory_id=N`` folders, which hold one file each.
+    """Replace the job's dated sheets: one file per territory, as ``read_sheet_files`` reads them.
 
     Files are Latin-1 like delivered sheets. A territory with a name that Latin-1 cannot spell is
     written as UTF-8 instead of losing letters. Lines stream through a sort that can spill, so no
@@ -22,13 +22,13 @@ def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
     # The text writer copies a string's bytes as they are.
     raw = _if_latin_1(F.encode("line", LATIN_1).cast("string"), "line")
     (
-        lines.withColumn("encoding", encoding)
+        lines.withColumns({"sheet_id": F.col("territory_id"), "encoding": encoding})
         .repartition(task_count(lines), "territory_id")
-        .sortWithinPartitions("encoding", "territory_id", "line_no")
-        .select("encoding", "territory_id", raw.alias("value"))
+        .sortWithinPartitions(*FILE_KEYS, "line_no")
+        .select(*FILE_KEYS, raw.alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("encoding", "territory_id")
+        .partitionBy(*FILE_KEYS)
         .text(outputs.path(FOLDER), compression="none", lineSep="\n")
     )
 
@@ -39,7 +39,7 @@ def read_wide_lines(outputs: Outputs) -> DataFrame:
     A large file is read in splits. Only the positions of its lines meet in one task.
     """
     files = outputs.spark.read.text(outputs.path(FOLDER), lineSep="\n", recursiveFileLookup=True)
-    encoding, territory = (F.regexp_extract("_metadata.file_path", FILE_PATH, i) for i in (1, 2))
+    territory, encoding = (F.regexp_extract("_metadata.file_path", SHEET_PATH, i) for i in (2, 4))
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     pieces = files.withColumn("encoding", encoding).select(
         territory.cast("bigint").alias("territory_id"),

@@ -250,6 +250,18 @@ def awkward_tables():
     return delivered | kept | sales(rng)
 
 
+def single_sheet(**columns):
+    """One typed and one dated sheet. Every county is tuned, and one named Twice has d 2."""
+    content = sheet(list(columns), list(columns.values())).encode("latin-1")
+    kinds = enumerate(["cases", "cases_dated"])
+    return {
+        "count_sheets": [(i, 1, kind, "a.csv", content, datetime(2022, 1, 1)) for i, kind in kinds],
+        "counties": [
+            (i, 1, name, 1 + (name == "Twice"), True, True) for i, name in enumerate(columns)
+        ],
+    }
+
+
 def write_tables(spark, folder, tables):
     """Store the given rows, and every other input table without rows."""
     for name, ddl in SCHEMAS.items():

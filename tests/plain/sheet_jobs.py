@@ -112,6 +112,20 @@ def sheet_export(tables):
             yield territory, line_no, ",".join([f"{week:%d-%m-%Y}", *cells])
 
 
+@expects("territory_id bigint, t int, n_vars int, features array<double>, targets array<double>", 2)
+def sheet_embedding(tables, lags=8, target_weeks=1, keep_incomplete=False):
+    for sheet in tables.newest_sheets("cases"):
+        cells = {place: y or 0.0 for place, y in sheet.cells().items()}
+        columns = range(1, len(sheet.names) + 1)
+        for t in range(len(sheet.lines) if columns else 0):
+            features, targets = (
+                [cells.get((column, line)) for line in lines for column in columns]
+                for lines in (range(t - lags, t), range(t, t + target_weeks))
+            )
+            if keep_incomplete or None not in features + targets:
+                yield sheet.territory_id, t, len(columns), features, targets
+
+
 def placed(rows, order):
     """Append each row's place within its territory."""
     for group in grouped(rows, lambda row: row[0]).values():

@@ -42,7 +42,9 @@ def test_job_matches_its_sql(run, folders, job, data):
     assert_same_rows(run(job, data).rows, wanted, EXPECTED[job].n_keys, 1e-9)
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name != "predict_with_saved_models"])
+@pytest.mark.parametrize(
+    "job", sorted(JOBS.keys() - {"predict_with_saved_models", "study_csv_files"})
+)
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_no_rows(run, job, data):
     assert run(job, data).rows == []

@@ -95,6 +95,26 @@ def test_other_series_and_partitioning_change_nothing(spark, name):
     assert crowd["short"] == crowd["empty"] == (None, None)
 
 
+@pytest.mark.parametrize("round_feedback, wanted", [(True, [0.4, -10]), (False, [0.4, 10])])
+def test_a_forest_is_fed_its_rounded_prediction_unless_told_otherwise(
+    spark, round_feedback, wanted
+):
+    """In this cycle 0.4 is followed by 10, but 0 by -10."""
+    model = Forest(["name"], 50, lags=1, round_feedback=round_feedback)
+    forecasts = model.forecast(frame(spark, 0, a=[0.4, 10, 0, -10] * 25), horizon=2)
+    assert forecasts.first().change == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("name", ["mean", "ols", "forest", "arima", "mixed arima"])
+def test_results_scale_with_values_too_large_to_square(spark, name):
+    def figures(scale):
+        model = MODELS[name]
+        row = model.forecast(model.backtest(frame(spark, a=walk(1) * scale)), horizon=1).first()
+        return np.array([*row.predicted, *row.level, row.mae, row.rmse]) / scale
+
+    assert figures(2.0**900) == pytest.approx(figures(1.0), rel=1e-6)
+
+
 def test_the_forest_seed_changes_the_draws(spark):
     series = frame(spark, a=walk(1))
     paths = [Forest(["name"], 30, seed).forecast(series).first().level for seed in (0, 0, 1)]

@@ -1,6 +1,7 @@
 """What jobs leave in their output folders."""
 
 import csv
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from panelcast import cli
 from panelcast.plans.sheets import dated_sheet_ingest, sheet_export
 from panelcast.plans.studies import ols_study
 from panelcast.plans.upkeep import predict_with_saved_models, publish_forecasts
+from tests.awkward import write_tables
 from tests.plain import EXPECTED, models
 from tests.plain.expectations import assert_same_rows, rows_of
 from tests.plain.tables import Tables, grouped
@@ -95,7 +97,7 @@ def test_faults_are_listed_with_their_reasons(stored, run):
         123: "p is outside 0 to 9",
     }
     assert dict(stored("fit_arima_configured", "failed_fits", "county_id", "reason")) == {
-        11: "the likelihood has no maximum",
+        11: "a fit has no optimum, or its solver ran out of steps",
         111: "too few weeks",
         999: "too few weeks",
     }
@@ -129,11 +131,12 @@ def test_a_legacy_study_changes_only_series_that_are_differenced_twice(spark, fo
     assert_same_rows([(*row[:2], *row[6:10]) for row in rows_of(study)], wanted, 2)
 
 
-def test_publishing_one_model_again_leaves_the_others(spark, folders, run, tmp_path):
+@pytest.mark.parametrize("again", ["sample", "empty"])
+def test_publishing_one_model_again_leaves_the_others(spark, folders, run, tmp_path, again):
     publish_forecasts(spark, folders["awkward"], str(tmp_path))
-    published = publish_forecasts(spark, folders["sample"], str(tmp_path), models=["ols"])
+    published = publish_forecasts(spark, folders[again], str(tmp_path), models=["ols"])
     wanted = [row for row in run("publish_forecasts", "awkward").rows if row[1] != "ols"]
-    wanted += [row for row in run("publish_forecasts", "sample").rows if row[1] == "ols"]
+    wanted += [row for row in run("publish_forecasts", again).rows if row[1] == "ols"]
     assert_same_rows(rows_of(published), wanted, 2)
 
     summaries = []
@@ -152,13 +155,7 @@ def test_saved_models_predict_in_a_later_run(spark, folders, run):
 def test_exported_files_load_as_dated_sheets(spark, folders, tmp_path):
     sheet_export(spark, folders["awkward"], f"{tmp_path}/out")
     sheet_export(spark, folders["sample"], f"{tmp_path}/out")
-    for i, territory in enumerate(tmp_path.glob("out/sheets/*/territory_id=*")):
-        (file,) = territory.glob("part-*")
-        target = tmp_path / "in/count_sheets/kind=cases_dated" / territory.name / f"sheet_id={i}"
-        target.mkdir(parents=True)
-        (target / "cases.csv").write_bytes(file.read_bytes())
-
-    cells = dated_sheet_ingest(spark, f"{tmp_path}/in").where("NOT filled")
+    cells = dated_sheet_ingest(spark, f"{tmp_path}/out").where("NOT filled")
     tables = Tables(folders["sample"])
     wanted = [
         (tables.counties[county].territory_id, tables.counties[county].county_name, *point)
@@ -170,6 +167,26 @@ def test_exported_files_load_as_dated_sheets(spark, folders, tmp_path):
     )
 
 
+def test_exported_names_survive_in_either_encoding_beside_a_plain_file(spark, tmp_path):
+    names = [(1, "V\xe9l"), (1, "\u0141od"), (1, 'Two\n"Lines"'), (2, "V\xe9l")]
+    week = date(2020, 3, 2)
+    tables = {
+        "counties": [(i, *name) for i, name in enumerate(names)],
+        "weekly_counts": [(i, i, week, 10 + i, 0, None, datetime(2020, 3, 9)) for i in range(4)],
+    }
+    folder = write_tables(spark, tmp_path, tables)
+    sheet_export(spark, folder, f"{tmp_path}/out")
+    plain = tmp_path / "out/count_sheets/kind=cases_dated/territory_id=3/sheet_id=3"
+    plain.mkdir(parents=True)
+    (plain / "cases.csv").write_text("Week,V\xe9l\n02-03-2020,14\n", "latin-1")
+
+    cells = dated_sheet_ingest(spark, f"{tmp_path}/out").orderBy("y")
+    wanted = [(*name, 10 + i) for i, name in enumerate([*names, (3, "V\xe9l")])]
+    assert rows_of(cells.select("territory_id", "county_name", "y")) == wanted
+    with pytest.raises(ValueError, match="input folder"):
+        sheet_export(spark, folder, f"file://{folder}/")
+
+
 def test_the_command_line_runs_a_study_on_plain_csv_files(spark, tmp_path, capsys):
     for kind, sheet_id in ("cases", 1), ("cases_dated", 2):
         folder = Path(

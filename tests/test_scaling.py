@@ -1,16 +1,18 @@
 """Plans keep the shape that lets them grow with the data."""
 
 import re
+import threading
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import JOBS
-from panelcast.operators import sheets, wide_layout
-from panelcast.operators.partitioning import salted_join
+from panelcast.operators import partitioning, sheets, wide_layout
+from panelcast.operators.partitioning import salted_join, spread
 from panelcast.plans.monitoring import approx_reporting_counties
 from panelcast.session import scratch_folder
+from panelcast.sources.outputs import Outputs
 from tests.plain import EXPECTED
 from tests.plain.expectations import assert_same_rows, rows_of
 from tests.plain.tables import Tables
@@ -27,6 +29,25 @@ def plan_of(spark, folders, capsys):
     return explain
 
 
+@pytest.fixture
+def trees_of(spark, folders, capsys, monkeypatch):
+    """The plans of all that a job stores on its way and of its result, with parents first."""
+    write, tester = Outputs.write, threading.current_thread()
+
+    def explained(outputs, name, table):
+        if threading.current_thread() is tester:
+            table.explain()
+        return write(outputs, name, table)
+
+    def explain(name):
+        monkeypatch.setattr(Outputs, "write", explained)
+        JOBS[name](spark, folders["awkward"]).explain()
+        # Line breaks inside a literal do not start a new node.
+        return re.sub(r"\n(?![ :]*[+:]- )", " ", capsys.readouterr().out)
+
+    return explain
+
+
 @pytest.fixture
 def no_small_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -55,6 +76,39 @@ def test_a_model_is_fitted_once_and_adds_no_shuffle_to_building_the_series(plan_
     assert "partial_max_by" in plan
 
 
+@pytest.mark.parametrize(
+    "name, costly_step",
+    [
+        ("search_arima_orders", "partial_max_by.content"),
+        ("search_lags_forest", "partial_max_by.content"),
+        ("forecast_forest_legacy", "partial_max_by.content"),
+        ("arima_order_study", "Project .*regexp_replace"),
+        ("fit_arima_configured", "partial_max_by.cases"),
+        ("forecast_arima_configured", "partial_max_by.cases"),
+    ],
+)
+def test_counties_are_chosen_before_their_series_are_built(trees_of, name, costly_step):
+    between = r"(?:[ :+-]*(?:Project|Sort) .*\n)*"
+    assert re.search(rf"{costly_step}.*\n{between}.*LeftSemi", trees_of(name))
+
+
+@pytest.mark.parametrize(
+    "name, column", [("sheet_revisions", "content"), ("as_of_forecast", "cases")]
+)
+def test_the_large_table_is_scanned_once(trees_of, name, column):
+    assert len(re.findall(rf"FileScan parquet \S*{column}#", trees_of(name))) == 1
+
+
+def test_counties_are_not_paired_with_every_target_week(trees_of):
+    assert "subquery" not in trees_of("top_three_hits").lower()
+
+
+def test_tasks_grow_with_the_number_of_fits(spark):
+    fits = spark.range(9 * partitioning.FITS_PER_TASK)
+    sizes = [row[1] for row in spread(fits).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == fits.count() and max(sizes) <= partitioning.FITS_PER_TASK
+
+
 def test_leaders_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of("top_by_vector")
 
