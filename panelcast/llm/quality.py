@@ -32,7 +32,8 @@ STATISTICS = {
     "capital_share": "n_capitals / greatest(word_chars, 1)",
     "digit_share": "n_digits / greatest(word_chars, 1)",
     "exclamation_share": "n_marks / greatest(word_chars, 1)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    # Herdan's ratio: unlike the share of distinct words, it hardly falls as a text gets longer.
+    "vocabulary_richness": "ln(n_distinct_words + 2) / ln(n_words + 2)",
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
 }
