@@ -60,6 +60,7 @@ def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """A bounded sample of ``labels``, each row with the ``text`` of its ``doc_id``."""
+    """At most ``max_rows`` rows of ``labels``, each once and with a ``text`` of its ``doc_id``."""
     sample = bounded_sample(labels, max_rows, seed)
-    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    return texts.groupBy(*labels.columns).agg(F.min("text").alias("text"))

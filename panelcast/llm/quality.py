@@ -55,7 +55,7 @@ def learn_quality_rules(
     """
     known = labels.select("doc_id", (F.col("quality") == 0).alias("bad")).dropna()
     measured = _with_statistics(labelled_texts(documents, known, max_labelled, seed))
-    sample = sorted(measured.select("doc_id", "bad", *STATISTICS).distinct().collect())
+    sample = sorted(measured.select("doc_id", "bad", *STATISTICS).collect())
     examples = [Example(dict(zip(STATISTICS, values)), bad) for _, bad, *values in sample]
     return learn_decision_list(examples, min_precision, max(min_support, len(examples) // 1000))
 

@@ -92,7 +92,7 @@ def train_chain(
     known = F.array(*(F.coalesce(labels[name].cast("int"), F.lit(-1)) for name in categories))
     rows = labels.select("doc_id", known.alias("labels")).where("array_max(labels) >= 0")
     fold = F.pmod(F.hash(F.lit(seed), "doc_id"), F.lit(folds)).alias("fold")
-    sample = labelled_texts(documents, rows, max_labelled, seed).distinct()
+    sample = labelled_texts(documents, rows, max_labelled, seed)
     sample = materialise(sample.select("doc_id", "labels", fold, _terms("text").alias("terms")))
     chosen = _telling_terms(sample, len(categories), folds, max_terms)
     vocabulary = tuple(sorted(set().union(*chosen.values())))

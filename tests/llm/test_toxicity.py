@@ -72,6 +72,8 @@ def test_odd_rows(spark, odd, empty, chain):
         assert not any(row[category] for row in found for category in CATEGORIES)
         assert all(row.insult_score == 0 for row in found if not words_of(texts[row.doc_id]))
     assert score_toxicity(empty, chain).count() == 0
+    at_zero = score_toxicity(odd, chain, cutoff=0).collect()
+    assert all(row.insult == (row.insult_score > 0) for row in at_zero)
 
 
 def test_the_sample_labels_are_predicted_when_held_out(spark, sample_dir):
