@@ -57,8 +57,7 @@ def prose_sections(text: Column | str) -> Column:
     """``lead``, the first sentence and the blank after it; ``body``; ``closing``, the last line."""
     text = or_empty(text)
     size = F.length(text)
-    first_stop = F.regexp_instr(text, F.lit(r"(?<=[.!?])\s|\n"))
-    lead_end = F.when(first_stop > 0, first_stop).otherwise(size)
+    lead_end = F.length(F.regexp_extract(text, r"(?s)\A.*?(?:[.!?]\s|\n|\z)", 0))
     body_end = F.greatest(lead_end, size - F.length(F.substring_index(text, "\n", -1)))
     borders = F.lit(0), lead_end, body_end, size
     return F.array(*map(section, PROSE_SECTIONS, borders, borders[1:]))

@@ -84,6 +84,11 @@ def test_a_crossing_token_follows_the_rule(spark, rule, lead):
     assert row.section_tokens == {"lead": lead, "body": 5 - lead, "closing": 2}
 
 
+def test_sections_are_measured_in_code_points(spark):
+    (sections,) = documents_of(spark, ["🦩🦩. 🦩\n🦩"]).select(prose_sections("text")).first()
+    assert sections == [("lead", 0, 4), ("body", 4, 6), ("closing", 6, 7)]
+
+
 def test_odd_rows(odd, empty):
     encode = tokenizer().encoder()
     wanted = unordered((row[0], len(encode(row[1] or "")[0])) for row in ODD_ROWS)
