@@ -106,13 +106,17 @@ class KeyedTable:
 
     def _live(self) -> dict[int, list[str]]:
         """Per bucket, the folder in which it was last written whole, then its later changes."""
-        live = {}
-        for marker in self._markers():
+        live, whole, count = {}, set(), self._bucket_count()
+        for marker in reversed(self._markers()):
             folder, kind = marker.rsplit("/", 1)
-            live = {} if kind == SNAPSHOT else live
-            for path in folders.matching(self.spark, f"{folder}/bucket=*"):
-                bucket = int(path.rpartition("=")[2])
-                live[bucket] = [*live.get(bucket, ()), path] if kind == CHANGES else [path]
+            paths = folders.matching(self.spark, f"{folder}/bucket=*")
+            written = {int(path.rpartition("=")[2]): path for path in paths}
+            for bucket in written.keys() - whole:
+                live[bucket] = [written[bucket], *live.get(bucket, ())]
+            if kind == BUCKETS:
+                whole.update(written)
+            if kind == SNAPSHOT or len(whole) == count:
+                break
         return live
 
     def _scan(self, paths: Sequence[str], only: DataFrame | None = None) -> DataFrame:
