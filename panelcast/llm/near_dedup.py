@@ -3,11 +3,13 @@
 Texts that agree in a band of their sketches share a bucket. Buckets are never expanded into pairs:
 
 1. Texts with the same set are represented by one of them.
-2. Each member of a bucket is compared with the bucket's most central member, its pivot. That gathers
-   a group of near copies, of any size, into one family in linear work.
-3. Buckets that still hold several families are settled exactly. Members of a large one that have too
-   little in common with other families are set aside, which disposes of texts that merely share a
-   passage. The others are compared in tiles of bounded size, except within the largest family.
+2. A bucket's most central member is its pivot, and the buckets of one pivot form a neighbourhood.
+   Comparing each member with the pivot gathers near copies, however many, into one family in linear
+   work.
+3. Neighbourhoods that still hold several families are settled exactly. Members of a large one that
+   have too little in common with other families are set aside, which disposes of texts that merely
+   share a passage. The rest are compared in tiles of bounded size, except within the largest
+   family.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +37,8 @@ def near_duplicates(
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row. Texts of any
     length are read whole. A null text or one without words has an empty set and is linked with
     nothing. A repeated row is returned each time with the same verdict, rows without an id are left
-    out, and no rows give no rows. ``block_shingles`` sizes the work of a task and changes no result.
+    out, and no rows give no rows. ``block_shingles`` sizes the work of a task and changes no
+    result.
     """
     named = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     as_bytes = ["doc_id", or_empty("text").cast("binary").alias("text")]
@@ -43,7 +46,7 @@ def near_duplicates(
     distinct_sets = sketches.groupBy("digest", "size").agg(
         F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     )
-    members = _bucket_members(distinct_sets, block_shingles)
+    members = _neighbourhoods(distinct_sets, block_shingles)
     candidates = named.join(id_list(members), "doc_id", "left_semi")
     texts = materialise(candidates.where(F.col("text").rlike(WORD)).select(as_bytes))
 
@@ -77,29 +80,31 @@ def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _bucket_members(distinct_sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The members of buckets that have more than one, each with its bucket's ``pivot``.
+def _neighbourhoods(distinct_sets: DataFrame, block_shingles: int) -> DataFrame:
+    """One row for each ``pivot`` and each text, itself included, that shares a bucket with it.
 
-    A text is the more central, the fuller its buckets are. Among near copies that is the one closest
-    to their original, and it is the pivot of all its buckets, so few pairs have to be verified.
+    A text is the more central, the fuller its buckets are. Among near copies that is the one
+    closest to their original, and it is the pivot of all its buckets, so few pairs have to be
+    verified.
     """
-    load = F.greatest("size", F.lit(LEAST_LOAD)).alias("load")
-    placed = distinct_sets.select("doc_id", "size", load, F.explode("buckets").alias("bucket"))
-    totals = {"members": F.count("*"), "blocks": _blocks(F.sum("load"), block_shingles)}
-    shared = with_group_totals(placed, "bucket", "doc_id", **totals).where("members > 1")
+    placed = distinct_sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    shared = with_group_totals(placed, "bucket", "doc_id", members=F.count("*"))
+    shared = shared.where("members > 1")
     centrality = F.sum("members").over(Window.partitionBy("doc_id"))
     ranked = materialise(shared.withColumn("centrality", centrality).drop("members"))
     pivot = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    return materialise(with_group_totals(ranked, "bucket", "doc_id", pivot=pivot))
+    members = with_group_totals(ranked, "bucket", "doc_id", pivot=pivot).drop("bucket").distinct()
+    members = members.withColumn("load", F.greatest("size", F.lit(LEAST_LOAD)))
+    totals = {"blocks": _blocks(F.sum("load"), block_shingles), "least_size": F.min("size")}
+    return materialise(with_group_totals(members, "pivot", "doc_id", **totals))
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Tiles of one pivot, as the probe, and a block of the texts that share a bucket with it."""
-    followers = members.where("doc_id <> pivot").groupBy("pivot", "doc_id", "centrality")
-    followers = followers.agg(_block_among(F.max("blocks")).alias("block"))
-    pivots = members.where("doc_id = pivot").select("pivot", "doc_id", "centrality").distinct()
-    pivots = followers.select("pivot", "block").distinct().join(pivots, "pivot")
-    return followers.unionByName(pivots).selectExpr(
+    """Tiles of one pivot, as the probe, and one block of its neighbourhood."""
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(is_pivot, every_block).otherwise(F.array(_block_among("blocks")))
+    return members.withColumn("block", F.explode(blocks)).selectExpr(
         "xxhash64(pivot, block) AS tile",
         "doc_id",
         "doc_id AS family",
@@ -109,19 +114,20 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 def _unsettled_members(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
-    """Members, but for the pivot, of buckets with several families, each with its ``family``."""
+    """Members other than the pivot, and their ``family``, where a neighbourhood has several."""
     best_pivot = F.max_by("partner", F.struct("centrality", "partner"))
     families = pivot_links.groupBy("doc_id").agg(best_pivot.alias("family"))
     rest = members.where("doc_id <> pivot").join(families, "doc_id", "left")
     rest = rest.withColumn("family", F.coalesce("family", "doc_id"))
-    rest = with_group_totals(rest, "bucket", "doc_id", mixed=F.min("family") < F.max("family"))
-    return materialise(rest.where("mixed").drop("mixed", "pivot"))
+    rest = with_group_totals(rest, "pivot", "doc_id", mixed=F.min("family") < F.max("family"))
+    return materialise(rest.where("mixed").drop("mixed"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of large buckets the texts that provably link to no other family in any of them.
+    """Take out of large neighbourhoods the texts that provably link to no other family in them.
 
-    A link needs at least ``percent`` of a text's shingles to occur in its partner.
+    At best, a partner holds all of a text's shingles that occur in any other family, and is no
+    larger than that or than the smallest text around.
     """
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
@@ -133,19 +139,20 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     common = F.min("family") < F.max("family")
     shingles = with_group_totals(shingles, "shingle", "doc_id", common=common).where("common")
     in_common = shingles.groupBy("doc_id").agg(F.count("*").alias("in_common"))
-    could_link = 100 * F.col("in_common") >= similarity.percent * F.col("size")
+    least_union = "size + greatest(least_size - in_common, 0)"
+    could_link = f"100 * in_common >= {similarity.percent} * ({least_union})"
     sociable = crowded.join(in_common, "doc_id").where(could_link).drop("in_common")
     return materialise(members.where("blocks = 1").unionByName(sociable))
 
 
 def _family_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles of two blocks, in which all outside a bucket's largest family meet all its members.
+    """Tiles of two blocks, in which all outside the largest family meet their whole neighbourhood.
 
-    Outsiders fill the first blocks of a bucket and probe every later one. A probe is also compared
-    with the other probes of its tile, so no block needs a tile with itself.
+    These outsiders fill the first blocks and probe every later one. A probe is also compared with
+    the other probes of its tile, so no block needs a tile with itself.
     """
-    families = members.groupBy("bucket", "family").agg(F.sum("load").alias("load"))
-    layouts = families.groupBy("bucket").agg(
+    families = members.groupBy("pivot", "family").agg(F.sum("load").alias("load"))
+    layouts = families.groupBy("pivot").agg(
         F.max_by("family", F.struct("load", "family")).alias("largest"),
         _blocks(F.sum("load") - F.max("load"), block_shingles).alias("outer_blocks"),
         _blocks(F.max("load"), block_shingles).alias("inner_blocks"),
@@ -154,10 +161,10 @@ def _family_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     is_outsider = F.col("family") != F.col("largest")
     block = F.when(is_outsider, _block_among(outer)).otherwise(outer + _block_among(inner))
     to_meet = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    laid_out = salted_join(members, layouts.where(outer > 0), "bucket", "doc_id")
+    laid_out = salted_join(members, layouts.where(outer > 0), "pivot", "doc_id")
     meetings = laid_out.withColumn("block", block).withColumn("other", F.explode(to_meet))
     return meetings.where("block <> other").selectExpr(
-        "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
+        "xxhash64(pivot, least(block, other), greatest(block, other)) AS tile",
         "doc_id",
         "family",
         "centrality",
