@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.llm.frames import with_group_totals
 from panelcast.llm.warc_records import decode_record, encode_record, record_id, sha1_base32
 from panelcast.sources import folders
+from panelcast.sources.outputs import materialise
 
 INDEX = pa.schema(
     {
@@ -61,15 +62,15 @@ def write_archives(
     folder through Arrow: it may be a shared mount, HDFS, S3 or GCS.
 
     A null payload is empty, and one of any length is written whole. A null URL becomes
-    ``about:blank``; white space and non-ASCII characters in one are percent-encoded in the record. A
-    repeated id gets one record, rows without an id get none, and no rows give an empty index.
+    ``about:blank``; white space and non-ASCII characters in one are percent-encoded in the record.
+    A repeated id gets one record, rows without an id get none, and no rows give an empty index.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     rows = pages.where("page_id IS NOT NULL").select("page_id", "url", payload.alias("payload"))
     # Payloads with the same SHA-1 can be made on purpose, so equality rests on SHA-256.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     by_page = Window.partitionBy("page_id").orderBy("content", "url")
-    contents = rows.groupBy("page_id").agg(F.min("content").alias("content"))
+    contents = materialise(rows.groupBy("page_id").agg(F.min("content").alias("content")))
     firsts = with_group_totals(contents, "content", "page_id", first=F.min("page_id"))
     revisits = firsts.where("first < page_id").select("page_id", "first")
     refers_to = F.when(F.length("payload") >= min_revisit_bytes, F.col("first"))
