@@ -14,6 +14,8 @@ from panelcast.operators.columns import derive, derive_once
 # The floor under any learned rules: enough words, and few of them in repeated windows.
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 WINDOW_WORDS = 5
+# Looks ahead over a window but consumes one word, which is faster than slicing arrays.
+WINDOW = f" (?=({' '.join(['[^ ]++'] * WINDOW_WORDS)}))[^ ]++"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 CHARACTER_CLASSES = {
@@ -51,7 +53,8 @@ def learn_quality_rules(
 
     ``labels`` has ``doc_id`` and ``quality``, which is 0 for a bad text. Null labels and labels
     without a document are ignored, and repeated rows count once. Without both good and bad examples
-    the list is empty. A rule must cover ``min_support`` bad examples, and a thousandth of the sample.
+    the list is empty. A rule must cover ``min_support`` bad examples, and a thousandth of the
+    sample.
     """
     known = labels.select("doc_id", (F.col("quality") == 0).alias("bad")).dropna()
     measured = _with_statistics(labelled_texts(documents, known, max_labelled, seed))
@@ -86,7 +89,9 @@ def _with_verdict(texts: DataFrame, rules: DecisionList) -> DataFrame:
 def _with_statistics(texts: DataFrame) -> DataFrame:
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = _with_repeat_starts(derive(texts, words=words(text), lines=lines))
+    # Most characters are in no class, and one pass removes them for all.
+    notable = F.regexp_replace(text, "[a-z ,.]++", "")
+    split = _with_repeat_starts(derive(texts, words=words(text), lines=lines, notable=notable))
     counts = {
         "n_words": F.size("words"),
         "n_distinct_words": F.size(F.array_distinct("words")),
@@ -94,8 +99,9 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_covered("repeat_starts"),
-        **{name: F.regexp_count(text, F.lit(chars)) for name, chars in CHARACTER_CLASSES.items()},
     }
+    for name, characters in CHARACTER_CLASSES.items():
+        counts[name] = F.regexp_count("notable", F.lit(characters))
     together = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
     counted = derive_once(split, "counts", together).select(*texts.columns, "counts.*")
     return derive(counted, **STATISTICS)
@@ -108,9 +114,7 @@ def _with_repeat_starts(rows: DataFrame) -> DataFrame:
     window, which a hash set shows without the sort.
     """
     steps = {
-        "windows": f"""transform(
-            slice(words, 1, greatest(size(words) - {WINDOW_WORDS - 1}, 0)),
-            (word, i) -> concat_ws(' ', slice(words, i + 1, {WINDOW_WORDS})))""",
+        "windows": f"regexp_extract_all(concat_ws(' ', '', words), '{WINDOW}', 1)",
         "ordered": """if(
             size(array_distinct(windows)) = size(windows),
             array(),
