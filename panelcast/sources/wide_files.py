@@ -48,11 +48,11 @@ def read_wide_lines(outputs: Outputs) -> DataFrame:
     )
     pieces = materialise(pieces)
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    return (
-        pieces.join(_line_numbers(pieces), ["territory_id", "position"])
-        .groupBy("territory_id", "line_no")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
+    numbered = pieces.join(_line_numbers(pieces), ["territory_id", "position"])
+    # Only a header can hold a line break, so the other lines need no second shuffle.
+    headers = numbered.where("line_no = 0").groupBy("territory_id", "line_no")
+    data = numbered.where("line_no > 0").select("territory_id", "line_no", "text")
+    return headers.agg(F.array_join(in_order, "\n").alias("line")).union(data)
 
 
 def _line_numbers(pieces: DataFrame) -> DataFrame:
