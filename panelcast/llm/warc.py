@@ -41,9 +41,9 @@ RECORD = pa.schema(
     }
 )
 
-# Index entries handed back at once, and the stretch of an archive whose reads go to the same task.
 ENTRIES_PER_BATCH = 4096
-SPLIT_BYTES = 8 << 20
+# The stretch of an archive whose records go to the same task, and about what one task reads.
+SPLIT_BYTES, TASK_BYTES = 8 << 20, 128 << 20
 
 
 def write_archives(
@@ -104,7 +104,10 @@ def read_records(entries: DataFrame, max_gap: int = 1 << 16, max_read: int = 4 <
     of the one that it ``refers_to``. A record that does not match its entry raises an error.
     """
     positions = entries.select("archive", "offset", "length", "payload_digest")
-    splits = positions.repartition("archive", F.expr(f"offset div {SPLIT_BYTES}"))
+    # Adaptive execution would size tasks by the entries, which are far smaller than their records.
+    (total_bytes,) = positions.selectExpr("coalesce(sum(length), 0)").first()
+    tasks = max(total_bytes // TASK_BYTES, entries.sparkSession.sparkContext.defaultParallelism)
+    splits = positions.repartition(tasks, "archive", F.expr(f"offset div {SPLIT_BYTES}"))
     read = partial(_read_partition, max_gap=max_gap, max_read=max_read)
     in_order = splits.sortWithinPartitions("archive", "offset")
     return in_order.mapInArrow(read, from_arrow_schema(RECORD))
