@@ -54,11 +54,13 @@ def learn_quality_rules(
     ``labels`` has ``doc_id`` and ``quality``, which is 0 for a bad text. Null labels and labels
     without a document are ignored, and repeated rows count once. Without both good and bad examples
     the list is empty. A rule must cover ``min_support`` bad examples, and a thousandth of the
-    sample.
+    sample. Texts that ``BASE_FAILED`` rejects are covered already; rules stretched to take them in
+    as well would come too close to long clean texts.
     """
     known = labels.select("doc_id", (F.col("quality") == 0).alias("bad")).dropna()
     measured = _with_statistics(labelled_texts(documents, known, max_labelled, seed))
-    sample = sorted(measured.select("doc_id", "bad", *STATISTICS).collect())
+    undecided = measured.where(f"NOT ({BASE_FAILED})")
+    sample = sorted(undecided.select("doc_id", "bad", *STATISTICS).collect())
     examples = [Example(dict(zip(STATISTICS, values)), bad) for _, bad, *values in sample]
     return learn_decision_list(examples, min_precision, max(min_support, len(examples) // 1000))
 

@@ -54,6 +54,12 @@ def test_odd_rows(spark, odd, empty):
     assert judge_quality(empty, rules).count() == 0
 
 
+def test_no_rule_is_spent_on_texts_that_the_base_rejects(spark):
+    texts = [prose(i) if i % 2 else f"{prose(i, 40)} " * 3 for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert learn_quality_rules(documents_of(spark, texts), labels) == DecisionList()
+
+
 def test_covering_recovers_conjunctions_through_label_noise():
     draw = random.Random(1)
 
