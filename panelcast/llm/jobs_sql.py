@@ -2,6 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from panelcast.llm.words import WORD
+
 EXACT_DUPLICATES = f"""
 WITH normalised AS (
     SELECT doc_id,
@@ -14,6 +16,43 @@ FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
 
+NEAR_DUPLICATES = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order) AS shingle
+    FROM placed
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 0)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id, b.doc_id AS partner, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT pairs.doc_id, partner
+    FROM pairs JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = partner
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM sizes
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (doc_id) WHERE origin < partner
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
 # Five hexadecimal digits of the SHA-1 make four letters of base 32.
 ARCHIVED_PAGES = f"""
 WITH payloads AS (

@@ -25,6 +25,8 @@ from panelcast.sources.outputs import materialise
 # A block has about this many shingles. Short texts count as longer, which bounds their number too.
 BLOCK_SHINGLES = 1 << 18
 LEAST_LOAD = 1 << 9
+# A long text that repeats itself has few shingles, and counts by its bytes instead.
+BYTES_PER_SHINGLE = 8
 
 
 def near_duplicates(
@@ -43,8 +45,11 @@ def near_duplicates(
     named = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     as_bytes = ["doc_id", or_empty("text").cast("binary").alias("text")]
     sketches = materialise(named.select(as_bytes).mapInArrow(similarity.sketch, SKETCH_SCHEMA))
+    load = F.expr(f"greatest(size, text_bytes div {BYTES_PER_SHINGLE}, {LEAST_LOAD})")
     distinct_sets = sketches.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+        F.min("doc_id").alias("doc_id"),
+        F.min_by(load, "doc_id").alias("load"),
+        F.first("buckets").alias("buckets"),
     )
     members = _neighbourhoods(distinct_sets, block_shingles)
     candidates = named.join(id_list(members), "doc_id", "left_semi")
@@ -87,14 +92,13 @@ def _neighbourhoods(distinct_sets: DataFrame, block_shingles: int) -> DataFrame:
     closest to their original, and it is the pivot of all its buckets, so few pairs have to be
     verified.
     """
-    placed = distinct_sets.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    placed = distinct_sets.select("doc_id", "size", "load", F.explode("buckets").alias("bucket"))
     shared = with_group_totals(placed, "bucket", "doc_id", members=F.count("*"))
     shared = shared.where("members > 1")
     centrality = F.sum("members").over(Window.partitionBy("doc_id"))
     ranked = materialise(shared.withColumn("centrality", centrality).drop("members"))
     pivot = F.max_by("doc_id", F.struct("centrality", "doc_id"))
     members = with_group_totals(ranked, "bucket", "doc_id", pivot=pivot).drop("bucket").distinct()
-    members = members.withColumn("load", F.greatest("size", F.lit(LEAST_LOAD)))
     totals = {"blocks": _blocks(F.sum("load"), block_shingles), "least_size": F.min("size")}
     return materialise(with_group_totals(members, "pivot", "doc_id", **totals))
 

@@ -1,16 +1,18 @@
 """What near-duplicate detection does inside a task: shingling, sketching and comparing sets."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from panelcast.llm.hashing import scramble
 
-SKETCH_SCHEMA = "doc_id bigint, size bigint, digest binary, buckets array<bigint>"
+SKETCH_SCHEMA = "doc_id bigint, size bigint, text_bytes bigint, digest binary, buckets array<bigint>"
 LINK_SCHEMA = "doc_id bigint, partner bigint, centrality bigint"
 
 # A hash is cut into a value and, from the remaining bits, the choice of a bin.
@@ -67,8 +69,7 @@ class Similarity:
 
     def shingles(self, text: bytes) -> np.ndarray:
         """Sorted 64-bit hashes of a text's distinct shingles; a short text is one shingle."""
-        # On bytes, these methods know only A to Z and ASCII white space.
-        words = text.lower().split()
+        words = _words(text)
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         if len(words) <= 1:
             return hashes
@@ -76,8 +77,27 @@ class Similarity:
         shingles = hashes[:count]
         for shift in range(1, min(self.shingle_words, len(words))):
             shingles = scramble(shingles) + hashes[shift : shift + count]
-        shingles.sort()
-        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        return _distinct(shingles)
+
+    def numbered_sets(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of texts with words, one after the other, and the size of each.
+
+        Shingles are numbered from 0 by their words, not by a hash, so equal numbers are proof.
+        """
+        width = self.shingle_words
+        padded = (words + [b""] * (width - len(words)) for words in map(_words, texts))
+        per_text = [pa.array(words, pa.large_binary()) for words in padded]
+        words, radix = _numbered(pa.concat_arrays(per_text))
+        count = len(words) - width + 1
+        shingles, possible = words[:count], radix
+        for shift in range(1, width):
+            if possible * radix >= 1 << 63:
+                shingles, possible = _numbered(shingles)
+            shingles, possible = shingles * radix + words[shift : shift + count], possible * radix
+        shingles = _numbered(shingles)[0]
+        borders = pairwise(accumulate(map(len, per_text), initial=0))
+        sets = [_distinct(shingles[start : end - width + 1]) for start, end in borders]
+        return np.concatenate(sets), np.array([len(one) for one in sets])
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text: the size and digest of its set, and the bucket of each band of its sketch."""
@@ -95,6 +115,7 @@ class Similarity:
                 {
                     "doc_id": batch["doc_id"],
                     "size": pa.array(sizes, pa.int64()),
+                    "text_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "digest": pa.array(digests, pa.binary()),
                     "buckets": pa.array(buckets, pa.list_(pa.int64())),
                 }
@@ -113,18 +134,16 @@ class Similarity:
         Texts of one ``family`` are known to be connected. Linked families merge, so a tile returns
         fewer links than it has rows, and they connect all that its similar pairs would.
         """
-        sets = list(self._sets(tile))
-        sizes = np.array([len(shingles) for shingles in sets])
+        codes, sizes = self.numbered_sets(text.as_py() for text in tile["text"])
         ends = np.cumsum(sizes)
-        starts = ends - sizes
-        vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        starts, vocabulary = ends - sizes, codes.max() + 1
         families = tile["family"].to_numpy().copy()
         found, finders = [], []
         for probe in np.flatnonzero(tile["probe"].to_numpy()):
             strangers = families != families[probe]
             if not strangers.any():
                 break
-            in_probe = np.zeros(len(vocabulary), np.int32)
+            in_probe = np.zeros(vocabulary, np.int32)
             in_probe[codes[starts[probe] : ends[probe]]] = 1
             shared = np.add.reduceat(in_probe[codes], starts, dtype=np.int64)
             united = sizes + sizes[probe] - shared
@@ -137,5 +156,21 @@ class Similarity:
         linked = tile["doc_id"].take(pa.array(found, pa.int64()))
         return pa.table([linked, *partners.columns], ["doc_id", "partner", "centrality"])
 
-    def _sets(self, rows: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
+    def _sets(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (self.shingles(text.as_py()) for text in rows["text"])
+
+
+def _words(text: bytes) -> list[bytes]:
+    # On bytes, these methods know only A to Z and ASCII white space.
+    return text.lower().split()
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, int]:
+    """A number from 0 for each value, shared by equal values only, and how many were used."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
