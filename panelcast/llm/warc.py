@@ -1,10 +1,12 @@
-"""WARC archives that are written with an index, and read through it by byte ranges."""
+"""WARC archives that are indexed, as they are written or afterwards, and read by byte ranges."""
 
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from io import BufferedReader
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.frames import with_group_totals
-from panelcast.llm.warc_records import decode_record, encode_record, record_id, sha1_base32
+from panelcast.llm.warc_records import (
+    decode_record,
+    encode_record,
+    record_id,
+    sha1_base32,
+    split_records,
+)
 from panelcast.sources import folders
 from panelcast.sources.outputs import materialise
 
@@ -25,6 +33,7 @@ INDEX = pa.schema(
         "length": pa.int64(),
         "url": pa.string(),
         "payload_digest": pa.string(),
+        "record_type": pa.string(),
         "page_id": pa.int64(),
         "refers_to": pa.int64(),
     }
@@ -57,9 +66,9 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes``, the smallest id gets the response and the
     others revisit it. The index holds each record's ``archive``, ``offset``, ``length``, ``url``,
-    ``payload_digest``, ``page_id`` and ``refers_to``. Tasks write archives and index in one pass,
-    and only what the index names counts, so a failed attempt adds no record. Executors reach the
-    folder through Arrow: it may be a shared mount, HDFS, S3 or GCS.
+    ``payload_digest``, ``record_type``, ``page_id`` and ``refers_to``. Tasks write archives and
+    index in one pass, and only what the index names counts, so a failed attempt adds no record.
+    Executors reach the folder through Arrow: it may be a shared mount, HDFS, S3 or GCS.
 
     A null payload is empty, and one of any length is written whole. A null URL becomes
     ``about:blank``; white space and non-ASCII characters in one are percent-encoded in the record.
@@ -79,6 +88,7 @@ def write_archives(
         .withColumn("turn", F.row_number().over(by_page))
         .where("turn = 1")
         .select("page_id", "url", "payload", refers_to.alias("refers_to"))
+        .withColumn("record_type", F.expr("if(refers_to IS NULL, 'response', 'revisit')"))
     )
     spark = pages.sparkSession
     write = partial(
@@ -91,8 +101,24 @@ def write_archives(
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, paths: str | list[str], folder: str) -> DataFrame:
+    """Index the archives of any crawler where they lie, into a new ``folder``; return the index.
+
+    ``paths`` are files, folders or patterns. Archives are plain or compressed record by record,
+    and each is streamed by one task, which holds one record at a time. Records of every type get
+    an entry, repeated ones too; ``url``, ``page_id`` and ``refers_to`` are null where they state
+    none. An empty file has no entries, and a damaged one raises an error that names the place.
+    """
+    # Spelled as ``write_archives`` spells it, so that both kinds of index can be joined.
+    archive = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///").alias("archive")
+    # Without its content column this source only lists files, and deals them out by their size.
+    files = spark.read.format("binaryFile").load(paths).select(archive)
+    files.mapInArrow(_index_partition, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index that ``write_archives`` left in ``folder``. Filter it to choose records."""
+    """The index that was left in ``folder``. Filter it to choose records."""
     return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
 
 
@@ -155,6 +181,26 @@ def _write_partition(
     yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
+def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (entry for file in _rows(batches) for entry in _scan(file["archive"]))
+    for some in batched(entries, ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), INDEX)
+
+
+def _scan(uri: str) -> Iterator[dict]:
+    file_system, path = FileSystem.from_uri(uri)
+    stream = file_system.open_input_stream(path, compression=None, buffer_size=SPLIT_BYTES)
+    offset = 0
+    try:
+        with BufferedReader(stream) as archive:
+            for length, record in split_records(archive):
+                place = {"archive": uri, "offset": offset, "length": length}
+                yield decode_record(record) | place | {"payload": None}
+                offset += length
+    except (KeyError, ValueError, zlib.error) as error:
+        raise ValueError(f"{uri} cannot be indexed from byte {offset} on: {error!r}") from error
+
+
 def _read_partition(
     batches: Iterator[pa.RecordBatch], max_gap: int, max_read: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,15 @@
-"""Single WARC 1.1 records, each compressed as a gzip member so that it can be read on its own."""
+"""Single WARC records. Each is written as a gzip member, so that it can be read on its own."""
 
 import base64
 import hashlib
 import uuid
 import zlib
+from collections.abc import Iterator
+from io import BufferedReader
 from string import punctuation
 from urllib.parse import quote
 
-GZIP = 16 + zlib.MAX_WBITS
+GZIP, GZIP_MAGIC = 16 + zlib.MAX_WBITS, b"\x1f\x8b"
 BLANK_LINE = b"\r\n\r\n"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The format requires a target, also for a page without a URL.
@@ -29,7 +31,7 @@ def encode_record(page: dict, captured_at: str) -> bytes:
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     block = _head("HTTP/1.1 200 OK", http) + (page["payload"] if original is None else b"")
     fields = {
-        "WARC-Type": "response" if original is None else "revisit",
+        "WARC-Type": page["record_type"],
         "WARC-Record-ID": f"<{record_id(page['page_id'], digest).urn}>",
         "WARC-Date": captured_at,
         "WARC-Target-URI": quote(page["url"] or NO_URL, safe=punctuation),
@@ -45,30 +47,88 @@ def encode_record(page: dict, captured_at: str) -> bytes:
     return zlib.compress(_head("WARC/1.1", fields) + block + BLANK_LINE, wbits=GZIP)
 
 
-def decode_record(member: bytes) -> dict:
-    """The page in a record. A response's size and digest are taken from the bytes read."""
-    fields, rest = _split_head(zlib.decompress(member, wbits=GZIP))
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and sha1_base32(payload) != digest:
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest.")
+def decode_record(stored: bytes) -> dict:
+    """A record of any type, compressed or not, by this or another writer.
+
+    The payload is the block without its HTTP head, as it was sent. Its size and digest are taken
+    from the bytes read; only a revisit, which has none, is believed about them.
+    """
+    record = zlib.decompress(stored, wbits=GZIP) if stored.startswith(GZIP_MAGIC) else stored
+    fields, rest = _split_head(record)
+    block = rest[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, payload = _split_head(block) if is_http else ({}, block)
+    if fields["warc-type"] == "revisit":
+        payload, size = None, _integer(http.get("content-length"))
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    else:
+        size, digest = len(payload), sha1_base32(payload)
+    url = fields.get("warc-target-uri")
+    if url and record.startswith(b"WARC/1.0"):
+        # That version's grammar put the target in angle brackets, and some writers follow it.
+        url = url.removeprefix("<").removesuffix(">")
     return {
-        "page_id": int(fields["Page-ID"]),
-        "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
+        "page_id": _integer(fields.get("page-id")),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "record_type": fields["WARC-Type"],
-        "refers_to": None if is_response else int(fields["Refers-To-Page-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "payload": payload if is_response else None,
+        "record_type": fields["warc-type"],
+        "refers_to": _integer(fields.get("refers-to-page-id")),
+        "url": url,
+        "payload": payload,
     }
 
 
+def split_records(archive: BufferedReader) -> Iterator[tuple[int, bytes]]:
+    """The stored length and the uncompressed bytes of each record in turn."""
+    read_record = _next_member if archive.peek().startswith(GZIP_MAGIC) else _next_plain
+    while archive.peek():
+        yield read_record(archive)
+
+
+def _next_member(archive: BufferedReader) -> tuple[int, bytes]:
+    inflater, length, record, size = zlib.decompressobj(GZIP), 0, bytearray(), None
+    while not inflater.eof and (ahead := archive.peek()):
+        record += inflater.decompress(ahead)
+        length += len(archive.read(len(ahead) - len(inflater.unused_data)))
+        if (size := size or _stated_size(record)) and len(record) > size:
+            raise ValueError("Records that are compressed together cannot be read by byte range.")
+    if not inflater.eof or len(record) != size:
+        raise ValueError("The record is cut short.")
+    return length, bytes(record)
+
+
+def _next_plain(archive: BufferedReader) -> tuple[int, bytes]:
+    record, size = b"", None
+    while size is None and (line := archive.readline()):
+        record += line
+        size = _stated_size(record)
+    record += archive.read(size - len(record)) if size else b""
+    if len(record) != size:
+        raise ValueError("The record is cut short.")
+    return size, record
+
+
+def _stated_size(beginning: bytes) -> int | None:
+    """The size of a whole record, or None as long as its head is incomplete."""
+    if not b"WARC/".startswith(beginning[:5]):
+        raise ValueError("No record starts here.")
+    if BLANK_LINE not in beginning:
+        return None
+    block = int(_split_head(beginning)[0]["content-length"])
+    return beginning.index(BLANK_LINE) + block + 2 * len(BLANK_LINE)
+
+
 def _head(first_line: str, fields: dict) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in fields.items())]
     return "\r\n".join(lines).encode() + BLANK_LINE
 
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a WARC or HTTP head under their lower-case names, and what follows it."""
     head, _, rest = data.partition(BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
+
+
+def _integer(value: str | None) -> int | None:
+    return int(value) if value and value.removeprefix("-").isdecimal() else None

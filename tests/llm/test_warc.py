@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 import re
 
 import duckdb
@@ -12,7 +14,14 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.jobs_sql import ARCHIVED_PAGES
-from panelcast.llm.warc import coalesce_ranges, read_index, read_records, write_archives
+from panelcast.llm.warc import (
+    coalesce_ranges,
+    index_archives,
+    read_index,
+    read_records,
+    write_archives,
+)
+from panelcast.llm.warc_records import sha1_base32, split_records
 from tests.llm.corpus import ODD_ROWS, prose, unordered
 
 # The last payload is made up to look like a record itself.
@@ -30,6 +39,12 @@ def plain_records(pages, min_revisit_bytes=0):
             yield page_id, len(payload), digest, "response", None, url, payload
 
 
+def crawled(kind, block, *fields):
+    """A made-up record in the style of other writers: the older version and lower-case names."""
+    lines = ["WARC/1.0", f"warc-type: {kind}", *fields, f"content-length:{len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+
 @pytest.fixture
 def pages():
     return [(i, f"https://example.org/{i}?a=%20", payload) for i, payload in enumerate(PAYLOADS)]
@@ -79,6 +94,58 @@ def test_selected_records_need_no_other_byte_and_damage_is_noticed(pages, index,
         read_records(index.where("page_id = 0").withColumn("payload_digest", F.lit(""))).collect()
 
 
+def test_scanning_the_archives_gives_the_index_that_was_written(spark, index, tmp_path):
+    scanned = index_archives(spark, f"{tmp_path}/a crawl/archives", f"{tmp_path}/again")
+    assert unordered(scanned.collect()) == unordered(index.collect())
+
+
+def test_archives_of_other_writers_are_indexed_and_read(spark, tmp_path):
+    url, image = "http://example.org/", random.Random(0).randbytes(100_000) + PAYLOADS[-1]
+    target, http = f"WARC-Target-URI: <{url}>", "Content-Type: application/http;msgtype=response"
+    digest = f"WARC-Payload-Digest: sha1:{sha1_base32(image)}"
+    records = [
+        crawled("warcinfo", b"software: none"),
+        crawled("response", b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\n\r\n" + image, target, http),
+        crawled("revisit", b"", target, http, digest),
+        crawled("conversion", b"two\r\n\r\nparagraphs", target),
+    ]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "empty.warc").touch()
+    found = read_records(index_archives(spark, f"{tmp_path}/*.warc*", f"{tmp_path}/all")).collect()
+    wanted = [(None, None, sha1_base32(image), "revisit", None, url, None)] + [
+        (None, len(payload), sha1_base32(payload), kind, None, address, payload)
+        for kind, address, payload in [
+            ("warcinfo", None, b"software: none"),
+            ("response", url, image),
+            ("conversion", url, b"two\r\n\r\nparagraphs"),
+        ]
+    ]
+    assert unordered(found) == unordered(2 * wanted)
+
+    # This archive is cut short on purpose.
+    (tmp_path / "cut").write_bytes(b"".join(records)[:1000])
+    with pytest.raises(Exception, match=f"cut cannot be indexed from byte {len(records[0])} on"):
+        index_archives(spark, f"{tmp_path}/cut", f"{tmp_path}/none")
+
+
+# All of these are damaged on purpose.
+@pytest.mark.parametrize(
+    "damage, complaint",
+    [
+        (lambda record: record[:12], "cut short"),
+        (lambda record: gzip.compress(record)[:-3], "cut short"),
+        (lambda record: gzip.compress(record[:-6]), "cut short"),
+        (lambda record: gzip.compress(2 * record), "compressed together"),
+        (lambda record: record + b"<html>", "No record starts"),
+    ],
+)
+def test_what_cannot_be_read_by_range_is_refused(damage, complaint):
+    archive = io.BufferedReader(io.BytesIO(damage(crawled("resource", b"some text"))))
+    with pytest.raises(ValueError, match=complaint):
+        list(split_records(archive))
+
+
 def test_ranges_join_over_small_gaps_up_to_a_size():
     spans = [(0, 10), (10, 10), (25, 5), (36, 4), (40, 200), (240, 1), (240, 1)]
     entries = [{"offset": offset, "length": length} for offset, length in spans]
