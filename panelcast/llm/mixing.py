@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.frames import once_per_id
 from panelcast.operators.columns import derive
+from panelcast.operators.partitioning import salted_join
 from panelcast.sources.outputs import materialise
 
 # Blocks shrink until the smallest target has this many, which bounds its rounding error.
 LEAST_BLOCKS = 200
 # The leading bits of a document's draw name its stretch. Only a stretch is ever sorted by one task.
 STRETCH_BITS = 14
+# The largest table of sources that is sent to every executor, and a row's size without its name.
+BROADCAST_BYTES, ROW_BYTES = 16 << 20, 64
+QUOTAS_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
         F.least(epochs, F.lit(plan.max_epochs)).cast("int").alias("epochs"),
         (F.ceil(F.col("share") * per_shard) * block).alias("cell_tokens"),
     )
-    shuffled = _in_seeded_order(_join_on_source(sizes, layout), plan.seed)
+    shuffled = _in_seeded_order(_with_source_columns(sizes, layout), plan.seed)
     pieces = _fill_quotas(shuffled, _join_on_source(quotas, layout), block)
     return Mix(block, sources, quotas, pieces)
 
@@ -86,7 +90,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan())
 def tokens_taken(sizes: DataFrame, mix: Mix) -> DataFrame:
     """Per row of ``sizes``, its source's totals and the tokens ``taken``, repeats included."""
     taken = mix.pieces.groupBy("doc_id").agg(F.sum("tokens").alias("taken"))
-    rows = _join_on_source(sizes.select("doc_id", "source", "size"), mix.sources)
+    rows = _with_source_columns(sizes.select("doc_id", "source", "size"), mix.sources)
     return rows.join(taken, "doc_id", "left").fillna(0, "taken")
 
 
@@ -108,7 +112,8 @@ def sainte_lague(shares: DataFrame, sources: int, seats: int, per_shard: int) ->
     """
     last_shard = max(ceil(seats / per_shard) - 1, 0)
     slack = sources // 2 + 1
-    rows = shares.select("source", "share")
+    tasks = max(ceil(sources * min((last_shard + 1) / QUOTAS_PER_TASK, 1)), 1)
+    rows = shares.select("source", "share").repartition(tasks, "source")
     rows = derive(rows, shard=f"explode(sequence(0L, {last_shard}))")
     rows = derive(rows, house=f"least((shard + 1) * {per_shard}, {seats})")
     rows = derive(rows, sure=f"greatest(floor(share * (house - {slack}) + 0.5), 0)")
@@ -177,11 +182,22 @@ def _fill_quotas(shuffled: DataFrame, quotas: DataFrame, block: int) -> DataFram
     return met.selectExpr("shard", "source", "doc_id", "size", "epoch", *part)
 
 
+def _with_source_columns(documents: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Join documents to their source's row without bringing a large source into one task."""
+    row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + ROW_BYTES
+    if (per_source.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return _join_on_source(documents, F.broadcast(per_source))
+    lookup = _keyed(per_source).drop("source")
+    return salted_join(_keyed(documents), lookup, "source_key", "doc_id").drop("source_key")
+
+
 def _join_on_source(
     rows: DataFrame, other: DataFrame, how: str = "inner", also: list[str] | None = None
 ) -> DataFrame:
-    """A join in which null sources match: inside a struct, null equals null."""
-    key = F.struct("source")
-    keyed = other.withColumn("source_key", key).drop("source")
-    joined = rows.withColumn("source_key", key).join(keyed, ["source_key", *(also or [])], how)
-    return joined.drop("source_key")
+    keys = ["source_key", *(also or [])]
+    return _keyed(rows).join(_keyed(other).drop("source"), keys, how).drop("source_key")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add a join key under which null sources match: inside a struct, null equals null."""
+    return rows.withColumn("source_key", F.struct("source"))

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from panelcast.llm import jobs
+from panelcast.llm import jobs, mixing
 from panelcast.llm.mixing import MixPlan, mix_sources, mixed_documents, sainte_lague, tokens_taken
 from tests.llm.corpus import ODD_ROWS, unordered, words_of
 
@@ -80,6 +80,18 @@ def test_sources_without_weight_give_nothing_and_a_large_budget_takes_all(spark,
         assert row.taken == (3 * row.size if row.source in ("hot", None) else 0)
 
 
+def test_too_many_sources_to_broadcast_are_joined_by_salt(sizes, monkeypatch, capsys):
+    def mixed():
+        taken = tokens_taken(sizes, mix_sources(sizes, jobs.cycled_weights(sizes)))
+        taken.explain()
+        return unordered(taken.collect()), "salt" in capsys.readouterr().out
+
+    rows, is_salted = mixed()
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(mixing, "QUOTAS_PER_TASK", 2)
+    assert not is_salted and mixed() == (rows, True)
+
+
 def test_odd_rows(odd, empty):
     sizes = jobs.word_sizes(odd)
     mix = mix_sources(sizes, jobs.cycled_weights(odd))
