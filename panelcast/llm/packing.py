@@ -6,7 +6,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.columns import derive
@@ -68,6 +68,35 @@ def pack_sequences(
     return dealt.groupBy("group").applyInArrow(pack, PLACED_SCHEMA)
 
 
+def training_sequences(
+    documents: DataFrame, tokens: Column | str, costs: Mapping[int, float] = SEQUENCE_COSTS
+) -> DataFrame:
+    """Pack the documents' arrays of ``tokens``, of any type, and put the sequences together.
+
+    Returns per sequence its ``sequence_id``, ``capacity`` and unpadded ``tokens`` and, for
+    attention masks, the ``doc_ids`` and starting ``positions`` of its pieces. An id that is
+    repeated is packed that often, with the greatest of its arrays. Null or empty arrays and rows
+    without an id are left out; otherwise all is as in ``pack_sequences``.
+    """
+    by_id = documents.where("doc_id IS NOT NULL").groupBy("doc_id")
+    encoded = materialise(by_id.agg(F.max(tokens).alias("whole"), F.count("*").alias("copies")))
+    sizes = encoded.selectExpr("doc_id", "size(whole) AS size", "explode(sequence(1, copies))")
+    pieces = pack_sequences(sizes, costs).join(encoded, "doc_id")
+    piece = F.expr("struct(position, doc_id, slice(whole, int(start) + 1, int(tokens)) AS tokens)")
+    in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
+    return (
+        pieces.groupBy("sequence_id", "capacity")
+        .agg(in_order)
+        .selectExpr(
+            "sequence_id",
+            "capacity",
+            "flatten(pieces.tokens) AS tokens",
+            "pieces.doc_id AS doc_ids",
+            "pieces.position AS positions",
+        )
+    )
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:
