@@ -2,8 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields
 from datetime import date
 
 from panelcast.jobs import JOBS
@@ -27,47 +27,57 @@ JOB_OPTIONS = PROTOCOL_OPTIONS | {
 }
 
 
-def options_of(job: Callable) -> list[str]:
-    """The options that a job has a parameter for; ``settings`` stands for the whole protocol."""
-    parameters = inspect.signature(job).parameters
-    names = {*parameters, *(PROTOCOL_OPTIONS if "settings" in parameters else ())}
-    return [option for option in JOB_OPTIONS if option in names]
+@dataclass(frozen=True)
+class CommandLine:
+    """A program with one command per job. ``options`` holds the arguments of ``add_argument``."""
 
+    program: str
+    description: str
+    jobs: Mapping[str, Callable]
+    options: Mapping[str, dict]
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="panelcast", description="Forecast weekly series on Spark."
-    )
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+    def options_of(self, job: Callable) -> list[str]:
+        """The options that a job has a parameter for; ``settings`` stands for the protocol."""
         parameters = inspect.signature(job).parameters
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        if "paths" in parameters:
-            command.add_argument("input", nargs="+", help="CSV files, folders or patterns")
-        else:
-            command.add_argument("input", help="the folder that holds the input tables")
-        folder = parameters.get("output_dir")
-        command.add_argument(
-            "--output",
-            required=folder is not None and folder.default is inspect.Parameter.empty,
-            help="the folder for the job's tables, and for its returned rows as 'result'",
-        )
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        for option in options_of(job):
-            flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **JOB_OPTIONS[option])
-    return parser
+        names = {*parameters, *(PROTOCOL_OPTIONS if "settings" in parameters else ())}
+        return [option for option in self.options if option in names]
+
+    def parser(self) -> argparse.ArgumentParser:
+        parser = argparse.ArgumentParser(prog=self.program, description=self.description)
+        commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+        for name, job in self.jobs.items():
+            about = inspect.getdoc(job)
+            summary = about.splitlines()[0].replace("%", "%%")
+            parameters = inspect.signature(job).parameters
+            command = commands.add_parser(name, help=summary, description=about)
+            if "paths" in parameters:
+                command.add_argument("input", nargs="+", help="files, folders or patterns")
+            else:
+                command.add_argument("input", help="the folder that holds the input tables")
+            folder = parameters.get("output_dir")
+            command.add_argument(
+                "--output",
+                required=folder is not None and folder.default is inspect.Parameter.empty,
+                help="the folder for the job's tables, and for its returned rows as 'result'",
+            )
+            command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+            for option in self.options_of(job):
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, default=argparse.SUPPRESS, **self.options[option])
+        return parser
+
+    def run(self, argv: Sequence[str] | None = None) -> None:
+        arguments = self.parser().parse_args(argv)
+        job = self.jobs[arguments.job]
+        spark = build_session()
+        options = {name: value for name, value in vars(arguments).items() if name in self.options}
+        if "output_dir" in inspect.signature(job).parameters:
+            options["output_dir"] = arguments.output
+        result = job(spark, arguments.input, **options)
+        if arguments.output:
+            result = Outputs(spark, arguments.output).write("result", result)
+        result.show(arguments.show, truncate=60)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
-    spark = build_session()
-    options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = arguments.output
-    result = job(spark, arguments.input, **options)
-    if arguments.output:
-        result = Outputs(spark, arguments.output).write("result", result)
-    result.show(arguments.show, truncate=60)
+    CommandLine("panelcast", "Forecast weekly series on Spark.", JOBS, JOB_OPTIONS).run(argv)
