@@ -18,7 +18,7 @@ from panelcast.llm.tables import read_corpus_table
 from panelcast.llm.token_counts import PROSE_SECTIONS, count_tokens, prose_sections
 from panelcast.llm.tokenizer_files import TokenizerFile
 from panelcast.llm.toxicity import score_toxicity, train_chain
-from panelcast.llm.warc import read_records, write_archives
+from panelcast.llm.warc import index_archives, read_records, write_archives
 from panelcast.llm.words import word_count
 from panelcast.session import scratch_folder
 from panelcast.sources.outputs import materialise
@@ -43,6 +43,12 @@ def cycled_weights(documents: DataFrame) -> DataFrame:
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
+def warc_index(spark: SparkSession, paths: str | list[str], output_dir: str) -> DataFrame:
+    """Index existing WARC files, and count the records and stored bytes of each type."""
+    by_type = index_archives(spark, paths, output_dir).groupBy("record_type")
+    return by_type.agg(F.count("*").alias("records"), F.sum("length").alias("stored_bytes"))
+
+
 def warc_round_trip(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -101,6 +107,12 @@ def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the secrets of every document, after learning from the table of reviewed findings."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    return secret_report(documents, read_corpus_table(spark, input_dir, "findings"))
+
+
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn rejection rules from the quality labels and judge every document."""
     documents = read_corpus_table(spark, input_dir, "documents")
@@ -108,10 +120,12 @@ def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_quality(documents, rules)
 
 
-def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that share at least 85% of their three-word shingles."""
+def near_dedup(
+    spark: SparkSession, input_dir: str, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
+    """Group the documents that share, by default, at least 85% of their three-word shingles."""
     documents = read_corpus_table(spark, input_dir, "documents")
-    return near_duplicates(documents, Similarity(shingle_words=3, percent=85))
+    return near_duplicates(documents, Similarity(shingle_words, percent))
 
 
 def token_counts(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
