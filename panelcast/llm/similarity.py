@@ -87,9 +87,10 @@ class Similarity:
         width = self.shingle_words
         padded = (words + [b""] * (width - len(words)) for words in map(_words, texts))
         per_text = [pa.array(words, pa.large_binary()) for words in padded]
-        words, radix = _numbered(pa.concat_arrays(per_text))
+        encoded = pa.concat_arrays(per_text).dictionary_encode()
+        words, radix = encoded.indices.to_numpy(), len(encoded.dictionary)
         count = len(words) - width + 1
-        shingles, possible = words[:count], radix
+        shingles, possible = words[:count].astype(np.int64), radix
         for shift in range(1, width):
             if possible * radix >= 1 << 63:
                 shingles, possible = _numbered(shingles)
@@ -170,7 +171,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def _numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, int]:
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
     """A number from 0 for each value, shared by equal values only, and how many were used."""
-    encoded = pc.dictionary_encode(values)
-    return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+    distinct, numbers = np.unique(values, return_inverse=True)
+    return numbers, len(distinct)
