@@ -12,7 +12,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from panelcast.llm.hashing import scramble
 
-SKETCH_SCHEMA = "doc_id bigint, size bigint, text_bytes bigint, digest binary, buckets array<bigint>"
+SKETCH_SCHEMA = (
+    "doc_id bigint, size bigint, text_bytes bigint, digest binary, buckets array<bigint>"
+)
 LINK_SCHEMA = "doc_id bigint, partner bigint, centrality bigint"
 
 # A hash is cut into a value and, from the remaining bits, the choice of a bin.
