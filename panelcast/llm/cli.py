@@ -16,7 +16,10 @@ JOBS = {
         jobs.quality_rules,
         jobs.exact_dedup,
         jobs.near_dedup,
+        jobs.line_dedup,
         jobs.token_counts,
+        jobs.source_audit,
+        jobs.embedding_whitening,
         jobs.source_mixing,
         jobs.sequence_packing,
     )
@@ -24,6 +27,10 @@ JOBS = {
 JOB_OPTIONS = {
     "tokenizer": {"help": "a .tiktoken, .json or .model vocabulary file"},
     "shingle_words": {"type": int, "help": "the words in a shingle"},
+    "min_chars": {"type": int, "help": "the code points from which a line may be dropped"},
+    "min_documents": {"type": int, "help": "the documents from which a line or term is common"},
+    "top_terms": {"type": int, "help": "the terms listed for each source"},
+    "components": {"type": int, "help": "the principal components to keep"},
     "percent": {"type": int, "help": "the least Jaccard similarity of two linked texts"},
 }
 

@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.divergence import source_divergence
 from panelcast.llm.exact_dedup import exact_duplicates
 from panelcast.llm.language import identify_languages, learn_language_filters
+from panelcast.llm.line_dedup import keep_bitmaps, kept_texts
 from panelcast.llm.mixing import mix_sources, tokens_taken
 from panelcast.llm.near_dedup import near_duplicates
 from panelcast.llm.packing import pack_sequences
@@ -15,10 +17,12 @@ from panelcast.llm.quality import judge_quality, learn_quality_rules
 from panelcast.llm.secret_scan import KNOWN_SECRETS, scan_secrets, train_secret_model
 from panelcast.llm.similarity import Similarity
 from panelcast.llm.tables import read_corpus_table
+from panelcast.llm.term_counts import count_terms
 from panelcast.llm.token_counts import PROSE_SECTIONS, count_tokens, prose_sections
 from panelcast.llm.tokenizer_files import TokenizerFile
 from panelcast.llm.toxicity import score_toxicity, train_chain
 from panelcast.llm.warc import index_archives, read_records, write_archives
+from panelcast.llm.whitening import whiten_embeddings
 from panelcast.llm.words import word_count
 from panelcast.session import scratch_folder
 from panelcast.sources.outputs import materialise
@@ -29,6 +33,8 @@ WEIGHT_CYCLE = (3, 1, 2)
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 # Looked up in the folder that TOKENIZER_DIR names.
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
+# Embeddings are whitened on a grid of whole numbers: its steps per unit, and where zero lies.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
 
 def word_sizes(documents: DataFrame) -> DataFrame:
@@ -141,3 +147,56 @@ def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents that are identical but for the case of A to Z."""
     documents = read_corpus_table(spark, input_dir, "documents")
     return exact_duplicates(documents).withColumnRenamed("digest", "text_sha256")
+
+
+def line_dedup(
+    spark: SparkSession, input_dir: str, min_chars: int = 40, min_documents: int = 5
+) -> DataFrame:
+    """Drop long lines that many documents share from all but the last, and digest what stays."""
+    documents = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
+    kept = kept_texts(documents, keep_bitmaps(documents, min_chars, min_documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_audit(
+    spark: SparkSession, input_dir: str, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Measure how far each language's sources differ, and name the terms that set each apart."""
+    documents = read_corpus_table(spark, input_dir, "documents")
+    return source_divergence(count_terms(documents, min_documents), top_terms=top_terms)
+
+
+def embedding_whitening(spark: SparkSession, input_dir: str, components: int = 32) -> DataFrame:
+    """Put the embeddings on a grid, whiten them, and list each vector's components.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared. It is exact, or null if
+    it outgrows a bigint. A component without variance explains 0 and has a null ``whitened``.
+    Vectors that take no part in the fit, or that have an entry beyond the grid, give no rows.
+    """
+    scaled = f"{GRID_STEPS} * entry"
+    on_grid = f"entry -> if(abs({scaled}) < 9E18, floor({scaled}) + {GRID_ZERO}, NULL)"
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    gridded = embeddings.selectExpr("vec_id", f"transform(embedding, {on_grid}) AS embedding")
+    rows, distinct, model, identity_error = whiten_embeddings(gridded, components)
+
+    entries = distinct.select("weight", F.posexplode("embedding").alias("dimension", "x"))
+    exact_sum = F.expr("try_cast(sum(CAST(x AS decimal(19, 0)) * weight) AS bigint)")
+    totals = sorted(entries.groupBy("dimension").agg(F.sum("weight"), exact_sum).collect())
+    n = F.lit(totals[0][1] if totals else 0).cast("bigint")
+    sums = F.lit([row[2] for row in totals]).cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    squares = F.transform(offsets, lambda offset: F.try_multiply(offset, offset))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+
+    measured = rows.where("whitened IS NOT NULL").withColumn("deviation", deviation)
+    numbers = F.sequence(F.lit(1), F.lit(min(components, len(totals))))
+    place, explained = F.col("component") - 1, F.lit(model.explained.tolist()).cast("array<double>")
+    return measured.withColumn("component", F.explode(numbers)).select(
+        "vec_id",
+        "component",
+        n.alias("n"),
+        "deviation",
+        F.get("whitened", place).alias("whitened"),
+        F.coalesce(F.get(explained, place), F.lit(0.0)).alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )

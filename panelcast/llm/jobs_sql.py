@@ -2,6 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from panelcast.llm.term_counts import TERM
 from panelcast.llm.words import WORD
 
 EXACT_DUPLICATES = f"""
@@ -71,3 +72,68 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        nullif(first_id, page_id) AS refers_to
 FROM payloads
 """
+
+DEDUPLICATED_LINES = rf"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+), lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        '{ascii_uppercase}', '{ascii_lowercase}') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER equal >= 5
+              AND doc_id < max(doc_id) OVER equal AS dropped
+    FROM keyed
+    WINDOW equal AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+SOURCE_DIVERGENCE = f"""
+WITH filled AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents
+), sources AS (
+    SELECT DISTINCT lang, source FROM filled
+), occurrences AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '{TERM}')) AS term FROM filled
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*)::HUGEINT + 2)
+                           // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM occurrences
+    GROUP BY lang, term
+    HAVING count(DISTINCT doc_id) >= 10
+), counts AS (
+    SELECT lang, source, term, count(*) AS found FROM occurrences GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, q, coalesce(found, 0)::HUGEINT AS n,
+           1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN counts USING (lang, source, term)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    GROUP BY ALL
+), pairs AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang)
+    WHERE a.source <> b.source
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 10
+"""

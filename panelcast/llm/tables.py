@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "findings": "text string, start bigint, end bigint, is_secret boolean",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
