@@ -96,7 +96,7 @@ def tuned_arima_forecast(
     marked = series.where(F.col("tune_order") & Arima.can_fit())
     deciding = top(marked, ["territory_id"], ["column_no"], places=1)
     search = arima_order_scores(deciding)
-    search = outputs.write("order_search", search.select(*NAMES, *ORDER, "rmse", "is_best"))
+    search = outputs.stage("order_search", search.select(*NAMES, *ORDER, "rmse", "is_best"))
 
     winners = search.where("is_best").selectExpr("territory_id", "county_name AS tuned_on", *ORDER)
     series = series.join(winners, "territory_id", "left").fillna(dict(zip(ORDER, ARIMA_ORDER)))

@@ -55,8 +55,8 @@ def fit_arima_configured(
     )
 
     outputs = Outputs(spark, output_dir)
-    fits = outputs.write_all(fits=fits, rejected_settings=rejected)["fits"]
-    outputs.write("failed_fits", fits.where("reason IS NOT NULL").select(*orders.columns, "reason"))
+    failed = outputs.stage("fits", fits).dropna(subset="reason").select(*orders.columns, "reason")
+    fits = outputs.write_all(rejected_settings=rejected, failed_fits=failed)["fits"]
     return fits.where(~F.col("reason").eqNullSafe(TOO_FEW_WEEKS)).drop("reason")
 
 

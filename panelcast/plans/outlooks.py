@@ -35,7 +35,7 @@ def notices_outlook(
 
     outputs = Outputs(spark, output_dir)
     forecasts = forecasts.select("territory_id", "county_id", "county_name", "d", *by_step())
-    forecasts = outputs.write("forecasts", forecasts)
+    forecasts = outputs.stage("forecasts", forecasts)
     leaders = top(forecasts, ["territory_id"], step_order("d", "county_id"))
     leaders = leaders.select("territory_id", "place", "county_id", "county_name", *FORECAST_COLUMNS)
     return outputs.write("top_three", leaders)

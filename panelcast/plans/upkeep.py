@@ -44,7 +44,7 @@ def publish_forecasts(
     """Store linear models' forecasts and scores, with the readable lines that reports print.
 
     Writes ``parquet`` and ``csv``, each with one folder per model. Only the folders of ``models``
-    are replaced, also by no rows at all, and only once every model has been fitted.
+    are replaced, also by no rows at all, and only once all of them have been written.
     """
     unknown = set(models) - set(LINEAR_MODELS)
     if unknown or not models:
@@ -63,11 +63,12 @@ def publish_forecasts(
 
     outputs = Outputs(spark, output_dir)
 
-    def publish(kind: str, chosen: str) -> None:
+    def stage(kind: str, chosen: str) -> None:
         writer = rows.where(F.col("model") == chosen).drop("model").write
-        writer.save(outputs.path(f"{kind}/model={chosen}"), kind, "overwrite", **FORMATS[kind])
+        writer.save(outputs.staging_path(f"{kind}/model={chosen}"), kind, **FORMATS[kind])
 
-    concurrently(spark, [partial(publish, *pair) for pair in product(FORMATS, set(models))])
+    concurrently(spark, [partial(stage, *pair) for pair in product(FORMATS, set(models))])
+    outputs.publish()
     published = spark.read.schema(rows.schema).parquet(outputs.path("parquet"))
     return published.select("county_id", "model", "summary", "rmse", "title")
 

@@ -1,5 +1,8 @@
 """The few file-system calls that jobs need, made through the cluster's Hadoop configuration."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def only_this(uri: str) -> str:
+    """The glob pattern that matches just the file with this URI, whatever its name holds."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It either exists or does not, so it can record a commit."""
     file_system, location = _locate(spark, path)
@@ -37,7 +45,9 @@ def create(spark: SparkSession, path: str) -> str:
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a finished folder the name under which readers look for it."""
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
         raise OSError(f"Could not move {path} to {target}.")
 
 

@@ -1,14 +1,27 @@
 """Writing the tables that a job leaves behind."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelcast.session import scratch_folder
+from panelcast.sources import folders
+
+# Where a run's tables are written, where they wait once all are whole, and where those that they
+# replace are kept. Spark's readers pass over names that start with an underscore.
+STAGING, READY, REPLACED = "_staging", "_ready", "_replaced"
+# In those folders, this stands for the slash of a name such as ``csv/model=ols``.
+SLASH = "+"
+
+# Parquet is read up to a row group at a time, and by default its size is checked every 100 rows.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 class Partitioned(NamedTuple):
@@ -19,36 +32,85 @@ class Partitioned(NamedTuple):
 
 
 class Outputs:
-    """A job's output folder, with one Parquet table per name.
+    """A job's output folder, with one Parquet table per name. A run's tables appear together.
 
-    Every write replaces its table whole, so a rerun, also after a stop, repeats no row. Without
-    a folder of its own a job writes to a new one in the session's shared scratch space.
+    Tables are staged out of readers' sight, so a run that fails leaves those of the last one as
+    they were. A single rename then commits the run, and further renames put its tables in place.
+    If a job stops among those, ``read`` already gives the new tables, and ``settle`` or the next
+    run finishes the switch. Replaced tables are kept under ``_replaced``; nothing is deleted.
+
+    There must be one writer at a time. Without a folder of its own, a job writes straight to a new
+    one in the session's shared scratch space.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "outputs")
+        self._is_scratch = not folder
+        self._begin_run()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, table: DataFrame | Partitioned) -> DataFrame:
-        """Store a table and return it as read back, so later steps do not compute it again."""
+    def staging_path(self, name: str) -> str:
+        """Where to write a table, in any format, so that ``publish`` puts it at ``path``."""
+        if self._is_scratch:
+            return self.path(name)
+        return self.path(f"{STAGING}/{self._run}/{name.replace('/', SLASH)}")
+
+    def stage(self, name: str, table: DataFrame | Partitioned) -> DataFrame:
+        """Store a table unpublished, and return it as read back, for use until ``publish``."""
         rows, *columns = table if isinstance(table, Partitioned) else (table,)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(columns).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+        self._schemas[name] = rows.schema
+        return _store(rows, self.staging_path(name), columns)
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Replace the earlier tables by all that were staged, and return these as read back."""
+        if not self._is_scratch:
+            self.settle()
+            staged, ready = (self.path(f"{state}/{self._run}") for state in (STAGING, READY))
+            folders.move(self.spark, staged, ready)
+            self.settle()
+        schemas = self._schemas
+        self._begin_run()
+        return {name: _read(self.spark, self.path(name), schemas[name]) for name in schemas}
+
+    def write(self, name: str, table: DataFrame | Partitioned) -> DataFrame:
+        """Stage a job's last table, publish, and return that table."""
+        self.stage(name, table)
+        return self.publish()[name]
 
     def write_all(self, **tables: DataFrame | Partitioned) -> dict[str, DataFrame]:
-        """Store tables that do not depend on each other, as concurrent Spark jobs."""
-        writes = [partial(self.write, name, table) for name, table in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, writes)))
+        """Stage tables that do not depend on each other, as concurrent Spark jobs, and publish."""
+        concurrently(self.spark, [partial(self.stage, *named) for named in tables.items()])
+        return self.publish()
+
+    def read(self, name: str) -> DataFrame:
+        """A Parquet table of the last committed run, wherever a stop may have left it."""
+        waiting = self._waiting(name.replace("/", SLASH))
+        return self.spark.read.parquet(waiting[-1] if waiting else self.path(name))
 
+    def settle(self) -> None:
+        """Put the tables of a committed run in place. This may be stopped and repeated."""
+        for waiting in self._waiting("*"):
+            run, name = waiting.split("/")[-2:]
+            place = self.path(name.replace(SLASH, "/"))
+            if folders.exists(self.spark, place):
+                folders.move(self.spark, place, self.path(f"{REPLACED}/{run}/{name}"))
+            folders.move(self.spark, waiting, place)
 
-def materialise(rows: DataFrame) -> DataFrame:
+    def _waiting(self, pattern: str) -> list[str]:
+        return folders.matching(self.spark, self.path(f"{READY}/*/{pattern}"))
+
+    def _begin_run(self) -> None:
+        self._run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        self._schemas = {}
+
+
+def materialise(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute rows once for several readers, in shared storage that outlives any executor."""
-    spark = rows.sparkSession
-    return Outputs(spark, scratch_folder(spark, "stage")).write("rows", rows)
+    options = SMALL_ROW_GROUPS if large_rows else {}
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"), [], **options)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
@@ -56,3 +118,12 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _store(rows: DataFrame, path: str, partition_by: list[str], **options: object) -> DataFrame:
+    rows.write.options(**options).partitionBy(partition_by).parquet(path)
+    return _read(rows.sparkSession, path, rows.schema)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(schema.names)
