@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-QUOTED = r'"(?:[^"]++|"")*+"'
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+QUOTED = f'"{QUOTED_TEXT}"'
 FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 LINE = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
 
@@ -24,8 +25,29 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def field_count(line: Column) -> Column:
+    return F.array_size(split_fields(line))
+
+
+def split_bands(line: Column, fields: int) -> Column:
+    """A line's first field, and then the others so many at a time. Each ends in a comma."""
+    band = rf"\A{FIELD},|(?:{FIELD},){{1,{fields}}}+"
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(band), 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text that starts a line and has no line feed stops within a quoted field."""
+    ended_field = rf'(?:{QUOTED}|(?!"))[^,]*+,'
+    return text.contains('"') & text.rlike(rf'\A(?:{ended_field})*+"{QUOTED_TEXT}\z')
+
+
+def has_unpaired_quote(text: Column) -> Column:
+    """Whether text would close a quoted field that is open where it starts."""
+    return text.contains('"') & ~text.rlike(rf"\A{QUOTED_TEXT}\z")
+
+
 def unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)"', 1)
+    inside = F.regexp_extract(field, rf'\A"({QUOTED_TEXT})"', 1)
     after = F.regexp_replace(field, rf"\A{QUOTED}", "")
     plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), plain).otherwise(field)

@@ -1,6 +1,9 @@
 """Spreading work evenly where Spark's own sizing cannot."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.sources.outputs import materialise
@@ -8,8 +11,11 @@ from panelcast.sources.outputs import materialise
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Less input than the first is not worth a task of its own, and more than the second is too much.
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 1 << 21, 1 << 30
-# About half a minute of forests or of ARIMA backtests.
+# The estimated work in a task of fits, and about as much in forests.
+TASK_SECONDS = 30
 FITS_PER_TASK = 1000
+# The leading bits of a fit's draw name its stretch. Only a stretch is ever sorted by one task.
+STRETCH_BITS = 14
 
 SALTS = 1024
 
@@ -40,6 +46,51 @@ def spread(fits: DataFrame) -> DataFrame:
     return stored.repartition(cores * (1 + stored.count() // (cores * FITS_PER_TASK)))
 
 
+def deal_by_cost(fits: DataFrame, seconds: Column, *identity: Column | str) -> DataFrame:
+    """Deal out rows whose work differs widely, giving all tasks the same estimated ``seconds``.
+
+    Rows are laid end to end in an order drawn from their ``identity``, and that line is cut into
+    equal lengths. No task exceeds the mean by more than one row, errors of the estimate average
+    out, and a rerun deals alike. Rows are stored first, as in ``spread``.
+    """
+    draw = F.xxhash64(*identity)
+    stretch = F.shiftright(draw, 64 - STRETCH_BITS)
+    cost = F.greatest((seconds * 1e6).cast("bigint"), F.lit(1))
+    named = {"row": F.struct("*"), "micros": cost, "draw": draw, "stretch": stretch}
+    stored = materialise(fits.select(*(value.alias(name) for name, value in named.items())))
+    total = stored.agg(F.sum("micros")).first()[0] or 1
+    cores = fits.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * ceil(total / (cores * TASK_SECONDS * 1e6))
+
+    lined_up = with_total_before(stored, "ahead", F.col("micros"), [], "stretch", ["draw"])
+    task = (F.expr("ahead + micros / 2") * (tasks / total)).cast("int")
+    return lined_up.repartitionById(tasks, task).select("row.*")
+
+
+def with_total_before(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    part: str,
+    order: Sequence[Column | str],
+) -> DataFrame:
+    """Add the sum of ``value`` over a group's rows that come earlier by ``part`` and ``order``.
+
+    A plain window would sort a whole group in one task. Here each part is summed on its own, and
+    starts from an offset for which only the parts' totals meet. ``rows`` are read twice.
+    """
+    keyed = rows.withColumn("whole_part", F.struct(*groups, part))
+    totals = keyed.groupBy("whole_part").agg(F.sum(value).alias("total"))
+    group = Window.partitionBy(*(F.col("whole_part")[key] for key in groups))
+    offset = F.sum("total").over(group.orderBy("whole_part")) - F.col("total")
+    offsets = totals.select("whole_part", offset.alias("part_offset"))
+    earlier = Window.partitionBy("whole_part").orderBy(*order)
+    within = F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - value
+    summed = keyed.join(offsets, "whole_part").withColumn(name, F.col("part_offset") + within)
+    return summed.drop("whole_part", "part_offset")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, row_id: Column | str) -> DataFrame:
     """Inner join of ``rows``, in which a key may be very frequent, with a few rows per key.
 
