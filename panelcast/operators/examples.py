@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.defaults import ARIMA_MIN_WEEKS, HORIZON, LAGS, TEST_WEEKS, TRAIN_SHARE
-from panelcast.functions import arrays
+from panelcast.functions import arrays, csv_text
 from panelcast.functions.arrays import Sql
-from panelcast.operators.columns import derive
-from panelcast.operators.sheets import filled_numbers, sheet_lines
+from panelcast.operators.columns import derive, derive_once
+from panelcast.operators.partitioning import task_count
+from panelcast.operators.sheets import filled_numbers
 
 
 def positions(series: DataFrame, first: Sql | int = 0) -> DataFrame:
@@ -62,14 +63,14 @@ def sheet_examples(
     if lags < 1 or target_weeks < 1:
         raise ValueError(f"lags and target_weeks must be at least 1, got {lags} and {target_weeks}")
     size = 4 * (lags + target_weeks)
-    lines = derive(
-        sheet_lines(opened.where("array_size(county_names) > 0")),
-        n_vars="array_size(county_names)",
-        y=filled_numbers(F.expr("transform(county_names, (name, i) -> get(fields, i + 1))")),
-    )
+    lines = opened.where("t >= 0 AND n_counties > 0").withColumnRenamed("n_counties", "n_vars")
     needed_in = f"sequence(greatest(t - {target_weeks - 1}, 0) div {size}, (t + {lags}) div {size})"
+    dealt = derive(lines, block=f"explode({needed_in})")
+    dealt = dealt.repartition(task_count(opened), "territory_id", "block")
+    values = filled_numbers(F.expr("transform(sequence(1, n_vars), i -> get(fields, i))"))
     blocks = (
-        derive(lines, block=f"explode({needed_in})")
+        derive_once(dealt, "fields", csv_text.split_fields(F.col("line")))
+        .withColumn("y", values)
         .groupBy("territory_id", "n_vars", "block")
         .agg(F.expr("map_from_entries(collect_list(struct(t, y))) AS lines"))
     )

@@ -5,69 +5,61 @@ from pyspark.sql import functions as F
 
 from panelcast.functions import arrays, csv_text
 from panelcast.functions.cells import typed_number
+from panelcast.functions.weeks import parse_label
 from panelcast.operators.columns import derive, unnest
-from panelcast.operators.sheets import cell_text, in_runs, sheet_lines
+from panelcast.operators.sheets import TILE_CORNER, cell_text, sheet_cells, sheet_tiles
+from panelcast.sources.deliveries import SHEET_KEYS
 from panelcast.sources.outputs import materialise
 
 CELL_POSITION = ("sheet_id", "column_no", "t")
-RAGGED = "array_size(fields) != array_size(county_names) + 1"
 
 
 def faulty_lines(opened: DataFrame) -> DataFrame:
     """The ragged and badly labelled lines, with their sheet, position and ``reason``."""
-    ragged = F.expr(RAGGED)
+    ragged = F.col("is_ragged")
     undated = F.col("label_date").isNull()
     reason = F.concat_ws(", ", F.when(ragged, "ragged line"), F.when(undated, "bad label"))
-    faulty = sheet_lines(opened).where(ragged | undated)
+    faulty = _examined(opened.where("t >= 0")).where(ragged | undated)
     return faulty.select("sheet_id", "t", reason.alias("reason"), "line")
 
 
 def fault_counts(opened: DataFrame) -> DataFrame:
     """Per sheet, how often its lines and cells would shift a series in time or zero a value."""
-    numbers = F.filter(
-        F.expr("slice(fields, 2, array_size(county_names))"),
-        lambda field: typed_number(csv_text.unquote(field)).isNotNull(),
-    )
-    lines = derive(
-        sheet_lines(opened, keep_empty=True),
-        n_counties="array_size(county_names)",
-        n_numbers=F.array_size(numbers),
-        monday="unix_date(trunc(label_date, 'week'))",
-    )
+    monday = arrays.only_if("t >= 0", "unix_date(trunc(label_date, 'week'))")
     n_weeks = "array_size(collect_set(monday))"
     in_file_order = "sort_array(collect_list(struct(t, monday)) FILTER (WHERE monday IS NOT NULL))"
     steps = arrays.let("days", f"{in_file_order}.monday", arrays.difference("days"))
     line_counts = {
-        "n_lines": "count(t)",
-        "ragged_lines": f"count_if({RAGGED})",
-        "bad_labels": "count(t) - count(monday)",
+        "ragged_lines": "count_if(is_ragged)",
+        "bad_labels": "n_lines - count(monday)",
         "repeated_weeks": f"count(monday) - {n_weeks}",
         "backward_steps": f"array_size(filter({steps}, step -> step < 0))",
         "missing_weeks": f"coalesce((max(monday) - min(monday)) DIV 7 + 1 - {n_weeks}, 0)",
     }
-    return lines.groupBy("sheet_id", "territory_id", "kind", "n_counties").agg(
-        *(F.expr(f"int({count}) AS {name}") for name, count in line_counts.items()),
-        F.expr("coalesce(sum(n_counties - n_numbers), 0) AS filled_cells"),
-    )
+    lines = derive(_examined(opened), monday=monday)
+    by_sheet = lines.groupBy(*SHEET_KEYS, "n_counties", "n_lines")
+    sheets = by_sheet.agg(*(F.expr(f"int({sql}) AS {name}") for name, sql in line_counts.items()))
+    filled = sheet_cells(opened).groupBy("sheet_id").agg(F.count_if("filled").alias("filled_cells"))
+    return sheets.join(filled, "sheet_id", "left").fillna(0, "filled_cells")
 
 
 def revised_cells(opened: DataFrame) -> DataFrame:
     """The cells whose value differs from the territory's previous edition with data.
 
-    Editions are opened once and stored. They are linked by their ids alone and then joined on
-    those, so a territory's contents never meet in one task. Only lines whose text changed are split
-    into cells.
+    Editions are cut into tiles once and stored. They are linked by their ids alone and then joined
+    tile by tile, so a territory's contents never meet in one task. Only lines whose text changed
+    are split into cells.
     """
-    editions = materialise(opened.where("array_size(lines) > 0"))
+    tiles = materialise(sheet_tiles(opened).drop("labels"), large_rows=True)
     previous = F.lag("sheet_id").over(Window.partitionBy("territory_id").orderBy("sheet_id"))
+    editions = tiles.where("first_t = 0 AND first_column = 1")
     links = editions.select("sheet_id", previous.alias("previous_sheet_id"))
-    older = editions.selectExpr(
-        "sheet_id AS previous_sheet_id", "lines AS old", "array_size(county_names) AS old_width"
-    )
-    newer = editions.withColumnRenamed("lines", "new")
-    pairs = newer.join(links, "sheet_id").join(older, "previous_sheet_id")
+    old = "lines AS old", "array_size(county_names) AS old_width"
+    older = tiles.selectExpr("sheet_id AS previous_sheet_id", *TILE_CORNER, *old)
+    newer = tiles.withColumnRenamed("lines", "new").join(links, "sheet_id")
+    pairs = newer.join(older, ["previous_sheet_id", *TILE_CORNER])
     changed_lines = derive(
-        unnest(in_runs(pairs, "new", "old"), "t", "first_t", "old", "new").where("old != new"),
+        unnest(pairs, "t", "first_t", "old", "new").where("old != new"),
         old=csv_text.split_fields(F.col("old")),
         new=csv_text.split_fields(F.col("new")),
         county_name="slice(county_names, 1, old_width)",
@@ -76,10 +68,17 @@ def revised_cells(opened: DataFrame) -> DataFrame:
         f"{side}_y": F.coalesce(typed_number(cell_text(side)), F.lit(0.0))
         for side in ("old", "new")
     }
+    place = "column_no - first_column"
     return (
-        unnest(changed_lines, "column_no", 1, "county_name")
-        .where("get(old, column_no) IS DISTINCT FROM get(new, column_no)")
+        unnest(changed_lines, "column_no", "first_column", "county_name")
+        .where(f"get(old, {place}) IS DISTINCT FROM get(new, {place})")
         .withColumns(values)
         .where("old_y != new_y")
         .select(*CELL_POSITION, "territory_id", "previous_sheet_id", "county_name", *values)
     )
+
+
+def _examined(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    is_ragged = csv_text.field_count(line) != F.col("n_counties") + 1
+    return derive(lines, is_ragged=is_ragged, label_date=parse_label(csv_text.first_field(line)))

@@ -1,4 +1,7 @@
-"""From wide CSV sheets to lines, cells and series. A line's position in its file is its time."""
+"""From the lines of wide CSV sheets to tiles, cells and series. A line's position is its time.
+
+``opened`` is always a line frame, as ``panelcast.sources.deliveries`` describes it.
+"""
 
 from collections.abc import Callable
 
@@ -11,93 +14,106 @@ from panelcast.functions.weeks import parse_label
 from panelcast.operators.columns import derive, derive_once, unnest
 from panelcast.operators.partitioning import task_count
 from panelcast.operators.versions import newest
-from panelcast.sources.tables import LATIN_1
+from panelcast.sources.deliveries import SHEET_KEYS
+from panelcast.sources.outputs import materialise
 
 SERIES_KEYS = ("territory_id", "column_no")
+TILE_CORNER = ("first_t", "first_column")
 
-# A sheet with more cells than this is cleaned by several tasks, in runs of whole lines.
-CELLS_PER_RUN = 100_000
-
+# The most lines and county columns in a tile.
+TILE_SHAPE = (256, 256)
 
-def newest_sheets(sheets: DataFrame, *kinds: str) -> DataFrame:
-    """Each territory's edition with the highest id, for each of the given kinds."""
-    wanted = sheets.where(F.col("kind").isin(*kinds))
-    return newest(wanted.drop("file_name", "received_at"), ["territory_id", "kind"], "sheet_id")
 
+def newest_editions(editions: DataFrame) -> DataFrame:
+    """One delivery of the edition with the highest id, for each territory and kind."""
+    return newest(editions, ["territory_id", "kind"], "sheet_id")
 
-def open_sheets(sheets: DataFrame) -> DataFrame:
-    """Replace ``content`` by the header's ``county_names`` and the data ``lines``.
-
-    It is Latin-1 unless the rows record an ``encoding``.
-    """
-    encoding = "encoding" if "encoding" in sheets.columns else f"'{LATIN_1}'"
-    text = F.expr(f"coalesce(decode(content, {encoding}), '')")
-    split = derive_once(sheets, "lines", csv_text.split_lines(text)).drop("content", "encoding")
-    header = csv_text.split_fields(F.expr("coalesce(get(lines, 0), '')"))
-    named = split.withColumn("county_names", F.transform(header, csv_text.unquote))
-    rest = {name: arrays.after_first(name, 1) for name in ("county_names", "lines")}
-    return derive(named, **rest)
 
+def distinct_editions(editions: DataFrame) -> DataFrame:
+    """One delivery of every edition."""
+    return editions.groupBy(*SHEET_KEYS).agg(F.min("address").alias("address"))
 
-def with_bad_labels(opened: DataFrame) -> DataFrame:
-    """Add ``bad_labels``, the labels of a sheet's lines that are not dates."""
-    labels = F.transform("lines", csv_text.first_field)
-    bad_labels = F.filter(labels, lambda label: parse_label(label).isNull())
-    return derive_once(opened, "bad_labels", bad_labels)
 
+def split_by_dates(opened: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the sheets whose labels are all dates, and the others' ``bad_labels``.
 
-def split_by_dates(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sheets without ``bad_labels``, and the others with nothing but those."""
-    all_dates = F.array_size("bad_labels") == 0
-    rejected = checked.where(~all_dates).select("territory_id", "sheet_id", "bad_labels")
-    return checked.where(all_dates).drop("bad_labels"), rejected
+    Each line is checked where it is read, and only bad labels are gathered and stored. One of them,
+    in whichever split of a file, takes its whole sheet out.
+    """
+    labels = derive_once(opened.where("t >= 0"), "label", csv_text.first_field(F.col("line")))
+    undated = labels.where(parse_label(F.col("label")).isNull())
+    in_order = F.expr("sort_array(collect_list(struct(t, label))).label AS bad_labels")
+    rejected = materialise(undated.groupBy("territory_id", "sheet_id").agg(in_order))
+    return opened.join(rejected, "sheet_id", "left_anti"), rejected
 
 
 def without_data(opened: DataFrame) -> DataFrame:
     """The sheets that give no cell, with the reason."""
-    reason = F.when(F.array_size("lines") == 0, "no data lines")
-    reason = reason.when(F.array_size("county_names") == 0, "no county columns")
-    return opened.select("territory_id", "sheet_id", reason.alias("reason")).dropna()
-
-
-def in_runs(opened: DataFrame, *line_arrays: str) -> DataFrame:
-    """Cut sheets into runs of lines that start at ``first_t``, and deal the runs out to tasks."""
-    size = f"int(1 + {CELLS_PER_RUN} / (array_size(county_names) + 1))"
-    starts = f"sequence(0, greatest(array_size({line_arrays[0]}) - 1, 0), {size})"
-    runs = derive(
-        opened.selectExpr("*", f"explode({starts}) AS first_t"),
-        **{name: f"slice({name}, first_t + 1, {size})" for name in line_arrays},
-    )
-    return runs.repartition(task_count(opened), "sheet_id", "first_t")
+    reason = F.when(F.col("n_lines") == 0, "no data lines")
+    reason = reason.when(F.col("n_counties") == 0, "no county columns")
+    return opened.where("t < 0").select("territory_id", "sheet_id", reason.alias("reason")).dropna()
 
 
-def sheet_lines(opened: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per data ``line`` ``t``, with its ``fields``, ``week_label`` and ``label_date``.
+def sheet_tiles(opened: DataFrame) -> DataFrame:
+    """Cut the data of sheets into tiles, and deal those out to tasks.
 
-    With ``keep_empty``, a sheet without data keeps one row in which these are null.
+    A tile starts at ``first_t`` and ``first_column``. It has the ``county_names`` of its own
+    columns, and the ``labels`` and its own part of its ``lines``. Lines are cut before the shuffle,
+    so no row from there on grows with the length or the width of a sheet.
     """
-    runs = in_runs(opened, "lines").withColumnRenamed("lines", "line")
-    line = F.col("line")
-    lines = derive(
-        unnest(runs, "t", "first_t", "line", keep_empty=keep_empty),
-        fields=csv_text.split_fields(line),
-        week_label=strip(csv_text.first_field(line)),
+    height, width = TILE_SHAPE
+    bands = csv_text.split_bands(F.col("line"), width)
+    cut = derive_once(opened.where("n_lines > 0"), "bands", bands)
+    # Surplus fields are left behind, and a short line is empty in the tiles that it misses.
+    under_header = f"sequence(1, int(greatest(ceil(n_counties / {width}), 1)))"
+    parts = derive(
+        cut,
+        label=csv_text.first_field(F.col("bands")[0]),
+        text=f"transform({under_header}, band -> coalesce(get(bands, band), ''))",
     )
-    return lines.withColumn("label_date", parse_label(F.col("week_label")))
+    runs = f"if(t < 0, sequence(0, n_lines - 1, {height}), array(t - t % {height}))"
+    placed = derive(
+        unnest(parts.drop("line", "bands"), "band", 0, "text"),
+        first_t=f"explode({runs})",
+        first_column=f"1 + band * {width}",
+        width=f"least(n_counties - band * {width}, {width})",
+    )
+    tiles = (
+        placed.repartition(task_count(opened), "sheet_id", *TILE_CORNER)
+        .groupBy(*SHEET_KEYS, *TILE_CORNER, "width")
+        .agg(F.expr("sort_array(collect_list(struct(t, label, text))) AS parts"))
+    )
+    header = F.slice(csv_text.split_fields(F.expr("parts[0].text")), 1, F.col("width"))
+    return derive(
+        tiles,
+        county_names=F.transform(header, csv_text.unquote),
+        labels=arrays.after_first("parts.label", 1),
+        lines=arrays.after_first("parts.text", 1),
+    ).drop("parts", "width")
 
 
-def cell_text(fields: Column | str, column_no: Column | str = "column_no") -> Column:
-    """The text of one of a line's cells, null if the line is too short to have it."""
-    return csv_text.unquote(F.get(fields, column_no))
+def cell_text(fields: Column | str) -> Column:
+    """The text in ``column_no`` among the fields of a tile's line; null if that is too short."""
+    return csv_text.unquote(F.get(fields, F.col("column_no") - F.col("first_column")))
 
 
 def sheet_cells(
     opened: DataFrame, read_number: Callable[[Column], Column] = typed_number
 ) -> DataFrame:
-    """One row per data line ``t`` and header column, with ``y`` 0 and ``filled`` for no number."""
-    lines = sheet_lines(opened).withColumnRenamed("county_names", "county_name")
-    cells = derive(unnest(lines, "column_no", 1, "county_name"), y=read_number(cell_text("fields")))
-    return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("line", "fields")
+    """One row per data line ``t`` and header column, with ``y`` 0 and ``filled`` for no number.
+
+    Each has its ``county_name``, and its line's ``week_label`` and ``label_date``.
+    """
+    lines = derive(
+        unnest(sheet_tiles(opened), "t", "first_t", "labels", "lines"),
+        fields=csv_text.split_fields(F.col("lines")),
+        week_label=strip(F.col("labels")),
+        label_date=parse_label(F.col("labels")),
+    )
+    lines = lines.drop("labels", "lines").withColumnRenamed("county_names", "county_name")
+    cells = unnest(lines, "column_no", "first_column", "county_name")
+    cells = cells.withColumn("y", read_number(cell_text("fields")))
+    return derive(cells, filled="y IS NULL", y="coalesce(y, 0)").drop("fields", *TILE_CORNER)
 
 
 def sheet_series(
@@ -108,14 +124,13 @@ def sheet_series(
 ) -> DataFrame:
     """One series per county column of each territory's sheet, or per column that ``only`` names.
 
-    Cells without a number get ``fill_value``. Each run is transposed where it is, so pieces of
+    Cells without a number get ``fill_value``. Each tile is transposed where it is, so pieces of
     series are shuffled instead of single cells, and only the wanted columns are cleaned.
     """
-    runs = in_runs(opened.where("array_size(lines) > 0"), "lines")
-    split = derive_once(runs, "rows", F.transform("lines", csv_text.split_fields))
-    transposed = "transform(county_names, (name, i) -> transform(rows, row -> get(row, i + 1)))"
+    split = derive_once(sheet_tiles(opened), "rows", F.transform("lines", csv_text.split_fields))
+    transposed = "transform(county_names, (name, i) -> transform(rows, row -> get(row, i)))"
     columns = derive(split, county_name="county_names", fields=transposed).drop("rows", "lines")
-    columns = unnest(columns, "column_no", 1, "county_name", "fields")
+    columns = unnest(columns, "column_no", "first_column", "county_name", "fields")
     if only is not None:
         columns = columns.join(only, ["territory_id", "county_name"], "left_semi")
     return (

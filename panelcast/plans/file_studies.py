@@ -11,11 +11,11 @@ from panelcast.models.results import forecast_steps
 from panelcast.models.stationarity import order_by_test, p_value_after
 from panelcast.operators.ranking import forecast_columns
 from panelcast.operators.series import with_differences
-from panelcast.operators.sheets import SERIES_KEYS, open_sheets, sheet_series
+from panelcast.operators.sheets import SERIES_KEYS, distinct_editions, sheet_series
 from panelcast.plans.inputs import current_sheets
 from panelcast.protocol import Protocol
+from panelcast.sources.deliveries import read_plain_sheets
 from panelcast.sources.outputs import Outputs, materialise
-from panelcast.sources.tables import read_plain_sheets
 
 EIGHT_WEEK_OUTLOOK = Protocol(
     fill_value=2, lags=6, test_weeks=10, trees=1000, horizon=8, round_feedback=False, ranking_step=3
@@ -34,8 +34,8 @@ def study_csv_files(
     """
     protocol, outputs = Protocol(**settings), Outputs(spark, output_dir)
     sheets = read_plain_sheets(spark, paths)
-    outputs.write("files", sheets.select("territory_id", "file"))
-    return _study(open_sheets(sheets), protocol, outputs)
+    outputs.stage("files", sheets.rows.selectExpr("territory_id", "path AS file").distinct())
+    return _study(sheets.open(distinct_editions(sheets.editions())), protocol, outputs)
 
 
 def csv_file_study(

@@ -10,7 +10,7 @@ from panelcast.operators.register import with_listed_differences, with_sheet_lis
 from panelcast.operators.reports import report_series
 from panelcast.operators.series import with_differences
 from panelcast.operators.versions import newest
-from panelcast.sources.outputs import materialise
+from panelcast.sources.deliveries import read_sheets
 from panelcast.sources.tables import read_table
 
 
@@ -61,12 +61,13 @@ def marked_counties(spark: SparkSession, input_dir: str, condition: str) -> Data
 def current_sheets(
     spark: SparkSession, input_dir: str, *kinds: str, only: DataFrame | None = None
 ) -> DataFrame:
-    """Each territory's newest sheet of each kind, split into header and lines.
+    """The lines of each territory's newest sheet of each kind.
 
     With ``only``, sheets of territories that it does not name are dropped before they are opened.
     """
-    delivered = _restricted(read_table(spark, input_dir, "count_sheets"), only, "territory_id")
-    return sheets.open_sheets(sheets.newest_sheets(delivered, *kinds))
+    delivered = read_sheets(spark, input_dir).of_kinds(*kinds)
+    editions = _restricted(delivered.editions(), only, "territory_id")
+    return delivered.open(sheets.newest_editions(editions))
 
 
 def case_sheet_series(
@@ -83,14 +84,14 @@ def dated_sheet_series(
     spark: SparkSession, input_dir: str, only: DataFrame | None = None
 ) -> DataFrame:
     """The columns of the dated sheets whose labels are all dates."""
-    checked = sheets.with_bad_labels(current_sheets(spark, input_dir, "cases_dated", only=only))
-    return sheets.sheet_series(sheets.split_by_dates(checked)[0], plain_number, only=only)
+    return sheets.sheet_series(dated_sheets(spark, input_dir, only)[0], plain_number, only=only)
 
 
-def dated_sheets(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The accepted dated sheets and the bad labels of the rejected ones, from one check of all."""
-    opened = current_sheets(spark, input_dir, "cases_dated")
-    return sheets.split_by_dates(materialise(sheets.with_bad_labels(opened)))
+def dated_sheets(
+    spark: SparkSession, input_dir: str, only: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the accepted dated sheets, and the bad labels of the rejected ones."""
+    return sheets.split_by_dates(current_sheets(spark, input_dir, "cases_dated", only=only))
 
 
 def _restricted(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:

@@ -7,10 +7,11 @@ from panelcast.functions.cells import plain_number, typed_number
 from panelcast.functions.weeks import week_start
 from panelcast.operators.register import registered
 from panelcast.operators.sheet_checks import fault_counts, faulty_lines, revised_cells
-from panelcast.operators.sheets import open_sheets, sheet_cells, without_data
+from panelcast.operators.sheets import distinct_editions, newest_editions, sheet_cells, without_data
 from panelcast.operators.wide_layout import wide_lines
 from panelcast.plans.inputs import case_series, current_sheets, dated_sheets
 from panelcast.sources import folders
+from panelcast.sources.deliveries import SHEET_KEYS, read_sheets
 from panelcast.sources.outputs import Outputs, Partitioned, materialise
 from panelcast.sources.tables import read_table
 from panelcast.sources.wide_files import read_wide_lines, write_wide_files
@@ -70,22 +71,20 @@ def sheet_validation(
 
     Writes the ragged and badly labelled lines to ``faulty_lines``.
     """
-    delivered = read_table(spark, input_dir, "count_sheets")
-    opened = _distinct_editions(delivered)
+    delivered = read_sheets(spark, input_dir)
+    opened = delivered.open(distinct_editions(delivered.editions()))
     Outputs(spark, output_dir).write("faulty_lines", faulty_lines(opened))
 
-    newest = delivered.groupBy("territory_id", "kind").agg(F.max("sheet_id").alias("sheet_id"))
-    newest = newest.select("sheet_id", F.lit(True).alias("is_newest"))
+    newest = newest_editions(delivered.editions()).selectExpr("sheet_id", "true AS is_newest")
     counts = fault_counts(opened)
-    first = ["sheet_id", "territory_id", "kind"]
     flagged = counts.join(newest, "sheet_id", "left").fillna({"is_newest": False})
-    return flagged.select(*first, "is_newest", *counts.drop(*first).columns)
+    return flagged.select(*SHEET_KEYS, "is_newest", *counts.drop(*SHEET_KEYS).columns)
 
 
 def sheet_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which past figures each edition of a case sheet changed, matching cells by position."""
-    delivered = read_table(spark, input_dir, "count_sheets").where(F.col("kind") == "cases")
-    return revised_cells(_distinct_editions(delivered))
+    delivered = read_sheets(spark, input_dir).of_kinds("cases")
+    return revised_cells(delivered.open(distinct_editions(delivered.editions())))
 
 
 def sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,8 +100,3 @@ def sheet_export(spark: SparkSession, input_dir: str, output_dir: str | None = N
     outputs = Outputs(spark, output_dir)
     write_wide_files(wide_lines(materialise(series)), outputs)
     return read_wide_lines(outputs)
-
-
-def _distinct_editions(delivered: DataFrame) -> DataFrame:
-    editions = delivered.drop("file_name", "received_at")
-    return open_sheets(editions.dropDuplicates(["sheet_id"]))

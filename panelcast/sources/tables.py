@@ -1,13 +1,11 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import folders
+from panelcast.sources.csv_lines import LATIN_1
 
-LATIN_1, UTF_8 = "ISO-8859-1", "UTF-8"
 SHEET_PATH = r"/kind=([^/]+)/territory_id=([^/]+)/sheet_id=([^/]+)/(?:encoding=([^/]+)/)?[^/]+$"
 
 # Declaring a schema spares a scan of file footers. The sales tables list only the columns in use.
@@ -69,10 +67,11 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide CSV files as rows of ``count_sheets`` with their ``encoding``, one file per edition.
+    """Wide CSV files as rows of ``count_sheets`` with each edition's ``file`` and ``encoding``.
 
     Folder names carry the keys: ``<folder>/kind=cases/territory_id=7/sheet_id=31/any.csv``. A file
-    is Latin-1 unless it lies in one more folder, such as ``encoding=UTF-8``.
+    is Latin-1 unless it lies in one more folder, such as ``encoding=UTF-8``. Only ``content`` reads
+    a file whole; ``panelcast.sources.deliveries`` opens them in splits instead.
     """
     kind, territory, sheet, encoding = (
         F.nullif(F.regexp_extract("_metadata.file_path", SHEET_PATH, group), F.lit(""))
@@ -86,12 +85,6 @@ def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         "content",
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_path").alias("file"),
         F.coalesce(encoding, F.lit(LATIN_1)).alias("encoding"),
     )
-
-
-def read_plain_sheets(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Wide Latin-1 CSV files by path, folder or pattern. Each ``file`` is its own territory."""
-    files = spark.read.load([paths] if isinstance(paths, str) else list(paths), "binaryFile")
-    ids = (F.xxhash64("path").alias(name) for name in ("sheet_id", "territory_id"))
-    return files.dropDuplicates(["path"]).select(*ids, F.col("path").alias("file"), "content")

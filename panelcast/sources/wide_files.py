@@ -1,11 +1,13 @@
 """Writing wide sheets as one CSV file per territory, and reading their lines back."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.partitioning import task_count
-from panelcast.sources.outputs import Outputs, materialise
-from panelcast.sources.tables import LATIN_1, SHEET_PATH, UTF_8
+from panelcast.sources.csv_lines import LATIN_1, UTF_8
+from panelcast.sources.deliveries import sheet_files
+from panelcast.sources.outputs import Outputs
+from panelcast.sources.tables import read_sheet_files
 
 FOLDER = "count_sheets/kind=cases_dated"
 FILE_KEYS = ("territory_id", "sheet_id", "encoding")
@@ -20,49 +22,19 @@ def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
     """
     encoding = F.when(F.col("fits_latin_1"), LATIN_1).otherwise(UTF_8)
     # The text writer copies a string's bytes as they are.
-    raw = _if_latin_1(F.encode("line", LATIN_1).cast("string"), "line")
+    raw = F.expr("string(encode(line, encoding))")
     (
         lines.withColumns({"sheet_id": F.col("territory_id"), "encoding": encoding})
         .repartition(task_count(lines), "territory_id")
         .sortWithinPartitions(*FILE_KEYS, "line_no")
         .select(*FILE_KEYS, raw.alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*FILE_KEYS)
-        .text(outputs.path(FOLDER), compression="none", lineSep="\n")
+        .write.partitionBy(*FILE_KEYS)
+        .text(outputs.staging_path(FOLDER), compression="none", lineSep="\n")
     )
+    outputs.publish()
 
 
 def read_wide_lines(outputs: Outputs) -> DataFrame:
-    """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote.
-
-    A large file is read in splits. Only the positions of its lines meet in one task.
-    """
-    files = outputs.spark.read.text(outputs.path(FOLDER), lineSep="\n", recursiveFileLookup=True)
-    territory, encoding = (F.regexp_extract("_metadata.file_path", SHEET_PATH, i) for i in (2, 4))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    pieces = files.withColumn("encoding", encoding).select(
-        territory.cast("bigint").alias("territory_id"),
-        position.alias("position"),
-        _if_latin_1(F.decode(F.col("value").cast("binary"), LATIN_1), "value").alias("text"),
-    )
-    pieces = materialise(pieces)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
-    numbered = pieces.join(_line_numbers(pieces), ["territory_id", "position"])
-    # Only a header can hold a line break, so the other lines need no second shuffle.
-    headers = numbered.where("line_no = 0").groupBy("territory_id", "line_no")
-    data = numbered.where("line_no > 0").select("territory_id", "line_no", "text")
-    return headers.agg(F.array_join(in_order, "\n").alias("line")).union(data)
-
-
-def _line_numbers(pieces: DataFrame) -> DataFrame:
-    """A line break inside a quoted name has an odd number of quotes before it and ends no line."""
-    so_far = Window.partitionBy("territory_id").orderBy("position")
-    ends_line = F.sum(F.regexp_count("text", F.lit('"'))).over(so_far) % 2 == 0
-    line_no = F.count_if("ends_line").over(so_far) - F.col("ends_line").cast("int")
-    marked = pieces.select("territory_id", "position", ends_line.alias("ends_line"))
-    return marked.withColumn("line_no", line_no.cast("int"))
-
-
-def _if_latin_1(converted: Column, unchanged: str) -> Column:
-    return F.when(F.col("encoding") == LATIN_1, converted).otherwise(F.col(unchanged))
+    """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote."""
+    files = sheet_files(read_sheet_files(outputs.spark, outputs.path(FOLDER)))
+    return files.open(files.editions()).selectExpr("territory_id", "t + 1 AS line_no", "line")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.sheets import newest_sheets, open_sheets, sheet_cells
+from panelcast.operators.sheets import newest_editions, sheet_cells
 from panelcast.operators.versions import newer_than
+from panelcast.sources.deliveries import Deliveries
 from panelcast.sources.keyed_table import KeyedTable
 
 CELL_COLUMNS = ("territory_id", "column_no", "t", "sheet_id", "county_name", "y")
@@ -23,10 +24,12 @@ class SheetStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/cells", CELL_SCHEMA, ["territory_id"])
 
-    def merge(self, sheets: DataFrame) -> None:
-        in_force = self.table.read(only=sheets).where(F.col("t").isNull())
-        newer = newer_than(newest_sheets(sheets, "cases"), in_force, ["territory_id"], "sheet_id")
-        cells = sheet_cells(open_sheets(newer)).select(*CELL_COLUMNS)
+    def merge(self, delivered: Deliveries) -> None:
+        sheets = delivered.of_kinds("cases")
+        in_force = self.table.read(only=sheets.editions()).where(F.col("t").isNull())
+        latest = newest_editions(sheets.editions())
+        newer = newer_than(latest, in_force, ["territory_id"], "sheet_id")
+        cells = sheet_cells(sheets.open(newer)).select(*CELL_COLUMNS)
         editions = newer.select("territory_id", "sheet_id")
         self.table.upsert(cells.unionByName(editions, allowMissingColumns=True))
 

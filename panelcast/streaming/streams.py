@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.operators.entries import CELL_KEYS, dated_entries, undated_entries
 from panelcast.operators.notices import weekly_totals
 from panelcast.operators.versions import each_once
+from panelcast.sources.deliveries import SheetRows, with_addresses
 from panelcast.stores.cells import CELL_SCHEMA
 from panelcast.stores.forecasts import ForecastStore
 from panelcast.stores.scores import ScoreStore
@@ -44,8 +45,8 @@ class Running(NamedTuple):
 def follow_sheets(landing: Landing) -> Running:
     """Keep each territory's cells at its newest case sheet."""
     store = SheetStore(landing.spark, landing.output_dir)
-    sheets = landing.read("count_sheets")
-    query = landing.merge_batches("sheets", sheets, lambda batch, _: store.merge(batch))
+    sheets = with_addresses(landing.read("count_sheets"))
+    query = landing.merge_batches("sheets", sheets, lambda batch, _: store.merge(SheetRows(batch)))
     return Running([query], store.cells)
 
 

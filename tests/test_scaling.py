@@ -12,7 +12,7 @@ from panelcast.operators import partitioning, sheets, wide_layout
 from panelcast.operators.partitioning import salted_join, spread
 from panelcast.plans.monitoring import approx_reporting_counties
 from panelcast.session import scratch_folder
-from panelcast.sources.outputs import Outputs
+from panelcast.sources import outputs
 from tests.plain import EXPECTED
 from tests.plain.expectations import assert_same_rows, rows_of
 from tests.plain.tables import Tables
@@ -32,15 +32,15 @@ def plan_of(spark, folders, capsys):
 @pytest.fixture
 def trees_of(spark, folders, capsys, monkeypatch):
     """The plans of all that a job stores on its way and of its result, with parents first."""
-    write, tester = Outputs.write, threading.current_thread()
+    store, tester = outputs._store, threading.current_thread()
 
-    def explained(outputs, name, table):
+    def explained(rows, *arguments, **options):
         if threading.current_thread() is tester:
-            table.explain()
-        return write(outputs, name, table)
+            rows.explain()
+        return store(rows, *arguments, **options)
 
     def explain(name):
-        monkeypatch.setattr(Outputs, "write", explained)
+        monkeypatch.setattr(outputs, "_store", explained)
         JOBS[name](spark, folders["awkward"]).explain()
         # Line breaks inside a literal do not start a new node.
         return re.sub(r"\n(?![ :]*[+:]- )", " ", capsys.readouterr().out)
@@ -79,9 +79,9 @@ def test_a_model_is_fitted_once_and_adds_no_shuffle_to_building_the_series(plan_
 @pytest.mark.parametrize(
     "name, costly_step",
     [
-        ("search_arima_orders", "partial_max_by.content"),
-        ("search_lags_forest", "partial_max_by.content"),
-        ("forecast_forest_legacy", "partial_max_by.content"),
+        ("search_arima_orders", "partial_max_by.address"),
+        ("search_lags_forest", "partial_max_by.address"),
+        ("forecast_forest_legacy", "partial_max_by.address"),
         ("arima_order_study", "Project .*regexp_replace"),
         ("fit_arima_configured", "partial_max_by.cases"),
         ("forecast_arima_configured", "partial_max_by.cases"),
@@ -99,6 +99,12 @@ def test_the_large_table_is_scanned_once(trees_of, name, column):
     assert len(re.findall(rf"FileScan parquet \S*{column}#", trees_of(name))) == 1
 
 
+def test_editions_are_chosen_without_their_content(trees_of):
+    choice, cells = trees_of("measures_ingest").split("== Physical Plan ==")[1:3]
+    assert "max_by" in choice and "content" not in choice
+    assert "max_by" not in cells and re.search(r"LeftSemi.*\n.*content", cells)
+
+
 def test_counties_are_not_paired_with_every_target_week(trees_of):
     assert "subquery" not in trees_of("top_three_hits").lower()
 
@@ -125,8 +131,8 @@ def test_a_salted_join_keeps_every_row_of_a_hot_key(spark, no_small_tables):
         "sheet_ingest", "sheet_validation", "sheet_revisions", "baseline_study", "sheet_export"
     ]
 )
-def test_splitting_sheets_into_runs_and_pieces_changes_nothing(spark, folders, monkeypatch, name):
-    monkeypatch.setattr(sheets, "CELLS_PER_RUN", 25)
+def test_splitting_sheets_into_tiles_and_pieces_changes_nothing(spark, folders, monkeypatch, name):
+    monkeypatch.setattr(sheets, "TILE_SHAPE", (5, 2))
     monkeypatch.setattr(wide_layout, "IDS_PER_PIECE", 3)
     expected = EXPECTED[name]
     found = rows_of(JOBS[name](spark, folders["awkward"]))
