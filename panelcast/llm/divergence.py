@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.term_counts import TermCounts
+from panelcast.llm.term_counts import GROUP_KEYS, TermCounts
 from panelcast.operators.columns import derive
 from panelcast.sources.outputs import materialise
 
@@ -40,7 +40,7 @@ def source_divergence(counted: TermCounts, smoothing: int = 2, top_terms: int =
         return F.expr(f"1 + ({scaled}) div greatest({total} + {smoothing} * n_terms, 1)")
 
     groups = materialise(_with_totals(counted).withColumn("unseen", share("0", "total")))
-    used = derive(counted.counts.join(groups, "group"), p=share("count", "total"))
+    used = derive(counted.counts.join(groups, GROUP_KEYS), p=share("count", "total"))
     in_language = F.sum("count").over(Window.partitionBy("lang", "term"))
     compared = derive(derive(used, lang_count=in_language), q=share("lang_count", "lang_total"))
     favoured = compared.where("p > q").selectExpr(
@@ -82,10 +82,10 @@ def _discrimination(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def _with_totals(counted: TermCounts) -> DataFrame:
     """The groups with their ``total``, and their language's total, terms and sources."""
     groups, counts = counted
-    totals = counts.groupBy("group").agg(F.sum("count").alias("total"))
-    by_language = counts.join(groups, "group").groupBy("lang")
+    totals = counts.groupBy(GROUP_KEYS).agg(F.sum("count").alias("total"))
+    by_language = counts.join(groups, GROUP_KEYS).groupBy("lang")
     vocabularies = by_language.agg(F.count_distinct("term").alias("n_terms"))
-    known = groups.join(totals, "group", "left").join(vocabularies, "lang", "left").fillna(0)
+    known = groups.join(totals, GROUP_KEYS, "left").join(vocabularies, "lang", "left").fillna(0)
     language = Window.partitionBy("lang")
     return known.withColumns(
         {"lang_total": F.sum("total").over(language), "n_sources": F.count("*").over(language)}

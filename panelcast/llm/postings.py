@@ -1,11 +1,11 @@
 """Mergeable counts of where strings occur, as tasks build and combine them.
 
-A row has a ``key`` and three aligned lists: it occurs ``counts`` times in the documents ``doc_ids``
-of the ``groups``. The high bits of a group's number are its language.
+A row has a ``key`` and its packed ``entries``. Each entry says how often the key occurs in one
+document of one language and source.
 
 All that is asked about documents is whether a language has ``enough`` of them. So beyond that many,
 a key's further documents are entered under the last id named. Occurrences stay exact, the answer
-stays exact under any merging of keys, and a row is no longer than its groups require.
+stays exact under any merging of keys, and a row is no longer than its sources require.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,112 +16,137 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SCHEMA = "key string, groups array<bigint>, doc_ids array<bigint>, counts array<bigint>"
-SOURCE_BITS = 32
+from panelcast.llm import varints
 
-# The text that is split at once, and the entries that are combined before they are shuffled.
-PIECE_BYTES = 1 << 21
-BLOCK_ENTRIES = 1 << 21
+SCHEMA = "key string, entries binary"
+COUNT_SCHEMA = "term string, lang_no int, source_no int, count bigint"
 
+# The text or entries that are unpacked at once, and the rows that are combined before a shuffle.
+PIECE_BYTES, BLOCK_BYTES = 1 << 21, 1 << 25
 
-class Postings(NamedTuple):
-    """Rows in flat form: entry ``i`` belongs to the key ``keys[owners[i]]``."""
 
-    keys: pa.Array
+class Entries(NamedTuple):
+    """The entries of several rows; ``owners`` are positions among their keys."""
+
     owners: np.ndarray
-    groups: np.ndarray
+    langs: np.ndarray
+    sources: np.ndarray
     doc_ids: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def of_texts(cls, texts: pa.RecordBatch) -> "Postings":
-        """How often each document holds each of its chunks, the runs between white space."""
-        split = pc.ascii_split_whitespace(texts["text"])
-        chunks = split.flatten().dictionary_encode()
-        holders = pc.list_parent_indices(split).to_numpy()
-        pairs = chunks.indices.to_numpy().astype(np.int64) * len(texts) + holders
-        distinct, counts = np.unique(pairs, return_counts=True)
-        owners, rows = np.divmod(distinct, len(texts))
-        groups, doc_ids = (texts[name].to_numpy()[rows] for name in ("group", "doc_id"))
-        return cls(chunks.dictionary, owners, groups, doc_ids, counts)
 
-    @classmethod
-    def of_rows(cls, rows: pa.RecordBatch) -> "Postings":
-        keys, *lists = rows.columns
-        owners = pc.list_parent_indices(lists[0]).to_numpy()
-        return cls(keys, owners, *(values.flatten().to_numpy() for values in lists))
+def count_chunks(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each document's chunks, the runs between white space, and combine them in blocks."""
 
+    def counted(documents: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.ascii_split_whitespace(documents["text"])
+        chunks, holders = split.flatten().dictionary_encode(), pc.list_parent_indices(split)
+        pairs = chunks.indices.to_numpy().astype(np.int64) * len(documents) + holders.to_numpy()
+        distinct, counts = np.unique(pairs, return_counts=True)
+        owners, rows = np.divmod(distinct, len(documents))
+        about = (documents[name].to_numpy()[rows] for name in ("lang_no", "source_no", "doc_id"))
+        return _packed(chunks.dictionary, _merged(Entries(owners, *about, counts), enough))
 
-def count_chunks(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for the chunks of documents (``doc_id``, ``group``, ``text``), combined in blocks."""
+    pieces = (piece for batch in batches for piece in _pieces(batch, "text"))
+    return combine_locally(enough, map(counted, pieces))
 
-    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        piece_no = pc.binary_length(batch["text"]).to_numpy().cumsum() // PIECE_BYTES
-        starts = np.flatnonzero(_is_first(piece_no))
-        return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
 
-    counted = (Postings.of_texts(piece) for batch in batches for piece in pieces(batch))
-    return _in_blocks(counted, enough)
+def combine_locally(enough: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key and block, so that a frequent key sends few rows into a shuffle."""
 
+    def combined() -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(block)
+        block.clear()
+        together = rows.take(np.argsort(rows["key"].dictionary_encode().indices.to_numpy()))
+        return combine_sorted(enough, [together])
 
-def combine_locally(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine rows in blocks, so that a frequent key sends few of them into a shuffle."""
-    return _in_blocks(map(Postings.of_rows, batches), enough)
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield from combined()
+            size = 0
+    if block:
+        yield from combined()
 
 
-def combine_sorted(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per key of a sorted stream. Only the latest row is carried from batch to batch."""
+def combine_sorted(enough: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per key of a stream in which equal keys are neighbours. One row is carried over."""
     carried = []
-    for batch in filter(len, batches):
-        rows = combined([*map(Postings.of_rows, carried), Postings.of_rows(batch)], enough)
+    for piece in (piece for batch in batches for piece in _pieces(batch, "entries")):
+        keys, entries = unpacked(pa.concat_batches([*carried, piece]))
+        rows = _packed(keys, _merged(entries, enough)).cast(piece.schema)
         yield rows[:-1]
         carried = [rows.take([len(rows) - 1])]
     yield from carried
 
 
-def combined(parts: list[Postings], enough: int) -> pa.RecordBatch:
-    """One row per key, in order of first appearance."""
-    keys = pa.concat_arrays([part.keys for part in parts]).dictionary_encode()
-    codes = np.split(keys.indices.to_numpy(), np.cumsum([len(part.keys) for part in parts]))
-    owners = np.concatenate([code[part.owners] for code, part in zip(codes, parts)])
-    groups, group_codes = _coded([part.groups for part in parts])
-    doc_ids, doc_codes = _coded([part.doc_ids for part in parts])
-    languages, language_codes = _coded([groups >> SOURCE_BITS])
-
-    shape = len(keys.dictionary), len(languages), len(doc_ids)
-    holdings = np.ravel_multi_index((owners, language_codes[group_codes], doc_codes), shape)
-    holdings, holding_no = np.unique(holdings, return_inverse=True)
+def common_keys(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From a sorted stream, a key's count per source in each language with enough documents."""
+    for rows in filter(len, combine_sorted(enough, batches)):
+        keys, (owners, langs, sources, doc_ids, counts) = unpacked(rows)
+        use_no = _classes(owners, langs)[1]
+        documents = np.bincount(use_no[_classes(use_no, _dense(doc_ids))[0]])
+        examples, cell_no = _classes(use_no, sources)
+        numbers = (values[examples].astype(np.int32) for values in (langs, sources))
+        columns = [keys.take(owners[examples]), *numbers, _sums(counts, cell_no)]
+        cells = pa.record_batch(columns, ["term", "lang_no", "source_no", "count"])
+        yield cells.filter(documents[use_no[examples]] >= enough)
+
+
+def unpacked(rows: pa.RecordBatch) -> tuple[pa.Array, Entries]:
+    """The distinct keys in order of first appearance, and all their entries."""
+    keys, packed = rows["key"].dictionary_encode(), pa.concat_arrays([rows["entries"]])
+    ends = pc.binary_length(packed).to_numpy().cumsum()
+    numbers, last_bytes = varints.unpack(np.frombuffer(packed.buffers()[2], np.uint8, ends[-1]))
+    sizes = np.diff(np.searchsorted(last_bytes[::4], ends), prepend=0)
+    owners = np.repeat(keys.indices.to_numpy(), sizes)
+    return keys.dictionary, Entries(owners, *numbers.reshape(-1, 4).T)
+
+
+def _packed(keys: pa.Array, entries: Entries) -> pa.RecordBatch:
+    data, offsets = varints.pack(np.column_stack(entries[1:]).ravel())
+    firsts = np.append(0, np.bincount(entries.owners).cumsum())
+    buffers = [None, pa.py_buffer(offsets[4 * firsts].astype(np.int32)), pa.py_buffer(data)]
+    packed = pa.Array.from_buffers(pa.binary(), len(keys), buffers)
+    return pa.record_batch({"key": keys, "entries": packed})
+
+
+def _merged(entries: Entries, enough: int) -> Entries:
+    """The entries in order of their keys, under at most ``enough`` ids per key and language."""
+    owners, langs, sources, doc_ids, counts = entries
+    holdings, holding_no = _classes(owners, langs, _dense(doc_ids))
+    is_first = (np.diff(owners[holdings], prepend=-1) | np.diff(langs[holdings], prepend=-1)) != 0
     numbers = np.arange(len(holdings))
-    first_no = np.maximum.accumulate(numbers * _is_first(holdings // len(doc_ids)))
-    entered_as = np.minimum(numbers, first_no + enough - 1)[holding_no]
-
-    entries, entry_no = np.unique(entered_as * len(groups) + group_codes, return_inverse=True)
-    counts = np.zeros(len(entries), np.int64)
-    np.add.at(counts, entry_no, np.concatenate([part.counts for part in parts]))
-    owners, _, doc_codes = np.unravel_index(holdings[entries // len(groups)], shape)
-    offsets = np.searchsorted(owners, np.arange(shape[0] + 1)).astype(np.int32)
-    flat = groups[entries % len(groups)], doc_ids[doc_codes], counts
-    lists = (pa.ListArray.from_arrays(offsets, values) for values in flat)
-    return pa.record_batch([keys.dictionary, *lists], ["key", "groups", "doc_ids", "counts"])
-
-
-def _in_blocks(parts: Iterable[Postings], enough: int) -> Iterator[pa.RecordBatch]:
-    block, entries = [], 0
-    for part in parts:
-        block.append(part)
-        entries += len(part.owners)
-        if entries >= BLOCK_ENTRIES or sum(one.keys.nbytes for one in block) >= 32 * BLOCK_ENTRIES:
-            yield combined(block, enough)
-            block, entries = [], 0
-    if entries:
-        yield combined(block, enough)
-
-
-def _coded(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of all arrays, and each element's place among them."""
-    encoded = pa.array(np.concatenate(arrays)).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
-def _is_first(rising: np.ndarray) -> np.ndarray:
-    return np.diff(rising, prepend=-1) != 0
+    last_named = np.maximum.accumulate(numbers * is_first) + enough - 1
+    entered_as = np.minimum(numbers, last_named)[holding_no]
+    examples, entry_no = _classes(entered_as, sources)
+    named = holdings[entered_as[examples]]
+    about = owners[named], langs[named], sources[examples], doc_ids[named]
+    return Entries(*about, _sums(counts, entry_no))
+
+
+def _classes(*codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct combination in rising order, and each position's class."""
+    joint = np.ravel_multi_index(codes, [code.max(initial=0) + 1 for code in codes])
+    distinct, class_no = np.unique(joint, return_inverse=True)
+    examples = np.empty(len(distinct), np.int64)
+    examples[class_no] = np.arange(len(joint))
+    return examples, class_no
+
+
+def _sums(counts: np.ndarray, class_no: np.ndarray) -> np.ndarray:
+    sums = np.zeros(class_no.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, class_no, counts)
+    return sums
+
+
+def _dense(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
+def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    piece_no = pc.binary_length(batch[column]).to_numpy().cumsum() // PIECE_BYTES
+    starts = np.flatnonzero(np.diff(piece_no, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))

@@ -19,12 +19,12 @@ from panelcast.sources.outputs import materialise
 
 # A run of ASCII letters and of anything beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+GROUP_KEYS = ["lang_no", "source_no"]
 
 
 class TermCounts(NamedTuple):
-    """``groups`` numbers every ``lang`` and ``source`` that occur together as a ``group``, and from
-    0 within the language as ``source_no``. ``counts`` has each group's positive ``count`` per
-    ``term``.
+    """``groups`` has each ``lang`` and ``source`` that occur together, under the ``GROUP_KEYS``;
+    sources are numbered from 0. ``counts`` has each group's positive ``count`` per ``term``.
     """
 
     groups: DataFrame
@@ -51,45 +51,29 @@ def count_terms(
     if min_documents < 1:
         raise ValueError(f"min_documents must be at least 1, got {min_documents}")
 
-    def streamed(rows: DataFrame, step: Callable) -> DataFrame:
-        return rows.mapInArrow(partial(step, min_documents), postings.SCHEMA)
+    def streamed(rows: DataFrame, step: Callable, schema: str = postings.SCHEMA) -> DataFrame:
+        return rows.mapInArrow(partial(step, min_documents), schema)
 
-    def one_row_per_key(rows: DataFrame) -> DataFrame:
-        in_order = rows.repartition(task_count(documents), "key").sortWithinPartitions("key")
-        return streamed(in_order, postings.combine_sorted)
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(documents), "key").sortWithinPartitions("key")
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("doc_id")
     filled = (or_empty(name).alias(name) for name in ("lang", "source", "text"))
     rows = documents.select(doc_id, *filled)
     groups = materialise(_numbered_groups(rows))
-    texts = rows.join(groups, ["lang", "source"]).select("doc_id", "group", "text")
+    texts = rows.join(groups, ["lang", "source"]).select("doc_id", *GROUP_KEYS, "text")
 
-    chunks = one_row_per_key(streamed(texts, postings.count_chunks))
+    chunks = streamed(by_key(streamed(texts, postings.count_chunks)), postings.combine_sorted)
     its_terms = F.explode(tokenise(F.col("key"))).alias("key")
-    by_term = chunks.select(its_terms, "groups", "doc_ids", "counts").where("key IS NOT NULL")
-    terms = one_row_per_key(streamed(by_term, postings.combine_locally))
-    return TermCounts(groups, materialise(_common_terms(terms, min_documents)))
+    joined = chunks.select(its_terms, "entries").where("key IS NOT NULL")
+    terms = by_key(streamed(joined, postings.combine_locally))
+    counts = streamed(terms, postings.common_keys, postings.COUNT_SCHEMA)
+    return TermCounts(groups, materialise(counts))
 
 
 def _numbered_groups(rows: DataFrame) -> DataFrame:
     groups = rows.select("lang", "source").distinct()
-    lang_no = F.row_number().over(Window.orderBy("lang")).cast("bigint")
+    lang_no = F.row_number().over(Window.orderBy("lang"))
     languages = groups.select("lang").distinct().withColumn("lang_no", lang_no)
     source_no = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    numbered = groups.join(languages, "lang").withColumn("source_no", source_no)
-    group = F.shiftleft("lang_no", postings.SOURCE_BITS) + F.col("source_no")
-    return numbered.select("lang", "source", "source_no", group.alias("group"))
-
-
-def _common_terms(terms: DataFrame, min_documents: int) -> DataFrame:
-    """Per language, count a term's distinct documents, and then its occurrences in each group."""
-    entries = terms.where(F.array_size("doc_ids") >= min_documents).selectExpr(
-        "key AS term", "inline(arrays_zip(groups, doc_ids, counts)) AS (group, doc_id, count)"
-    )
-    lang_no = F.shiftright("group", postings.SOURCE_BITS)
-    language = Window.partitionBy("term", "lang_no")
-    counted = entries.withColumn("lang_no", lang_no).withColumn(
-        "documents", F.array_size(F.collect_set("doc_id").over(language))
-    )
-    common = counted.where(F.col("documents") >= min_documents).groupBy("term", "lang_no", "group")
-    return common.agg(F.sum("count").alias("count")).drop("lang_no")
+    return groups.join(languages, "lang").withColumn("source_no", source_no)
