@@ -10,6 +10,7 @@ circle have the same likelihood, so every candidate is evaluated in its invertib
 Inside this module the last axis of every array runs over the fits, and time is the first.
 """
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -66,7 +67,7 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
             likelihood = _MixedModel(x, n, p.max(), q.max(), has_mean)
             tolerance = ARMA_TOLERANCE
         else:
-            likelihood = _Autoregression(x, n, p.max(), has_mean)
+            likelihood = _Autoregression.of_series(x, n, p.max(), has_mean)
             tolerance = AR_TOLERANCE
             scarce = np.flatnonzero(bounded & (p > 2) & (n <= SCARCE_VALUES * p))
             if len(scarce):
@@ -88,6 +89,43 @@ def fit(x: np.ndarray, n: np.ndarray, p: np.ndarray, q: np.ndarray, has_mean: np
         )
 
 
+def predict_prefixes(x: np.ndarray, n: np.ndarray, p: int, has_mean: bool) -> np.ndarray:
+    """What ``fit`` expects of an autoregression after the first ``n`` values, for rising ``n``.
+
+    Lag products are running sums, so the one series ``x`` is read once for all of these fits.
+    """
+    with np.errstate(all="ignore"):
+        unit = safe_units(x[None])[0, 0]
+        centre = x[0] / unit * has_mean
+        offset = (x[: n[0]] / unit - centre).mean() * has_mean
+        x = x / unit - centre - offset
+        columns = np.column_stack([np.ones(len(x)), x] if has_mean else [x])
+        by_lag = np.einsum("tc,tdk->cdkt", columns, _lagged(columns, p)).cumsum(axis=-1)[..., n - 1]
+        scale = np.sqrt(by_lag[-1, -1, 0] / n)
+        factors = np.ones((columns.shape[1], len(n)))
+        factors[-1] /= np.where(scale == 0, 1.0, scale)
+        ends = columns[:p, :, None], columns[np.maximum(n - 1 - np.arange(p)[:, None], 0)].mT
+        by_lag = np.einsum("cdkb,cb,db->cdkb", by_lag, factors, factors)
+        likelihood = _Autoregression(n, by_lag, *(end * factors for end in ends))
+
+        def has_maximum(fit: int) -> bool:
+            prefix = x[None, : n[fit]] / scale[fit], n[[fit]], np.array([p]), np.array([has_mean])
+            return 0 < scale[fit] and not follows_unit_circle(*prefix)[0]
+
+        # What annuls a series annuls its prefixes too, so the fits without a maximum come first.
+        first = 0 if has_maximum(0) else bisect_left(range(len(n)), True, key=has_maximum)
+        bounded = np.arange(len(n)) >= first
+        free = np.repeat(bounded[:, None], p, axis=1)
+        known = x[: n[0], None] * factors[-1, 0]
+        start = np.arctanh(_burg(known, np.ones_like(known), p)).T * free
+        best, converged = minimise(
+            likelihood.deviance, start, free, AR_TOLERANCE, likelihood.canonical
+        )
+        deviance, _, _, expected, *_ = likelihood.estimates(best)
+        found = (scale == 0) | (np.isfinite(deviance) & bounded & converged)
+        return np.where(found, (centre + offset + scale * expected) * unit, np.nan)
+
+
 class _Autoregression:
     """The deviance (minus twice the log-likelihood, less a constant) of standardised AR series.
 
@@ -95,19 +133,23 @@ class _Autoregression:
     series is read once and every step of the search is independent of its length.
     """
 
-    def __init__(self, x, n, p: int, has_mean):
-        self.n, self.latest = n, _latest(x, n, p)
-        # Columns: the mean's regressor if any fit has one, then the data.
-        ones = has_mean * (np.arange(len(x))[:, None] < n)
-        columns = np.stack([ones, x], axis=1) if has_mean.any() else x[:, None]
+    def __init__(self, n, by_lag, earliest, latest):
+        """From the lag products and end values of the mean's regressor, if any, and the data."""
+        self.n, self.latest, p = n, latest[:, -1], len(latest)
         # Sum over every overlap of the zero-padded series, then take off what hangs over each end.
-        by_lag = np.einsum("tcb,tdbk->cdkb", columns, _lagged(columns, p))
         gaps = np.abs(np.arange(p + 1) - np.arange(p + 1)[:, None])
         self.products = (by_lag + by_lag.swapaxes(0, 1))[:, :, gaps] / 2
-        ends = columns, np.stack([_latest(column, n, p) for column in columns.swapaxes(0, 1)], 1)
-        for overhang in (_edge_terms(end, p) for end in ends):
+        for overhang in (_edge_terms(end, p) for end in (earliest, latest)):
             self.products -= np.einsum("scbi,sdbj->cdijb", overhang, overhang)
 
+    @classmethod
+    def of_series(cls, x, n, p: int, has_mean):
+        ones = has_mean * (np.arange(len(x))[:, None] < n)
+        columns = np.stack([ones, x], axis=1) if has_mean.any() else x[:, None]
+        by_lag = np.einsum("tcb,tdbk->cdkb", columns, _lagged(columns, p))
+        latest = np.stack([_latest(column, n, p) for column in columns.swapaxes(0, 1)], axis=1)
+        return cls(n, by_lag, columns, latest)
+
     def deviance(self, points: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values and gradients at ``points``, minus infinity where the variance has collapsed."""
         n = self.n[fits]

@@ -14,10 +14,21 @@ from panelcast.kernels.batches import SeriesBatch, settings, to_lists
 from panelcast.models.lagged import require_at_least
 from panelcast.models.results import with_scores
 from panelcast.models.tasks import per_batch
+from panelcast.operators.columns import derive
+from panelcast.operators.partitioning import deal_by_cost
 from panelcast.operators.series import length
+from panelcast.sources.outputs import materialise
 
 # Series values that are fitted in lockstep. The slowest fit of a block sets its number of steps.
-LOCKSTEP_VALUES = 1 << 16
+# Mixed models step through time in Python, so long ones share each step among more values.
+LOCKSTEP_VALUES, MOST_LOCKSTEP_VALUES = 1 << 16, 1 << 19
+
+# The most folds in a row of work, for autoregressions and for models with a moving average.
+PURE_FOLDS, MIXED_FOLDS = 1024, 64
+# From this many weeks on, running sums are faster than fitting an autoregression's folds apart.
+RUNNING_WEEKS = 256
+# The microseconds that a fit takes per AR term: at least, and for each week and MA term.
+FIT_MICROS, WEEK_MICROS = 25, 3
 
 FIT_FIELDS = ("next_level", "mu", "sigma2", "log_likelihood")
 
@@ -34,18 +45,26 @@ class Arima:
     p: Column | int = ARIMA_ORDER[0]
     d: Column | int = ARIMA_ORDER[1]
     q: Column | int = ARIMA_ORDER[2]
+    train_share: float = TRAIN_SHARE
 
     def __post_init__(self):
         require_at_least(0, p=self.p, d=self.d, q=self.q)
+        if not 0 < self.train_share < 1:
+            raise ValueError(f"train_share must lie between 0 and 1, got {self.train_share}")
 
     @staticmethod
     def can_fit() -> Column:
         return F.expr(f"array_size(y) >= {ARIMA_MIN_WEEKS}")
 
-    @staticmethod
-    def n_train() -> Column:
+    def n_train(self) -> Column:
         """The number of leading weeks that a backtest by default leaves untested."""
-        return F.expr(f"int(floor(array_size(y) * {TRAIN_SHARE}))")
+        return F.expr(f"int(floor(array_size(y) * {self.train_share}))")
+
+    def dealt(self, series: DataFrame, fits: Column | int = 1) -> DataFrame:
+        """Share series evenly among tasks by what that many ``fits`` of each will cost."""
+        per_term = FIT_MICROS + WEEK_MICROS * length() * self.q
+        seconds = per_term * 1e-6 * (self.p + 1) * fits
+        return deal_by_cost(series, seconds, "y", *map(F.lit, (self.p, self.d, self.q)))
 
     def fit(self, series: DataFrame) -> DataFrame:
         """Add ``FIT_FIELDS`` and the coefficients ``ar`` and ``ma``, nearest week first."""
@@ -60,13 +79,24 @@ class Arima:
 
         Tests the last ``test_weeks``, or by default all weeks after ``n_train``. Adds the arrays
         ``actual`` and ``predicted``, and their ``mae``, ``mse`` and ``rmse``.
+
+        Folds are cut into blocks, which are dealt out by their cost. Only with one fixed
+        autoregression are series of a single block, which are cheaper than a shuffle, tested where
+        they are. The fits are stored, or their inputs, so this starts Spark jobs.
         """
         n_test = length() - self.n_train() if test_weeks is None else test_weeks
         require_at_least(1, test_weeks=n_test)
         n_test = F.when(self.can_fit() & (length() - n_test > self.d), F.lit(n_test))
-        actual = F.slice("y", -n_test, n_test)
-        predicted = self._run(_test_folds, n_test)
-        return with_scores(series.withColumns({"actual": actual, "predicted": predicted}))
+        rows = series.withColumn("actual", F.slice("y", -n_test, n_test)).drop("predicted")
+        if any(isinstance(part, Column) for part in (self.p, self.d, self.q)) or self.q > 0:
+            return with_scores(self._test_in_blocks(rows))
+
+        is_long = F.coalesce(length("actual") > PURE_FOLDS, F.lit(False))
+        predicted = self._run(_test_folds, F.when(~is_long, n_test))
+        tested = materialise(rows.withColumns({"predicted": predicted, "is_long": is_long}))
+        if (waiting := tested.where("is_long").drop("predicted")).count():
+            tested = tested.where("NOT is_long").unionByName(self._test_in_blocks(waiting))
+        return with_scores(tested.drop("is_long"))
 
     def forecast(self, series: DataFrame, horizon: int = HORIZON) -> DataFrame:
         """Forecast one week at a time, refitting after each rounded forecast joins the series.
@@ -78,6 +108,31 @@ class Arima:
         levels = series.withColumn("level", self._run(_refit_ahead, horizon))
         return levels.withColumn("forecast", counts)
 
+    def _test_in_blocks(self, rows: DataFrame) -> DataFrame:
+        """A block takes the values up to its ``end``, and the last one the rest of the row too."""
+        order = {"p": F.lit(self.p), "d": F.lit(self.d), "q": F.lit(self.q)}
+        most_folds = F.when(order["q"] > 0, MIXED_FOLDS).otherwise(PURE_FOLDS)
+        numbered = rows.select(
+            F.monotonically_increasing_id().alias("row_no"),
+            F.struct("*").alias("row"),
+            length("actual").alias("n_test"),
+            F.ceil(length("actual") / most_folds).alias("n_blocks"),
+            *(value.alias(name) for name, value in order.items()),
+        )
+        cut = derive(numbered, blocks_after="explode_outer(sequence(0, n_blocks - 1))")
+        later_folds = "(blocks_after * n_test) div n_blocks"
+        blocks = derive(
+            cut,
+            y=f"slice(row.y, 1, int(array_size(row.y) - {later_folds}))",
+            folds=f"int(((blocks_after + 1) * n_test) div n_blocks - {later_folds})",
+            row="if(blocks_after > 0, NULL, row)",
+        )
+        model, folds = Arima(*map(F.col, order)), F.col("folds")
+        fitted = model.dealt(blocks, folds).withColumn("part", model._run(_test_folds, folds))
+        in_order = "sort_array(collect_list(struct(blocks_after, part)), false).part"
+        whole = F.expr("first(row, true) AS row"), F.expr(f"flatten({in_order}) AS predicted")
+        return fitted.groupBy("row_no").agg(*whole).select("row.*", "predicted")
+
     def _run(self, kernel, *more: Column | int) -> Column:
         levels = F.when(self.can_fit() & (length() > self.d), F.col("y"))
         return per_batch(kernel, levels, self.p, self.d, self.q, *more)
@@ -105,7 +160,9 @@ def _lockstep_blocks(n: np.ndarray, orders: np.ndarray) -> Iterator[np.ndarray]:
     for value in np.unique(kind):
         fits = np.flatnonzero(kind == value)
         fits = fits[np.lexsort((n[fits], p[fits], q[fits]))]
-        yield from np.array_split(fits, min(len(fits), -(-n[fits].sum() // LOCKSTEP_VALUES)))
+        wanted = MIXED_FOLDS * n[fits].max() * (value % 2)
+        budget = np.clip(wanted, LOCKSTEP_VALUES, MOST_LOCKSTEP_VALUES)
+        yield from np.array_split(fits, min(len(fits), -(-n[fits].sum() // budget)))
 
 
 def _unpack(series: pa.Array, *order: pa.Array) -> tuple[SeriesBatch, np.ndarray]:
@@ -129,7 +186,10 @@ def _estimate(series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array) -> pa.Arr
 def _test_folds(
     series: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, weeks: pa.Array
 ) -> pa.Array:
-    """Each series' predictions for its last ``weeks``. All folds are fitted side by side."""
+    """Each series' predictions for its last ``weeks``.
+
+    A long autoregression is read once for all its folds. All other folds are fitted side by side.
+    """
     batch, orders = _unpack(series, p, d, q)
     n_test = np.zeros(len(batch), np.int32)
     n_test[batch.usable] = settings(weeks)[batch.usable]
@@ -138,7 +198,21 @@ def _test_folds(
     known = batch.lengths[rows] - offsets[rows + 1] + np.arange(len(rows))
 
     predicted = np.empty(len(rows))
-    for folds in _lockstep_blocks(known, orders[:, rows]):
+    running = (orders[2] == 0) & (batch.lengths >= RUNNING_WEEKS) & (n_test > 0)
+    for row in np.flatnonzero(running):
+        (p, d, _), folds = orders[:, row], slice(offsets[row], offsets[row + 1])
+        with np.errstate(all="ignore"):
+            stages = [np.diff(batch.row(row), times) for times in range(d + 1)]
+        # Few values per coefficient, and differences that overflow, need the care of a full fit.
+        running[row] = known[folds][0] - d > arma.SCARCE_VALUES * p and np.isfinite(stages[d]).all()
+        if running[row]:
+            carried = sum(stages[times][known[folds] - times - 1] for times in range(d))
+            expected = arma.predict_prefixes(stages[d], known[folds] - d, p, has_mean=d == 0)
+            predicted[folds] = expected + carried
+
+    apart = np.flatnonzero(~running[rows])
+    for block in _lockstep_blocks(known[apart], orders[:, rows[apart]]):
+        folds = apart[block]
         fits = _fit(batch.matrix(rows[folds]), known[folds], orders[:, rows[folds]])
         predicted[folds] = fits.expected
     values = pa.array(predicted, from_pandas=True)

@@ -1,8 +1,11 @@
 """Jobs that walk a model forward over past weeks, refitting before every prediction."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.defaults import ARIMA_ORDER, TRAIN_SHARE
 from panelcast.models import Arima, Forest, Linear
 from panelcast.models.replays import recent_errors
 from panelcast.models.results import tested_weeks
@@ -35,9 +38,14 @@ def backtest_forest(spark: SparkSession, input_dir: str) -> DataFrame:
     return tested_weeks(tested).select(*SERIES_KEYS, "t", *TEST_COLUMNS)
 
 
-def backtest_arima(spark: SparkSession, input_dir: str) -> DataFrame:
+def backtest_arima(
+    spark: SparkSession,
+    input_dir: str,
+    order: Sequence[int] = ARIMA_ORDER,
+    train_share: float = TRAIN_SHARE,
+) -> DataFrame:
     """Walk ARIMA(2,2,0) forward over the last third of every county's levels."""
-    weeks = tested_weeks(Arima().backtest(case_series(spark, input_dir)))
+    weeks = tested_weeks(Arima(*order, train_share).backtest(case_series(spark, input_dir)))
     return weeks.select("county_id", week_at("t"), "actual", "predicted", "mse", "rmse")
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from panelcast.models import Arima, Linear
 from panelcast.models.results import NO_OPTIMUM
-from panelcast.operators.partitioning import spread
 from panelcast.operators.series import length
 from panelcast.plans.inputs import arima_settings, case_series, differenced_cases
 from panelcast.sources.outputs import Outputs
@@ -44,12 +43,12 @@ def fit_arima_configured(
     Writes ``fits``, and with their reasons ``rejected_settings`` and ``failed_fits``.
     """
     orders, rejected = arima_settings(spark, input_dir)
-    series = spread(orders.join(case_series(spark, input_dir, orders), "county_id", "left"))
+    model = Arima(F.col("p"), F.col("d"), F.col("q"))
+    series = model.dealt(orders.join(case_series(spark, input_dir, orders), "county_id", "left"))
     reason = F.when(~Arima.can_fit().eqNullSafe(True), TOO_FEW_WEEKS)
     reason = reason.when(F.col("next_level").isNull(), NO_OPTIMUM)
     fits = (
-        Arima(F.col("p"), F.col("d"), F.col("q"))
-        .fit(series)
+        model.fit(series)
         .withColumn("reason", reason)
         .select(*orders.columns, "mu", "ar", "ma", "log_likelihood", "next_level", "reason")
     )

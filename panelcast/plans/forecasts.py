@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.defaults import LAGS, SCORE_DECIMALS
+from panelcast.defaults import HORIZON, LAGS, SCORE_DECIMALS
 from panelcast.functions import arrays
 from panelcast.functions.numbers import is_finite
 from panelcast.functions.weeks import week_start
@@ -195,7 +195,8 @@ def forecast_arima_configured(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     orders, _ = arima_settings(spark, input_dir)
     series = case_series(spark, input_dir, orders).where(Arima.can_fit()).join(orders, "county_id")
-    forecasts = Arima(F.col("p"), F.col("d"), F.col("q")).forecast(series)
+    model = Arima(F.col("p"), F.col("d"), F.col("q"))
+    forecasts = model.forecast(model.dealt(series, HORIZON))
     return forecasts.select(*orders.columns, last_week(), *by_step())
 
 
