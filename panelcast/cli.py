@@ -3,24 +3,28 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import Field, dataclass, fields
 from datetime import date
 
 from panelcast.jobs import JOBS
 from panelcast.models import LINEAR_MODELS
-from panelcast.protocol import Protocol
+from panelcast.protocol import ArimaProtocol, Protocol
 from panelcast.session import build_session
 from panelcast.sources.outputs import Outputs
 
-SWITCH = {"action": argparse.BooleanOptionalAction}
-PROTOCOL_OPTIONS = {
-    field.name: {**field.metadata, **(SWITCH if field.type is bool else {"type": field.type})}
-    for field in fields(Protocol)
-}
-JOB_OPTIONS = PROTOCOL_OPTIONS | {
+
+def _option(setting: Field) -> dict:
+    option = setting.metadata["option"]
+    switch = {"action": argparse.BooleanOptionalAction, "help": option["help"]}
+    return switch if option["type"] is bool else option
+
+
+# The settings that a job takes, by the name under which it collects its keyword arguments.
+PROTOCOLS = {"settings": Protocol, "arima_settings": ArimaProtocol}
+JOB_OPTIONS = {
+    **{field.name: _option(field) for protocol in PROTOCOLS.values() for field in fields(protocol)},
     "target_weeks": {"type": int, "help": "the weeks that an example's targets cover"},
     "keep_incomplete": {"action": "store_true", "help": "keep examples that leave the sheet"},
-    "order": {"type": int, "nargs": 3, "metavar": ("P", "D", "Q"), "help": "the ARIMA order"},
     "day": {"type": date.fromisoformat, "help": "the cut-off day, as in 2022-01-27"},
     "models": {"nargs": "+", "choices": LINEAR_MODELS, "help": "the models to publish"},
     "legacy": {"action": "store_true", "help": "use the earlier second-order forecast formula"},
@@ -37,9 +41,10 @@ class CommandLine:
     options: Mapping[str, dict]
 
     def options_of(self, job: Callable) -> list[str]:
-        """The options that a job has a parameter for; ``settings`` stands for the protocol."""
-        parameters = inspect.signature(job).parameters
-        names = {*parameters, *(PROTOCOL_OPTIONS if "settings" in parameters else ())}
+        """The options that a job has a parameter for, or that are fields of its protocol."""
+        names = set(inspect.signature(job).parameters)
+        for collected in names & PROTOCOLS.keys():
+            names.update(field.name for field in fields(PROTOCOLS[collected]))
         return [option for option in self.options if option in names]
 
     def parser(self) -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """The forecasting protocol that all jobs share unless they are told otherwise."""
 
+from typing import NamedTuple
+
 # Earlier differences that a lag model sees, weeks it is tested on, and weeks it forecasts.
 LAGS = 8
 TEST_WEEKS = 12
@@ -28,6 +30,7 @@ TRAIN_SHARE = 0.66
 LAG_CANDIDATES = range(2, 12)
 ALPHA_CANDIDATES = (SECOND_ORDER_ALPHA, BACKTEST_ALPHA, FIRST_ORDER_ALPHA)
 HIGHEST_ARIMA_ORDER = (9, 2, 2)
+P_CANDIDATES, D_CANDIDATES, Q_CANDIDATES = (range(highest + 1) for highest in HIGHEST_ARIMA_ORDER)
 
 # Forecasts are rounded to this many decimals before they are rounded to counts, so that float
 # noise around x.5 cannot move a whole count.
@@ -35,3 +38,11 @@ GUARD_DECIMALS = 6
 
 # Errors that agree to this many decimals count as tied when linear models are compared.
 SCORE_DECIMALS = 3
+
+
+class Penalties(NamedTuple):
+    """The Lasso's penalty in each of its three uses."""
+
+    backtest: float = BACKTEST_ALPHA
+    first_order: float = FIRST_ORDER_ALPHA
+    second_order: float = SECOND_ORDER_ALPHA

@@ -1,5 +1,7 @@
 """Reading numbers out of hand-typed cells."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,10 @@ def plain_number(cell: Column) -> Column:
     return _first_number(cell, strip(cell))
 
 
+def number_reader(clean_text: bool) -> Callable[[Column], Column]:
+    return typed_number if clean_text else plain_number
+
+
 def outcome(cell: Column, number: Column) -> Column:
     """Which of ``OUTCOMES`` a cell has, given its ``typed_number``."""
     return (

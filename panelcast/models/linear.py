@@ -8,7 +8,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.defaults import BACKTEST_ALPHA, FIRST_ORDER_ALPHA, HORIZON, LAGS, SECOND_ORDER_ALPHA
+from panelcast.defaults import HORIZON, LAGS, Penalties
 from panelcast.functions import arrays
 from panelcast.functions.arrays import Sql
 from panelcast.kernels import regression
@@ -28,11 +28,12 @@ class Linear(LagModel):
     - ``mean`` predicts the mean training label and runs entirely in the JVM.
     - ``ols`` is least squares with an intercept, taking the smallest of equally good slopes.
     - ``lasso`` minimises half the mean squared error plus ``alpha`` times the slopes' absolute
-      sum, on unscaled features. Without ``alpha`` it uses the penalties in ``defaults``.
+      sum, on unscaled features. Where ``alpha`` is missing or null, ``penalties`` apply.
     """
 
     name: Column | str
     alpha: Column | float | None = None
+    penalties: Penalties = Penalties()
 
     def __post_init__(self):
         super().__post_init__()
@@ -54,7 +55,7 @@ class Linear(LagModel):
         drift = arrays.mean(arrays.after_first(values, "lags"))
         no_slopes = "array_repeat(0D, lags)"
         baseline = arrays.only_if(f"{values} IS NOT NULL", f"array({drift}) || {no_slopes}")
-        usual_alpha = f"if(d = 2, {SECOND_ORDER_ALPHA}D, {FIRST_ORDER_ALPHA}D)"
+        usual_alpha = f"if(d = 2, {self.penalties.second_order}D, {self.penalties.first_order}D)"
         weights = self._baseline_or(baseline, _fit_weights, values, usual_alpha)
         parts = {"intercept": "weights[0]", "slopes": "slice(weights, 2, lags)"}
         return derive(series.withColumn("weights", weights), **parts).drop("weights")
@@ -64,7 +65,8 @@ class Linear(LagModel):
         earlier_labels = arrays.total(f"slice({z}, lags + 1, {n_train} - 1)")
         sums = arrays.accumulate(f"slice({z}, -{test_weeks + 1}, {test_weeks})", earlier_labels)
         baseline = f"transform({sums}, (label_sum, fold) -> label_sum / ({n_train} + fold))"
-        predicted = self._baseline_or(baseline, _test_folds, z, f"{BACKTEST_ALPHA}D", test_weeks)
+        usual_alpha = f"{self.penalties.backtest}D"
+        predicted = self._baseline_or(baseline, _test_folds, z, usual_alpha, test_weeks)
         return series.withColumn("predicted", predicted)
 
     def _predict_ahead(

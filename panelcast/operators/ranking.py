@@ -1,12 +1,19 @@
 """Ranking series by their forecasts."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import HORIZON, RANKING_STEP, TOP_PLACES
 from panelcast.functions.captions import forecast_summary
+from panelcast.operators.partitioning import with_total_before
+from panelcast.protocol import Settings
+from panelcast.sources.outputs import materialise
+
+# The most rows of one group that a task numbers.
+ROWS_PER_SORT = 100_000
 
 
 def forecast_columns(horizon: int = HORIZON) -> tuple[str, ...]:
@@ -43,17 +50,32 @@ def top(
     return _with_place(rows, groups, order).where(F.col("place") <= places)
 
 
-def sheet_outlook(
-    forecasts: DataFrame, order: Sequence[Column | str], *within: str, horizon: int = HORIZON
-) -> tuple[DataFrame, DataFrame]:
-    """Every sheet series with its ``place`` in its territory, and the leaders with a ``summary``.
+def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Every row with its ``place`` in its group, from 1. The ``order`` must leave no ties.
 
-    Numbering all rows sorts a territory in one task. That is safe here, because a territory has
-    one short row per column of a single file. Use ``top`` for groups without such a bound.
+    If any group is too large for one task, all rows are dealt out in ranges of group and order.
+    Each range is numbered on its own, from the count of the group's rows in the ranges before it.
+    ``rows`` are read several times, so they should come from a stored table.
     """
-    ranked = _with_place(forecasts, ["territory_id", *within], order)
-    summary = forecast_summary(F.col("county_name"), F.array(*forecast_columns(horizon)))
-    return ranked, ranked.where(F.col("place") <= TOP_PLACES).withColumn("summary", summary)
+    sizes = rows.groupBy(*groups).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if (largest or 0) <= ROWS_PER_SORT:
+        return _with_place(rows, groups, order).withColumn("place", F.expr("bigint(place)"))
+    ranges = rows.repartitionByRange(ceil(total / ROWS_PER_SORT), *groups, *order)
+    # Bounds are drawn from a sample, so the ranges are fixed by storing them.
+    stored = materialise(ranges.withColumn("range_no", F.spark_partition_id()))
+    counted = with_total_before(stored, "place", F.lit(1), groups, "range_no", order)
+    return counted.withColumn("place", F.col("place") + 1).drop("range_no")
+
+
+def sheet_outlook(
+    forecasts: DataFrame, order: Sequence[Column | str], settings: Settings, *within: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each sheet series with its ``place`` in its territory, and the leaders with a ``summary``."""
+    placed = ranked(forecasts, ["territory_id", *within], order)
+    placed = placed.withColumn("place", F.col("place").cast("int"))
+    summary = forecast_summary(F.col("county_name"), F.array(*forecast_columns(settings.horizon)))
+    return placed, placed.where(F.col("place") <= settings.leaders).withColumn("summary", summary)
 
 
 def _with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

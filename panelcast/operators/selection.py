@@ -11,6 +11,13 @@ def with_candidates(series: DataFrame, name: str, values: Iterable) -> DataFrame
     return series.select("*", F.posexplode(F.lit(list(values))).alias("candidate", name))
 
 
+def with_grid(series: DataFrame, names: Sequence[str], points: Iterable[tuple]) -> DataFrame:
+    """Like ``with_candidates``, for candidates that each have a value for all of ``names``."""
+    axes = (F.lit(list(values)).alias(name) for name, values in zip(names, zip(*points)))
+    numbered = series.select("*", F.posexplode(F.arrays_zip(*axes)).alias("candidate", "point"))
+    return numbered.withColumns({name: F.col("point")[name] for name in names}).drop("point")
+
+
 def compared_rmse(decimals: int | None) -> Column:
     """The error as comparisons see it. Rounding keeps float noise from deciding a tie."""
     return F.col("rmse") if decimals is None else F.round("rmse", decimals)

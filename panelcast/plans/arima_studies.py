@@ -2,23 +2,21 @@
 
 Each lists the sheets that it turned away, with their bad labels, in ``rejected_sheets``. Those that
 model every series list the ones they could not fit in ``too_short``, and those with a null result,
-with the reason, in ``failed_fits``.
+with the reason, in ``failed_fits``. All take fields of ``ArimaProtocol`` as ``arima_settings``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.defaults import ARIMA_MIN_WEEKS, ARIMA_ORDER, HORIZON
-from panelcast.functions.cells import plain_number
 from panelcast.models import Arima
 from panelcast.models.results import failure, tested_weeks
-from panelcast.operators.partitioning import spread
 from panelcast.operators.ranking import by_step, sheet_outlook, top, whole_path_order
 from panelcast.operators.register import with_sheet_lists
 from panelcast.operators.series import length
-from panelcast.operators.sheets import SERIES_KEYS, sheet_series
-from panelcast.plans.inputs import dated_sheets, marked_counties
+from panelcast.operators.sheets import SERIES_KEYS
+from panelcast.plans.inputs import dated_series, dated_sheets, marked_counties
 from panelcast.plans.searches import arima_order_scores
+from panelcast.protocol import ArimaProtocol
 from panelcast.sources.outputs import Outputs, materialise
 from panelcast.sources.tables import read_table
 
@@ -27,16 +25,18 @@ ORDER = ("p", "d", "q")
 
 
 def arima_order_study(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **arima_settings
 ) -> DataFrame:
     """Backtest 90 ARIMA orders on the counties chosen for tuning and report each one's best.
 
     Writes ``improvements``, the orders that beat all earlier ones, and ``best_orders``.
     """
-    series, rejected = _load(spark, input_dir, marked_counties(spark, input_dir, "tune_order"))
-    scores = arima_order_scores(series)
+    protocol = ArimaProtocol(**arima_settings)
+    accepted, rejected = dated_sheets(spark, input_dir)
+    series = dated_series(accepted, protocol, marked_counties(spark, input_dir, "tune_order"))
+    scores = arima_order_scores(series, protocol)
     n_failed = F.count_if(F.col("rmse").isNull()).over(Window.partitionBy(*SERIES_KEYS))
-    scores = _stored(scores.withColumn("n_failed", n_failed.cast("int")))
+    scores = _stored(scores.withColumn("n_failed", n_failed.cast("int")), protocol)
     winners, improved = scores.where("is_best"), scores.where("improved")
     stored = Outputs(spark, output_dir).write_all(
         best_orders=winners.select(*NAMES, "n_train", "n_test", *ORDER, "rmse", "n_failed"),
@@ -47,83 +47,81 @@ def arima_order_study(
 
 
 def arima_backtest_study(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    order: tuple[int, int, int] = ARIMA_ORDER,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **arima_settings
 ) -> DataFrame:
     """Walk one ARIMA order forward over the last third of every dated series.
 
     Writes actual against predicted to ``backtests``, and MSE and RMSE to ``scores``.
     """
-    series, rejected = _load(spark, input_dir)
-    fitted, unfitted = _split_by_length(_stored(Arima(*order).backtest(series)))
+    protocol = ArimaProtocol(**arima_settings)
+    accepted, rejected = dated_sheets(spark, input_dir)
+    results = _model(protocol).backtest(dated_series(accepted, protocol))
+    fitted, unfitted = _split_by_length(_stored(results, protocol))
     tables = _test_tables(fitted) | unfitted
     return Outputs(spark, output_dir).write_all(**tables, rejected_sheets=rejected)["scores"]
 
 
 def arima_outlook_study(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    order: tuple[int, int, int] = ARIMA_ORDER,
-    horizon: int = HORIZON,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **arima_settings
 ) -> DataFrame:
     """Forecast the next weeks of every dated series with ARIMA and rank each territory's counties.
 
     Writes ``forecasts`` and ``top_three``.
     """
-    series, rejected = _load(spark, input_dir)
-    results = Arima(*order).forecast(series, horizon).withColumn("next_level", F.get("level", 0))
-    fitted, unfitted = _split_by_length(_stored(results))
-    tables = _outlook_tables(fitted, horizon, "next_level") | unfitted
+    protocol = ArimaProtocol(**arima_settings)
+    accepted, rejected = dated_sheets(spark, input_dir)
+    results = _model(protocol).forecast(dated_series(accepted, protocol), protocol.horizon)
+    results = results.withColumn("next_level", F.get("level", 0))
+    fitted, unfitted = _split_by_length(_stored(results, protocol))
+    tables = _outlook_tables(fitted, protocol, "next_level") | unfitted
     return Outputs(spark, output_dir).write_all(**tables, rejected_sheets=rejected)["forecasts"]
 
 
 def tuned_arima_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, horizon: int = HORIZON
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, **arima_settings
 ) -> DataFrame:
     """Search 90 orders on each territory's chosen county, then use the winner for all its counties.
 
     The leftmost county that is marked ``tune_order`` and long enough decides, and is named in
-    ``tuned_on``. A territory without one keeps the usual order. Every series is backtested,
-    forecast and ranked. Writes ``order_search``, ``backtests``, ``scores``, ``forecasts`` and
-    ``top_three``.
+    ``tuned_on``. A territory without one keeps ``order``. Every series is backtested, forecast and
+    ranked. Writes ``order_search``, ``backtests``, ``scores``, ``forecasts`` and ``top_three``.
     """
-    outputs = Outputs(spark, output_dir)
-    series, rejected = _load(spark, input_dir)
-    series = materialise(with_sheet_lists(series, read_table(spark, input_dir, "counties")))
+    protocol, outputs = ArimaProtocol(**arima_settings), Outputs(spark, output_dir)
+    accepted, rejected = dated_sheets(spark, input_dir)
+    counties = read_table(spark, input_dir, "counties")
+    series = materialise(with_sheet_lists(dated_series(accepted, protocol), counties))
     marked = series.where(F.col("tune_order") & Arima.can_fit())
     deciding = top(marked, ["territory_id"], ["column_no"], places=1)
-    search = arima_order_scores(deciding)
+    search = arima_order_scores(deciding, protocol)
     search = outputs.stage("order_search", search.select(*NAMES, *ORDER, "rmse", "is_best"))
 
     winners = search.where("is_best").selectExpr("territory_id", "county_name AS tuned_on", *ORDER)
-    series = series.join(winners, "territory_id", "left").fillna(dict(zip(ORDER, ARIMA_ORDER)))
-    model = Arima(*map(F.col, ORDER))
-    results = model.forecast(model.backtest(spread(series)), horizon)
-    fitted, unfitted = _split_by_length(_stored(results))
-    outlook = _outlook_tables(fitted, horizon, "tuned_on", *ORDER, "mse", "rmse")
+    series = series.join(winners, "territory_id", "left").fillna(dict(zip(ORDER, protocol.order)))
+    model, horizon = Arima(*map(F.col, ORDER), protocol.train_share), protocol.horizon
+    results = model.backtest(model.forecast(model.dealt(series, horizon), horizon))
+    fitted, unfitted = _split_by_length(_stored(results, protocol))
+    outlook = _outlook_tables(fitted, protocol, "tuned_on", *ORDER, "mse", "rmse")
     tables = _test_tables(fitted) | outlook | unfitted
     return outputs.write_all(**tables, rejected_sheets=rejected)["forecasts"]
 
 
-def _load(
-    spark: SparkSession, input_dir: str, only: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    accepted, rejected = dated_sheets(spark, input_dir)
-    return sheet_series(accepted, plain_number, only=only), rejected
+def _model(protocol: ArimaProtocol) -> Arima:
+    return Arima(*protocol.order, protocol.train_share)
 
 
-def _stored(results: DataFrame) -> DataFrame:
+def _stored(results: DataFrame, protocol: ArimaProtocol) -> DataFrame:
     """Run the fits once and keep their results, with the series' sizes in place of its values."""
-    sizes = {"n_values": length(), "n_train": Arima.n_train(), "n_test": length() - Arima.n_train()}
-    return materialise(results.withColumns({**sizes, "reason": failure(results)}).drop("y"))
+    n_train = _model(protocol).n_train()
+    sizes = {"n_values": length(), "n_train": n_train, "n_test": length() - n_train}
+    # A small training share can leave no difference to fit the first fold on.
+    long_enough = F.col("actual").isNotNull() if "actual" in results.columns else Arima.can_fit()
+    verdicts = {"long_enough": long_enough, "reason": failure(results)}
+    return materialise(results.withColumns(sizes | verdicts).drop("y"))
 
 
 def _split_by_length(results: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The series that are long enough, and the tables of those without a whole result."""
-    long_enough = F.col("n_values") >= ARIMA_MIN_WEEKS
+    long_enough = F.col("long_enough")
     return results.where(long_enough), {
         "too_short": results.where(~long_enough).select(*NAMES, "n_values"),
         "failed_fits": results.where("reason IS NOT NULL").select(*NAMES, "reason"),
@@ -137,8 +135,10 @@ def _test_tables(fitted: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _outlook_tables(fitted: DataFrame, horizon: int, *details: str) -> dict[str, DataFrame]:
-    forecasts = fitted.select(*NAMES, *details, *by_step(horizon=horizon))
-    order = whole_path_order("column_no", horizon=horizon)
-    ranked, leaders = sheet_outlook(forecasts, order, horizon=horizon)
+def _outlook_tables(
+    fitted: DataFrame, protocol: ArimaProtocol, *details: str
+) -> dict[str, DataFrame]:
+    forecasts = fitted.select(*NAMES, *details, *by_step(horizon=protocol.horizon))
+    order = whole_path_order("column_no", horizon=protocol.horizon)
+    ranked, leaders = sheet_outlook(forecasts, order, protocol)
     return {"forecasts": ranked, "top_three": leaders}

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.defaults import HIGHEST_ARIMA_ORDER
-from panelcast.functions.cells import plain_number
+from panelcast.functions.cells import number_reader
 from panelcast.operators import sheets
 from panelcast.operators.register import with_listed_differences, with_sheet_lists
 from panelcast.operators.reports import report_series
 from panelcast.operators.series import with_differences
 from panelcast.operators.versions import newest
+from panelcast.protocol import ArimaProtocol
 from panelcast.sources.deliveries import read_sheets
 from panelcast.sources.tables import read_table
 
@@ -80,13 +81,6 @@ def case_sheet_series(
     return with_differences(listed, F.col("listed_d"))
 
 
-def dated_sheet_series(
-    spark: SparkSession, input_dir: str, only: DataFrame | None = None
-) -> DataFrame:
-    """The columns of the dated sheets whose labels are all dates."""
-    return sheets.sheet_series(dated_sheets(spark, input_dir, only)[0], plain_number, only=only)
-
-
 def dated_sheets(
     spark: SparkSession, input_dir: str, only: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -94,5 +88,13 @@ def dated_sheets(
     return sheets.split_by_dates(current_sheets(spark, input_dir, "cases_dated", only=only))
 
 
+def dated_series(
+    accepted: DataFrame, protocol: ArimaProtocol, only: DataFrame | None = None
+) -> DataFrame:
+    """The columns of accepted dated sheets, read as the protocol says."""
+    read_number = number_reader(protocol.clean_text)
+    return sheets.sheet_series(accepted, read_number, protocol.fill_value, only)
+
+
 def _restricted(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:
     return rows if only is None else rows.join(only.select(key).distinct(), key, "left_semi")

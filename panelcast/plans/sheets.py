@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.cells import plain_number, typed_number
+from panelcast.functions.cells import number_reader, plain_number, typed_number
 from panelcast.functions.weeks import week_start
 from panelcast.operators.register import registered
 from panelcast.operators.sheet_checks import fault_counts, faulty_lines, revised_cells
@@ -31,15 +31,16 @@ def sheet_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def dated_sheet_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, clean_text: bool = False
 ) -> DataFrame:
     """Load each territory's newest dated sheet into a long weekly table.
 
-    One bad date rejects a whole sheet, and no older edition steps in. Cells are only stripped, so
-    ``1,234`` is not a number here. Writes ``cells`` and the bad labels in ``rejected_sheets``.
+    One bad date rejects a whole sheet, and no older edition steps in. Without ``clean_text`` cells
+    are only stripped, so ``1,234`` is not a number. Writes ``cells`` and the bad labels in
+    ``rejected_sheets``.
     """
     accepted, rejected = dated_sheets(spark, input_dir)
-    cells = sheet_cells(accepted, plain_number)
+    cells = sheet_cells(accepted, number_reader(clean_text))
     week = week_start("label_date").alias("week_start")
     cells = cells.select(*CELL_COLUMNS, "label_date", week, "y", "filled")
     return Outputs(spark, output_dir).write_all(cells=cells, rejected_sheets=rejected)["cells"]

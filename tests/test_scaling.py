@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import JOBS
-from panelcast.operators import partitioning, sheets, wide_layout
+from panelcast.operators import partitioning, ranking, sheets, wide_layout
 from panelcast.operators.partitioning import salted_join, spread
 from panelcast.plans.monitoring import approx_reporting_counties
 from panelcast.session import scratch_folder
@@ -55,10 +55,6 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def count_of(operator, plan):
-    return len(re.findall(rf"^\(\d+\) {operator}", plan, re.MULTILINE))
-
-
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_plan_pairs_all_rows_forces_a_broadcast_or_reads_notes(plan_of, no_small_tables, name):
     assert not re.search("Cartesian|Broadcast|BatchEvalPython|note:string", plan_of(name))
@@ -70,10 +66,10 @@ def test_baseline_and_preparation_stay_in_the_jvm(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["forecast_ols", "backtest_lasso", "backtest_arima", "adf_test"])
-def test_a_model_is_fitted_once_and_adds_no_shuffle_to_building_the_series(plan_of, name):
-    plan = plan_of(name)
-    assert (count_of("Exchange", plan), count_of("ArrowEvalPython", plan)) == (2, 1)
-    assert "partial_max_by" in plan
+def test_a_model_is_fitted_once_and_adds_no_shuffle_to_building_the_series(trees_of, name):
+    plans = trees_of(name)
+    assert (plans.count("- Exchange"), plans.count("- ArrowEvalPython")) == (2, 1)
+    assert "partial_max_by" in plans
 
 
 @pytest.mark.parametrize(
@@ -119,6 +115,21 @@ def test_leaders_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of("top_by_vector")
 
 
+def test_a_large_territory_is_ranked_by_many_tasks_with_the_same_places(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "if(id < 2000, 7, nullif(id % 40, 0)) AS territory_id",
+        "nullif(pmod(hash(id), 5), 0) AS forecast_2",
+        "id AS column_no",
+    )
+    order = ranking.step_order("column_no")
+    wanted = set(ranking.top(rows, ["territory_id"], order, places=3000).collect())
+    monkeypatch.setattr(ranking, "ROWS_PER_SORT", 250)
+    found = ranking.ranked(rows, ["territory_id"], order)
+    assert set(found.collect()) == wanted and found.count() == 3000
+    sorted_together = spark.read.parquet(*found.inputFiles()).groupBy("territory_id", "range_no")
+    assert max(row["count"] for row in sorted_together.count().collect()) < 500
+
+
 def test_a_salted_join_keeps_every_row_of_a_hot_key(spark, no_small_tables):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") >= 10, 0).otherwise(F.col("id")))
     lookup = spark.range(5).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
