@@ -11,6 +11,7 @@ from panelcast.plans import (
     monitoring,
     outlooks,
     panels,
+    pilot_studies,
     scoring,
     searches,
     sheets,
@@ -29,6 +30,7 @@ JOBS = {
         studies.ols_study,
         studies.lasso_study,
         studies.baseline_study,
+        pilot_studies.pilot_tuning_study,
         file_studies.csv_file_study,
         file_studies.study_csv_files,
         arima_studies.arima_order_study,
