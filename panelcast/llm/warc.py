@@ -10,11 +10,11 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from panelcast.llm.archive_stores import ArchiveStores
 from panelcast.llm.frames import with_group_totals
 from panelcast.llm.warc_records import (
     decode_record,
@@ -68,12 +68,14 @@ def write_archives(
     others revisit it. The index holds each record's ``archive``, ``offset``, ``length``, ``url``,
     ``payload_digest``, ``record_type``, ``page_id`` and ``refers_to``. Tasks write archives and
     index in one pass, and only what the index names counts, so a failed attempt adds no record.
-    Executors reach the folder through Arrow: it may be a shared mount, HDFS, S3 or GCS.
+    Executors reach the folder through Arrow: ``archive_stores`` lists where it may lie.
 
     A null payload is empty, and one of any length is written whole. A null URL becomes
     ``about:blank``; white space and non-ASCII characters in one are percent-encoded in the record.
     A repeated id gets one record, rows without an id get none, and no rows give an empty index.
     """
+    spark = pages.sparkSession
+    stores = ArchiveStores.of(spark, folder)
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     rows = pages.where("page_id IS NOT NULL").select("page_id", "url", payload.alias("payload"))
     # Payloads with the same SHA-1 can be made on purpose, so equality rests on SHA-256.
@@ -90,9 +92,9 @@ def write_archives(
         .select("page_id", "url", "payload", refers_to.alias("refers_to"))
         .withColumn("record_type", F.expr("if(refers_to IS NULL, 'response', 'revisit')"))
     )
-    spark = pages.sparkSession
     write = partial(
         _write_partition,
+        stores=stores,
         folder=folders.create(spark, f"{folder}/archives"),
         archive_bytes=archive_bytes,
         captured_at=f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
@@ -109,11 +111,13 @@ def index_archives(spark: SparkSession, paths: str | list[str], folder: str) ->
     an entry, repeated ones too; ``url``, ``page_id`` and ``refers_to`` are null where they state
     none. An empty file has no entries, and a damaged one raises an error that names the place.
     """
+    stores = ArchiveStores.of(spark, *([paths] if isinstance(paths, str) else paths))
     # Spelled as ``write_archives`` spells it, so that both kinds of index can be joined.
     archive = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///").alias("archive")
     # Without its content column this source only lists files, and deals them out by their size.
     files = spark.read.format("binaryFile").load(paths).select(archive)
-    files.mapInArrow(_index_partition, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
+    entries = files.mapInArrow(partial(_index_partition, stores=stores), from_arrow_schema(INDEX))
+    entries.write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -134,7 +138,8 @@ def read_records(entries: DataFrame, max_gap: int = 1 << 16, max_read: int = 4 <
     (total_bytes,) = positions.selectExpr("coalesce(sum(length), 0)").first()
     tasks = max(total_bytes // TASK_BYTES, entries.sparkSession.sparkContext.defaultParallelism)
     splits = positions.repartition(tasks, "archive", F.expr(f"offset div {SPLIT_BYTES}"))
-    read = partial(_read_partition, max_gap=max_gap, max_read=max_read)
+    stores = ArchiveStores.of(entries.sparkSession)
+    read = partial(_read_partition, stores=stores, max_gap=max_gap, max_read=max_read)
     in_order = splits.sortWithinPartitions("archive", "offset")
     return in_order.mapInArrow(read, from_arrow_schema(RECORD))
 
@@ -158,9 +163,13 @@ def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_read: int) -> Ite
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int, captured_at: str
+    batches: Iterator[pa.RecordBatch],
+    stores: ArchiveStores,
+    folder: str,
+    archive_bytes: int,
+    captured_at: str,
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = stores.locate(folder)
     pages = (page | {"payload_digest": sha1_base32(page["payload"])} for page in _rows(batches))
     entries = []
     for first in pages:
@@ -181,14 +190,16 @@ def _write_partition(
     yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
-def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entries = (entry for file in _rows(batches) for entry in _scan(file["archive"]))
+def _index_partition(
+    batches: Iterator[pa.RecordBatch], stores: ArchiveStores
+) -> Iterator[pa.RecordBatch]:
+    entries = (entry for file in _rows(batches) for entry in _scan(file["archive"], stores))
     for some in batched(entries, ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some), INDEX)
 
 
-def _scan(uri: str) -> Iterator[dict]:
-    file_system, path = FileSystem.from_uri(uri)
+def _scan(uri: str, stores: ArchiveStores) -> Iterator[dict]:
+    file_system, path = stores.locate(uri)
     stream = file_system.open_input_stream(path, compression=None, buffer_size=SPLIT_BYTES)
     offset = 0
     try:
@@ -202,10 +213,10 @@ def _scan(uri: str) -> Iterator[dict]:
 
 
 def _read_partition(
-    batches: Iterator[pa.RecordBatch], max_gap: int, max_read: int
+    batches: Iterator[pa.RecordBatch], stores: ArchiveStores, max_gap: int, max_read: int
 ) -> Iterator[pa.RecordBatch]:
     for uri, entries in groupby(_rows(batches), itemgetter("archive")):
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = stores.locate(uri)
         with file_system.open_input_file(path) as archive:
             for run in coalesce_ranges(entries, max_gap, max_read):
                 start = run[0]["offset"]
