@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import labelled_texts
@@ -76,13 +76,12 @@ def train_chain(
     labels: DataFrame,
     categories: Sequence[str],
     max_labelled: int = 30_000,
-    max_terms: int = 1000,
     folds: int = 5,
     seed: int = 0,
 ) -> ClassifierChain:
     """Train on at most ``max_labelled`` rows of ``labels``, in the order of ``categories``.
 
-    ``labels`` has ``doc_id`` and a 0/1 column per category. Spark picks up to ``max_terms`` telling
+    ``labels`` has ``doc_id`` and a 0/1 column per category. Spark finds all of the sample's telling
     terms for each model, and only their presence is gathered for fitting. Their weights cannot be
     negative, so harmless words do not cancel toxic ones. A null label leaves its row out of that
     category only, and repeated rows count once. A category without examples flags nothing.
@@ -94,7 +93,7 @@ def train_chain(
     fold = F.pmod(F.hash(F.lit(seed), "doc_id"), F.lit(folds)).alias("fold")
     sample = labelled_texts(documents, rows, max_labelled, seed)
     sample = materialise(sample.select("doc_id", "labels", fold, _terms("text").alias("terms")))
-    chosen = _telling_terms(sample, len(categories), folds, max_terms)
+    chosen = _telling_terms(sample, len(categories), folds)
     vocabulary = tuple(sorted(set().union(*chosen.values())))
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +178,7 @@ def _first_inputs(sizes: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(
-    sample: DataFrame, categories: int, folds: int, max_terms: int
+    sample: DataFrame, categories: int, folds: int
 ) -> dict[tuple[int, int], dict[str, float]]:
     """Terms and their associations per category and fold left out; fold ``folds`` is none."""
     cells = list(product(range(categories), range(folds), (0, 1)))
@@ -202,9 +201,7 @@ def _telling_terms(
     scores = ", ".join(association(*model) for model in models)
     per_term = sample.select("fold", "labels", F.explode("terms").alias("term")).groupBy("term")
     scored = per_term.agg(counts).selectExpr("term", f"posexplode(array({scores})) AS (model, z)")
-    place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("z"), "term"))
-    ranked = scored.where(F.col("z") >= MIN_ASSOCIATION).withColumn("place", place)
     chosen = {model: {} for model in models}
-    for row in ranked.where(F.col("place") <= max_terms).collect():
+    for row in scored.where(F.col("z") >= MIN_ASSOCIATION).collect():
         chosen[models[row.model]][row.term] = row.z
     return chosen
