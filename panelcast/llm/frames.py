@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.llm.words import or_empty
 from panelcast.operators.partitioning import SALTS
 from panelcast.sources.outputs import materialise
 
-# The longest list of ids, 16 MB, that is sent to every executor to spare a shuffle of texts.
-BROADCAST_IDS = 2_000_000
+# The most rows of keys, about 50 MB, that are sent to every executor to spare a shuffle of texts.
+BROADCAST_ROWS = 1_000_000
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
@@ -22,41 +23,43 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Colum
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
-def id_list(rows: DataFrame) -> DataFrame:
-    """The distinct ``doc_id`` of rows, to filter documents by. Only a short list is broadcast."""
-    ids = materialise(rows.select("doc_id").distinct())
-    count = ids.count()
+def lookup(stored: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, to join to texts. Only a short one is broadcast."""
+    count = stored.count()
     if count == 0:
         # Lets the optimiser drop the join, and with it any scan that only feeds the join.
-        return ids.where(F.lit(False))
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+        return stored.where(F.lit(False))
+    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
 
 
-def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each ``doc_id`` that ``verdicts`` marks as ``kept``.
+def row_key() -> Column:
+    """What tells rows apart: their id, which may be null, and which of its texts they hold."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(or_empty("text")).alias("text_hash")).alias("row_key")
 
-    ``verdicts`` has a row for every row of ``documents`` with an id. Rows without one are dropped.
-    """
-    ids = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    changed = materialise(ids.where("NOT kept OR rows > 1"))
-    packed = documents.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    untouched = packed.join(id_list(changed), "doc_id", "left_anti")
-    repeated = packed.join(id_list(changed.where("kept")), "doc_id", "left_semi")
-    return untouched.union(once_per_id(repeated)).select("row.*")
 
+def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``row_key`` that ``verdicts`` marks as ``kept``.
 
-def once_per_id(packed: DataFrame) -> DataFrame:
-    """One of the structs ``row`` of each ``doc_id``, and the same one in every run."""
-    by_content = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return packed.withColumn("turn", F.row_number().over(by_content)).where("turn = 1").drop("turn")
+    ``verdicts`` has a row for every row of ``documents``. The same row is chosen in every run.
+    """
+    keys = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    changed = materialise(keys.where("NOT kept OR rows > 1"))
+    packed = documents.select(row_key(), F.struct("*").alias("row"))
+    untouched = packed.join(lookup(changed.select("row_key")), "row_key", "left_anti")
+    repeated = packed.join(lookup(changed.where("kept").select("row_key")), "row_key", "left_semi")
+    by_content = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    once = repeated.withColumn("turn", F.row_number().over(by_content)).where("turn = 1")
+    return untouched.union(once.drop("turn")).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, drawn by a seeded hash of their values."""
     draw = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
-    # Thinning first keeps the final sort small, whatever the number of partitions.
-    thinned = rows.where(draw <= 2 * max_rows / max(rows.count(), 1))
-    return thinned.distinct().orderBy(draw).limit(max_rows)
+    distinct = rows.distinct()
+    # Thinning first keeps the final sort small, and the margin leaves it enough rows.
+    thinned = distinct.where(draw <= (2 * max_rows + 100) / max(distinct.count(), 1))
+    return thinned.orderBy(draw).limit(max_rows)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
