@@ -5,8 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import kept_rows
+from panelcast.llm.frames import kept_rows, row_key
 from panelcast.llm.words import lower_ascii, or_empty
+from panelcast.operators.columns import derive
+from panelcast.sources.outputs import materialise
+
+SALTS = 256
 
 
 def sha256(content: Column) -> Column:
@@ -17,49 +21,51 @@ def exact_duplicates(
     documents: DataFrame,
     normalise: Callable[[Column], Column] = lower_ascii,
     digest: Callable[[Column], Column] = sha256,
-    partitions_per_salt: int = 8,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Group the rows whose normalised ``text`` is identical; the largest ``doc_id`` stays.
 
-    Copies are combined in three stages: within each input partition, then within each salt, then
-    across salts. A salt stands for ``partitions_per_salt`` neighbouring partitions, so however many
-    copies a text has, no task sees more of them than those partitions hold, and the last stage sees
-    one winner per salt. Every stage compares the text itself, so a digest collision merges nothing.
+    Copies are combined in three stages: within each input partition, then within each of the
+    ``salts``, which follow from the ids, then across salts. A stage passes on only a text's largest
+    id and its count, and the verdicts go back to the rows salt by salt. Every stage compares the
+    text itself, so a digest collision merges nothing.
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` for every row. A null
     text equals the empty one, and texts of any length are compared whole. A repeated row counts and
-    is returned each time, and exactly one row of a group is ``kept``. Rows without an id are left
-    out, and no rows give no rows.
+    is returned each time, and exactly one row of a group is ``kept``. Rows that share an id are
+    judged by their own texts, a null id is the smallest, and no rows give no rows.
     """
-    contents = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", normalise(or_empty("text")).alias("content")
-    )
-    salt = F.floor(F.spark_partition_id() / partitions_per_salt)
-    keyed = contents.withColumns({"digest": digest(F.col("content")), "salt": salt})
+    return _verdicts(documents, normalise, digest, salts).drop("row_key")
 
-    # All rows of a partition have one salt, so this aggregate's partial step is the local stage.
-    merged = keyed.groupBy("digest", "salt", "content").agg(
-        F.sort_array(F.collect_list("doc_id"), asc=False).alias("members")
-    )
-    merged = merged.withColumn("winner", F.struct(F.array_max("members").alias("doc_id"), "salt"))
 
+def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, with all their columns."""
+    return kept_rows(documents, _verdicts(documents, lower_ascii, sha256, SALTS))
+
+
+def _verdicts(documents: DataFrame, normalise: Callable, digest: Callable, salts: int) -> DataFrame:
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+    content = normalise(or_empty("text")).alias("content")
+    rows = documents.select("doc_id", row_key(), salt, content)
+    rows = rows.withColumn("digest", digest(F.col("content")))
+
+    # The partial step of this aggregate is the local stage.
+    by_salt = rows.groupBy("digest", "salt", "content")
+    merged = by_salt.agg(F.max("doc_id").alias("winner"), F.count("*").alias("copies"))
+    merged = merged.withColumn("digest_size", F.sum("copies").over(Window.partitionBy("digest")))
     across_salts = Window.partitionBy("digest", "content")
-    verdicts = merged.select(
-        "digest",
-        "winner",
-        F.max("winner").over(across_salts).alias("keeper"),
-        F.sum(F.size("members")).over(across_salts).alias("group_size"),
-    )
-    groups = merged.select("digest", "winner", "members").join(verdicts, ["digest", "winner"])
-    return groups.select("*", F.posexplode("members").alias("place", "doc_id")).select(
-        "doc_id",
-        F.col("keeper.doc_id").alias("keep_id"),
-        "group_size",
-        F.expr("winner = keeper AND place = 0").alias("kept"),
-        "digest",
+    combined = derive(
+        merged,
+        keep_id=F.max("winner").over(across_salts),
+        group_size=F.sum("copies").over(across_salts),
     )
+    # A verdict has to name its text only where another text has the same digest.
+    named = derive(combined, only_for="if(group_size < digest_size, content, NULL)")
+    verdicts = materialise(named.select("digest", "salt", "keep_id", "group_size", "only_for"))
 
-
-def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, once per ``doc_id`` and with all their columns."""
-    return kept_rows(documents, exact_duplicates(documents))
+    judged = rows.join(verdicts, ["digest", "salt"])
+    if verdicts.where("only_for IS NOT NULL").count():
+        judged = judged.where("only_for IS NULL OR only_for = content")
+    in_salt = Window.partitionBy("digest", "salt", "only_for").orderBy(F.desc("row_key"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(in_salt) == 1)
+    return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key")

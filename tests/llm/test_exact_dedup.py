@@ -6,42 +6,43 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import jobs
+from panelcast.llm import exact_dedup, jobs
 from panelcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from panelcast.llm.jobs_sql import EXACT_DUPLICATES
+from panelcast.sources.outputs import materialise
 from tests.llm.corpus import ODD_ROWS, documents_of, lower_ascii, unordered
 
 
 def plain_groups(rows):
     groups = {}
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0))):
         groups.setdefault(lower_ascii(text), []).append(doc_id)
     return unordered(
-        (doc_id, max(ids), len(ids), place == 0, hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, ids[0], len(ids), place == 0, hashlib.sha256(text.encode()).hexdigest())
         for text, ids in groups.items()
-        for place, doc_id in enumerate(sorted(ids, reverse=True))
+        for place, doc_id in enumerate(ids)
     )
 
 
-@pytest.mark.parametrize("partitions_per_salt", [1, 3, 100])
-def test_a_hot_text_is_combined_across_partitions_and_salts(spark, partitions_per_salt):
+@pytest.mark.parametrize("salts", [1, 3, 100])
+def test_a_hot_text_is_combined_across_partitions_and_salts(spark, salts):
     texts = ["Hot", "hOT", "É", "é", "hot "] * 60 + [f"text {i % 70}" for i in range(100)]
     documents = documents_of(spark, texts, partitions=9)
-    found = exact_duplicates(documents, partitions_per_salt=partitions_per_salt)
+    found = exact_duplicates(documents, salts=salts)
     assert unordered(found.collect()) == plain_groups(enumerate(texts))
 
 
 def test_colliding_digests_merge_no_different_texts(spark):
     texts = ["ab", "cd", "AB", "ef", "cd"] * 8
-    found = exact_duplicates(documents_of(spark, texts, 6), digest=F.length, partitions_per_salt=2)
+    found = exact_duplicates(documents_of(spark, texts, 6), digest=F.length, salts=2)
     assert unordered(found.drop("digest").collect()) == unordered(
         row[:-1] for row in plain_groups(enumerate(texts))
     )
 
 
 def test_odd_rows(odd, empty):
-    wanted = plain_groups(row[:2] for row in ODD_ROWS if row[0] is not None)
-    found = exact_duplicates(odd.repartition(5), partitions_per_salt=1)
+    wanted = plain_groups(row[:2] for row in ODD_ROWS)
+    found = exact_duplicates(odd.repartition(5))
     assert unordered(found.collect()) == wanted
     assert exact_duplicates(empty).count() == 0
 
@@ -50,12 +51,24 @@ def test_odd_rows(odd, empty):
     assert unordered(drop_exact_duplicates(odd).collect()) == unordered(survivors)
 
 
-def test_the_job_matches_its_sql_and_scans_once_without_python(spark, sample_dir, capsys):
+def test_a_unique_text_stays_although_its_id_also_holds_a_copy(spark):
+    rows = [(2 * i, f"unique {i}") for i in range(10)]
+    rows += [(2 * i + 1, f"copy {i}") for i in range(10)]
+    copies = [(2 * i, f"copy {i}") for i in range(10)]
+    documents = spark.createDataFrame(rows + copies, "doc_id int, text string")
+    assert unordered(drop_exact_duplicates(documents).collect()) == unordered(rows)
+
+
+def test_the_job_matches_its_sql_without_python_or_lists_of_ids(
+    spark, sample_dir, capsys, monkeypatch
+):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         wanted = database.execute(EXACT_DUPLICATES).fetchall()
+    monkeypatch.setattr(exact_dedup, "materialise", lambda df: df.explain() or materialise(df))
     found = jobs.exact_dedup(spark, sample_dir)
-    assert unordered(found.collect()) == unordered(wanted)
     found.explain()
-    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == 1 and "partial_collect_list" in plan and "Python" not in plan
+    assert unordered(found.collect()) == unordered(wanted)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan parquet [doc_id") == 2 and "partial_max(doc_id" in plans
+    assert "collect_" not in plans and "Python" not in plans
