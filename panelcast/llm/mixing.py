@@ -4,21 +4,23 @@ from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import once_per_id
 from panelcast.operators.columns import derive
 from panelcast.operators.partitioning import salted_join
+from panelcast.operators.ranking import ranked
 from panelcast.sources.outputs import materialise
 
-# Blocks shrink until the smallest target has this many, which bounds its rounding error.
-LEAST_BLOCKS = 200
+# What tells documents apart. Rows that agree in all else are numbered from 0 as a ``copy``.
+DOCUMENT = ("doc_id", "source", "size", "copy")
+
 # The leading bits of a document's draw name its stretch. Only a stretch is ever sorted by one task.
 STRETCH_BITS = 14
 # The largest table of sources that is sent to every executor, and a row's size without its name.
 BROADCAST_BYTES, ROW_BYTES = 16 << 20, 64
-QUOTAS_PER_TASK = 1 << 20
+# A large source's quotients are listed in runs of this many, by different tasks.
+CLAIMS_PER_RUN = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,129 +42,142 @@ class Mix(NamedTuple):
     """A mixture, from its totals down to the parts of documents in it.
 
     ``sources`` has ``source``, ``source_size`` and ``target``. ``quotas`` has ``shard``,
-    ``source``, ``first_block`` and ``blocks``. ``pieces`` says that a ``shard`` takes ``tokens``
-    tokens, from ``start`` on, of the document ``doc_id`` of ``size`` tokens in its pass number
-    ``epoch``.
+    ``source``, ``first_block`` and ``blocks``. ``documents`` has the ``DOCUMENT`` of every input
+    row. ``pieces`` says that a ``shard`` takes ``tokens`` tokens, from ``start`` on, of such a
+    document in its pass number ``epoch``.
     """
 
-    block_tokens: int
     sources: DataFrame
     quotas: DataFrame
+    documents: DataFrame
     pieces: DataFrame
 
 
 def mix_sources(sizes: DataFrame, weights: DataFrame, plan: MixPlan = MixPlan()) -> Mix:
     """Mix documents (``doc_id``, ``source``, ``size``) by ``weights`` (``source``, ``weight``).
 
-    Blocks go to sources by highest quotients, which fixes whole quotas for every shard. Each quota
-    is then filled with the next blocks of its source, cut from a seeded shuffle that is drawn anew
-    for each pass. No document is repeated before all of its source were taken, and only the last
-    one of a source is taken in part. Results depend on neither row order nor partitioning.
+    A source's target is cut into equal blocks and one short last one. Blocks go to the shards by
+    highest quotients, which fixes whole quotas for each. A quota is then filled with the next
+    blocks of its source, cut from a seeded shuffle that is drawn anew for each pass. No document is
+    repeated before all of its source were taken, and only the last one of a source is taken in
+    part. Results depend on neither row order nor partitioning.
 
     Null is a source like any other. A null or negative size counts as 0, as does a missing or
-    negative weight, and nothing is taken from either. A repeated row counts once, rows without an
-    id are left out, equal quotients go to the source that sorts first, and no rows give an empty
-    mix.
+    negative weight, and nothing is taken from either. Every row is a document, also one that is
+    repeated or has a shared or null id. Equal quotients go to the source that sorts first, and no
+    rows give an empty mix.
     """
-    size = F.greatest("size", F.lit(0)).cast("bigint").alias("size")
-    named = sizes.where("doc_id IS NOT NULL").select("doc_id", "source", size)
-    sizes = materialise(named.distinct())
-    sources = materialise(_targets(sizes, weights, plan))
-    wanted = sources.where("target > 0")
-    count, total, smallest = wanted.selectExpr("count(*)", "sum(target)", "min(target)").first()
-    block = max(1, min(plan.block_tokens, int((smallest or 0) / LEAST_BLOCKS)))
-    seats, per_shard = round((total or 0) / block), ceil(plan.shard_tokens / block)
-    shares = wanted.withColumn("share", F.col("target") / total)
+    measured = sizes.select("doc_id", "source", _tokens(F.col("size")))
+    documents = materialise(_with_copy(measured, F.col("size")).drop("alike"))
+    sources = materialise(_targets(documents, weights, plan))
+    block, per_shard = plan.block_tokens, ceil(plan.shard_tokens / plan.block_tokens)
+    wanted = derive(sources, wanted="bigint(round(target))").where("wanted > 0")
+    wanted = derive(wanted, seats=f"(wanted - 1) div {block} + 1")
+    count, seats = wanted.selectExpr("count(*)", "coalesce(sum(seats), 0)").first()
+    shares = wanted.withColumn("share", F.col("seats") / max(seats, 1))
     quotas = materialise(sainte_lague(shares, count, seats, per_shard))
 
-    # Rounding gives no source more than one extra block per source.
-    epochs = F.ceil((F.col("target") + count * block) / F.col("source_size"))
     layout = shares.select(
         "source",
-        F.least(epochs, F.lit(plan.max_epochs)).cast("int").alias("epochs"),
+        "wanted",
+        F.ceil(F.col("wanted") / F.col("source_size")).cast("int").alias("epochs"),
         (F.ceil(F.col("share") * per_shard) * block).alias("cell_tokens"),
     )
-    shuffled = _in_seeded_order(_with_source_columns(sizes, layout), plan.seed)
+    shuffled = _in_seeded_order(_with_source_columns(documents, layout), plan.seed)
     pieces = _fill_quotas(shuffled, _join_on_source(quotas, layout), block)
-    return Mix(block, sources, quotas, pieces)
+    return Mix(sources, quotas, documents, pieces)
+
 
+def tokens_taken(mix: Mix) -> DataFrame:
+    """Per document, its source's totals and the tokens ``taken``, repeats included."""
+    taken = mix.pieces.groupBy(_document()).agg(F.sum("tokens").alias("taken"))
+    rows = _with_source_columns(mix.documents, mix.sources).select("*", _document())
+    return rows.join(taken, "document", "left").fillna(0, "taken").drop("document")
 
-def tokens_taken(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Per row of ``sizes``, its source's totals and the tokens ``taken``, repeats included."""
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("tokens").alias("taken"))
-    rows = _with_source_columns(sizes.select("doc_id", "source", "size"), mix.sources)
-    return rows.join(taken, "doc_id", "left").fillna(0, "taken")
 
+def mixed_documents(documents: DataFrame, size: Column, mix: Mix) -> DataFrame:
+    """Whole rows of ``documents``, each once for every pass that takes at least half of it.
 
-def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Whole rows of ``documents``, each once for every pass that takes at least half of it."""
-    passes = mix.pieces.groupBy("doc_id", "size", "epoch").agg(F.sum("tokens").alias("tokens"))
-    copies = passes.where("2 * tokens >= size").groupBy("doc_id").agg(F.collect_set("epoch"))
-    packed = documents.select("doc_id", F.struct("*").alias("row"))
-    chosen = once_per_id(packed).join(copies.toDF("doc_id", "epochs"), "doc_id")
-    return chosen.select("row", F.explode("epochs")).select("row.*")
+    ``size`` measures a row as it was measured for the mix.
+    """
+    passes = mix.pieces.groupBy(_document(), "epoch").agg(F.sum("tokens").alias("tokens"))
+    mostly_taken = passes.where("2 * tokens >= document.size").select("document.*")
+    repeats = mostly_taken.groupBy(_alike()).agg(F.count("*").alias("passes"))
+    packed = documents.select("doc_id", "source", _tokens(size), F.struct("*").alias("row"))
+    rows = _with_copy(packed, F.xxhash64(F.col("row").cast("string")))
+    rows = rows.withColumn("copies", F.count("*").over(Window.partitionBy("alike")))
+    # Rows that are alike take their passes in turn.
+    turns = F.expr("explode(array_repeat(0, int((passes + copies - 1 - copy) div copies)))")
+    return rows.join(repeats, "alike").select("row", turns).select("row.*")
 
 
 def sainte_lague(shares: DataFrame, sources: int, seats: int, per_shard: int) -> DataFrame:
     """Hand out ``seats`` blocks by the highest ``share / (2 * blocks held + 1)``, shard by shard.
 
-    The method never takes a seat back when there are more, so the quotas of a shard are the
-    apportionment up to its end less that up to its start. Rounding moves the total by at most half
-    a seat per source, so only the quotients that close to the last seat have to be ranked.
+    All quotients that can win are ranked, and a shard gets the next ``per_shard`` of them. Rounding
+    moves the total by at most half a seat per source, so they are hardly more than the seats.
     """
-    last_shard = max(ceil(seats / per_shard) - 1, 0)
-    slack = sources // 2 + 1
-    tasks = max(ceil(sources * min((last_shard + 1) / QUOTAS_PER_TASK, 1)), 1)
-    rows = shares.select("source", "share").repartition(tasks, "source")
-    rows = derive(rows, shard=f"explode(sequence(0L, {last_shard}))")
-    rows = derive(rows, house=f"least((shard + 1) * {per_shard}, {seats})")
-    rows = derive(rows, sure=f"greatest(floor(share * (house - {slack}) + 0.5), 0)")
-    rows = derive(rows, still_open="house - sum(sure) OVER (PARTITION BY shard)")
-    claims = derive(rows, held=f"explode(sequence(sure, floor(share * (house + {slack}) + 0.5)))")
+    most_held = f"floor(share * {seats + sources // 2 + 1} + 0.5)"
+    runs = derive(shares, first=f"explode(sequence(0L, {most_held}, {CLAIMS_PER_RUN}))")
+    runs = runs.select("source", "share", "first").repartition(seats // (16 * CLAIMS_PER_RUN) + 1)
+    held = f"explode(sequence(first, least(first + {CLAIMS_PER_RUN - 1}, {most_held})))"
     quotient = F.col("share") / (2 * F.col("held") + 1)
-    by_quotient = Window.partitionBy("shard").orderBy(quotient.desc(), F.asc_nulls_last("source"))
-    claims = claims.withColumn("won", F.row_number().over(by_quotient) <= F.col("still_open"))
-    held = claims.groupBy("shard", "source").agg((F.min("sure") + F.count_if("won")).alias("held"))
-    before = F.lag("held", default=0).over(Window.partitionBy("source").orderBy("shard"))
-    quotas = held.withColumn("first_block", before)
-    return derive(quotas, blocks="held - first_block").where("blocks > 0").drop("held")
+    claims = ranked(derive(runs, held=held), [], [quotient.desc(), F.asc_nulls_last("source")])
+    won = derive(claims.where(F.col("place") <= seats), shard=f"(place - 1) div {per_shard}")
+    quota = F.min("held").alias("first_block"), F.count("*").alias("blocks")
+    return won.groupBy("shard", "source").agg(*quota)
+
+
+def _tokens(size: Column) -> Column:
+    return F.greatest(size, F.lit(0)).cast("bigint").alias("size")
+
+
+def _with_copy(rows: DataFrame, order: Column) -> DataFrame:
+    copy = F.row_number().over(Window.partitionBy("alike").orderBy(order)) - 1
+    return rows.select("*", _alike()).withColumn("copy", copy)
+
+
+def _alike() -> Column:
+    return F.struct("doc_id", "source", "size").alias("alike")
+
+
+def _document() -> Column:
+    return F.struct(*DOCUMENT).alias("document")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, plan: MixPlan) -> DataFrame:
     """Share the budget by weight; what a source cannot supply goes to the others, by weight.
 
-    Sources run dry in order of ceiling per weight. Assuming that the first few have gives a rate of
-    tokens per weight for the rest, and the true rate is the highest of these.
+    The sources that are dry at one rate of tokens per weight leave a higher rate for the rest. This
+    is Newton's method on a concave function, so a few aggregates find the rate that stays.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    rows = derive(
-        _join_on_source(totals, weights, "left"),
-        weight="greatest(weight, 0)",
-        ceiling=F.col("source_size") * plan.max_epochs,
-    )
-    in_turn = Window.orderBy(F.try_divide("ceiling", "weight").asc_nulls_last(), "source")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    everything = in_turn.rowsBetween(first, last)
-    budget = F.sum("source_size").over(everything) * float(plan.budget)
-    dry = F.sum("ceiling").over(in_turn.rowsBetween(first, 0)) - F.col("ceiling")
-    served = F.sum("weight").over(in_turn.rowsBetween(first, 0)) - F.col("weight")
-    rate = F.try_divide(budget - dry, F.sum("weight").over(everything) - served)
-    rows = rows.withColumn("rate", F.when(F.col("weight") > 0, rate).otherwise(0.0))
-    target = F.least("ceiling", F.col("weight") * F.max("rate").over(everything))
+    weighted = _join_on_source(totals, weights, "left")
+    ceiling = F.col("source_size") * plan.max_epochs
+    rows = materialise(derive(weighted, weight="greatest(weight, 0)", ceiling=ceiling))
+
+    rate, higher = -1.0, 0.0
+    while higher is not None and higher > rate:
+        rate = higher
+        is_dry = F.col("weight") * rate >= F.col("ceiling")
+        supplied = F.sum(F.when(is_dry, F.col("ceiling")).otherwise(0))
+        left = F.sum("source_size") * float(plan.budget) - supplied
+        (higher,) = rows.agg(F.try_divide(left, F.sum(F.when(~is_dry, F.col("weight"))))).first()
+    target = F.least("ceiling", F.col("weight") * rate)
     return rows.select("source", "source_size", target.alias("target"))
 
 
 def _in_seeded_order(sizes: DataFrame, seed: int) -> DataFrame:
     """Lay each source's passes end to end, and give every document its ``offset`` in each."""
     rows = derive(sizes.where("size > 0"), epoch="explode(sequence(0, epochs - 1))")
-    rows = derive(rows, draw=F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    rows = derive(rows, draw=F.xxhash64(F.lit(seed), "epoch", "doc_id", "size", "copy"))
     rows = derive(rows, stretch=F.shiftright("draw", 64 - STRETCH_BITS))
     keys = ["epoch", "stretch"]
     stretches = rows.groupBy("source", *keys).agg(F.sum("size").alias("size"))
     ahead = F.sum("size").over(Window.partitionBy("source").orderBy(*keys)) - F.col("size")
     rows = _join_on_source(rows, stretches.select("source", *keys, ahead.alias("ahead")), also=keys)
-    within = Window.partitionBy("source", *keys).orderBy("draw", "doc_id", "size")
+    within = Window.partitionBy("source", *keys).orderBy("draw", "doc_id", "size", "copy")
     return rows.withColumn("offset", F.col("ahead") + F.sum("size").over(within) - F.col("size"))
 
 
@@ -173,13 +188,14 @@ def _fill_quotas(shuffled: DataFrame, quotas: DataFrame, block: int) -> DataFram
         cells = f"sequence({low} div cell_tokens, ({high} - 1) div cell_tokens)"
         return derive(rows, cell=f"explode({cells})")
 
-    spans = derive(quotas, low=f"first_block * {block}", high=f"(first_block + blocks) * {block}")
+    high = f"least((first_block + blocks) * {block}, wanted)"
+    spans = derive(quotas, low=f"first_block * {block}", high=high)
     spans = in_cells(spans, "low", "high").select("source", "cell", "shard", "low", "high")
     met = _join_on_source(in_cells(shuffled, "offset", "offset + size"), spans, also=["cell"])
     met = derive(met, low="greatest(low, offset)", high="least(high, offset + size)")
     met = met.where("low < high AND low div cell_tokens = cell")
     part = "low - offset AS start", "high - low AS tokens"
-    return met.selectExpr("shard", "source", "doc_id", "size", "epoch", *part)
+    return met.selectExpr("shard", *DOCUMENT, "epoch", *part)
 
 
 def _with_source_columns(documents: DataFrame, per_source: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from panelcast.llm import jobs, mixing
 from panelcast.llm.mixing import MixPlan, mix_sources, mixed_documents, sainte_lague, tokens_taken
+from panelcast.llm.words import word_count
 from tests.llm.corpus import ODD_ROWS, unordered, words_of
 
 
@@ -58,9 +59,9 @@ def test_shards_are_filled_to_their_quotas_by_seed_alone(sizes):
     mix = mix_sources(sizes, weights, plan)
     pieces = mix.pieces.collect()
     filled = totals_of(pieces, lambda row: (row.shard, row.source), lambda row: row.tokens)
-    supply = {row.source: 2 * row.source_size for row in mix.sources.collect()}
+    wanted = {row.source: int(row.target + 0.5) for row in mix.sources.collect()}
     for quota in mix.quotas.collect():
-        left = max(supply[quota.source] - 32 * quota.first_block, 0)
+        left = wanted[quota.source] - 32 * quota.first_block
         assert filled.pop((quota.shard, quota.source), 0) == min(32 * quota.blocks, left)
     assert not filled
     tokens = [(p.doc_id, p.epoch, p.start + i) for p in pieces for i in range(p.tokens)]
@@ -76,37 +77,52 @@ def test_sources_without_weight_give_nothing_and_a_large_budget_takes_all(spark,
         [("hot", 1), ("a", 0), ("Z", -1), (None, 2)], "source string, weight int"
     )
     mix = mix_sources(sizes, weights, MixPlan(budget=9, max_epochs=3, block_tokens=1))
-    for row in tokens_taken(sizes, mix).collect():
+    for row in tokens_taken(mix).collect():
         assert row.taken == (3 * row.size if row.source in ("hot", None) else 0)
 
 
 def test_too_many_sources_to_broadcast_are_joined_by_salt(sizes, monkeypatch, capsys):
     def mixed():
-        taken = tokens_taken(sizes, mix_sources(sizes, jobs.cycled_weights(sizes)))
+        taken = tokens_taken(mix_sources(sizes, jobs.cycled_weights(sizes)))
         taken.explain()
         return unordered(taken.collect()), "salt" in capsys.readouterr().out
 
     rows, is_salted = mixed()
     monkeypatch.setattr(mixing, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(mixing, "QUOTAS_PER_TASK", 2)
+    monkeypatch.setattr(mixing, "CLAIMS_PER_RUN", 2)
     assert not is_salted and mixed() == (rows, True)
 
 
+def test_a_tiny_source_gets_one_short_block_and_leaves_the_others_alone(spark):
+    rows = [(i, "large", 4000) for i in range(50)] + [(50, "tiny", 50)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mix = mix_sources(sizes, jobs.cycled_weights(sizes))
+    assert {row.source: row.blocks for row in mix.quotas.collect()} == {"large": 147, "tiny": 1}
+    assert tokens_taken(mix).where("source = 'tiny'").first().taken == 100
+
+
+def test_repeated_rows_and_shared_ids_are_each_mixed(spark):
+    rows = [(0, "a", 100)] * 20 + [(0, "b", 70), (0, "b", 30), (None, "b", 900), (1, "c", 2000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = tokens_taken(mix_sources(sizes, jobs.cycled_weights(sizes))).collect()
+    assert len(found) == len(rows) and all(row.taken <= 2 * row.size for row in found)
+    taken = totals_of(found, lambda row: row.source, lambda row: row.taken)
+    assert taken == pytest.approx(plain_targets({"a": 2000, "b": 1000, "c": 2000}), abs=0.5)
+
+
 def test_odd_rows(odd, empty):
-    sizes = jobs.word_sizes(odd)
-    mix = mix_sources(sizes, jobs.cycled_weights(odd))
-    named = {row for row in ODD_ROWS if row[0] is not None}
-    totals = totals_of(named, lambda row: row[3], lambda row: len(words_of(row[1])))
+    mix, size = mix_sources(jobs.word_sizes(odd), jobs.cycled_weights(odd)), word_count("text")
+    totals = totals_of(ODD_ROWS, lambda row: row[3], lambda row: len(words_of(row[1])))
     targets = {row.source: row.target for row in mix.sources.collect()}
     assert targets == pytest.approx(plain_targets(totals))
-    taken = {row.doc_id: row for row in tokens_taken(sizes, mix).collect()}
-    copies = Counter(map(tuple, mixed_documents(odd, mix).collect()))
-    for row in odd.collect():
-        passes = taken[row.doc_id].taken / max(taken[row.doc_id].size, 1)
-        assert copies[tuple(row)] == int(passes + 0.5) <= 2
+    taken = tokens_taken(mix).collect()
+    assert len(taken) == len(ODD_ROWS) and all(row.taken <= 2 * row.size for row in taken)
+    passes = totals_of(taken, lambda row: row.doc_id, lambda r: int(r.taken / max(r.size, 1) + 0.5))
+    copies = Counter(map(tuple, mixed_documents(odd, size, mix).collect()))
+    assert all(copies[tuple(row)] == passes[row.doc_id] for row in odd.collect())
 
     nothing = mix_sources(jobs.word_sizes(empty), jobs.cycled_weights(empty))
-    assert nothing.pieces.count() == mixed_documents(empty, nothing).count() == 0
+    assert nothing.pieces.count() == mixed_documents(empty, size, nothing).count() == 0
 
 
 def test_the_job_meets_its_targets(spark, sample_dir):
