@@ -26,6 +26,7 @@ JOBS = {
 }
 JOB_OPTIONS = {
     "tokenizer": {"help": "a .tiktoken, .json or .model vocabulary file"},
+    "patterns_only": {"action": "store_true", "help": "scan without a model or any findings"},
     "shingle_words": {"type": int, "help": "the words in a shingle"},
     "min_chars": {"type": int, "help": "the code points from which a line may be dropped"},
     "min_documents": {"type": int, "help": "the documents from which a line or term is common"},

@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.divergence import source_divergence
@@ -24,6 +24,7 @@ from panelcast.llm.toxicity import score_toxicity, train_chain
 from panelcast.llm.warc import index_archives, read_records, write_archives
 from panelcast.llm.whitening import whiten_embeddings
 from panelcast.llm.words import word_count
+from panelcast.operators.ranking import ranked
 from panelcast.session import scratch_folder
 from panelcast.sources.outputs import materialise
 
@@ -44,9 +45,10 @@ def word_sizes(documents: DataFrame) -> DataFrame:
 
 def cycled_weights(documents: DataFrame) -> DataFrame:
     """A ``weight`` from ``WEIGHT_CYCLE`` for every ``source``, by code point and with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit(list(WEIGHT_CYCLE)), turn % len(WEIGHT_CYCLE))
-    return documents.select("source").distinct().withColumn("weight", weight)
+    sources = materialise(documents.select("source").distinct())
+    weight = F.get(F.lit(list(WEIGHT_CYCLE)), (F.col("place") - 1) % len(WEIGHT_CYCLE))
+    in_turn = ranked(sources, [], [F.asc_nulls_last("source")])
+    return in_turn.select("source", weight.alias("weight"))
 
 
 def warc_index(spark: SparkSession, paths: str | list[str], output_dir: str) -> DataFrame:
@@ -87,16 +89,18 @@ def sequence_packing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mix the sources into 150% of the corpus's words, taking no document more than twice."""
-    sizes = materialise(word_sizes(read_corpus_table(spark, input_dir, "documents")))
-    taken = tokens_taken(sizes, mix_sources(sizes, cycled_weights(sizes)))
+    documents = read_corpus_table(spark, input_dir, "documents")
+    taken = tokens_taken(mix_sources(word_sizes(documents), cycled_weights(documents)))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
+def secret_report(documents: DataFrame, findings: DataFrame | None) -> DataFrame:
     """Learn from reviewed findings, and list the positions of every document's secrets.
 
     The counts and ``base_sha256`` cover the fixed patterns, so they do not change with the model.
+    Without ``findings``, only those patterns apply.
     """
+    model = None if findings is None else train_secret_model(findings)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
@@ -105,7 +109,7 @@ def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
         texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(texts, ",")
 
-    return scan_secrets(documents, train_secret_model(findings)).select(
+    return scan_secrets(documents, model).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_SECRETS),
         F.sha2(listed(of_kind(*KNOWN_SECRETS)), 256).alias("base_sha256"),
@@ -113,10 +117,11 @@ def secret_report(documents: DataFrame, findings: DataFrame) -> DataFrame:
     )
 
 
-def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+def secret_scan(spark: SparkSession, input_dir: str, patterns_only: bool = False) -> DataFrame:
     """List the secrets of every document, after learning from the table of reviewed findings."""
     documents = read_corpus_table(spark, input_dir, "documents")
-    return secret_report(documents, read_corpus_table(spark, input_dir, "findings"))
+    findings = None if patterns_only else read_corpus_table(spark, input_dir, "findings")
+    return secret_report(documents, findings)
 
 
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding secrets: fixed patterns, and a character network for strings that no pattern knows."""
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, batched
@@ -82,13 +82,13 @@ def train_secret_model(
     max_findings: int = 20_000,
     steps: int = 1200,
     seed: int = 0,
-) -> SecretModel | None:
+) -> SecretModel:
     """Train on at most ``max_findings`` rows of ``text``, ``start``, ``end`` and ``is_secret``.
 
     Positions are code points, the end exclusive. Thresholds are as high as they can be while a new
     secret like these is still found with probability ``min_recall``, but no higher than even odds.
-    Rows with a null or an empty span are ignored, and repeated ones count once. With too few
-    secrets or too few harmless findings to calibrate on there is no model.
+    Rows with a null or an empty span are ignored, and repeated ones count once. Too few secrets
+    or harmless findings to calibrate on raise an error.
     """
     excerpts = findings.where("0 <= start AND start < end").selectExpr(
         "boolean(is_secret) AS is_secret",
@@ -101,7 +101,7 @@ def train_secret_model(
     held_out = sample[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]
     del sample[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]
     if len({row.is_secret for row in held_out}) < 2:
-        return None
+        raise ValueError(f"Training needs {CALIBRATE_EVERY} secrets and as many harmless findings.")
     network = train_network(*_examples(sample), steps, seed)
 
     candidates, is_secret = _examples(held_out)
@@ -120,10 +120,10 @@ def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     """Per row: ``doc_id`` and its ``findings``, each a ``kind``, ``start``, ``end`` and ``score``.
 
     Matches of ``KNOWN_SECRETS`` always count. The model scores them, and adds the ``CANDIDATES``
-    elsewhere in the text that it accepts; without a model, scores are null. Findings are ordered by
-    start, then by kind as listed. Texts of any length are scanned whole, and a null one is empty.
-    Each row is scanned on its own, so null ids and repeated rows pass through; no rows give no
-    rows.
+    that it accepts, also those that reach beyond a match; without a model, scores are null.
+    Findings are ordered by start, then by kind as listed. Texts of any length are scanned whole,
+    and a null one is empty. Each row is scanned on its own, so null ids and repeated rows pass
+    through; no rows give no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +137,14 @@ def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """The known secrets of a text, and the other candidates that overlap no earlier kind."""
+    """The known secrets of a text, and the other candidates that lie within no earlier one."""
     spans = []
     for kind, pattern in (KNOWN_SECRETS | CANDIDATES).items():
         starts = [span.start for span in spans]
         reach = [0, *accumulate((span.end for span in spans), max)]
         for match in pattern.finditer(text):
             start, end = match.span(1)
-            is_new = kind in KNOWN_SECRETS or reach[bisect_left(starts, end)] <= start
+            is_new = kind in KNOWN_SECRETS or reach[bisect_right(starts, start)] < end
             if is_new and end - start >= MIN_SECRET_CHARS:
                 spans.append(Span(kind, start, end))
         spans.sort(key=lambda span: span.start)

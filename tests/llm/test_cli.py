@@ -40,5 +40,5 @@ def test_archives_that_one_job_wrote_are_indexed_by_another(spark, tmp_path, res
 def test_known_secrets_are_found_before_any_finding_was_reviewed(spark, tmp_path, result_of):
     # The password is made up for this test.
     documents_of(spark, ["password = opensesame"]).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], SCHEMAS["findings"]).write.parquet(f"{tmp_path}/findings.parquet")
-    assert [row.spans for row in result_of("secret_scan", tmp_path)] == ["assign:11:21"]
+    rows = result_of("secret_scan", tmp_path, "--patterns-only")
+    assert [row.spans for row in rows] == ["assign:11:21"]

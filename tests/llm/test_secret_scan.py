@@ -61,7 +61,7 @@ def test_fixed_patterns_match_plain_python(spark):
     pieces += ["AKIA", "ABCD1234", "0123456789ab", "cafe", "x", "=="]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(1500)]
     texts += ["token: token: abcdefgh", "token=" + "a" * 24, "AKIA" + "0" * 15, "AKIA" + "0" * 24]
-    found = secret_report(documents_of(spark, texts), spark.createDataFrame([], FINDINGS)).collect()
+    found = secret_report(documents_of(spark, texts), None).collect()
     assert unordered(found) == unordered(plain_report(*row) for row in enumerate(texts))
     assert all(sum(row[kind] for row in found) > 2 for kind in (1, 2, 3))
 
@@ -81,6 +81,17 @@ def test_the_model_never_removes_a_match_and_reads_to_the_end(spark, model):
     assert findings[-1][:3] == ("value", len(text) - 20, len(text))
 
 
+def test_a_secret_that_reaches_beyond_a_match_is_found_whole(spark, model):
+    key = "zk_7hG2kLq9ZxW4" + "0123456789abcdef" * 2 + "mNbR"
+    findings = scan_secrets(documents_of(spark, [f"use {key} here"]), model).first().findings
+    assert [at[:3] for at in findings] == [("opaque", 4, 4 + len(key)), ("hex", 18, 51)]
+
+
+def test_too_few_findings_are_an_error(spark):
+    with pytest.raises(ValueError, match="harmless findings"):
+        train_secret_model(spark.createDataFrame([finding(0)] * 50, FINDINGS))
+
+
 def test_gradients_match_finite_differences():
     generator = np.random.default_rng(0)
     network = CharNetwork(*(part.astype(float) for part in CharNetwork.random(generator)))
