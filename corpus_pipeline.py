@@ -2,7 +2,8 @@
 
 Every stage takes the session, all rows that the stage before it kept, and the folder of the input
 tables. All but the last return rows of ``docs`` with their columns unchanged, extra ones included.
-Texts are read whole, and a stage that gets no rows returns none.
+Texts are read whole, and a stage that gets no rows returns none. A row is judged by its own text,
+also if its id is null or shared.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from panelcast.llm.near_dedup import drop_near_duplicates
 from panelcast.llm.packing import pack_sequences
 from panelcast.llm.quality import drop_low_quality, learn_quality_rules
 from panelcast.llm.tables import read_corpus_table
+from panelcast.llm.words import word_count
 from panelcast.sources.outputs import Outputs
 
 
@@ -24,14 +26,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the largest id, of equal texts. Null equals empty; null ids go."""
+    """Keep one row, with the largest id, of equal texts. A null text equals an empty one."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of texts linked by 80% of their five-word shingles.
 
-    Texts without words are like no other and stay. Rows without an id go.
+    Texts without words are like no other and stay.
     """
     return drop_near_duplicates(docs)
 
@@ -39,9 +41,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out, keep or repeat whole documents so that each source comes near its target.
 
-    A document taken twice is two equal rows. Null is a source; rows without words or an id go.
+    A document taken twice is two equal rows. Null is a source; rows without words go.
     """
-    return mixed_documents(docs, mix_sources(word_sizes(docs), cycled_weights(docs)))
+    mix = mix_sources(word_sizes(docs), cycled_weights(docs))
+    return mixed_documents(docs, word_count("text"), mix)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
