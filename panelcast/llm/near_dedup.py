@@ -7,18 +7,20 @@ Texts that agree in a band of their sketches share a bucket. Buckets are never e
    Comparing each member with the pivot gathers near copies, however many, into one family in linear
    work.
 3. Neighbourhoods that still hold several families are settled exactly. Members of a large one that
-   have too little in common with other families are set aside, which disposes of texts that merely
-   share a passage. The rest are compared in tiles of bounded size, except within the largest
-   family.
+   provably link to no other family are set aside before any text moves, which disposes of texts
+   that merely share a passage or a template. The rest are compared in tiles of bounded size, except
+   within the largest family.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.frames import id_list, kept_rows, with_group_totals
-from panelcast.llm.similarity import LINK_SCHEMA, SKETCH_SCHEMA, Similarity
-from panelcast.llm.words import WORD, or_empty
+from panelcast.llm.frames import kept_rows, lookup, row_key, with_group_totals
+from panelcast.llm.set_filters import common_shingles, possibly_similar
+from panelcast.llm.similarity import LINK_SCHEMA, SET_SCHEMA, SKETCH_SCHEMA, Similarity
+from panelcast.llm.words import or_empty
+from panelcast.operators.columns import derive
 from panelcast.operators.partitioning import salted_join
 from panelcast.sources.outputs import materialise
 
@@ -38,43 +40,56 @@ def near_duplicates(
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row. Texts of any
     length are read whole. A null text or one without words has an empty set and is linked with
-    nothing. A repeated row is returned each time with the same verdict, rows without an id are left
-    out, and no rows give no rows. ``block_shingles`` sizes the work of a task and changes no
-    result.
+    nothing. A repeated row is returned each time with the same verdict, rows that share an id are
+    judged by their own texts, a null id is the largest, and no rows give no rows.
+    ``block_shingles`` sizes the work of a task and changes no result.
     """
-    named = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    as_bytes = ["doc_id", or_empty("text").cast("binary").alias("text")]
-    sketches = materialise(named.select(as_bytes).mapInArrow(similarity.sketch, SKETCH_SCHEMA))
+    return _verdicts(documents, similarity, block_shingles).drop("row_key")
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, a repeated one once, with all their columns."""
+    return kept_rows(documents, _verdicts(documents, similarity, BLOCK_SHINGLES))
+
+
+def _verdicts(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    rows = documents.select(row_key(), or_empty("text").cast("binary").alias("text"))
+    sketched = rows.mapInArrow(similarity.sketch, SKETCH_SCHEMA)
+    # Ids may be shared or null, so links join numbers that storing the sketches makes permanent.
+    sketches = materialise(sketched.withColumn("node", F.monotonically_increasing_id()))
     load = F.expr(f"greatest(size, text_bytes div {BYTES_PER_SHINGLE}, {LEAST_LOAD})")
     distinct_sets = sketches.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.min_by(load, "doc_id").alias("load"),
+        F.min("node").alias("node"),
+        F.min_by(load, "node").alias("load"),
         F.first("buckets").alias("buckets"),
+        F.expr("min(struct(row_key.doc_id IS NULL, row_key)) AS first_row"),
     )
     members = _neighbourhoods(distinct_sets, block_shingles)
-    candidates = named.join(id_list(members), "doc_id", "left_semi")
-    texts = materialise(candidates.where(F.col("text").rlike(WORD)).select(as_bytes))
+    wanted = sketches.select("row_key", "node").join(members, "node", "left_semi")
+    candidates = rows.join(lookup(materialise(wanted)), "row_key").select("node", "text")
+    texts = materialise(candidates.dropDuplicates(["node"]))
 
     def verified(tiles: DataFrame) -> DataFrame:
-        together = tiles.join(texts, "doc_id").groupBy("tile")
+        together = tiles.join(texts, "node").groupBy("tile")
         return materialise(together.applyInArrow(lambda tile: similarity.link(tile), LINK_SCHEMA))
 
     pivot_links = verified(_pivot_tiles(members))
-    unsettled = _without_loners(_unsettled_members(members, pivot_links), texts, similarity)
+    unsettled = _unsettled_members(members, pivot_links)
+    unsettled = _without_loners(unsettled, texts, similarity, block_shingles)
     links = pivot_links.union(verified(_family_tiles(unsettled, block_shingles)))
-    roots = connected_components(links.select("doc_id", "partner"))
-
-    classes = distinct_sets.join(roots, F.col("doc_id") == F.col("node"), "left")
-    classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"))
-    labelled = salted_join(sketches, classes, "digest", "doc_id").selectExpr(
-        "doc_id", "size AS n_shingles", "if(size = 0, doc_id, root) AS component_id"
+    roots = connected_components(links.select("node", "partner"))
+
+    classes = derive(distinct_sets.join(roots, "node", "left"), root="coalesce(root, node)")
+    classes = materialise(classes.select("digest", "node", "root", "first_row"))
+    led = with_group_totals(classes, "root", "node", leader=F.min("first_row")["row_key"])
+    labelled = salted_join(sketches, led.select("digest", "leader"), "digest", "node")
+    return derive(labelled, leader="if(size = 0, row_key, leader)").selectExpr(
+        "row_key.doc_id",
+        "size AS n_shingles",
+        "leader.doc_id AS component_id",
+        "row_key = leader AS kept",
+        "row_key",
     )
-    return labelled.withColumn("kept", F.col("doc_id") == F.col("component_id"))
-
-
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, once per ``doc_id`` and with all their columns."""
-    return kept_rows(documents, near_duplicates(documents, similarity))
 
 
 def _blocks(load: Column, block_shingles: int) -> Column:
@@ -82,7 +97,7 @@ def _blocks(load: Column, block_shingles: int) -> Column:
 
 
 def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _neighbourhoods(distinct_sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -92,84 +107,96 @@ def _neighbourhoods(distinct_sets: DataFrame, block_shingles: int) -> DataFrame:
     closest to their original, and it is the pivot of all its buckets, so few pairs have to be
     verified.
     """
-    placed = distinct_sets.select("doc_id", "size", "load", F.explode("buckets").alias("bucket"))
-    shared = with_group_totals(placed, "bucket", "doc_id", members=F.count("*"))
+    placed = distinct_sets.select("node", "size", "load", F.explode("buckets").alias("bucket"))
+    shared = with_group_totals(placed, "bucket", "node", members=F.count("*"))
     shared = shared.where("members > 1")
-    centrality = F.sum("members").over(Window.partitionBy("doc_id"))
+    centrality = F.sum("members").over(Window.partitionBy("node"))
     ranked = materialise(shared.withColumn("centrality", centrality).drop("members"))
-    pivot = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-    members = with_group_totals(ranked, "bucket", "doc_id", pivot=pivot).drop("bucket").distinct()
+    pivot = F.max_by("node", F.struct("centrality", "node"))
+    members = with_group_totals(ranked, "bucket", "node", pivot=pivot).drop("bucket").distinct()
     totals = {"blocks": _blocks(F.sum("load"), block_shingles), "least_size": F.min("size")}
-    return materialise(with_group_totals(members, "pivot", "doc_id", **totals))
+    return materialise(with_group_totals(members, "pivot", "node", **totals))
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:
     """Tiles of one pivot, as the probe, and one block of its neighbourhood."""
-    is_pivot = F.col("doc_id") == F.col("pivot")
+    is_pivot = F.col("node") == F.col("pivot")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(is_pivot, every_block).otherwise(F.array(_block_among("blocks")))
     return members.withColumn("block", F.explode(blocks)).selectExpr(
         "xxhash64(pivot, block) AS tile",
-        "doc_id",
-        "doc_id AS family",
+        "node",
+        "node AS family",
         "centrality",
-        "doc_id = pivot AS probe",
+        "node = pivot AS probe",
     )
 
 
 def _unsettled_members(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
     """Members other than the pivot, and their ``family``, where a neighbourhood has several."""
     best_pivot = F.max_by("partner", F.struct("centrality", "partner"))
-    families = pivot_links.groupBy("doc_id").agg(best_pivot.alias("family"))
-    rest = members.where("doc_id <> pivot").join(families, "doc_id", "left")
-    rest = rest.withColumn("family", F.coalesce("family", "doc_id"))
-    rest = with_group_totals(rest, "pivot", "doc_id", mixed=F.min("family") < F.max("family"))
+    families = pivot_links.groupBy("node").agg(best_pivot.alias("family"))
+    rest = members.where("node <> pivot").join(families, "node", "left")
+    rest = rest.withColumn("family", F.coalesce("family", "node"))
+    rest = with_group_totals(rest, "pivot", "node", mixed=F.min("family") < F.max("family"))
     return materialise(rest.where("mixed").drop("mixed"))
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_loners(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
     """Take out of large neighbourhoods the texts that provably link to no other family in them.
 
     At best, a partner holds all of a text's shingles that occur in any other family, and is no
-    larger than that or than the smallest text around.
+    larger than that or than the smallest text around. Where that still leaves several blocks
+    outside the largest family, each text there needs a partner that ``possibly_similar`` allows.
     """
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return members
-    suspects = crowded.select("doc_id", "family").distinct().join(texts, "doc_id")
-    schema = "doc_id bigint, family bigint, shingles array<bigint>"
-    sets = materialise(suspects.mapInArrow(similarity.list_shingles, schema))
-    shingles = sets.select("doc_id", "family", F.explode("shingles").alias("shingle"))
-    common = F.min("family") < F.max("family")
-    shingles = with_group_totals(shingles, "shingle", "doc_id", common=common).where("common")
-    in_common = shingles.groupBy("doc_id").agg(F.count("*").alias("in_common"))
+    suspects = crowded.select("node", "family").distinct().join(texts, "node")
+    sets = materialise(suspects.mapInArrow(similarity.list_shingles, SET_SCHEMA))
+    in_common = common_shingles(sets).groupBy("node").agg(F.count("*").alias("in_common"))
     least_union = "size + greatest(least_size - in_common, 0)"
     could_link = f"100 * in_common >= {similarity.percent} * ({least_union})"
-    sociable = crowded.join(in_common, "doc_id").where(could_link).drop("in_common")
-    return materialise(members.where("blocks = 1").unionByName(sociable))
+    sociable = materialise(crowded.join(in_common, "node").where(could_link).drop("in_common"))
 
+    layouts = materialise(_layouts(sociable, block_shingles).where("outer_blocks > 1"))
+    if layouts.count():
+        throngs = salted_join(sociable, layouts, "pivot", "node")
+        roles = throngs.groupBy("node").agg(F.expr("bool_or(family <> largest) AS probe"))
+        partnered = possibly_similar(sets.join(roles, "node"), similarity.percent)
+        loners = materialise(roles.where("probe").join(partnered, "node", "left_anti"))
+        sociable = sociable.join(loners, "node", "left_anti")
+    return members.where("blocks = 1").unionByName(sociable)
 
-def _family_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles of two blocks, in which all outside the largest family meet their whole neighbourhood.
 
-    These outsiders fill the first blocks and probe every later one. A probe is also compared with
-    the other probes of its tile, so no block needs a tile with itself.
-    """
+def _layouts(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Per neighbourhood, its ``largest`` family, and the blocks inside and outside that."""
     families = members.groupBy("pivot", "family").agg(F.sum("load").alias("load"))
-    layouts = families.groupBy("pivot").agg(
+    return families.groupBy("pivot").agg(
         F.max_by("family", F.struct("load", "family")).alias("largest"),
         _blocks(F.sum("load") - F.max("load"), block_shingles).alias("outer_blocks"),
         _blocks(F.max("load"), block_shingles).alias("inner_blocks"),
     )
+
+
+def _family_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles of two blocks, in which all outside the largest family meet their whole neighbourhood.
+
+    These outsiders fill the first blocks and probe every later one. A probe is also compared with
+    the other probes of its tile, so no block needs a tile with itself.
+    """
+    layouts = _layouts(members, block_shingles)
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     is_outsider = F.col("family") != F.col("largest")
     block = F.when(is_outsider, _block_among(outer)).otherwise(outer + _block_among(inner))
     to_meet = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    laid_out = salted_join(members, layouts.where(outer > 0), "pivot", "doc_id")
+    laid_out = salted_join(members, layouts.where(outer > 0), "pivot", "node")
     meetings = laid_out.withColumn("block", block).withColumn("other", F.explode(to_meet))
     return meetings.where("block <> other").selectExpr(
         "xxhash64(pivot, least(block, other), greatest(block, other)) AS tile",
-        "doc_id",
+        "node",
         "family",
         "centrality",
         "block < other AS probe",

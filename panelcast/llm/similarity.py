@@ -13,9 +13,12 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from panelcast.llm.hashing import scramble
 
 SKETCH_SCHEMA = (
-    "doc_id bigint, size bigint, text_bytes bigint, digest binary, buckets array<bigint>"
+    "row_key struct<doc_id: bigint, text_hash: bigint>, size bigint, text_bytes bigint,"
+    " digest binary, buckets array<bigint>"
 )
-LINK_SCHEMA = "doc_id bigint, partner bigint, centrality bigint"
+LINK_SCHEMA = "node bigint, partner bigint, centrality bigint"
+SET_SCHEMA = "node bigint, family bigint, shingles array<bigint>, parities array<bigint>"
+PARITY_WORDS = 16
 
 # A hash is cut into a value and, from the remaining bits, the choice of a bin.
 VALUE_BITS, BIN_BITS = 40, 24
@@ -116,7 +119,7 @@ class Similarity:
                 buckets.append(bands.sum(axis=1).view(np.int64))
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "row_key": batch["row_key"],
                     "size": pa.array(sizes, pa.int64()),
                     "text_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "digest": pa.array(digests, pa.binary()),
@@ -125,11 +128,16 @@ class Similarity:
             )
 
     def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by the array ``shingles``."""
+        """Replace ``text`` by its ``shingles``, and a bitmap of ``parities`` that each flips."""
+        bits = 64 * PARITY_WORDS
         for batch in batches:
             sets = [shingles.view(np.int64) for shingles in self._sets(batch)]
-            listed = pa.array(sets, pa.list_(pa.int64()))
-            yield batch.drop_columns("text").append_column("shingles", listed)
+            tallies = (np.bincount(shingles % bits, minlength=bits) for shingles in sets)
+            parities = [np.packbits(tally % 2).view(np.int64) for tally in tallies]
+            rows = batch.drop_columns("text")
+            for name, arrays in ("shingles", sets), ("parities", parities):
+                rows = rows.append_column(name, pa.array(arrays, pa.list_(pa.int64())))
+            yield rows
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Compare the full set of each ``probe`` with those of the other families in its tile.
@@ -155,9 +163,9 @@ class Similarity:
             families[np.isin(families, reached)] = families[probe]
             found.extend(similar[first])
             finders.extend([probe] * len(first))
-        partners = tile.select(["doc_id", "centrality"]).take(pa.array(finders, pa.int64()))
-        linked = tile["doc_id"].take(pa.array(found, pa.int64()))
-        return pa.table([linked, *partners.columns], ["doc_id", "partner", "centrality"])
+        partners = tile.select(["node", "centrality"]).take(pa.array(finders, pa.int64()))
+        linked = tile["node"].take(pa.array(found, pa.int64()))
+        return pa.table([linked, *partners.columns], ["node", "partner", "centrality"])
 
     def _sets(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (self.shingles(text.as_py()) for text in rows["text"])
