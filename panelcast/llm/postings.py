@@ -8,7 +8,7 @@ a key's further documents are entered under the last id named. Occurrences stay
 stays exact under any merging of keys, and a row is no longer than its sources require.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -24,6 +24,8 @@ COUNT_SCHEMA = "term string, lang_no int, source_no int, count bigint"
 # The text or entries that are unpacked at once, and the rows that are combined before a shuffle.
 PIECE_BYTES, BLOCK_BYTES = 1 << 21, 1 << 25
 
+Tokeniser = Callable[[pa.Array], pa.ListArray]
+
 
 class Entries(NamedTuple):
     """The entries of several rows; ``owners`` are positions among their keys."""
@@ -51,6 +53,20 @@ def count_chunks(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     return combine_locally(enough, map(counted, pieces))
 
 
+def join_terms(
+    enough: int, batches: Iterator[pa.RecordBatch], tokenise: Tokeniser
+) -> Iterator[pa.RecordBatch]:
+    """Tokenise each chunk of a sorted stream once, and join its terms back to its entries."""
+
+    def joined(chunks: pa.RecordBatch) -> pa.RecordBatch:
+        terms = tokenise(chunks["key"])
+        entries = chunks["entries"].take(pc.list_parent_indices(terms))
+        rows = pa.record_batch({"key": terms.flatten(), "entries": entries})
+        return rows.filter(pc.not_equal(rows["key"], ""))
+
+    return combine_locally(enough, map(joined, filter(len, combine_sorted(enough, batches))))
+
+
 def combine_locally(enough: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per key and block, so that a frequent key sends few rows into a shuffle."""
 

@@ -9,16 +9,19 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import postings
-from panelcast.llm.words import lower_ascii, or_empty
+from panelcast.llm.words import or_empty
 from panelcast.operators.partitioning import task_count
 from panelcast.sources.outputs import materialise
 
-# A run of ASCII letters and of anything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# The ASCII characters that are not letters, and a run of anything else.
+SEPARATORS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
+TERM = f"[^{SEPARATORS}]+"
 GROUP_KEYS = ["lang_no", "source_no"]
 
 
@@ -31,19 +34,19 @@ class TermCounts(NamedTuple):
     counts: DataFrame
 
 
-def letter_terms(chunk: Column) -> Column:
-    """The matches of ``TERM``, with only A to Z lower-cased."""
-    return F.regexp_extract_all(lower_ascii(chunk), F.lit(TERM), 0)
+def letter_terms(chunks: pa.Array) -> pa.ListArray:
+    """The matches of ``TERM``, with only A to Z lower-cased, and empty strings around them."""
+    return pc.split_pattern_regex(pc.ascii_lower(chunks), f"[{SEPARATORS}]+")
 
 
 def count_terms(
     documents: DataFrame,
     min_documents: int = 10,
-    tokenise: Callable[[Column], Column] = letter_terms,
+    tokenise: postings.Tokeniser = letter_terms,
 ) -> TermCounts:
     """Count the terms that at least ``min_documents`` documents of their ``lang`` hold.
 
-    ``tokenise`` turns a chunk into an array of terms, so no term spans ASCII white space. A null
+    ``tokenise`` gives a list of terms for each chunk, and empty ones are ignored. A null
     ``text``, ``lang`` or ``source`` is the empty one, and texts of any length are read whole. Rows
     that share a ``doc_id``, repeated ones too, are one document, while all their occurrences count.
     Rows without an id are one document per text. No rows give no groups.
@@ -63,10 +66,8 @@ def count_terms(
     groups = materialise(_numbered_groups(rows))
     texts = rows.join(groups, ["lang", "source"]).select("doc_id", *GROUP_KEYS, "text")
 
-    chunks = streamed(by_key(streamed(texts, postings.count_chunks)), postings.combine_sorted)
-    its_terms = F.explode(tokenise(F.col("key"))).alias("key")
-    joined = chunks.select(its_terms, "entries").where("key IS NOT NULL")
-    terms = by_key(streamed(joined, postings.combine_locally))
+    chunks = by_key(streamed(texts, postings.count_chunks))
+    terms = by_key(streamed(chunks, partial(postings.join_terms, tokenise=tokenise)))
     counts = streamed(terms, postings.common_keys, postings.COUNT_SCHEMA)
     return TermCounts(groups, materialise(counts))
 
