@@ -3,7 +3,9 @@
 import random
 import re
 from collections import Counter
+from math import log2
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.decision_lists import (
@@ -11,6 +13,7 @@ from panelcast.llm.decision_lists import (
     DecisionList,
     Example,
     Rule,
+    grow_rule,
     learn_decision_list,
     prune_rule,
 )
@@ -76,6 +79,23 @@ def test_covering_recovers_conjunctions_through_label_noise():
     assert sum(any(rule.covers(one) for rule in rules) == one.bad for one in fresh) > 1970
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_each_grown_condition_gains_as_much_as_the_best_of_all_cuts(seed):
+    def gain(condition):
+        covered = [one.bad for one in examples if condition.holds(one)]
+        before = sum(one.bad for one in examples) / len(examples)
+        return sum(covered) and sum(covered) * log2(sum(covered) / len(covered) / before)
+
+    draw = random.Random(seed)
+    values = [{name: draw.randrange(8) for name in "abc"} for _ in range(150)]
+    examples = [Example(one, draw.randrange(50) < one["a"] * one["b"]) for one in values]
+    cuts = [Condition(n, above, at) for n in "abc" for above in (True, False) for at in range(8)]
+    for condition in grow_rule(examples).conditions:
+        assert gain(condition) == pytest.approx(max(map(gain, cuts)))
+        examples = list(filter(condition.holds, examples))
+    assert max(map(gain, cuts)) <= 1e-9
+
+
 def test_pruning_drops_conditions_that_held_back_examples_do_not_support():
     rule = Rule((Condition("a", True, 0.5), Condition("b", False, 0.5)))
     held_back = [Example({"a": a, "b": b}, a > 0.5) for a in (0, 1) for b in (0, 1)]

@@ -1,12 +1,13 @@
 """The classifier chain against held-out labels. The offensive words here are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from panelcast.llm.tables import read_corpus_table
-from panelcast.llm.toxicity import score_toxicity, train_chain
+from panelcast.llm.toxicity import Presence, fit_logistic, score_toxicity, train_chain
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, words_of
 
 CATEGORIES = ["insult", "threat", "severe"]
@@ -44,6 +45,38 @@ def test_every_category_is_learned_and_later_ones_use_the_earlier(spark, chain):
     assert (chain.models[2].dense_weights[2:] > 0).all()
 
 
+def test_scores_match_the_chain_worked_through_text_by_text(spark, chain):
+    def plain_scores(text):
+        words = re.findall(r"\w+|!+", text.lower())
+        terms = {*words, *(word[:5] for word in words)}
+        present = np.array([term in terms for term in chain.vocabulary])
+        inputs = [1, np.log((len(terms) + 1) / 256)]
+        for model in chain.models:
+            logit = model.term_weights @ present + model.dense_weights @ inputs
+            inputs.append(1 / (1 + np.exp(-logit)))
+        return inputs[2:]
+
+    texts, names = labelled(40, seed=3)[0], [f"{category}_score" for category in CATEGORIES]
+    found = score_toxicity(documents_of(spark, texts), chain).orderBy("doc_id").select(names)
+    np.testing.assert_allclose(found.collect(), list(map(plain_scores, texts)), rtol=1e-9)
+
+
+def test_a_link_is_fitted_like_newtons_method_on_a_dense_matrix():
+    generator = np.random.default_rng(0)
+    present = generator.random((400, 4)) < 0.3
+    inputs = np.column_stack([present, np.ones(400)])
+    truth = generator.random(400) < 1 / (1 + np.exp(-inputs @ [3, 2, 2, 1, -4]))
+    importance = np.where(truth, np.sqrt((~truth).sum() / truth.sum()), 1)
+    weights, ridge = np.zeros(5), np.diag([10 / 5**2] * 4 + [0.01])
+    for _ in range(20):
+        odds = 1 / (1 + np.exp(-inputs @ weights))
+        slope = inputs.T @ (importance * (odds - truth)) + ridge @ weights
+        curvature = inputs.T * (importance * odds * (1 - odds)) @ inputs + ridge
+        weights -= np.linalg.solve(curvature, slope)
+    model = fit_logistic(Presence(*present.nonzero()), inputs[:, 4:], truth * 1, np.full(4, 5.0))
+    assert np.concatenate(model) == pytest.approx(weights, abs=0.01)
+
+
 def test_memorised_labels_do_not_leak_into_the_next_model(spark):
     """One coin is both labels. In-sample probabilities would predict it; honest ones cannot."""
     draw = random.Random(2)
