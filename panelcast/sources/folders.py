@@ -24,6 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def only_this(uri: str) -> str:
     """The glob pattern that matches just the file with this URI, whatever its name holds."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

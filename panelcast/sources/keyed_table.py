@@ -3,6 +3,8 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from panelcast.sources import folders
 # Marker files that commit a version as changed keys, as whole buckets, or as the whole table.
 CHANGES, BUCKETS, SNAPSHOT = "_CHANGES", "_BUCKETS", "_SNAPSHOT"
 
+# The size that buckets are given, and the factor by which they may outgrow it.
+BUCKET_BYTES, GROWTH = 32 << 20, 4
+# A batch with at most this many rows is looked up key by key, in Parquet pages of this many rows.
+LOOKUP_ROWS, PAGE_ROWS = 100, 2000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,8 +30,9 @@ class KeyedTable:
     marker file. Readers ignore unmarked folders, so a writer that stops leaves the table as it was.
 
     Versions are partitioned by a hash ``bucket`` of the first key, so that a merge reads only the
-    buckets of its batch. A bucket with more than ``compact_every`` versions is rewritten as one.
-    The first write fixes the number of ``buckets``, by default from its own size.
+    buckets of its batch, and are sorted by that key, so that a small batch reads only a few pages
+    of those. A bucket with more than ``compact_every`` versions is rewritten as one. Unless
+    ``buckets`` fixes their number, the table is dealt into more whenever they have grown large.
 
     Keys must not be null, and there must be one writer at a time.
     """
@@ -38,14 +46,23 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose first key occurs in ``only``."""
-        buckets = None if only is None else self.buckets_of(only)
-        return self.read_buckets(buckets, only).drop("bucket")
+        if only is None:
+            return self.read_buckets(None).drop("bucket")
+        sizes, key = self._rows_by_bucket(only), self.keys[0]
+        if not 0 < sum(sizes.values()) <= LOOKUP_ROWS:
+            return self.read_buckets(set(sizes), only).drop("bucket")
+        # Parquet skips pages by single values, but by a list only outside its whole range.
+        wanted = (F.col(key) == value for (value,) in set(only.select(key).collect()))
+        return self.read_buckets(set(sizes)).where(reduce(or_, wanted)).drop("bucket")
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that may hold the first keys of ``rows``."""
-        if (count := self._bucket_count()) is None:
-            return set()
-        return {row.bucket for row in rows.select(self._bucket(count)).distinct().collect()}
+        return set(self._rows_by_bucket(rows))
+
+    def bucket_count(self) -> int | None:
+        """That of the first write, or the higher one that a snapshot's marker has named since."""
+        records = folders.matching(self.spark, f"{self.path}/{{_buckets,*/{SNAPSHOT}}}-*")
+        return max((int(record.rpartition("-")[2]) for record in records), default=None)
 
     def read_buckets(self, buckets: set[int] | None, only: DataFrame | None = None) -> DataFrame:
         """Like ``read``, from the given buckets or all, and with the column ``bucket``."""
@@ -71,42 +88,56 @@ class KeyedTable:
 
     def stage(self, rows: DataFrame) -> DataFrame | None:
         """Write the next version out of readers' sight; return it as stored, or None if empty."""
-        if (count := self._bucket_count()) is None:
+        if (count := self.bucket_count()) is None:
             count = self.buckets or task_count(rows)
             folders.create(self.spark, f"{self.path}/_buckets-{count}")
-        folder = self._next_folder()
-        bucketed = rows.to(StructType.fromDDL(self.schema)).select("*", self._bucket(count))
-        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
-        written = folders.matching(self.spark, f"{folder}/bucket=*")
-        return self._scan([folder]).drop("version", "bucket") if written else None
+        return self._write(rows, count)
 
     def commit(self) -> None:
         """Show the staged version to readers."""
         folders.mark(self.spark, f"{self._next_folder()}/{CHANGES}")
-        live = self._live()
-        if due := {bucket for bucket in live if len(live[bucket]) > self.compact_every}:
+        live, count = self._live(), self.bucket_count()
+        if self.buckets is None and (factor := self._outgrown(live, count)) >= GROWTH:
+            self._write(self.read(), count * factor)
+            folders.mark(self.spark, f"{self._next_folder()}/{SNAPSHOT}-{count * factor}")
+        elif due := {bucket for bucket in live if len(live[bucket]) > self.compact_every}:
             self.stage(self.read_buckets(due))
             folders.mark(self.spark, f"{self._next_folder()}/{BUCKETS}")
 
+    def _write(self, rows: DataFrame, count: int) -> DataFrame | None:
+        folder = self._next_folder()
+        bucketed = rows.to(StructType.fromDDL(self.schema)).select("*", self._bucket(count))
+        in_order = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.keys[0])
+        options = {"partitionOverwriteMode": "static", "parquet.page.row.count.limit": PAGE_ROWS}
+        in_order.write.options(**options).parquet(folder, "overwrite", partitionBy="bucket")
+        written = folders.matching(self.spark, f"{folder}/bucket=*")
+        return self._scan([folder]).drop("version", "bucket") if written else None
+
+    def _outgrown(self, live: dict[int, list[str]], count: int) -> int:
+        """How often buckets hold their intended size. Of two, a large key inflates only one."""
+        samples = (live.get(bucket, ()) for bucket in (0, count - 1))
+        sizes = (sum(folders.size(self.spark, path) for path in paths) for paths in samples)
+        return min(sizes) // BUCKET_BYTES
+
+    def _rows_by_bucket(self, rows: DataFrame) -> dict[int, int]:
+        if (count := self.bucket_count()) is None:
+            return {}
+        return dict(rows.groupBy(self._bucket(count)).count().collect())
+
     def _bucket(self, count: int) -> Column:
         key = F.col(self.keys[0]).cast(StructType.fromDDL(self.schema)[self.keys[0]].dataType)
         return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("bucket")
 
-    def _bucket_count(self) -> int | None:
-        records = folders.matching(self.spark, f"{self.path}/_buckets-*")
-        return int(records[0].rpartition("-")[2]) if records else None
-
     def _markers(self) -> list[str]:
-        return folders.matching(self.spark, f"{self.path}/*/{{{CHANGES},{BUCKETS},{SNAPSHOT}}}")
+        return folders.matching(self.spark, f"{self.path}/*/{{{CHANGES},{BUCKETS},{SNAPSHOT}*}}")
 
     def _next_folder(self) -> str:
-        numbers = [int(re.search(r"version=(\d+)/\w+$", marker)[1]) for marker in self._markers()]
+        numbers = [int(re.search(r"version=(\d+)/[^/]+$", marker)[1]) for marker in self._markers()]
         return f"{self.path}/version={max(numbers, default=0) + 1:09d}"
 
     def _live(self) -> dict[int, list[str]]:
         """Per bucket, the folder in which it was last written whole, then its later changes."""
-        live, whole, count = {}, set(), self._bucket_count()
+        live, whole, count = {}, set(), self.bucket_count()
         for marker in reversed(self._markers()):
             folder, kind = marker.rsplit("/", 1)
             paths = folders.matching(self.spark, f"{folder}/bucket=*")
@@ -115,7 +146,7 @@ class KeyedTable:
                 live[bucket] = [written[bucket], *live.get(bucket, ())]
             if kind == BUCKETS:
                 whole.update(written)
-            if kind == SNAPSHOT or len(whole) == count:
+            if kind.startswith(SNAPSHOT) or len(whole) == count:
                 break
         return live
 

@@ -10,7 +10,7 @@ from panelcast.sources.keyed_table import KeyedTable
 SCORE_KEYS = ("team", "origin_week", "step")
 SCORE_SCHEMA = "team string, origin_week date, step int, n_pairs bigint, mae double, rmse double"
 SUM_SCHEMA = (
-    "pair_bucket int, team string, origin_week date, step int,"
+    "pair_bucket int, n_buckets int, team string, origin_week date, step int,"
     " n_pairs bigint, absolute double, square double"
 )
 PAIR_SCHEMA = (
@@ -43,13 +43,16 @@ class ScoreStore:
         self.pairs.upsert(paired.select(*standing.columns, forecast_error().alias("error")))
 
         # Touched buckets are summed afresh, because adjusting sums would let float error build up.
-        touched = self.pairs.read_buckets(self.pairs.buckets_of(mentioned))
+        count = F.lit(self.pairs.bucket_count())
+        redealt = self.sums.read().where(~F.col("n_buckets").eqNullSafe(count)).count() > 0
+        touched = self.pairs.read_buckets(None if redealt else self.pairs.buckets_of(mentioned))
         sums = touched.groupBy(F.col("bucket").alias("pair_bucket"), *SCORE_KEYS).agg(
+            count.alias("n_buckets"),
             F.expr("count(error) AS n_pairs"),
             F.expr("sum(abs(error)) AS absolute"),
             F.expr("sum(error * error) AS square"),
         )
-        self.sums.upsert(sums)
+        (self.sums.replace if redealt else self.sums.upsert)(sums)
         judged = self.sums.read().where("n_pairs > 0")
         scores = judged.groupBy(*SCORE_KEYS).agg(
             F.expr("sum(n_pairs) AS n_pairs"),

@@ -12,6 +12,7 @@ from panelcast.models import Linear
 from panelcast.operators.versions import by_arrival
 from panelcast.plans.inputs import differenced_cases
 from panelcast.sources import folders as file_calls
+from panelcast.sources import keyed_table
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import read_table
 from panelcast.stores.backtests import BacktestStore
@@ -88,6 +89,37 @@ def test_a_one_key_batch_reads_writes_and_compacts_only_its_bucket(spark, tmp_pa
     assert written.pop(bucket) == 5 and list(written.values()) == [1] * 7
 
 
+def test_a_few_keys_read_a_small_share_of_a_store_that_began_small(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    table = KeyedTable(session, str(tmp_path), "k bigint, v int", ["k"])
+    for rows in (10, 2_000_000):
+        table.upsert(session.range(rows).selectExpr("id AS k", f"{rows} AS v"))
+    keys = range(0, 2_000_000, 100_000)
+    found = table.read(only=session.createDataFrame([(k,) for k in keys], "k int"))
+    assert sorted(found.collect()) == [(k, 2_000_000) for k in keys]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    rows_read = (scans.apply(i).metrics().apply("numOutputRows") for i in range(scans.size()))
+    assert max(metric.value() for metric in rows_read) <= 200_000
+
+
+def test_scores_stay_right_when_a_store_is_dealt_into_more_buckets(
+    spark, folders, tmp_path, monkeypatch
+):
+    def size(spark, path, true_size=file_calls.size):
+        is_large = f"{tmp_path}/pairs/version=000000002" in path
+        return keyed_table.GROWTH * keyed_table.BUCKET_BYTES if is_large else true_size(spark, path)
+
+    monkeypatch.setattr(file_calls, "size", size)
+    store, names = ScoreStore(spark, str(tmp_path)), ("issued_forecasts", "weekly_counts")
+    tables, counts = [read_table(spark, folders["awkward"], name) for name in names], []
+    for batch in ("county_id = 1", "county_id NOT IN (1, 2)", "county_id = 2"):
+        store.merge(*(rows.where(batch) for rows in tables))
+        counts.append(store.pairs.bucket_count())
+    assert counts == [2, 8, 8]
+    assert_as_expected(store.scores.read(), "stream_forecast_errors", folders["awkward"])
+
+
 def test_scores_are_summed_again_for_touched_buckets_only(spark, folders, tmp_path):
     store = ScoreStore(spark, str(tmp_path))
     tables = [
