@@ -12,6 +12,9 @@ from panelcast.operators.columns import derive, derive_once
 from panelcast.operators.partitioning import task_count
 from panelcast.operators.sheets import filled_numbers
 
+# The wider a sheet, the fewer of its lines share a block of examples.
+BLOCK_CELLS = 1 << 18
+
 
 def positions(series: DataFrame, first: Sql | int = 0) -> DataFrame:
     """One row per position ``t`` in ``y`` from ``first`` on, with the arrays still at hand."""
@@ -62,7 +65,7 @@ def sheet_examples(
     """
     if lags < 1 or target_weeks < 1:
         raise ValueError(f"lags and target_weeks must be at least 1, got {lags} and {target_weeks}")
-    size = 4 * (lags + target_weeks)
+    size = f"least({4 * (lags + target_weeks)}, 1 + {BLOCK_CELLS} div (n_vars + 1))"
     lines = opened.where("t >= 0 AND n_counties > 0").withColumnRenamed("n_counties", "n_vars")
     needed_in = f"sequence(greatest(t - {target_weeks - 1}, 0) div {size}, (t + {lags}) div {size})"
     dealt = derive(lines, block=f"explode({needed_in})")

@@ -27,7 +27,8 @@ def read_csv_lines(spark: SparkSession, encodings: Mapping[str, str]) -> DataFra
     """``file``, ``line_no`` from 0 and ``line``, for files given as URIs with their encodings.
 
     The lines are those of ``csv_text.split_lines``: they end in LF or CRLF outside quotes, empty
-    ones are skipped, and a quote that is never closed is ordinary text.
+    ones are skipped, and a quote that is never closed is ordinary text. They are stored, so that a
+    reader of only the headers or the numbers passes over the rest.
     """
     if unknown := {name for name in encodings.values() if name.upper() not in ENCODINGS}:
         raise ValueError(f"Files must be in one of {ENCODINGS}, got {sorted(unknown)}")
@@ -46,7 +47,7 @@ def read_csv_lines(spark: SparkSession, encodings: Mapping[str, str]) -> DataFra
     whole = numbered.where("is_whole").select("file", "line_no", "text")
     lines = whole.union(broken.agg(F.array_join(in_order, "\n")))
     line = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS line"
-    return lines.selectExpr("file", "line_no", line)
+    return materialise(lines.selectExpr("file", "line_no", line), large_rows=True)
 
 
 def _physical_lines(spark: SparkSession, files: list[str], encoding: str) -> DataFrame:

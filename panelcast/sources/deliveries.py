@@ -72,11 +72,10 @@ class SheetFiles(Deliveries):
         # These are some of the paths that Spark's own listing holds on the driver already.
         encodings = dict(files.select("file", "encoding").collect())
         lines = derive(read_csv_lines(wanted.sparkSession, encodings), t="line_no - 1")
-        header_width = F.when(F.col("t") < 0, csv_text.field_count(F.col("line")))
-        sizes = lines.groupBy("file").agg(
-            F.max("line_no").alias("n_lines"), (F.max(header_width) - 1).alias("n_counties")
-        )
-        sheets = materialise(files.join(sizes, "file", "left"))
+        n_counties = (csv_text.field_count(F.col("line")) - 1).alias("n_counties")
+        widths = lines.where("line_no = 0").select("file", n_counties)
+        lengths = lines.groupBy("file").agg(F.max("line_no").alias("n_lines"))
+        sheets = materialise(files.join(lengths.join(widths, "file"), "file", "left"))
         blank = derive(sheets.where("n_lines IS NULL"), n_lines="0", n_counties="0")
         headers = derive(blank, t="-1", line="''")
         return lines.drop("line_no").join(sheets, "file").unionByName(headers)
