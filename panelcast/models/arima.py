@@ -60,11 +60,14 @@ class Arima:
         """The number of leading weeks that a backtest by default leaves untested."""
         return F.expr(f"int(floor(array_size(y) * {self.train_share}))")
 
-    def dealt(self, series: DataFrame, fits: Column | int = 1) -> DataFrame:
-        """Share series evenly among tasks by what that many ``fits`` of each will cost."""
+    def dealt(self, series: DataFrame, fits: Column | int = 1, *identity: str) -> DataFrame:
+        """Share series evenly among tasks by what that many ``fits`` of each will cost.
+
+        Rows are told apart by the columns ``identity``, or else by all that they hold.
+        """
         per_term = FIT_MICROS + WEEK_MICROS * length() * self.q
         seconds = per_term * 1e-6 * (self.p + 1) * fits
-        return deal_by_cost(series, seconds, "y", *map(F.lit, (self.p, self.d, self.q)))
+        return deal_by_cost(series, seconds, *(identity or [_fingerprint()]))
 
     def fit(self, series: DataFrame) -> DataFrame:
         """Add ``FIT_FIELDS`` and the coefficients ``ar`` and ``ma``, nearest week first."""
@@ -114,6 +117,7 @@ class Arima:
         most_folds = F.when(order["q"] > 0, MIXED_FOLDS).otherwise(PURE_FOLDS)
         numbered = rows.select(
             F.monotonically_increasing_id().alias("row_no"),
+            _fingerprint().alias("fingerprint"),
             F.struct("*").alias("row"),
             length("actual").alias("n_test"),
             F.ceil(length("actual") / most_folds).alias("n_blocks"),
@@ -128,7 +132,8 @@ class Arima:
             row="if(blocks_after > 0, NULL, row)",
         )
         model, folds = Arima(*map(F.col, order)), F.col("folds")
-        fitted = model.dealt(blocks, folds).withColumn("part", model._run(_test_folds, folds))
+        dealt = model.dealt(blocks, folds, "fingerprint", "blocks_after")
+        fitted = dealt.withColumn("part", model._run(_test_folds, folds))
         in_order = "sort_array(collect_list(struct(blocks_after, part)), false).part"
         whole = F.expr("first(row, true) AS row"), F.expr(f"flatten({in_order}) AS predicted")
         return fitted.groupBy("row_no").agg(*whole).select("row.*", "predicted")
@@ -138,6 +143,10 @@ class Arima:
         return per_batch(kernel, levels, self.p, self.d, self.q, *more)
 
 
+def _fingerprint() -> Column:
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def _fit(levels: np.ndarray, n: np.ndarray, orders: np.ndarray) -> arma.ArmaFits:
     """Fit the first ``n`` levels of each line; ``expected`` is the next level."""
     p, d, q = orders

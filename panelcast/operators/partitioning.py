@@ -56,13 +56,15 @@ def deal_by_cost(fits: DataFrame, seconds: Column, *identity: Column | str) -> D
     draw = F.xxhash64(*identity)
     stretch = F.shiftright(draw, 64 - STRETCH_BITS)
     cost = F.greatest((seconds * 1e6).cast("bigint"), F.lit(1))
-    named = {"row": F.struct("*"), "micros": cost, "draw": draw, "stretch": stretch}
+    # A stored number settles equal draws, so that a retried task sends each row the same way.
+    turn = F.struct(draw, F.monotonically_increasing_id())
+    named = {"row": F.struct("*"), "micros": cost, "turn": turn, "stretch": stretch}
     stored = materialise(fits.select(*(value.alias(name) for name, value in named.items())))
     total = stored.agg(F.sum("micros")).first()[0] or 1
     cores = fits.sparkSession.sparkContext.defaultParallelism
     tasks = cores * ceil(total / (cores * TASK_SECONDS * 1e6))
 
-    lined_up = with_total_before(stored, "ahead", F.col("micros"), [], "stretch", ["draw"])
+    lined_up = with_total_before(stored, "ahead", F.col("micros"), [], "stretch", ["turn"])
     task = (F.expr("ahead + micros / 2") * (tasks / total)).cast("int")
     return lined_up.repartitionById(tasks, task).select("row.*")
 

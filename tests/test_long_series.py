@@ -36,8 +36,8 @@ def dealt(monkeypatch):
     """A list that gets the blocks of folds of these tests, as they are dealt to tasks."""
     blocks, deal = [], Arima.dealt
 
-    def recording(model, series, fits=1):
-        result = deal(model, series, fits)
+    def recording(model, series, *arguments):
+        result = deal(model, series, *arguments)
         if "folds" in series.columns and "name" in series.schema["row"].dataType.names:
             blocks.append(result.withColumn("task", F.spark_partition_id()))
         return result
