@@ -14,7 +14,7 @@ from panelcast.operators.ranking import by_step, sheet_outlook, top, whole_path_
 from panelcast.operators.register import with_sheet_lists
 from panelcast.operators.series import length
 from panelcast.operators.sheets import SERIES_KEYS
-from panelcast.plans.inputs import dated_series, dated_sheets, marked_counties
+from panelcast.plans.inputs import dated_series, dated_sheets, marked_counties, restricted
 from panelcast.plans.searches import arima_order_scores
 from panelcast.protocol import ArimaProtocol
 from panelcast.sources.outputs import Outputs, materialise
@@ -33,7 +33,8 @@ def arima_order_study(
     """
     protocol = ArimaProtocol(**arima_settings)
     accepted, rejected = dated_sheets(spark, input_dir)
-    series = dated_series(accepted, protocol, marked_counties(spark, input_dir, "tune_order"))
+    chosen = marked_counties(spark, input_dir, "tune_order")
+    series = dated_series(restricted(accepted, chosen, "territory_id"), protocol, chosen)
     scores = arima_order_scores(series, protocol)
     n_failed = F.count_if(F.col("rmse").isNull()).over(Window.partitionBy(*SERIES_KEYS))
     scores = _stored(scores.withColumn("n_failed", n_failed.cast("int")), protocol)

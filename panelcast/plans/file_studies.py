@@ -11,7 +11,7 @@ from panelcast.models.results import forecast_steps
 from panelcast.models.stationarity import order_by_test, p_value_after
 from panelcast.operators.ranking import forecast_columns
 from panelcast.operators.series import with_differences
-from panelcast.operators.sheets import SERIES_KEYS, distinct_editions, sheet_series
+from panelcast.operators.sheets import SERIES_KEYS, sheet_series
 from panelcast.plans.inputs import current_sheets
 from panelcast.protocol import Protocol
 from panelcast.sources.deliveries import read_plain_sheets
@@ -34,8 +34,8 @@ def study_csv_files(
     """
     protocol, outputs = Protocol(**settings), Outputs(spark, output_dir)
     sheets = read_plain_sheets(spark, paths)
-    outputs.stage("files", sheets.rows.selectExpr("territory_id", "path AS file").distinct())
-    return _study(sheets.open(distinct_editions(sheets.editions())), protocol, outputs)
+    outputs.stage("files", sheets.rows.selectExpr("territory_id", "path AS file"))
+    return _study(sheets.open(sheets.editions()), protocol, outputs)
 
 
 def csv_file_study(

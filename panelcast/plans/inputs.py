@@ -18,7 +18,7 @@ from panelcast.sources.tables import read_table
 def case_series(spark: SparkSession, input_dir: str, only: DataFrame | None = None) -> DataFrame:
     """Weekly cases per county from the typed feed, or just for the counties in ``only``."""
     reports = read_table(spark, input_dir, "weekly_counts")
-    return report_series(_restricted(reports, only, "county_id"))
+    return report_series(restricted(reports, only, "county_id"))
 
 
 def differenced_cases(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def current_sheets(
     With ``only``, sheets of territories that it does not name are dropped before they are opened.
     """
     delivered = read_sheets(spark, input_dir).of_kinds(*kinds)
-    editions = _restricted(delivered.editions(), only, "territory_id")
+    editions = restricted(delivered.editions(), only, "territory_id")
     return delivered.open(sheets.newest_editions(editions))
 
 
@@ -96,5 +96,6 @@ def dated_series(
     return sheets.sheet_series(accepted, read_number, protocol.fill_value, only)
 
 
-def _restricted(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:
+def restricted(rows: DataFrame, only: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``only``, or all without it."""
     return rows if only is None else rows.join(only.select(key).distinct(), key, "left_semi")

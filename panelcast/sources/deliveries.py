@@ -17,7 +17,7 @@ from panelcast.functions import csv_text
 from panelcast.operators.columns import derive, derive_once, unnest
 from panelcast.sources.csv_lines import LATIN_1, read_csv_lines
 from panelcast.sources.outputs import materialise
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import has_sheet_files, list_files, list_sheet_files, read_table
 
 SHEET_KEYS = ("sheet_id", "territory_id", "kind")
 LINE_COLUMNS = (*SHEET_KEYS, "n_lines", "n_counties", "t", "line")
@@ -68,7 +68,7 @@ class SheetFiles(Deliveries):
     """Sheets that are each a ``file`` in some ``encoding``. A large one is read by many tasks."""
 
     def _lines(self, wanted: DataFrame) -> DataFrame:
-        files = wanted.select(*SHEET_KEYS, "file", "encoding").distinct()
+        files = wanted.select(*SHEET_KEYS, "file", "encoding")
         # These are some of the paths that Spark's own listing holds on the driver already.
         encodings = dict(files.select("file", "encoding").collect())
         lines = derive(read_csv_lines(wanted.sparkSession, encodings), t="line_no - 1")
@@ -83,20 +83,21 @@ class SheetFiles(Deliveries):
 
 def read_sheets(spark: SparkSession, input_dir: str) -> Deliveries:
     """The ``count_sheets`` of an input folder, whether they are a table or plain files."""
-    rows = read_table(spark, input_dir, "count_sheets")
-    return sheet_files(rows) if "file" in rows.columns else SheetRows(with_addresses(rows))
+    if has_sheet_files(spark, input_dir):
+        return read_sheet_folder(spark, f"{input_dir}/count_sheets")
+    return SheetRows(with_addresses(read_table(spark, input_dir, "count_sheets")))
 
 
-def read_plain_sheets(spark: SparkSession, paths: str | Sequence[str]) -> SheetFiles:
-    """Latin-1 case sheets by path, folder or pattern. Each ``path`` is a territory of its own."""
-    files = spark.read.load([paths] if isinstance(paths, str) else list(paths), "binaryFile")
-    ids = (f"xxhash64(path) AS {name}" for name in ("sheet_id", "territory_id"))
-    constants = "'cases' AS kind", f"'{LATIN_1}' AS encoding"
-    return sheet_files(files.selectExpr(*ids, *constants, "path", "_metadata.file_path AS file"))
+def read_sheet_folder(spark: SparkSession, folder: str) -> SheetFiles:
+    """Sheets in the layout of ``list_sheet_files``."""
+    return SheetFiles(list_sheet_files(spark, folder).withColumn("address", F.xxhash64("file")))
 
 
-def sheet_files(listing: DataFrame) -> SheetFiles:
-    return SheetFiles(listing.drop("content").withColumn("address", F.xxhash64("file")))
+def read_plain_sheets(spark: SparkSession, paths: str | Sequence[str]) -> SheetFiles:
+    """Latin-1 case sheets by path, folder or pattern. Each ``path`` is a territory of its own."""
+    files = list_files(spark, [paths] if isinstance(paths, str) else list(paths))
+    ids = dict.fromkeys(("sheet_id", "territory_id", "address"), "xxhash64(path)")
+    return SheetFiles(derive(files, **ids, kind=F.lit("cases"), encoding=F.lit(LATIN_1)))
 
 
 def with_addresses(scan: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """The input tables and their declared schemas."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,40 +54,62 @@ SCHEMAS = {
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, from ``input_dir``.
 
-    Without it, sheets may be plain files in a ``count_sheets`` folder (see ``read_sheet_files``)
+    Without it, sheets may be plain files in a ``count_sheets`` folder (see ``list_sheet_files``)
     and a flat table such as the register may be ``<name>.csv`` with a header.
     """
     path = f"{input_dir}/{name}"
+    if name == "count_sheets" and has_sheet_files(spark, input_dir):
+        return _whole_sheet_files(spark, path)
     reader = spark.read.schema(SCHEMAS[name])
-    if not folders.exists(spark, f"{path}.parquet"):
-        if name == "count_sheets" and folders.exists(spark, path):
-            return read_sheet_files(spark, path)
-        if folders.exists(spark, f"{path}.csv"):
-            return reader.csv(
-                f"{path}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
-            )
+    if not folders.exists(spark, f"{path}.parquet") and folders.exists(spark, f"{path}.csv"):
+        return reader.csv(
+            f"{path}.csv", header=True, escape='"', enforceSchema=False, mode="FAILFAST"
+        )
     return reader.parquet(f"{path}.parquet")
 
 
-def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide CSV files as rows of ``count_sheets`` with each edition's ``file`` and ``encoding``.
+def has_sheet_files(spark: SparkSession, input_dir: str) -> bool:
+    folder = f"{input_dir}/count_sheets"
+    return folders.exists(spark, folder) and not folders.exists(spark, f"{folder}.parquet")
+
+
+def list_files(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
+    """The ``path`` of every file, empty ones too, and the URI that a scan names as its ``file``."""
+    uris = spark.read.load(paths, "binaryFile", **options).inputFiles()
+    files = sorted({uri.replace(":///", ":/", 1) for uri in uris})
+    columns = {"file": files, "path": [unquote(file) for file in files]}
+    return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+
+def list_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file``, keys and ``encoding`` of wide CSV files, one file per edition.
 
     Folder names carry the keys: ``<folder>/kind=cases/territory_id=7/sheet_id=31/any.csv``. A file
-    is Latin-1 unless it lies in one more folder, such as ``encoding=UTF-8``. Only ``content`` reads
-    a file whole; ``panelcast.sources.deliveries`` opens them in splits instead.
+    is Latin-1 unless it lies in one more folder, such as ``encoding=UTF-8``.
     """
+    return _with_sheet_keys(list_files(spark, folder, recursiveFileLookup=True))
+
+
+def _whole_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files as rows of ``count_sheets``. A scan skips empty ones, so they come last."""
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    arrival = "CAST(modificationTime AS timestamp_ntz) AS received_at"
+    found = scan.selectExpr("_metadata.file_path AS file", "path", "content", arrival)
+    empty = list_files(spark, folder, recursiveFileLookup=True).join(found, "file", "left_anti")
+    empty = empty.select("*", F.lit(None), found.agg(F.max("received_at")).scalar())
+    files = _with_sheet_keys(found.union(empty))
+    return files.withColumn("file_name", F.substring_index("path", "/", -1)).drop("file", "path")
+
+
+def _with_sheet_keys(files: DataFrame) -> DataFrame:
     kind, territory, sheet, encoding = (
-        F.nullif(F.regexp_extract("_metadata.file_path", SHEET_PATH, group), F.lit(""))
-        for group in range(1, 5)
+        F.nullif(F.regexp_extract("file", SHEET_PATH, group), F.lit("")) for group in range(1, 5)
     )
-    misplaced = F.raise_error(F.concat(F.lit("Not in a sheet's folder: "), "_metadata.file_path"))
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+    misplaced = F.raise_error(F.concat(F.lit("Not in a sheet's folder: "), "file"))
+    return files.select(
         sheet.cast("bigint").alias("sheet_id"),
         territory.cast("bigint").alias("territory_id"),
         F.coalesce(kind, misplaced).alias("kind"),
-        F.col("_metadata.file_name").alias("file_name"),
-        "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("_metadata.file_path").alias("file"),
         F.coalesce(encoding, F.lit(LATIN_1)).alias("encoding"),
+        "*",
     )

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.partitioning import task_count
 from panelcast.sources.csv_lines import LATIN_1, UTF_8
-from panelcast.sources.deliveries import sheet_files
+from panelcast.sources.deliveries import read_sheet_folder
 from panelcast.sources.outputs import Outputs
-from panelcast.sources.tables import read_sheet_files
 
 FOLDER = "count_sheets/kind=cases_dated"
 FILE_KEYS = ("territory_id", "sheet_id", "encoding")
 
 
 def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
-    """Replace the job's dated sheets: one file per territory, as ``read_sheet_files`` reads them.
+    """Replace the job's dated sheets: one file per territory, as ``list_sheet_files`` finds them.
 
     Files are Latin-1 like delivered sheets. A territory with a name that Latin-1 cannot spell is
     written as UTF-8 instead of losing letters. Lines stream through a sort that can spill, so no
@@ -36,5 +35,5 @@ def write_wide_files(lines: DataFrame, outputs: Outputs) -> None:
 
 def read_wide_lines(outputs: Outputs) -> DataFrame:
     """``territory_id``, ``line_no`` and ``line`` of the files that ``write_wide_files`` wrote."""
-    files = sheet_files(read_sheet_files(outputs.spark, outputs.path(FOLDER)))
+    files = read_sheet_folder(outputs.spark, outputs.path(FOLDER))
     return files.open(files.editions()).selectExpr("territory_id", "t + 1 AS line_no", "line")

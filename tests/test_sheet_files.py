@@ -78,7 +78,7 @@ def test_unclosed_quotes_are_read_as_in_a_sheet_that_is_one_value(spark, session
 )
 def test_jobs_give_the_same_rows_for_files_as_for_a_table(session, folders, tmp_path, name):
     for sheet_id, territory, kind, _, content, _ in awkward_tables()["count_sheets"]:
-        deliver(tmp_path, content or b"\n", kind, territory, sheet_id)
+        deliver(tmp_path, b"\r\n" if content is None else content, kind, territory, sheet_id)
     found, expected = rows_of(JOBS[name](session(1000), str(tmp_path))), EXPECTED[name]
     assert_same_rows(found, expected.rows(Tables(folders["awkward"])), expected.n_keys)
 
@@ -114,6 +114,14 @@ def test_superseded_files_are_never_opened(spark, tmp_path, monkeypatch):
     assert [file.split("/")[-2] for file in opened] == ["sheet_id=10"]
 
 
+@pytest.mark.parametrize("name", ["sheet_ingest", "stream_sheet_ingest"])
+def test_no_older_edition_steps_in_for_an_empty_file(spark, tmp_path, name):
+    for territory in (1, 2):
+        deliver(tmp_path, sheet(["Vale"], [[5]]).encode(), territory=territory, sheet_id=territory)
+    deliver(tmp_path, b"", territory=2, sheet_id=3)
+    assert [row.territory_id for row in JOBS[name](spark, str(tmp_path)).collect()] == [1]
+
+
 def test_rows_stay_the_same_size_as_a_sheet_widens_or_lengthens(spark, tmp_path):
     shapes = [sheets.TILE_SHAPE, (3000, 300), (300, 3000)]
     for territory, (weeks, width) in enumerate(shapes):
