@@ -7,7 +7,7 @@ from panelcast.llm.words import or_empty
 from panelcast.operators.partitioning import SALTS
 from panelcast.sources.outputs import materialise
 
-# The most rows of keys, about 50 MB, that are sent to every executor to spare a shuffle of texts.
+# The most keys, about 100 MB in memory, that go to every executor to spare a shuffle of texts.
 BROADCAST_ROWS = 1_000_000
 
 
