@@ -83,9 +83,8 @@ class Arima:
         Tests the last ``test_weeks``, or by default all weeks after ``n_train``. Adds the arrays
         ``actual`` and ``predicted``, and their ``mae``, ``mse`` and ``rmse``.
 
-        Folds are cut into blocks, which are dealt out by their cost. Only with one fixed
-        autoregression are series of a single block, which are cheaper than a shuffle, tested where
-        they are. The fits are stored, or their inputs, so this starts Spark jobs.
+        Folds are cut into blocks, which are stored and dealt out by their cost. With a constant
+        order and no moving average, a series of one block is cheaper to test where it is.
         """
         n_test = length() - self.n_train() if test_weeks is None else test_weeks
         require_at_least(1, test_weeks=n_test)
@@ -112,7 +111,7 @@ class Arima:
         return levels.withColumn("forecast", counts)
 
     def _test_in_blocks(self, rows: DataFrame) -> DataFrame:
-        """A block takes the values up to its ``end``, and the last one the rest of the row too."""
+        """A block takes the values up to its last fold, and the last block the whole row too."""
         order = {"p": F.lit(self.p), "d": F.lit(self.d), "q": F.lit(self.q)}
         most_folds = F.when(order["q"] > 0, MIXED_FOLDS).otherwise(PURE_FOLDS)
         numbered = rows.select(

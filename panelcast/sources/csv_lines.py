@@ -9,7 +9,7 @@ follow from per-split counts in the same way. Only the notes are sorted, never t
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.functions import csv_text
