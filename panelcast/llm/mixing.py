@@ -138,7 +138,9 @@ def _with_copy(rows: DataFrame, order: Column) -> DataFrame:
 
 
 def _alike() -> Column:
-    return F.struct("doc_id", "source", "size").alias("alike")
+    """Of one type wherever it is built, so that a join on it reuses a window's partitioning."""
+    fields = F.struct("doc_id", "source", "size")
+    return fields.cast("struct<doc_id: bigint, source: string, size: bigint>").alias("alike")
 
 
 def _document() -> Column:
