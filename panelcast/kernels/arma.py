@@ -106,7 +106,8 @@ def predict_prefixes(x: np.ndarray, n: np.ndarray, p: int, has_mean: bool) -> np
         factors[-1] /= np.where(scale == 0, 1.0, scale)
         ends = columns[:p, :, None], columns[np.maximum(n - 1 - np.arange(p)[:, None], 0)].mT
         by_lag = np.einsum("cdkb,cb,db->cdkb", by_lag, factors, factors)
-        likelihood = _Autoregression(n, by_lag, *(end * factors for end in ends))
+        ends = [end * factors for end in ends]
+        likelihood = _Autoregression(n, by_lag, *ends)
 
         def has_maximum(fit: int) -> bool:
             prefix = x[None, : n[fit]] / scale[fit], n[[fit]], np.array([p]), np.array([has_mean])
@@ -116,8 +117,8 @@ def predict_prefixes(x: np.ndarray, n: np.ndarray, p: int, has_mean: bool) -> np
         first = 0 if has_maximum(0) else bisect_left(range(len(n)), True, key=has_maximum)
         bounded = np.arange(len(n)) >= first
         free = np.repeat(bounded[:, None], p, axis=1)
-        known = x[: n[0], None] * factors[-1, 0]
-        start = np.arctanh(_burg(known, np.ones_like(known), p)).T * free
+        # A start shared by all fits can lead some of them to a poor local maximum.
+        start = np.arctanh(_burg_of_products(by_lag, *ends)).T * free
         best, converged = minimise(
             likelihood.deviance, start, free, AR_TOLERANCE, likelihood.canonical
         )
@@ -399,3 +400,21 @@ def _burg(x: np.ndarray, inside: np.ndarray, order: int) -> np.ndarray:
         reflections[k] = np.clip(-2 * cross / np.where(power > 0, power, 1.0), -0.995, 0.995)
         forward, backward = forward + reflections[k] * backward, backward + reflections[k] * forward
     return reflections
+
+
+def _burg_of_products(by_lag: np.ndarray, earliest: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    """``_burg`` of each series less its mean, if any, from the arguments of ``_Autoregression``."""
+    blend = np.ones(earliest.shape[1:])
+    blend[:-1] = -by_lag[:-1, -1, 0] / by_lag[:-1, 0, 0]
+    centred = np.einsum("cdkb,cb,db->kb", by_lag, blend, blend)
+    ends = [np.einsum("tcb,cb->tb", end, blend) for end in (earliest, latest)]
+    reflections = np.zeros_like(ends[0])
+    for k in range(1, len(reflections) + 1):
+        products = centred[np.abs(np.arange(k + 1) - np.arange(k + 1)[:, None])]
+        for overhang in (_edge_terms(end, k) for end in ends):
+            products -= np.einsum("tbi,tbj->ijb", overhang, overhang)
+        forward = _levinson(reflections[:k])[-1]
+        half = np.einsum("ijb,jb->ib", products + products[::-1, ::-1], forward)
+        power, cross = (half * forward).sum(axis=0), (half * forward[::-1]).sum(axis=0)
+        reflections[k - 1] = np.clip(-cross / np.where(power > 0, power, 1.0), -0.995, 0.995)
+    return reflections

@@ -56,6 +56,16 @@ def test_running_sums_predict_like_a_fresh_fit_of_every_fold(name, order):
     np.testing.assert_allclose(found, wanted, rtol=1e-6, atol=1e-6)
 
 
+@pytest.mark.parametrize("order, seed", [((9, 0, 0), 4), ((9, 1, 0), 4), ((9, 0, 0), 6)])
+def test_folds_after_an_exact_cycle_do_not_depend_on_where_their_block_begins(order, seed):
+    y, known = np.array([*[3, 9] * 250, *walk(seed, 100)], float), np.arange(500, 600)
+    orders = np.repeat(np.array(order)[:, None], len(known), axis=1)
+    wanted = arima._fit(np.tile(y, (len(known), 1)), known, orders).expected
+    for folds in (100, 204):
+        found = np.array(fold_predictions(y, order, folds), float)[-len(known) :]
+        np.testing.assert_allclose(found, wanted, rtol=1e-5, atol=1e-5)
+
+
 def test_a_block_of_an_autoregression_reads_its_history_once(monkeypatch):
     values_read, lagged = [], arma._lagged
     monkeypatch.setattr(arma, "_lagged", lambda x, p: values_read.append(x.size) or lagged(x, p))
