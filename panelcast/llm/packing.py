@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.columns import derive
+from panelcast.operators.ranking import ranked
 from panelcast.sources.outputs import materialise
 
 # What a sequence of each permitted length costs to train on, in tokens: a fixed overhead, its
@@ -74,14 +75,23 @@ def training_sequences(
     """Pack the documents' arrays of ``tokens``, of any type, and put the sequences together.
 
     Returns per sequence its ``sequence_id``, ``capacity`` and unpadded ``tokens`` and, for
-    attention masks, the ``doc_ids`` and starting ``positions`` of its pieces. An id that is
-    repeated is packed that often, with the greatest of its arrays. Null or empty arrays and rows
-    without an id are left out; otherwise all is as in ``pack_sequences``.
+    attention masks, the ``doc_ids`` and starting ``positions`` of its pieces. Every row is packed
+    with its own tokens, also if it is repeated or its id is null or shared. Null or empty arrays
+    need no room; otherwise all is as in ``pack_sequences``.
     """
-    by_id = documents.where("doc_id IS NOT NULL").groupBy("doc_id")
-    encoded = materialise(by_id.agg(F.max(tokens).alias("whole"), F.count("*").alias("copies")))
-    sizes = encoded.selectExpr("doc_id", "size(whole) AS size", "explode(sequence(1, copies))")
-    pieces = pack_sequences(sizes, costs).join(encoded, "doc_id")
+    whole = (F.col(tokens) if isinstance(tokens, str) else tokens).alias("whole")
+    distinct = documents.select("doc_id", whole).groupBy("doc_id", "whole").count()
+    identity = "struct(doc_id, xxhash64(whole) AS content)"
+    encoded = materialise(derive(distinct, identity=identity, size="array_size(whole)"))
+    # Ids need not tell arrays apart, so each is packed under a number of its own.
+    numbered = materialise(ranked(encoded.select("identity", "size", "count"), [], ["identity"]))
+    sizes = numbered.selectExpr("place AS doc_id", "size", "explode(sequence(1, count))")
+    pieces = (
+        pack_sequences(sizes, costs)
+        .withColumnRenamed("doc_id", "place")
+        .join(numbered.select("place", "identity"), "place")
+        .join(encoded, "identity")
+    )
     piece = F.expr("struct(position, doc_id, slice(whole, int(start) + 1, int(tokens)) AS tokens)")
     in_order = F.sort_array(F.collect_list(piece)).alias("pieces")
     return (
