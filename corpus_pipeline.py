@@ -6,16 +6,18 @@ Texts are read whole, and a stage that gets no rows returns none. A row is judge
 also if its id is null or shared.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.exact_dedup import drop_exact_duplicates
 from panelcast.llm.jobs import cycled_weights, word_sizes
 from panelcast.llm.mixing import mix_sources, mixed_documents
 from panelcast.llm.near_dedup import drop_near_duplicates
-from panelcast.llm.packing import pack_sequences
+from panelcast.llm.packing import pack_sequences, training_sequences
 from panelcast.llm.quality import drop_low_quality, learn_quality_rules
 from panelcast.llm.tables import read_corpus_table
-from panelcast.llm.words import word_count
+from panelcast.llm.words import word_count, words
 from panelcast.sources.outputs import Outputs
 
 
@@ -63,8 +65,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is stored in shared scratch space for the next."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """As ``run``, but put the words in their places, and publish them as the table ``sequences``.
+
+    Its columns are those of ``training_sequences``. A failed run leaves the last table as it was.
+    """
+    mixed = _apply(spark, sf_dir, STAGES[:-1])
+    return Outputs(spark, output_dir).write("sequences", training_sequences(mixed, words("text")))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list[tuple[str, Callable]]) -> DataFrame:
     outputs = Outputs(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = outputs.write(name, stage(spark, docs, sf_dir))
     return docs
