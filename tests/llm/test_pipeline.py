@@ -31,6 +31,18 @@ def test_only_clean_distinct_documents_are_mixed_and_packed(spark, folder):
     assert {row.tokens for row in pieces} == {120}
 
 
+def test_published_sequences_hold_the_words_of_the_mixed_documents(spark, folder, tmp_path):
+    corpus_pipeline.write_sequences(spark, folder, str(tmp_path))
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet")["doc_id", "text"].collect())
+    copies = Counter()
+    for row in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        assert row.tokens == [word for doc_id in row.doc_ids for word in texts[doc_id].split()]
+        assert len(row.tokens) <= row.capacity
+        copies.update(row.doc_ids)
+    assert sorted(copies) == [*range(5, 60), *range(80, 85)]
+    assert Counter(copies.values()) == {1: 30, 2: 30}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd, empty, folder, name, stage):
     result = stage(spark, odd, folder)
