@@ -67,6 +67,12 @@ class SheetRows(Deliveries):
 class SheetFiles(Deliveries):
     """Sheets that are each a ``file`` in some ``encoding``. A large one is read by many tasks."""
 
+    @classmethod
+    def listed(cls, files: DataFrame) -> Self:
+        """The sheets that rows like those of ``list_sheet_files`` name, each file once."""
+        named = files.select(*SHEET_KEYS, "file", "encoding").distinct()
+        return cls(named.withColumn("address", F.xxhash64("file")))
+
     def _lines(self, wanted: DataFrame) -> DataFrame:
         files = wanted.select(*SHEET_KEYS, "file", "encoding")
         # These are some of the paths that Spark's own listing holds on the driver already.

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.sources import folders
 from panelcast.sources.csv_lines import LATIN_1
@@ -21,6 +22,10 @@ SCHEMAS = {
         "sheet_id bigint, territory_id bigint, kind string, file_name string, content binary,"
         " received_at timestamp_ntz"
     ),
+    "sheet_files": (
+        "sheet_id bigint, territory_id bigint, kind string, encoding string, file string,"
+        " received_at timestamp_ntz"
+    ),
     "weekly_counts": (
         "report_id bigint, county_id bigint, week_date date, cases bigint, deaths bigint,"
         " note string, received_at timestamp_ntz"
@@ -54,12 +59,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, from ``input_dir``.
 
-    Without it, sheets may be plain files in a ``count_sheets`` folder (see ``list_sheet_files``)
-    and a flat table such as the register may be ``<name>.csv`` with a header.
+    Without it, a flat table such as the register may be ``<name>.csv`` with a header. The table
+    ``sheet_files`` is not stored: it is the ``sheet_arrivals`` of the folder ``count_sheets``.
     """
+    if name == "sheet_files":
+        return sheet_arrivals(spark, f"{input_dir}/count_sheets")
     path = f"{input_dir}/{name}"
-    if name == "count_sheets" and has_sheet_files(spark, input_dir):
-        return _whole_sheet_files(spark, path)
     reader = spark.read.schema(SCHEMAS[name])
     if not folders.exists(spark, f"{path}.parquet") and folders.exists(spark, f"{path}.csv"):
         return reader.csv(
@@ -90,15 +95,18 @@ def list_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_sheet_keys(list_files(spark, folder, recursiveFileLookup=True))
 
 
-def _whole_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files as rows of ``count_sheets``. A scan skips empty ones, so they come last."""
+def sheet_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of ``list_sheet_files``, each ``received_at`` its last change. None is opened.
+
+    A scan tells no time for an empty file, so those count as having come last.
+    """
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    arrival = "CAST(modificationTime AS timestamp_ntz) AS received_at"
-    found = scan.selectExpr("_metadata.file_path AS file", "path", "content", arrival)
-    empty = list_files(spark, folder, recursiveFileLookup=True).join(found, "file", "left_anti")
-    empty = empty.select("*", F.lit(None), found.agg(F.max("received_at")).scalar())
-    files = _with_sheet_keys(found.union(empty))
-    return files.withColumn("file_name", F.substring_index("path", "/", -1)).drop("file", "path")
+    changed = "CAST(modificationTime AS timestamp_ntz) AS received_at"
+    times = scan.selectExpr("_metadata.file_path AS file", changed)
+    latest = times.agg(F.max("received_at")).scalar()
+    received = F.coalesce("received_at", latest, F.localtimestamp())
+    files = list_sheet_files(spark, folder).join(times, "file", "left")
+    return files.withColumn("received_at", received).to(StructType.fromDDL(SCHEMAS["sheet_files"]))
 
 
 def _with_sheet_keys(files: DataFrame) -> DataFrame:

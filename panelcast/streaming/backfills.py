@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.partitioning import task_count
 from panelcast.sources.outputs import Outputs, concurrently
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import has_sheet_files, read_table
 from panelcast.streaming import streams
 from panelcast.streaming.landing import Landing
 
@@ -15,7 +15,12 @@ from panelcast.streaming.landing import Landing
 def stream_sheet_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the case sheets, keeping each territory's stored series at its newest edition."""
+    """Stream the case sheets, keeping each territory's stored series at its newest edition.
+
+    Plain CSV files are streamed by name and read in splits where they lie, so none is copied.
+    """
+    if has_sheet_files(spark, input_dir):
+        return _replay(spark, input_dir, output_dir, streams.follow_sheet_files, "sheet_files")
     return _replay(spark, input_dir, output_dir, streams.follow_sheets, "count_sheets")
 
 

@@ -43,17 +43,22 @@ class Landing:
     def deliver(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.input_dir}/{table}")
 
+    def not_landed(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows that have not been delivered yet. A table's first column identifies its rows."""
+        landed = f"{self.input_dir}/{table}"
+        if not folders.exists(self.spark, landed):
+            return rows
+        known = self.spark.read.schema(SCHEMAS[table]).parquet(landed, recursiveFileLookup=True)
+        return rows.join(known, known.columns[0], "left_anti")
+
     def stage(self, table: str, history: DataFrame) -> list[str]:
         """Write the rows that have not landed yet as deliveries for ``release``, oldest first.
 
-        A table's first column identifies its rows. The folders are written in one pass, out of the
-        streams' sight, and one that would have no rows does not exist.
+        The folders are written in one pass, out of the streams' sight, and one that would have no
+        rows does not exist.
         """
-        landed = f"{self.input_dir}/{table}"
-        if folders.exists(self.spark, landed):
-            known = self.spark.read.schema(SCHEMAS[table]).parquet(landed, recursiveFileLookup=True)
-            history = history.join(known, known.columns[0], "left_anti")
-        folders.create(self.spark, landed)
+        history = self.not_landed(table, history)
+        folders.create(self.spark, f"{self.input_dir}/{table}")
         staged = f"{self.input_dir}/staged/{table}-{uuid.uuid4().hex}"
         numbered = history.withColumn("delivery", arrival_batch(history))
         numbered.write.parquet(staged, partitionBy="delivery")

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.operators.entries import CELL_KEYS, dated_entries, undated_entries
 from panelcast.operators.notices import weekly_totals
 from panelcast.operators.versions import each_once
-from panelcast.sources.deliveries import SheetRows, with_addresses
+from panelcast.sources.deliveries import SheetFiles, SheetRows, with_addresses
+from panelcast.sources.tables import sheet_arrivals
 from panelcast.stores.cells import CELL_SCHEMA
 from panelcast.stores.forecasts import ForecastStore
 from panelcast.stores.scores import ScoreStore
@@ -50,6 +51,30 @@ def follow_sheets(landing: Landing) -> Running:
     return Running([query], store.cells)
 
 
+def announce_sheet_files(landing: Landing, folder: str) -> None:
+    """Tell ``follow_sheet_files`` of the editions in ``folder`` that it has not heard of.
+
+    Call it once uploads are complete, so that no half-written file is taken for a short sheet.
+    """
+    arrivals = sheet_arrivals(landing.spark, folder)
+    landing.deliver("sheet_files", landing.not_landed("sheet_files", arrivals))
+
+
+def follow_sheet_files(landing: Landing) -> Running:
+    """As ``follow_sheets``, for plain CSV files of any size, each in its own encoding.
+
+    Only names pass through the stream. A batch opens, in splits, just the files that are newer than
+    what is stored, so a file must stay in place until its batch is done.
+    """
+    store = SheetStore(landing.spark, landing.output_dir)
+
+    def merge(files: DataFrame, _batch_no: int) -> None:
+        store.merge(SheetFiles.listed(files))
+
+    query = landing.merge_batches("sheet_files", landing.read("sheet_files"), merge)
+    return Running([query], store.cells)
+
+
 def follow_cells(landing: Landing) -> Running:
     """Keep the latest and the first figure of every cell, and quarantine undated entries."""
     entries = landing.read("cell_entries")
