@@ -11,9 +11,8 @@ from panelcast.sources.outputs import materialise
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Less input than the first is not worth a task of its own, and more than the second is too much.
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 1 << 21, 1 << 30
-# The estimated work in a task of fits, and about as much in forests.
+# The estimated work in a task of fits.
 TASK_SECONDS = 30
-FITS_PER_TASK = 1000
 # The leading bits of a fit's draw name its stretch. Only a stretch is ever sorted by one task.
 STRETCH_BITS = 14
 
@@ -36,22 +35,12 @@ def task_count(rows: DataFrame) -> int:
     return max(wanted, measured // MOST_TASK_BYTES, spark.sparkContext.defaultParallelism)
 
 
-def spread(fits: DataFrame) -> DataFrame:
-    """Deal out rows that each stand for a costly fit, to as many tasks as their number calls for.
-
-    They are stored first, so counting them and retrying a task repeat none of the earlier work.
-    """
-    stored = materialise(fits)
-    cores = fits.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores * (1 + stored.count() // (cores * FITS_PER_TASK)))
-
-
 def deal_by_cost(fits: DataFrame, seconds: Column, *identity: Column | str) -> DataFrame:
     """Deal out rows whose work differs widely, giving all tasks the same estimated ``seconds``.
 
     Rows are laid end to end in an order drawn from their ``identity``, and that line is cut into
     equal lengths. No task exceeds the mean by more than one row, errors of the estimate average
-    out, and a rerun deals alike. Rows are stored first, as in ``spread``.
+    out, and a rerun deals alike. Rows are stored first, so a retry repeats no earlier work.
     """
     draw = F.xxhash64(*identity)
     stretch = F.shiftright(draw, 64 - STRETCH_BITS)

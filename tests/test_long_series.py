@@ -1,4 +1,4 @@
-"""Long ARIMA backtests are cut into blocks and dealt out by cost, with the same results."""
+"""Long backtests are cut into blocks and dealt out by cost, with the same results."""
 
 from statistics import median
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.kernels import arma
-from panelcast.models import Arima, arima
+from panelcast.models import Arima, Forest, arima, forest
 from panelcast.models.tuning import backtest_arima_orders
 from panelcast.operators import partitioning
 from panelcast.operators.partitioning import deal_by_cost
@@ -104,6 +104,28 @@ def test_a_search_is_balanced_although_one_series_is_far_longer(spark, dealt):
     assert len(loads) > 20 and max(loads) <= 1.5 * median(loads)
 
 
+def test_forests_are_balanced_although_some_series_are_far_longer(spark, monkeypatch):
+    folds = []
+
+    def recording(fits, seconds, *identity):
+        if "name" not in fits.columns:
+            return deal_by_cost(fits, seconds, *identity)
+        # These few trees are dealt out as if they were very many.
+        folds.append(deal_by_cost(fits, seconds * 4000, *identity))
+        return folds[-1]
+
+    lengths = [1000] * 3 + [60] * 20
+    series = frame(spark, **{f"series {i}": walk(i, weeks) for i, weeks in enumerate(lengths)})
+    model = Forest(["name"], trees=4)
+    wanted = dict(rows_of(model.backtest(series).select("name", "predicted")))
+    monkeypatch.setattr(forest, "deal_by_cost", recording)
+    assert dict(rows_of(model.backtest(series).select("name", "predicted"))) == wanted
+
+    by_task = folds[0].groupBy(F.spark_partition_id()).agg(F.expr("sum(array_size(training))"))
+    loads = [load for _, load in rows_of(by_task)]
+    assert len(loads) > 4 and max(loads) <= 1.2 * median(loads)
+
+
 def test_dealing_keeps_every_row_and_ignores_how_they_arrive(spark):
     seconds = F.expr("if(id % 100 = 0, 20, if(id = 1, NULL, 0.1))")
     rows = spark.range(2000).withColumn("row", seconds)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.jobs import JOBS
 from panelcast.operators import partitioning, ranking, sheets, wide_layout
-from panelcast.operators.partitioning import salted_join, spread
+from panelcast.operators.partitioning import deal_by_cost, salted_join
 from panelcast.plans.monitoring import approx_reporting_counties
 from panelcast.session import scratch_folder
 from panelcast.sources import outputs
@@ -106,9 +106,11 @@ def test_counties_are_not_paired_with_every_target_week(trees_of):
 
 
 def test_tasks_grow_with_the_number_of_fits(spark):
-    fits = spark.range(9 * partitioning.FITS_PER_TASK)
-    sizes = [row[1] for row in spread(fits).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == fits.count() and max(sizes) <= partitioning.FITS_PER_TASK
+    per_task = 1000
+    fits = spark.range(9 * per_task)
+    dealt = deal_by_cost(fits, F.lit(partitioning.TASK_SECONDS / per_task), "id")
+    sizes = [row[1] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == fits.count() and max(sizes) <= per_task
 
 
 def test_leaders_are_cut_before_the_shuffle(plan_of):
