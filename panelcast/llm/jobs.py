@@ -14,7 +14,7 @@ from panelcast.llm.mixing import mix_sources, tokens_taken
 from panelcast.llm.near_dedup import near_duplicates
 from panelcast.llm.packing import pack_sequences
 from panelcast.llm.quality import judge_quality, learn_quality_rules
-from panelcast.llm.secret_scan import KNOWN_SECRETS, scan_secrets, train_secret_model
+from panelcast.llm.secret_scan import CANDIDATES, KNOWN_SECRETS, scan_secrets, train_secret_model
 from panelcast.llm.similarity import Similarity
 from panelcast.llm.tables import read_corpus_table
 from panelcast.llm.term_counts import count_terms
@@ -98,16 +98,21 @@ def secret_report(documents: DataFrame, findings: DataFrame | None) -> DataFrame
     """Learn from reviewed findings, and list the positions of every document's secrets.
 
     The counts and ``base_sha256`` cover the fixed patterns, so they do not change with the model.
-    Without ``findings``, only those patterns apply.
+    Without ``findings``, only those patterns apply. A pattern's span is its whole match, so that of
+    an assignment starts at the name. Spans are listed by start, then by kind.
     """
     model = None if findings is None else train_secret_model(findings)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
+    def entry(at: Column) -> Column:
+        rank = F.array_position(F.lit([*KNOWN_SECRETS, *CANDIDATES]), at["kind"])
+        text = F.concat_ws(":", at["kind"], at["match_start"], at["end"])
+        return F.struct(at["match_start"].alias("start"), rank.alias("rank"), text.alias("text"))
+
     def listed(spans: Column | str) -> Column:
-        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(texts, ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
 
     return scan_secrets(documents, model).select(
         "doc_id",

@@ -40,10 +40,17 @@ ASSIGNMENT_END = re.compile(r"""[:=] *["']?\Z""")
 CALIBRATE_EVERY = 4
 SPANS_PER_CALL = 4096
 FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "score": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 SCAN_SCHEMA = (
-    "doc_id bigint, findings array<struct<kind: string, start: bigint, end: bigint, score: double>>"
+    "doc_id bigint, findings array<struct<"
+    "kind: string, start: bigint, end: bigint, score: double, match_start: bigint>>"
 )
 
 
@@ -51,6 +58,8 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    # The characters that a fixed pattern matched before the secret itself.
+    lead: int = 0
 
     def within(self, text: str) -> Candidate:
         before = text[max(self.start - BEFORE, 0) : self.start]
@@ -119,6 +128,9 @@ def train_secret_model(
 def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     """Per row: ``doc_id`` and its ``findings``, each a ``kind``, ``start``, ``end`` and ``score``.
 
+    ``start`` is that of the secret itself. ``match_start`` is that of a fixed pattern's whole match,
+    which for an assignment includes the name; for all other kinds the two are equal.
+
     Matches of ``KNOWN_SECRETS`` always count. The model scores them, and adds the ``CANDIDATES``
     that it accepts, also those that reach beyond a match; without a model, scores are null.
     Findings are ordered by start, then by kind as listed. Texts of any length are scanned whole,
@@ -146,7 +158,8 @@ def candidate_spans(text: str) -> list[Span]:
             start, end = match.span(1)
             is_new = kind in KNOWN_SECRETS or reach[bisect_right(starts, start)] < end
             if is_new and end - start >= MIN_SECRET_CHARS:
-                spans.append(Span(kind, start, end))
+                lead = start - match.start() if kind in KNOWN_SECRETS else 0
+                spans.append(Span(kind, start, end, lead))
         spans.sort(key=lambda span: span.start)
     return spans
 
@@ -178,7 +191,7 @@ def _findings(text: str, model: SecretModel | None) -> Iterator[tuple]:
             scores, accepted = model.judge([span.within(text) for span in spans])
         for span, score, is_secret in zip(spans, scores, accepted):
             if is_secret or span.kind in KNOWN_SECRETS:
-                yield *span, score
+                yield span.kind, span.start, span.end, score, span.start - span.lead
 
 
 def _examples(rows: Sequence[tuple]) -> tuple[list[Candidate], np.ndarray]:

@@ -41,4 +41,4 @@ def test_known_secrets_are_found_before_any_finding_was_reviewed(spark, tmp_path
     # The password is made up for this test.
     documents_of(spark, ["password = opensesame"]).write.parquet(f"{tmp_path}/documents.parquet")
     rows = result_of("secret_scan", tmp_path, "--patterns-only")
-    assert [row.spans for row in rows] == ["assign:11:21"]
+    assert [row.spans for row in rows] == ["assign:0:21"]
