@@ -17,13 +17,15 @@ TASK_SECONDS = 30
 STRETCH_BITS = 14
 
 SALTS = 1024
+# The stored rows that a task sorts for a join.
+SORTED_TASK_ROWS = 400_000
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, most_bytes: int = MOST_TASK_BYTES) -> int:
     """Tasks for work that is heavy per byte of the files behind ``rows``; at least one per core.
 
     It has to be explicit, as adaptive execution would put a few megabytes that stand for hours of
-    work into one task. The session's shuffle width is exceeded only to keep tasks from growing.
+    work into one task. The session's shuffle width is exceeded only to stay near ``most_bytes``.
     """
     spark = rows.sparkSession
     width = spark.conf.get(INITIAL_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")
@@ -32,7 +34,19 @@ def task_count(rows: DataFrame) -> int:
     # A source of unknown size reports the largest long.
     measured = sum(size for size in sizes if size < 2**63 - 1)
     wanted = min(int(width), sum(sizes) // LEAST_TASK_BYTES)
-    return max(wanted, measured // MOST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return max(wanted, measured // most_bytes, spark.sparkContext.defaultParallelism)
+
+
+def sort_task_count(scan: DataFrame) -> int | None:
+    """Tasks that keep a sort of these Parquet rows small, or None if one per core is enough.
+
+    Adaptive execution goes by compressed bytes, and so gives a task millions of narrow rows.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if task_count(scan, LEAST_TASK_BYTES) <= cores:
+        return None
+    tasks = ceil(scan.count() / SORTED_TASK_ROWS)
+    return tasks if tasks > cores else None
 
 
 def deal_by_cost(fits: DataFrame, seconds: Column, *identity: Column | str) -> DataFrame:

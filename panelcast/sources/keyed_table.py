@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.partitioning import task_count
+from panelcast.operators.partitioning import sort_task_count, task_count
 from panelcast.sources import folders
 
 # Marker files that commit a version as changed keys, as whole buckets, or as the whole table.
@@ -68,10 +68,13 @@ class KeyedTable:
         """Like ``read``, from the given buckets or all, and with the column ``bucket``."""
         stored = self._live()
         live = [stored[bucket] for bucket in stored if buckets is None or bucket in buckets]
-        rows = self._scan([path for paths in live for path in paths], only)
+        every_version = [path for paths in live for path in paths]
+        rows = self._scan(every_version, only)
         if later := [path for paths in live for path in paths[1:]]:
             rewritten = self._scan(later, only).groupBy(*self.keys)
             newest = rewritten.agg(F.max("version").alias("newest"))
+            if tasks := sort_task_count(self._scan(every_version)):
+                rows, newest = (side.repartition(tasks, *self.keys) for side in (rows, newest))
             rows = rows.join(newest, list(self.keys), "left")
             rows = rows.where(F.col("version") == F.coalesce("newest", "version")).drop("newest")
         return rows.drop("version")

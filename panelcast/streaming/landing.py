@@ -54,15 +54,17 @@ class Landing:
     def stage(self, table: str, history: DataFrame) -> list[str]:
         """Write the rows that have not landed yet as deliveries for ``release``, oldest first.
 
-        The folders are written in one pass, out of the streams' sight, and one that would have no
-        rows does not exist.
+        The folders are written out of the streams' sight, and one that would have no rows does not
+        exist. Each has a pass of its own, since a partitioned write sorts all that a task reads.
         """
         history = self.not_landed(table, history)
         folders.create(self.spark, f"{self.input_dir}/{table}")
         staged = f"{self.input_dir}/staged/{table}-{uuid.uuid4().hex}"
-        numbered = history.withColumn("delivery", arrival_batch(history))
-        numbered.write.parquet(staged, partitionBy="delivery")
-        return [f"{staged}/delivery={number}" for number in range(BATCHES)]
+        deliveries = [f"{staged}/delivery={number}" for number in range(BATCHES)]
+        batch = arrival_batch(history)
+        for (number,) in history.select(batch.alias("number")).dropna().distinct().collect():
+            history.where(batch == number).write.parquet(deliveries[number])
+        return deliveries
 
     def release(self, table: str, delivery: str) -> None:
         """Let a staged delivery land, whole and under a name of its own."""
