@@ -45,12 +45,13 @@ def _least_residual(equations: np.ndarray, real_factor: list[int]) -> np.ndarray
     pairs = (equations.shape[2] - len(real_factor)) // 2
 
     def residuals(cosines: np.ndarray) -> np.ndarray:
-        polynomial = np.zeros((*cosines.shape[:-1], equations.shape[2]))
-        polynomial[..., : len(real_factor)] = real_factor
-        for cosine in np.moveaxis(cosines, -1, 0):
-            once, twice = (np.roll(polynomial, shift, axis=-1) for shift in (1, 2))
-            polynomial += twice - 2 * cosine[..., None] * once
-        return polynomial @ equations.mT
+        # With coefficients along the first axis, after two zeros, their shifts need no copies.
+        padded = np.zeros((2 + equations.shape[2], *cosines.shape[:-1]))
+        polynomial, once, twice = padded[2:], padded[1:-1], padded[:-2]
+        polynomial.T[..., : len(real_factor)] = real_factor
+        for cosine in cosines.transpose(2, 0, 1):
+            polynomial += twice - 2 * cosine * once
+        return polynomial.transpose(1, 2, 0).copy() @ equations.mT
 
     starts = np.random.default_rng(0).uniform(0, np.pi, (STARTS if pairs > 1 else 2, pairs))
     angles = np.tile(starts, (len(equations), 1, 1))
