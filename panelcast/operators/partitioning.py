@@ -11,6 +11,8 @@ from panelcast.sources.outputs import materialise
 INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Less input than the first is not worth a task of its own, and more than the second is too much.
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 1 << 21, 1 << 30
+# The input of a task that sorts its rows, which take about ten times as much room in memory.
+SORTED_TASK_BYTES = 1 << 23
 # The estimated work in a task of fits.
 TASK_SECONDS = 30
 # The leading bits of a fit's draw name its stretch. Only a stretch is ever sorted by one task.

@@ -39,6 +39,23 @@ def each_once(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.dropDuplicates([row_id])
 
 
+def folded_copies(rows: DataFrame) -> DataFrame:
+    """Make equal rows of each Arrow batch one, with their number in ``n_copies``.
+
+    Like a partial aggregate, this keeps very many copies from meeting in one task after a shuffle.
+    Unlike one, it holds only a batch in memory when nearly all rows differ.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            groups = pa.Table.from_batches([batch]).group_by(names, use_threads=False)
+            counted = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
+            yield from counted.rename_columns([*names, "n_copies"]).to_batches()
+
+    return rows.mapInArrow(fold, f"{rows.schema.toDDL()}, n_copies bigint")
+
+
 def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The rows whose key is not stored yet, or is stored with a lower ``version``."""
     known = stored.select(*keys, F.col(version).alias("stored_version"))

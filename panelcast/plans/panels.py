@@ -1,14 +1,16 @@
 """Jobs that build gapless weekly series and audit them before modelling."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LAGS, TEST_WEEKS
 from panelcast.functions.weeks import week_start, weeks_between
-from panelcast.operators.columns import unnest
+from panelcast.operators.columns import derive, unnest
 from panelcast.operators.notices import notice_series, unplaced_notices
+from panelcast.operators.partitioning import SORTED_TASK_BYTES, task_count
 from panelcast.operators.register import with_listed_order
 from panelcast.operators.series import length, week_at
+from panelcast.operators.versions import folded_copies
 from panelcast.plans.inputs import case_and_death_series
 from panelcast.sources.outputs import Outputs
 from panelcast.sources.tables import read_table
@@ -41,30 +43,21 @@ def notices_to_panel(
 
 def series_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell which series have gaps, revisions, made-up zeros, no variation or too little history."""
-    weeks = (
-        read_table(spark, input_dir, "weekly_counts")
-        .groupBy("report_id", "county_id", week_start("week_date").alias("week_start"), "cases")
-        .agg((F.count("*") - 1).alias("n_repeats"))
-        .groupBy("county_id", "week_start")
-        .agg(
-            F.sum("n_repeats").alias("n_repeats"),
-            F.count("*").alias("n_reports"),
-            F.max_by("cases", "report_id").alias("cases"),
-        )
-    )
+    reports = _judged_reports(read_table(spark, input_dir, "weekly_counts"))
+    stands = F.col("stands")
     first = F.min("week_start")
     final = F.max("week_start")
-    y = F.coalesce("cases", F.lit(0))
+    y = F.when(stands, F.coalesce("cases", F.lit(0)))
     n_weeks = weeks_between(first, final) + 1
-    missing = n_weeks - F.count("*")
-    audit = weeks.groupBy("county_id").agg(
+    missing = n_weeks - F.count_if(stands)
+    audit = reports.groupBy("county_id").agg(
         first.alias("first_week"),
         final.alias("last_week"),
         n_weeks.alias("n_weeks"),
         F.sum("n_repeats").alias("n_repeats"),
-        F.count_if(F.col("n_reports") > 1).cast("int").alias("revised_weeks"),
+        F.count_if("is_runner_up").cast("int").alias("revised_weeks"),
         missing.cast("int").alias("missing_weeks"),
-        F.count_if(F.col("cases").isNull()).cast("int").alias("blank_weeks"),
+        F.count_if(stands & F.col("cases").isNull()).cast("int").alias("blank_weeks"),
         F.count_if(y < 0).cast("int").alias("negative_weeks"),
         ((F.min(y) == F.max(y)) & ((missing == 0) | (F.max(y) == 0))).alias("is_constant"),
     )
@@ -72,3 +65,27 @@ def series_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     readiness = F.when(n_examples > TEST_WEEKS, "ready").when(n_examples > 0, "forecast_only")
     listed = with_listed_order(audit, read_table(spark, input_dir, "counties"))
     return listed.withColumn("readiness", readiness.otherwise("too_short")).drop("listed_d")
+
+
+def _judged_reports(feed: DataFrame) -> DataFrame:
+    """Mark each week's row that ``stands`` and the one that ``is_runner_up``, and count repeats.
+
+    Nearly every report is alone in its week, so an aggregate by report or week would hold a task's
+    whole input. Instead the rows are shuffled once, into as many sorts as keep each one small.
+    """
+    week = week_start("week_date").alias("week_start")
+    reports = folded_copies(feed.select("county_id", week, "report_id", "cases"))
+    # A county's year stays together, so that its weeks are summed before they travel again.
+    spread = derive(reports, year="year(week_start)").repartition(
+        task_count(feed, SORTED_TASK_BYTES), "county_id", "year"
+    )
+    in_week = Window.partitionBy("county_id", "year", "week_start")
+    newest_first = in_week.orderBy(F.desc("report_id"), "cases")
+    numbers = {"row_no": F.row_number(), "first_copy": F.rank(), "report_no": F.dense_rank()}
+    return derive(
+        spread.withColumns({name: number.over(newest_first) for name, number in numbers.items()}),
+        stands="row_no = 1",
+        is_runner_up="report_no = 2 AND row_no = first_copy",
+        n_repeats="n_copies - int(row_no = first_copy)",
+        cases="if(report_id IS NULL, NULL, cases)",
+    )
