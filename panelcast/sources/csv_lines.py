@@ -51,7 +51,8 @@ def read_csv_lines(spark: SparkSession, encodings: Mapping[str, str]) -> DataFra
 
 
 def _physical_lines(spark: SparkSession, files: list[str], encoding: str) -> DataFrame:
-    scan = spark.read.text([folders.only_this(file) for file in files], lineSep="\n")
+    with folders.listing_in_bulk(spark):
+        scan = spark.read.text([folders.only_this(file) for file in files], lineSep="\n")
     # The text reader passes a file's bytes on as they are.
     text = F.decode(F.col("value").cast("binary"), encoding)
     place = "_metadata.file_path AS file", "_metadata.file_block_start AS split"

@@ -1,10 +1,33 @@
 """The few file-system calls that jobs need, made through the cluster's Hadoop configuration."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from panelcast.session import temporarily
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+_LISTING = Lock()
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Have readers that are opened here list many paths in each task.
+
+    Spark otherwise starts a task for each of up to 10,000 paths, which takes far longer than
+    looking them up.
+    """
+    wanted = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with _LISTING:
+        tasks = min(wanted, int(spark.conf.get(LISTING_TASKS)))
+        with temporarily(spark, {LISTING_TASKS: str(tasks)}):
+            yield
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)

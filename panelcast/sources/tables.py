@@ -80,7 +80,8 @@ def has_sheet_files(spark: SparkSession, input_dir: str) -> bool:
 
 def list_files(spark: SparkSession, paths: str | list[str], **options: object) -> DataFrame:
     """The ``path`` of every file, empty ones too, and the URI that a scan names as its ``file``."""
-    uris = spark.read.load(paths, "binaryFile", **options).inputFiles()
+    with folders.listing_in_bulk(spark):
+        uris = spark.read.load(paths, "binaryFile", **options).inputFiles()
     files = sorted({uri.replace(":///", ":/", 1) for uri in uris})
     columns = {"file": files, "path": [unquote(file) for file in files]}
     return spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
@@ -100,7 +101,8 @@ def sheet_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
     A scan tells no time for an empty file, so those count as having come last.
     """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    with folders.listing_in_bulk(spark):
+        scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     changed = "CAST(modificationTime AS timestamp_ntz) AS received_at"
     times = scan.selectExpr("_metadata.file_path AS file", changed)
     latest = times.agg(F.max("received_at")).scalar()

@@ -1,8 +1,7 @@
 """Where a stream finds its input and keeps its progress and results."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelcast.operators.versions import BATCHES, arrival_batch
+from panelcast.session import temporarily
 from panelcast.sources import folders
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import SCHEMAS
@@ -97,20 +97,5 @@ class Landing:
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        with _STARTING, _temporarily(self.spark, settings):
+        with _STARTING, temporarily(self.spark, settings):
             return writer.start()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
