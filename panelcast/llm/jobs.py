@@ -98,8 +98,8 @@ def secret_report(documents: DataFrame, findings: DataFrame | None) -> DataFrame
     """Learn from reviewed findings, and list the positions of every document's secrets.
 
     The counts and ``base_sha256`` cover the fixed patterns, so they do not change with the model.
-    Without ``findings``, only those patterns apply. A pattern's span is its whole match, so that of
-    an assignment starts at the name. Spans are listed by start, then by kind.
+    Without ``findings``, only those patterns apply. A pattern's span is its whole match, so that
+    of an assignment starts at the name. Spans are listed by start, then by kind.
     """
     model = None if findings is None else train_secret_model(findings)
 

@@ -128,8 +128,8 @@ def train_secret_model(
 def scan_secrets(documents: DataFrame, model: SecretModel | None) -> DataFrame:
     """Per row: ``doc_id`` and its ``findings``, each a ``kind``, ``start``, ``end`` and ``score``.
 
-    ``start`` is that of the secret itself. ``match_start`` is that of a fixed pattern's whole match,
-    which for an assignment includes the name; for all other kinds the two are equal.
+    ``start`` is that of the secret itself. ``match_start`` is that of a fixed pattern's whole
+    match, which for an assignment includes the name; for all other kinds the two are equal.
 
     Matches of ``KNOWN_SECRETS`` always count. The model scores them, and adds the ``CANDIDATES``
     that it accepts, also those that reach beyond a match; without a model, scores are null.
